@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from calendar import monthrange
 from datetime import date, datetime, time, timedelta
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -85,10 +86,14 @@ def age_cutoff(report_date: date, days: float) -> datetime:
     a single comparison.
     """
     midnight = datetime.combine(report_date, time())
-    cutoff = midnight
-    while _age_in_days(cutoff, midnight) < days:
-        cutoff -= timedelta(hours=12)
-    return cutoff
+    # Age is steady between noons and midnights, but jumps as a short month ends. So the cutoff is
+    # one of those moments or the last instant before one.
+    candidates = (
+        midnight - timedelta(hours=hours, microseconds=just_before)
+        for hours in count(step=12)
+        for just_before in (0, 1)
+    )
+    return next(moment for moment in candidates if _age_in_days(moment, midnight) >= days)
 
 
 def _month_number(day: Column) -> Column:
@@ -101,7 +106,8 @@ def _into_month(moment: Column) -> Column:
 
 def _age_in_days(moment: datetime, midnight: datetime) -> float:
     months = 12 * (midnight.year - moment.year) + midnight.month - moment.month
-    remainder = midnight.day - moment.day - moment.hour / 24
+    time_of_day = moment - datetime.combine(moment, time())
+    remainder = midnight.day - moment.day - time_of_day / timedelta(days=1)
     if remainder < 0:
         months -= 1
         remainder += monthrange(moment.year, moment.month)[1]

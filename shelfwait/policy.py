@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import tomllib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 
@@ -41,7 +42,7 @@ class LocationRule:
     """Sends a title to ``department`` if one of its locations starts with one of ``prefixes``."""
 
     department: str
-    prefixes: tuple[str, ...]
+    prefixes: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -171,3 +172,21 @@ DOCUMENTED_POLICY = replace(
     count_suppressed_copies=False,
     bib_ratio_limits=RUNNING_POLICY.volume_ratio_limits,
 )
+
+NAMED_POLICIES = {"running": RUNNING_POLICY, "documented": DOCUMENTED_POLICY}
+
+
+def load_policy(name_or_path: str) -> Policy:
+    """A named policy, or the running one with the fields that a TOML file sets.
+
+    Routing rules are arrays of tables, such as ``[[material_rules]]``, and replace all defaults.
+    """
+    if name_or_path in NAMED_POLICIES:
+        return NAMED_POLICIES[name_or_path]
+    with open(name_or_path, "rb") as file:
+        changes = tomllib.load(file)
+    for name, rule in (("location_rules", LocationRule), ("material_rules", MaterialRule)):
+        if name in changes:
+            changes[name] = [rule(**fields) for fields in changes[name]]
+    lists = {name: tuple(value) for name, value in changes.items() if isinstance(value, list)}
+    return replace(RUNNING_POLICY, **(changes | lists))

@@ -8,7 +8,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 Argument = TypeVar("Argument")
 Result = TypeVar("Result")
@@ -48,4 +49,5 @@ def run_concurrently(
 
 def constant_rows(spark: SparkSession, **columns: Sequence[object]) -> DataFrame:
     """A few rows of constants, held in the plan itself so that reading them starts no Python."""
-    return spark.createDataFrame(pa.table(columns))
+    table = pa.table(columns)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))

@@ -10,12 +10,14 @@ A line ``-- uses: a, b`` makes the results of other statements available under t
 from __future__ import annotations
 
 import re
+from functools import cache
 from importlib.resources import files
 
 PACKAGES = ("shelfwait.plans", "shelfwait.streaming")
 USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+@cache
 def statement_texts() -> dict[str, str]:
     """The text of every statement file, by name."""
     return {
