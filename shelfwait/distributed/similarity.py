@@ -14,14 +14,18 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.skew import find_hot_keys, salted_join
+from shelfwait.distributed.skew import attach_group_totals, find_hot_keys, salted_join
 from shelfwait.functions.numbers import quotient_rounded_up
 from shelfwait.storage.scratch import materialize
 
 
 def identify_sets(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` with a ``set_id`` that is equal just for equal sorted arrays ``words``."""
-    return materialize(rows.withColumn("set_id", F.md5(F.to_json("words"))), "word-sets")
+    """Store rows of ``id`` and sorted ``words`` with ``set_id``, the least id with those words."""
+    # The hash in front of the key spares the join most comparisons of whole arrays.
+    hashed = rows.withColumn("digest", F.xxhash64("words"))
+    set_id = F.min("id").alias("set_id")
+    members = attach_group_totals(hashed, ["digest", "words"], set_id, spread_by="id")
+    return materialize(members.drop("digest"), "word-sets")
 
 
 def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -31,35 +35,35 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     """
     if not Fraction(1, 2) < threshold <= 1:
         raise ValueError("the threshold must lie above one half, so that a pair shares two words")
-    sets = materialize(_rarest_first(members), "ordered-sets")
+    sets = materialize(_shared_words(members.where("id = set_id")), "shared-words")
     # The smaller set of a pair must share more of its words, so a shorter prefix suffices for it.
-    smaller = _signatures(sets, 2 * threshold / (1 + threshold)).withColumnsRenamed(
-        {"set_id": "other_set_id", "words": "other_words"}
-    )
+    smaller = _signatures(sets, 2 * threshold / (1 + threshold))
+    smaller = smaller.withColumnsRenamed({name: f"other_{name}" for name in sets.columns})
     larger = _signatures(sets, threshold)
     crowded = find_hot_keys(larger, "signature", min_task_share=0)
 
-    size, other_size = F.size("words"), F.size("other_words")
-    in_order = (size > other_size) | ((size == other_size) & F.expr("set_id > other_set_id"))
     shared = F.size(F.array_intersect("words", "other_words"))
-    either = size + other_size - shared
+    either = F.col("size") + F.col("other_size") - shared
     return (
         salted_join(larger, smaller, "signature", spread_by="set_id", hot=crowded)
-        .where(in_order & (shared * threshold.denominator >= either * threshold.numerator))
+        .where("size > other_size OR (size = other_size AND set_id > other_set_id)")
+        .where(shared * threshold.denominator >= either * threshold.numerator)
         .select("set_id", "other_set_id", (shared / either).alias("similarity"))
         .distinct()
     )
 
 
 def similar_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every two rows (``id``, ``words``) that are alike enough: ``a`` < ``b``, ``similarity``."""
+    """Every two rows (``id``, ``words``) that are alike enough: ``a`` < ``b``, ``similarity``.
+
+    Rows with equal sets are paired only here at the end, because the result asks for it.
+    """
     members = identify_sets(rows)
-    repeated = members.groupBy("set_id").count().where("count > 1")
-    with_itself = repeated.select("set_id", "set_id", F.lit(1.0))
+    with_itself = members.where("id != set_id").select("set_id", "set_id", F.lit(1.0)).distinct()
     matches = similar_sets(members, threshold).union(with_itself)
 
-    crowded = find_hot_keys(members, "set_id", min_task_share=0)
     ids = members.select("set_id", "id")
+    crowded = find_hot_keys(ids, "set_id", min_task_share=0)
     halves = salted_join(ids, matches, "set_id", spread_by="id", hot=crowded)
     others = ids.toDF("other_set_id", "other_id")
     return (
@@ -73,25 +77,23 @@ def similar_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _rarest_first(members: DataFrame) -> DataFrame:
-    word = F.explode("words").alias("word")
-    words = members.select("set_id", "words").distinct().select("set_id", word)
-    common = find_hot_keys(members.select(word), "word")
-    uses = words.groupBy("word").agg(F.count("*").alias("uses"))
+def _shared_words(sets: DataFrame) -> DataFrame:
+    """Each set's full ``size``, and those of its ``words`` that another set has, rarest first."""
+    words = sets.select("set_id", F.size("words").alias("size"), F.explode("words").alias("word"))
     return (
-        salted_join(words, uses, "word", spread_by="set_id", hot=common)
-        .groupBy("set_id")
+        attach_group_totals(words, "word", F.count("*").alias("uses"), spread_by="set_id")
+        .where("uses > 1")
+        .groupBy("set_id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "word")))["word"].alias("words"))
     )
 
 
 def _signatures(sets: DataFrame, share: Fraction) -> DataFrame:
     """The word pairs that can open an overlap of at least ``share`` of a set."""
-    size = F.size("words")
-    overlap = quotient_rounded_up(size * share.numerator, F.lit(share.denominator))
-    prefix = F.slice("words", 1, (size - overlap + 2).cast("int"))
+    overlap = quotient_rounded_up(F.col("size") * share.numerator, F.lit(share.denominator))
+    prefix_length = F.greatest(F.size("words") - overlap + 2, F.lit(0)).cast("int")
     return (
-        sets.select("*", F.posexplode(prefix).alias("place", "second"))
+        sets.select("*", F.posexplode(F.slice("words", 1, prefix_length)).alias("place", "second"))
         .withColumn("first", F.explode(F.slice("words", 1, F.col("place"))))
-        .select("set_id", "words", F.xxhash64("first", "second").alias("signature"))
+        .select(*sets.columns, F.xxhash64("first", "second").alias("signature"))
     )

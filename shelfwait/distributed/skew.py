@@ -90,12 +90,14 @@ def salted_join(
     return spread.join(_repeat(lookup, key, hot), [*key, SALT], how).drop(SALT)
 
 
-def attach_group_totals(rows: DataFrame, key: str, *totals: Column, spread_by: str) -> DataFrame:
+def attach_group_totals(
+    rows: DataFrame, key: str | Sequence[str], *totals: Column, spread_by: str
+) -> DataFrame:
     """Add aggregates of each row's group: a window over ``key`` for groups of any size.
 
-    ``rows`` is read twice and probed, so it should be a stored table. Null keys are dropped.
+    ``rows`` is read twice and probed, so it should be little more than a scan. Null keys are dropped.
     """
-    return salted_join(rows, rows.groupBy(key).agg(*totals), key, spread_by=spread_by)
+    return salted_join(rows, rows.groupBy(*_names(key)).agg(*totals), key, spread_by=spread_by)
 
 
 def join_children(

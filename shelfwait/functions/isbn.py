@@ -26,12 +26,16 @@ def isbn_characters(entry: Column) -> Column:
 
 def isbn_verdict(characters: Column) -> Column:
     """``valid``, ``bad_check`` or ``malformed``, for the result of :func:`isbn_characters`."""
-    remainder = (
-        F.when(characters.rlike(ISBN13_SHAPE), _weighted_sum(characters, ISBN13_WEIGHTS) % 10)
-        .when(characters.rlike(ISBN10_SHAPE), _weighted_sum(characters, ISBN10_WEIGHTS) % 11)
+
+    def check(weights: Sequence[int], modulus: int) -> Column:
+        adds_up = _weighted_sum(characters, weights) % modulus == 0
+        return F.when(adds_up, VALID).otherwise("bad_check")
+
+    return (
+        F.when(characters.rlike(ISBN13_SHAPE), check(ISBN13_WEIGHTS, 10))
+        .when(characters.rlike(ISBN10_SHAPE), check(ISBN10_WEIGHTS, 11))
+        .otherwise("malformed")
     )
-    verdicts = F.create_map(F.lit(True), F.lit(VALID), F.lit(False), F.lit("bad_check"))
-    return F.coalesce(verdicts[remainder == 0], F.lit("malformed"))
 
 
 def to_isbn13(characters: Column) -> Column:
@@ -44,8 +48,9 @@ def to_isbn13(characters: Column) -> Column:
 
 def _weighted_sum(characters: Column, weights: Sequence[int]) -> Column:
     """Digits count at face value; X and x lie above them in ASCII and are worth ten."""
-    ten = F.lit(10)
-    return sum(
-        F.least(F.ascii(characters.substr(place, 1)) - ord("0"), ten) * weight
-        for place, weight in enumerate(weights, start=1)
+    products = F.zip_with(
+        F.split(characters, ""),
+        F.lit(list(weights)),
+        lambda character, weight: F.least(F.ascii(character) - ord("0"), F.lit(10)) * weight,
     )
+    return F.aggregate(products, F.lit(0), lambda total, product: total + product)

@@ -8,15 +8,17 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwait.functions.text import call_number_has, lists_overlap
-from shelfwait.policy import MaterialRule, Policy
+from shelfwait.functions.text import call_number_has
+from shelfwait.policy import LocationRule, MaterialRule, Policy
 
 
 def route_by_location(prefixes: Column, policy: Policy) -> Column:
-    """The department of the first rule that names one of the comma-separated ``prefixes``."""
-    return _first_match(
-        [(lists_overlap(prefixes, rule.prefixes), rule.department) for rule in policy.location_rules]
-    )
+    """The department of the first rule that names one of the array ``prefixes``."""
+
+    def passes(rule: LocationRule) -> Column:
+        return F.arrays_overlap(prefixes, F.lit(list(rule.prefixes)))
+
+    return _first_match([(passes(rule), rule.department) for rule in policy.location_rules])
 
 
 def route_by_material(

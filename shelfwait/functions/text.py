@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,11 +57,6 @@ def comma_list(values: Column) -> Column:
     return F.when(F.size(values) > 0, F.array_join(values, ","))
 
 
-def lists_overlap(comma_separated: Column, codes: Sequence[str]) -> Column:
-    """Whether a comma-separated list contains one of ``codes``."""
-    return F.arrays_overlap(F.split(comma_separated, ","), F.lit(list(codes)))
-
-
 def word_set(*texts: Column) -> Column:
     """The different space-separated words of the texts, sorted. A null text adds nothing."""
     words = F.array_remove(F.split(F.concat_ws(" ", *texts), " "), "")

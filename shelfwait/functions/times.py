@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = date(1970, 1, 1)
 SECONDS_PER_DAY = 86_400
 DAYS_PER_MONTH = 30
 DAYS_PER_YEAR = 365.25
@@ -47,10 +48,14 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.floor((end - start).cast("decimal(19,6)")).cast("long")
 
 
+def epoch_microseconds(moment: Column) -> Column:
+    """``moment`` as a whole number: microseconds since 1970 on the same wall clock."""
+    return ((moment - wall_clock(EPOCH)).cast("decimal(19,6)") * 1_000_000).cast("long")
+
+
 def period_number(moment: Column, length: timedelta) -> Column:
     """Which period of ``length``, counted from 1970, ``moment`` falls in."""
-    seconds = seconds_between(wall_clock(date(1970, 1, 1)), moment)
-    return F.floor(seconds / length.total_seconds())
+    return F.floor(seconds_between(wall_clock(EPOCH), moment) / length.total_seconds())
 
 
 def hour_start(moment: Column) -> Column:

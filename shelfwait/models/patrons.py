@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shelfwait.distributed.skew import salted_join
 from shelfwait.functions.rules import is_local_request
-from shelfwait.functions.times import hour_start
 from shelfwait.operators.demand import attach_patron, count_active_holds
 from shelfwait.operators.joins import join_record
 from shelfwait.policy import DEFAULT_REPORT_DATE, RUNNING_POLICY, Policy
@@ -113,26 +112,24 @@ def unusual_request_patterns(
 
 def _signals(holds: DataFrame) -> DataFrame:
     """The signals per patron, from their holds counted by record, hour and pickup location."""
-    facets = {
-        "record": F.col("record_id"),
-        "hour": hour_start(F.col("placed_gmt")),
-        "hour_of_day": F.hour("placed_gmt"),
-        "pickup": F.col("pickup_location_code"),
-    }
-    hashed = [F.when(value.isNotNull(), F.xxhash64(value)).alias(n) for n, value in facets.items()]
-    count = F.col("count")
-    by = {name: (F.col("facet") == name) & F.isnotnull("value") for name in facets}
+    pickup = F.col("pickup_location_code")
+    facets = F.array(
+        "record_id",
+        F.unix_date(F.col("placed_gmt").cast("date")).cast("long") * 24 + F.hour("placed_gmt"),
+        F.when(pickup.isNotNull(), F.xxhash64(pickup)),
+    )
+    by_record, by_hour, by_pickup = ((F.col("facet") == n) & F.isnotnull("value") for n in range(3))
+    count, hour_bit = F.col("count"), F.expr("shiftleft(1, int(pmod(value, 24)))")
     return (
-        holds.select("patron_record_id", *hashed)
-        .unpivot("patron_record_id", list(facets), "facet", "value")
+        holds.select("patron_record_id", F.posexplode(facets).alias("facet", "value"))
         .groupBy("patron_record_id", "facet", "value")
         .count()
         .groupBy("patron_record_id")
         .agg(
-            F.sum(F.when(F.col("facet") == "record", count)).alias("hold_count"),
-            F.sum(F.when(by["record"], count - 1).otherwise(0)).alias("repeated_holds"),
-            F.max(F.when(by["hour"], count).otherwise(0)).alias("peak_hour_holds"),
-            F.count_if(by["pickup"]).alias("pickup_locations"),
-            F.count_if(by["hour_of_day"]).alias("hours_of_day"),
+            F.sum(F.when(F.col("facet") == 0, count)).alias("hold_count"),
+            F.sum(F.when(by_record, count - 1).otherwise(0)).alias("repeated_holds"),
+            F.max(F.when(by_hour, count).otherwise(0)).alias("peak_hour_holds"),
+            F.count_if(by_pickup).alias("pickup_locations"),
+            F.bit_count(F.bit_or(F.when(by_hour, hour_bit).otherwise(0))).alias("hours_of_day"),
         )
     )

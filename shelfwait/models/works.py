@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfwait.distributed.components import connected_components, star_edges
 from shelfwait.distributed.similarity import identify_sets, similar_sets
 from shelfwait.distributed.skew import salted_join
+from shelfwait.functions.evaluation import evaluated_once
 from shelfwait.functions.numbers import holds_ratio
 from shelfwait.functions.text import word_set
 from shelfwait.operators import titles
@@ -129,16 +130,10 @@ def _similar_wording(catalog: Catalog) -> DataFrame:
     words = F.transform(
         word_set(F.col("best_title_norm"), author), lambda word: F.xxhash64(author, word)
     )
-    members = identify_sets(
-        titles.bibs(catalog).where(author != "").select("bib_record_id", words.alias("words"))
-    )
-    firsts = members.groupBy("set_id").agg(F.min("bib_record_id").alias("a"))
-    between_sets = (
-        similar_sets(members, SIMILAR_WORDING)
-        .join(firsts, "set_id")
-        .join(firsts.toDF("other_set_id", "b"), "other_set_id")
-    )
-    return star_edges(members, ["set_id"], "bib_record_id").union(between_sets.select("a", "b"))
+    authored = titles.bibs(catalog).where(author != "")
+    members = identify_sets(authored.select("bib_record_id", evaluated_once(words)).toDF("id", "words"))
+    nearly_equal = similar_sets(members, SIMILAR_WORDING).select("set_id", "other_set_id")
+    return members.select("set_id", "id").union(nearly_equal).toDF("a", "b")
 
 
 def _title_holds(catalog: Catalog) -> DataFrame:

@@ -7,8 +7,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField
+from pyspark.sql.types import AtomicType, BooleanType, IntegralType, StructField, TimestampNTZType
 
+from shelfwait.functions.times import epoch_microseconds
 from shelfwait.session import constant_rows
 
 
@@ -20,23 +21,24 @@ def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     fields = [(table, field) for table, rows in tables.items() for field in rows.schema]
 
     def cells_of(table: str) -> DataFrame:
-        texts = [_as_text(field).alias(str(n)) for n, (t, field) in enumerate(fields) if t == table]
-        return tables[table].select(*texts).unpivot([], None, "column", "value")
+        cells = [_cell(n, field) for n, (owner, field) in enumerate(fields) if owner == table]
+        return tables[table].select(F.inline(F.array(*cells)))
 
     counts = (
         reduce(DataFrame.union, map(cells_of, tables))
-        .groupBy("column", "value")
+        .groupBy("column", "number", "text")
         .count()
+        .withColumn("is_null", F.isnull("number") & F.isnull("text"))
         .groupBy("column")
         .agg(
             F.sum("count").alias("row_count"),
-            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
+            F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
         )
     )
     columns = constant_rows(
         spark,
-        column=[str(n) for n in range(len(fields))],
+        column=range(len(fields)),
         table_name=[table for table, _ in fields],
         column_name=[field.name for _, field in fields],
         plain=[_is_plain(field) for _, field in fields],
@@ -53,6 +55,19 @@ def _is_plain(field: StructField) -> bool:
     return isinstance(field.dataType, AtomicType)
 
 
-def _as_text(field: StructField) -> Column:
-    value = F.col(field.name)
-    return value.cast("string") if _is_plain(field) else F.when(value.isNotNull(), "")
+def _cell(column: int, field: StructField) -> Column:
+    """A value in a form that all columns share: a number where that is exact, or else text."""
+    value, number, text = F.col(field.name), F.lit(None), F.lit(None)
+    if isinstance(field.dataType, IntegralType | BooleanType):
+        number = value
+    elif isinstance(field.dataType, TimestampNTZType):
+        number = epoch_microseconds(value)
+    elif _is_plain(field):
+        text = value
+    else:
+        number = F.when(value.isNotNull(), 0)
+    return F.struct(
+        F.lit(column).alias("column"),
+        number.cast("long").alias("number"),
+        text.cast("string").alias("text"),
+    )

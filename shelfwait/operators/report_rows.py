@@ -69,13 +69,14 @@ def ninety_day_order() -> list[Column]:
 
 def no_copies_rows(targets: DataFrame, catalog: Catalog, policy: Policy) -> DataFrame:
     """Targets that nothing can fill, one row each, with what a buyer needs and the department."""
-    details = titles.attach_shelf_details(titles.printable_titles(catalog), catalog)
+    details = titles.attach_first_rows(titles.printable_titles(catalog), catalog)
     details = titles.attach_isbn(details, catalog)
     unfillable = targets.where(F.col("report") == NO_COPIES).join(
         titles.first_volume_statement(catalog), ["record_id", "record_type_code"], "left"
     )
-    listed = titles.attach_department(join_bib(unfillable, details.drop("bcode2"), catalog), policy)
-    return titles.attach_material_labels(listed, catalog).select(
+    listed = join_bib(unfillable, details.drop("bcode2"), catalog)
+    routed = titles.attach_department(titles.describe_shelving(listed), policy)
+    return titles.attach_material_labels(routed, catalog).select(
         "record_id",
         "sort_to_sheet",
         F.col("bcode2").alias("mat_type_code"),

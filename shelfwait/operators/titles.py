@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwait.distributed.skew import join_children
 from shelfwait.functions import text
+from shelfwait.functions.evaluation import evaluated_once
 from shelfwait.functions.isbn import PLACEHOLDER_ISBN, VALID, isbn_characters, isbn_verdict, to_isbn13
 from shelfwait.functions.routing import route_by_location, route_by_material
 from shelfwait.functions.sorting import first_by, nulls_last
@@ -33,7 +34,7 @@ def bibs(catalog: Catalog) -> DataFrame:
 def work_key() -> Column:
     """What the editions of one work share: normalised title and author; null if either is blank."""
     title, author = F.col("best_title_norm"), F.col("best_author_norm")
-    return F.when((title != "") & (author != ""), F.struct(title, author))
+    return F.when((title != "") & (author != ""), F.concat_ws(":", F.length(title), title, author))
 
 
 def title_texts(catalog: Catalog) -> DataFrame:
@@ -152,6 +153,7 @@ def title_isbns(catalog: Catalog) -> DataFrame:
     """The real, valid numbers (``isbn13``) of the titles (``bib_record_id``) in the catalogue."""
     return (
         checked_isbns(catalog)
+        .withColumn("isbn13", evaluated_once(F.col("isbn13")))
         .where(F.col("isbn13") != PLACEHOLDER_ISBN)
         .join(catalog["bib_record"], "record_id", "left_semi")
         .select(F.col("record_id").alias("bib_record_id"), "isbn13")
@@ -166,37 +168,37 @@ def attach_isbn(titles: DataFrame, catalog: Catalog) -> DataFrame:
     return titles.join(printed, "bib_record_id", "left")
 
 
-def attach_location_lists(titles: DataFrame) -> DataFrame:
-    """Add ``bib_locations`` and their prefixes, ``abbv_bib_locations``, as comma-separated text."""
-    codes = F.col("codes")
-    lists = {
-        "bib_locations": text.comma_list(codes),
-        "abbv_bib_locations": text.comma_list(F.transform(codes, text.location_prefix)),
-    }
-    coded = titles.withColumn("codes", text.shelving_codes(F.col("locations")))
-    return coded.withColumns(lists).drop("codes")
+def attach_first_rows(titles: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add the columns of :func:`bib_call_number` and :func:`first_item_details`."""
+    numbered = titles.join(bib_call_number(catalog), "bib_record_id", "left")
+    return numbered.join(first_item_details(catalog), "bib_record_id", "left")
+
 
+def describe_shelving(titles: DataFrame) -> DataFrame:
+    """Add ``call_number`` and the location lists to titles that have their first rows.
 
-def attach_shelf_details(titles: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add the location lists, ``first_item_itype``, ``bib_call_number`` and ``call_number``."""
+    ``bib_locations`` and ``abbv_bib_locations`` are text to print; ``location_prefixes`` is the
+    latter as an array. This is work per row, so a report does it last, on the titles it lists.
+    """
     call_number = text.best_call_number(F.col("item_call_number"), F.col("bib_call_number"))
     return (
-        attach_location_lists(titles)
-        .join(bib_call_number(catalog), "bib_record_id", "left")
-        .join(first_item_details(catalog), "bib_record_id", "left")
-        .withColumn("call_number", call_number)
+        titles.withColumn("call_number", call_number)
+        .withColumn("location_codes", text.shelving_codes(F.col("locations")))
+        .withColumn("location_prefixes", F.transform("location_codes", text.location_prefix))
+        .withColumn("bib_locations", text.comma_list(F.col("location_codes")))
+        .withColumn("abbv_bib_locations", text.comma_list(F.col("location_prefixes")))
     )
 
 
 def attach_department(titles: DataFrame, policy: Policy) -> DataFrame:
-    """Add ``sort_to_sheet`` and ``routed_by`` to titles that have their shelf details.
+    """Add ``sort_to_sheet`` and ``routed_by`` to titles whose shelving is described.
 
     Where a title is shelved decides first; its material only if that says nothing.
     """
     material_tests = map(F.col, ("bcode2", "first_item_itype", "call_number"))
     proposals = {
-        "by_location": route_by_location(F.col("abbv_bib_locations"), policy),
-        "by_material": route_by_material(*material_tests, policy),
+        "by_location": evaluated_once(route_by_location(F.col("location_prefixes"), policy)),
+        "by_material": evaluated_once(route_by_material(*material_tests, policy)),
     }
     decision = {
         "sort_to_sheet": F.coalesce(*proposals, F.lit(OTHER_DEPARTMENT)),
@@ -209,7 +211,7 @@ def attach_department(titles: DataFrame, policy: Policy) -> DataFrame:
 
 def routed_titles(catalog: Catalog, policy: Policy) -> DataFrame:
     """Every title with its shelf details and department."""
-    return attach_department(attach_shelf_details(bibs(catalog), catalog), policy)
+    return attach_department(describe_shelving(attach_first_rows(bibs(catalog), catalog)), policy)
 
 
 def _fields(catalog: Catalog, field_type: str) -> DataFrame:

@@ -13,6 +13,7 @@ from shelfwait.operators import titles
 from shelfwait.operators.demand import attach_patron, eligible_records, waiting_holds
 from shelfwait.operators.joins import join_bib, join_record
 from shelfwait.policy import DEFAULT_REPORT_DATE
+from shelfwait.session import constant_rows
 from shelfwait.sources.catalog import Catalog, Source, open_catalog
 
 
@@ -23,43 +24,32 @@ def branch_demand_cube(spark: SparkSession, source: Source) -> DataFrame:
     """
     catalog = open_catalog(spark, source)
     holds = _attach_branch(attach_patron(catalog["holds"].where(is_unflagged()), catalog), catalog)
-    cell = ["branch_code_num", "ptype_code"]
+    branch, ptype = "branch_code_num", "ptype_code"
+    grains = F.lit(["branch_ptype", "branch", "ptype", "total"])
     # Patrons and records are stacked in one column and reduced before the cube multiplies the rows.
-    members = (
-        holds.withColumnRenamed("patron_ptype_code", "ptype_code")
-        .unpivot(cell, ["patron_record_id", "record_id"], "kind", "member")
-        .groupBy(*cell, "kind", "member")
-        .agg(F.count("*").alias("holds"))
-        .select("kind", "member", "holds", F.inline(_grains()))
-        .groupBy("grain", *cell, "kind", "member")
-        .agg(F.sum("holds").alias("holds"))
+    member = F.posexplode(F.array("patron_record_id", "record_id")).alias("kind", "member")
+    cube = [[branch, ptype, "kind"], [branch, "kind"], [ptype, "kind"], ["kind"]]
+    per_kind = (
+        holds.select(branch, F.col("patron_ptype_code").alias(ptype), member)
+        .groupBy(branch, ptype, "kind", "member")
+        .count()
+        .groupingSets(cube, branch, ptype, "kind")
+        .agg(
+            grains[2 * F.grouping(branch) + F.grouping(ptype)].alias("grain"),
+            F.sum("count").alias("holds"),
+            F.count_distinct("member").alias("members"),
+        )
     )
-    total_even_if_empty = spark.range(1).select(F.lit("total").alias("grain"))
-    is_patron, is_known = F.col("kind") == "patron_record_id", F.isnotnull("member")
+    total_even_if_empty = constant_rows(spark, grain=["total"])
     return (
-        members.unionByName(total_even_if_empty, allowMissingColumns=True)
-        .groupBy("grain", *cell)
+        per_kind.unionByName(total_even_if_empty, allowMissingColumns=True)
+        .groupBy("grain", branch, ptype)
         .agg(
-            F.sum(F.when(is_patron, F.col("holds")).otherwise(0)).alias("hold_count"),
-            F.count_if(is_patron & is_known).alias("patrons"),
-            F.count_if(~is_patron & is_known).alias("held_records"),
+            F.max("holds").alias("hold_count"),
+            F.max(F.when(F.col("kind") == 0, F.col("members"))).alias("patrons"),
+            F.max(F.when(F.col("kind") == 1, F.col("members"))).alias("held_records"),
         )
-    )
-
-
-def _grains() -> Column:
-    """The four groups of the cube that a pair of branch and patron type belongs to."""
-
-    def grain(name: str, *kept: str) -> Column:
-        dimensions = ("branch_code_num", "ptype_code")
-        values = [(F.col(each) if each in kept else F.lit(None)).alias(each) for each in dimensions]
-        return F.struct(F.lit(name).alias("grain"), *values)
-
-    return F.array(
-        grain("branch_ptype", "branch_code_num", "ptype_code"),
-        grain("branch", "branch_code_num"),
-        grain("ptype", "ptype_code"),
-        grain("total"),
+        .fillna(0, ["hold_count", "patrons", "held_records"])
     )
 
 

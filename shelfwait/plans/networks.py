@@ -12,6 +12,7 @@ from shelfwait.distributed.cooccurrence import frequent_pairs
 from shelfwait.distributed.page_rank import bipartite_page_rank
 from shelfwait.distributed.similarity import similar_pairs
 from shelfwait.distributed.skew import attach_group_totals
+from shelfwait.functions.evaluation import evaluated_once
 from shelfwait.functions.text import word_set
 from shelfwait.operators import titles
 from shelfwait.operators.demand import holds_per_record, title_requests
@@ -94,7 +95,7 @@ def near_duplicate_titles(
     words = word_set(F.col("best_title_norm"), F.col("best_author_norm"))
     worded = (
         titles.bibs(open_catalog(spark, source))
-        .select(F.col("bib_record_id").alias("id"), words.alias("words"))
+        .select(F.col("bib_record_id").alias("id"), evaluated_once(words).alias("words"))
         .where(F.size("words") >= min_words)
     )
     return similar_pairs(worded, min_similarity).toDF("bib_a", "bib_b", "similarity")

@@ -18,7 +18,7 @@ def bib_shelf_details(spark: SparkSession, source: Source) -> DataFrame:
     Wherever there is a choice the first row wins, even when its value is null.
     """
     catalog = open_catalog(spark, source)
-    shelved = titles.attach_shelf_details(titles.bibs(catalog), catalog)
+    shelved = titles.describe_shelving(titles.attach_first_rows(titles.bibs(catalog), catalog))
     return titles.attach_isbn(shelved, catalog).select(
         "bib_record_id",
         "bib_call_number",

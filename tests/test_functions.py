@@ -9,7 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwait import RUNNING_POLICY
 from shelfwait.functions import isbn, numbers, text, times
+from shelfwait.functions.routing import route_by_location
 from shelfwait.functions.sorting import first_by, nulls_last
 from shelfwait.session import constant_rows
 from tests.support.compare import tuples
@@ -122,8 +124,8 @@ def test_products_of_large_counts_stay_exact(spark):
             {"x\nEASY y": True, "eaſy": False, "": False, None: None},
         ),
         (
-            lambda prefixes: text.lists_overlap(prefixes, ["1p", "1f"]),
-            {"an,1f": True, "1P,1pa": False, None: None},
+            lambda prefixes: route_by_location(F.split(prefixes, ","), RUNNING_POLICY),
+            {"an,2m,1f": "pop", "1P,1pa": None, None: None},
         ),
     ],
 )

@@ -216,7 +216,7 @@ def test_request_signals_and_their_rarity_are_exact(cluster, messy):
             count(record_id) - count(DISTINCT record_id) AS repeated_holds,
             max(in_hour) AS peak_hour_holds,
             count(DISTINCT pickup_location_code) AS pickup_locations,
-            count(DISTINCT hour(placed_gmt)) AS hours_of_day
+            count(DISTINCT hour(placed_gmt))::INTEGER AS hours_of_day
         FROM (
             SELECT *, count(placed_gmt) OVER (
                 PARTITION BY patron_record_id, date_trunc('hour', placed_gmt)
