@@ -20,6 +20,8 @@ def bipartite_page_rank(
     Each side's scores come from the other's alone, so only one side per iteration bears on the
     result and the other is not computed. ``edges`` is a stored table without repeats.
     """
+    # Every join would infer its own null filters. Stated here, all scans are alike and are shared.
+    edges = edges.where(F.isnotnull(side) & F.isnotnull(other_side))
     hot = {column: find_hot_keys(edges, column) for column in (side, other_side)}
     giver, taker = (other_side, side) if iterations % 2 else (side, other_side)
     scores = edges.groupBy(giver).agg(F.count("*").alias("degree"), F.lit(1.0).alias("score"))

@@ -40,7 +40,7 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = _signatures(sets, 2 * threshold / (1 + threshold))
     smaller = smaller.withColumnsRenamed({name: f"other_{name}" for name in sets.columns})
     larger = _signatures(sets, threshold)
-    crowded = find_hot_keys(larger, "signature", min_task_share=0)
+    crowded = find_hot_keys(larger, "signature", many_to_many=True)
 
     shared = F.size(F.array_intersect("words", "other_words"))
     either = F.col("size") + F.col("other_size") - shared
@@ -63,7 +63,7 @@ def similar_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
     matches = similar_sets(members, threshold).union(with_itself)
 
     ids = members.select("set_id", "id")
-    crowded = find_hot_keys(ids, "set_id", min_task_share=0)
+    crowded = find_hot_keys(ids, "set_id", many_to_many=True)
     halves = salted_join(ids, matches, "set_id", spread_by="id", hot=crowded)
     others = ids.toDF("other_set_id", "other_id")
     return (

@@ -1,4 +1,4 @@
-"""Joins that spread the rows of very frequent keys over all tasks.
+"""Joins that spread the rows of very frequent keys over many tasks.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Most
 lookups here are against an aggregate or another join, which it leaves alone, so hot keys are salted
@@ -7,28 +7,34 @@ explicitly. Which keys are salted changes how the work is spread, never the resu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 
+# A hot key is cut into pieces this much smaller than an average task, because pieces reach tasks
+# by hashing and some share one.
+PIECES_PER_TASK = 4
+
 # Key frequencies are estimated from this share of the rows.
 PROBE_FRACTION = 0.01
-# A key seen less often than this in the probe is too small to hold up a task.
+# No piece is made smaller than this many probed rows stand for.
 MIN_PROBE_HITS = 5
 
-# Keys are named by their 64-bit hash, so that they may have any type and number of columns.
-HotKeys = Sequence[int]
+# Into how many pieces to cut each hot key. Keys are named by their 64-bit hash, so that they may
+# have any type and number of columns.
+HotKeys = Mapping[int, int]
 
 # The hash of a null key, which is the seed of ``xxhash64``.
 NULL_KEY = 42
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks a shuffle of this session feeds."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def max_pieces(spark: SparkSession) -> int:
+    """Enough pieces to spread one key over all tasks of a shuffle."""
+    return PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -37,27 +43,36 @@ def is_small(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def find_hot_keys(rows: DataFrame, *key: str, min_task_share: float = 0.25) -> HotKeys:
-    """Hashes of the keys, null included, that alone fill ``min_task_share`` of an average task.
+def find_hot_keys(rows: DataFrame, *key: str, many_to_many: bool = False) -> HotKeys:
+    """The keys, null included, that would unbalance a shuffle of ``rows``.
+
+    At most :func:`max_pieces` keys come back, however large ``rows`` is. Data that is small enough
+    to be broadcast has no key worth splitting and is not read.
 
-    At most four per shuffle partition are returned, the most frequent ones, however large ``rows``
-    is. Data small enough to be broadcast has no key worth splitting and is not read.
+    Args:
+        many_to_many: the work on a key grows with the square of its rows, so split it even if it is
+            only a tiny share of all.
     """
     if is_small(rows):
-        return []
-    tasks = shuffle_partitions(rows.sparkSession)
-    frequent = (
-        rows.select(F.xxhash64(*key).alias("key"))
-        .sample(PROBE_FRACTION, seed=0)
+        return {}
+    most = max_pieces(rows.sparkSession)
+    hits = dict(
+        rows.sample(PROBE_FRACTION, seed=0)
+        .select(F.xxhash64(*key).alias("key"))
         .rollup("key")
         .agg(F.count("*").alias("hits"))
-        .where(F.col("hits") >= MIN_PROBE_HITS)
+        .where(F.col("hits") > MIN_PROBE_HITS)
         .orderBy(F.desc("hits"), "key")
-        .take(4 * tasks + 1)
+        .take(most + 1)
     )
-    hits = dict(frequent)
-    task_load = hits.pop(None, 0) / tasks
-    return [hashed for hashed, count in hits.items() if count >= min_task_share * task_load]
+    total = hits.pop(None, 0)
+    piece = MIN_PROBE_HITS if many_to_many else max(MIN_PROBE_HITS, total / most)
+    # Powers of two keep the number of different cases in the plan small.
+    return {
+        hashed: min(most, 2 ** ceil(log2(count / piece)))
+        for hashed, count in hits.items()
+        if count > piece
+    }
 
 
 def salted_join(
@@ -86,8 +101,9 @@ def salted_join(
     hot = find_hot_keys(rows, *key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
-    spread = _spread(rows, key, hot, _names(spread_by))
-    return spread.join(_repeat(lookup, key, hot), [*key, SALT], how).drop(SALT)
+    pieces = _pieces(key, hot)
+    spread = _spread(rows, pieces, _names(spread_by))
+    return spread.join(_repeat(lookup, pieces), [*key, SALT], how).drop(SALT)
 
 
 def attach_group_totals(
@@ -95,39 +111,41 @@ def attach_group_totals(
 ) -> DataFrame:
     """Add aggregates of each row's group: a window over ``key`` for groups of any size.
 
-    ``rows`` is read twice and probed, so it should be little more than a scan. Null keys are dropped.
+    ``rows`` is read twice and probed, so it should be close to a plain scan. Null keys are dropped.
     """
     return salted_join(rows, rows.groupBy(*_names(key)).agg(*totals), key, spread_by=spread_by)
 
 
-def join_children(
-    parents: DataFrame, children: DataFrame, on: str | Sequence[str]
-) -> DataFrame:
+def join_children(parents: DataFrame, children: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Return ``parents.join(children, on, "left")`` where one parent may have most children."""
     key = _names(on)
     hot = find_hot_keys(children.dropna(subset=key), *key)
     if not hot:
         return parents.join(children, key, "left")
-    spread = _spread(children, key, hot, children.columns).withColumn("_matched", F.lit(True))
-    joined = _repeat(parents, key, hot).join(spread, [*key, SALT], "left")
+    pieces = _pieces(key, hot)
+    spread = _spread(children, pieces, children.columns).withColumn("_matched", F.lit(True))
+    joined = _repeat(parents, pieces).join(spread, [*key, SALT], "left")
     # A hot parent is known to have children, so a salt without any is not an unmatched parent.
-    return joined.where(F.col("_matched") | ~F.xxhash64(*key).isin(hot)).drop(SALT, "_matched")
+    return joined.where(F.col("_matched") | (pieces == 1)).drop(SALT, "_matched")
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
-def _salt_count(rows: DataFrame) -> int:
-    """Several salts per task, because salts reach tasks by hashing and some share one."""
-    return 4 * shuffle_partitions(rows.sparkSession)
+def _pieces(key: Sequence[str], hot: HotKeys) -> Column:
+    hashed = F.xxhash64(*key)
+    pieces = F.when(~hashed.isin(list(hot)), 1)
+    for number in sorted(set(hot.values()), reverse=True):
+        pieces = pieces.when(hashed.isin([each for each in hot if hot[each] == number]), number)
+    return pieces.otherwise(1)
 
 
-def _spread(rows: DataFrame, key: list[str], hot: HotKeys, by: Sequence[str]) -> DataFrame:
-    salt = F.pmod(F.xxhash64(*by), F.lit(_salt_count(rows))).cast("int")
-    return rows.withColumn(SALT, F.when(F.xxhash64(*key).isin(hot), salt).otherwise(0))
+def _spread(rows: DataFrame, pieces: Column, by: Sequence[str]) -> DataFrame:
+    # A salt that cannot be null keeps the optimizer from computing it again in a filter.
+    salt = F.coalesce(F.pmod(F.xxhash64(*by), pieces).cast("int"), F.lit(0))
+    return rows.withColumn(SALT, salt)
 
 
-def _repeat(rows: DataFrame, key: list[str], hot: HotKeys) -> DataFrame:
-    last_salt = F.when(F.xxhash64(*key).isin(hot), _salt_count(rows) - 1).otherwise(0)
-    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+def _repeat(rows: DataFrame, pieces: Column) -> DataFrame:
+    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))

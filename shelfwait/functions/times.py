@@ -59,7 +59,7 @@ def period_number(moment: Column, length: timedelta) -> Column:
 
 
 def hour_start(moment: Column) -> Column:
-    """The start of the clock hour. ``date_trunc`` would take a detour through the session's zone."""
+    """The start of the clock hour. ``date_trunc`` would pass through the session's zone."""
     midnight = moment.cast("date").cast("timestamp_ntz")
     return midnight + F.make_dt_interval(F.lit(0), F.hour(moment))
 

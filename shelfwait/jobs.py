@@ -60,11 +60,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         diagnostics.media_label_summary,
         policies.documented_active_holds,
         policies.policy_comparison,
+        policies.double_counting_impact,
         policies.ratio_limit_sweep,
         follow_up.title_rollup,
         follow_up.ninety_day_problem_copies,
         follow_up.patron_wait_notices,
         purchasing.waiting_on_order,
+        purchasing.surplus_orders,
         purchasing.purchase_recommendations,
         purchasing.purchase_budget_allocation,
         purchasing.substitute_editions,

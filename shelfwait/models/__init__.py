@@ -1 +1 @@
-"""Jobs that learn from the snapshot. Those that predict also return held-out rows to judge them by."""
+"""Jobs that learn from the snapshot. Those that predict keep rows aside to be measured on."""

@@ -34,30 +34,30 @@ def title_recommendations(
     """Recommend to every requesting patron ``places`` titles that they have not asked for.
 
     A title scores by how often it is held together with the patron's own (item-based nearest
-    neighbours), plus a little for its popularity, which also fills the list of a patron whose titles
-    have few neighbours. With ``hold_out_latest`` the latest request of each patron with three or more
-    is hidden from the model, so that the share of those recommended measures it.
+    neighbours), plus a little for its popularity, which also fills the list of a patron whose
+    titles have few neighbours. With ``hold_out_latest`` the latest request of each patron with
+    three or more is hidden from the model, so that the share of those recommended measures it.
     """
-    requests = title_requests(open_catalog(spark, source))
-    requests = materialize(requests.select("patron_record_id", "bib_record_id", "latest_hold_id"), "requests")
+    requests = materialize(title_requests(open_catalog(spark, source)), "requests")
     if hold_out_latest:
         requests = materialize(_without_latest(requests), "training")
     known = requests.select("patron_record_id", "bib_record_id")
 
-    neighbours = _neighbours(known)
-    related = salted_join(known, neighbours, "bib_record_id", spread_by="patron_record_id").select(
-        "patron_record_id", F.col("neighbour").alias("bib_record_id"), "affinity", "patrons"
+    related = salted_join(known, _neighbours(known), "bib_record_id", spread_by="patron_record_id")
+    candidates = (
+        related.select("patron_record_id", "neighbour", "affinity", "patrons")
+        .withColumnRenamed("neighbour", "bib_record_id")
+        .unionByName(_popular_titles(known, places), allowMissingColumns=True)
+        .unionByName(known.withColumn("own", F.lit(True)), allowMissingColumns=True)
     )
-    all_patrons = known.agg(F.count_distinct("patron_record_id")).scalar()
-    popularity = F.try_divide("patrons", all_patrons)
+    all_patrons = known.agg(F.count_distinct("patron_record_id")).first()[0]
+    popularity = F.try_divide(F.max("patrons"), F.lit(all_patrons))
+    score = F.zeroifnull(F.sum("affinity")) + POPULARITY_WEIGHT * popularity
     best_first = Window.partitionBy("patron_record_id").orderBy(F.desc("score"), "bib_record_id")
     return (
-        related.unionByName(_popular_titles(known, places), allowMissingColumns=True)
-        .unionByName(known.withColumn("own", F.lit(True)), allowMissingColumns=True)
-        .groupBy("patron_record_id", "bib_record_id")
-        .agg(F.sum("affinity").alias("affinity"), F.max("patrons").alias("patrons"), F.max("own").alias("own"))
-        .where(F.isnull("own"))
-        .withColumn("score", F.zeroifnull("affinity") + POPULARITY_WEIGHT * popularity)
+        candidates.groupBy("patron_record_id", "bib_record_id")
+        .agg(score.alias("score"), F.count("own").alias("own"))
+        .where("own = 0")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
         .select("patron_record_id", "place", "bib_record_id")

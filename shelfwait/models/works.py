@@ -130,8 +130,8 @@ def _similar_wording(catalog: Catalog) -> DataFrame:
     words = F.transform(
         word_set(F.col("best_title_norm"), author), lambda word: F.xxhash64(author, word)
     )
-    authored = titles.bibs(catalog).where(author != "")
-    members = identify_sets(authored.select("bib_record_id", evaluated_once(words)).toDF("id", "words"))
+    worded = titles.bibs(catalog).where(author != "").select("bib_record_id", evaluated_once(words))
+    members = identify_sets(worded.toDF("id", "words"))
     nearly_equal = similar_sets(members, SIMILAR_WORDING).select("set_id", "other_set_id")
     return members.select("set_id", "id").union(nearly_equal).toDF("a", "b")
 

@@ -19,7 +19,7 @@ def waiting_holds(holds: DataFrame) -> DataFrame:
 
 
 def volume_parent(catalog: Catalog) -> DataFrame:
-    """Each linked volume (``record_id``) with its ``parent_bib``, the smallest if it has several."""
+    """Each linked volume (``record_id``) with its ``parent_bib``: the smallest, of several."""
     volumes = catalog.links(BIB_VOLUME).groupBy(F.col("child_record_id").alias("record_id"))
     return volumes.agg(F.min("parent_record_id").alias("parent_bib"))
 

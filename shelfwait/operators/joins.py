@@ -7,15 +7,20 @@ for in the source tables, so a derived input is never computed a second time to
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfwait.distributed.skew import NULL_KEY, salted_join
+from shelfwait.distributed.skew import NULL_KEY, is_small, max_pieces, salted_join
 from shelfwait.sources.catalog import Catalog
 
 
 def join_record(
-    holds: DataFrame, records: DataFrame, catalog: Catalog, how: str = "inner", spread_by: str = "id"
+    holds: DataFrame,
+    records: DataFrame,
+    catalog: Catalog,
+    how: str = "inner",
+    spread_by: str = "id",
 ) -> DataFrame:
-    """Join holds to one row per ``record_id``."""
+    """Join holds, or totals of them that differ in ``spread_by``, to one row per ``record_id``."""
     hot = catalog.hot_keys("holds", "record_id")
     return salted_join(holds, records, "record_id", how, spread_by=spread_by, hot=hot)
 
@@ -28,12 +33,14 @@ def join_patron(
     return salted_join(holds, patrons, "patron_record_id", how, spread_by="id", hot=hot)
 
 
-def join_bib(records: DataFrame, bibs: DataFrame, catalog: Catalog, how: str = "inner") -> DataFrame:
+def join_bib(
+    records: DataFrame, bibs: DataFrame, catalog: Catalog, how: str = "inner"
+) -> DataFrame:
     """Join titles, volumes or copies, each a ``record_id``, to one row per ``bib_record_id``."""
     hot = catalog.hot_keys("record_link", "parent_record_id")
     if how != "inner":
         # The records without a bib are kept, and would otherwise all meet in one task.
-        hot = [*hot, NULL_KEY]
+        hot = {**hot, NULL_KEY: max_pieces(catalog.spark)}
     return salted_join(records, bibs, "bib_record_id", how, spread_by="record_id", hot=hot)
 
 
@@ -42,7 +49,9 @@ def join_parent(
 ) -> DataFrame:
     """Join links to one row per ``parent_record_id``."""
     hot = catalog.hot_keys("record_link", "parent_record_id")
-    return salted_join(links, parents, "parent_record_id", how, spread_by="child_record_id", hot=hot)
+    return salted_join(
+        links, parents, "parent_record_id", how, spread_by="child_record_id", hot=hot
+    )
 
 
 def join_child(
@@ -53,3 +62,18 @@ def join_child(
     return salted_join(
         links, children, "child_record_id", how, spread_by="parent_record_id", hot=hot
     )
+
+
+def join_pickup(holds: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add the pickup's ``branch_location`` row to holds; its ``code`` is null if there is none."""
+    key = "pickup_location_code"
+    locations = catalog["branch_location"].withColumn(key, F.col("code"))
+    hot = {} if is_small(locations) else catalog.hot_keys("holds", key)
+    return salted_join(holds, locations, key, "left", spread_by="id", hot=hot)
+
+
+def join_material(records: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add ``material_name`` and ``user_label`` to records; null where ``bcode2`` has none."""
+    labels = catalog["material_property"].withColumnRenamed("code", "bcode2")
+    hot = {} if is_small(labels) else catalog.hot_keys("bib_record", "bcode2")
+    return salted_join(records, labels, "bcode2", "left", spread_by="record_id", hot=hot)

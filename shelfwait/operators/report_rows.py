@@ -5,14 +5,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwait.distributed.skew import is_small
 from shelfwait.functions.numbers import display_ratio, holds_ratio
 from shelfwait.functions.sorting import nulls_last
 from shelfwait.operators import titles
-from shelfwait.operators.joins import join_bib
+from shelfwait.operators.joins import join_bib, join_material
 from shelfwait.operators.triage import COUNTS, total_copies
 from shelfwait.policy import NINETY_DAY, NO_COPIES, SYSTEM_WIDE, Policy
 from shelfwait.sources.catalog import Catalog
 
+# The tables that describe a target, with the column that holds the title's or volume's id.
+DETAIL_TABLES = {
+    "bib_record": "record_id",
+    "record_metadata": "id",
+    "record_link": "parent_record_id",
+    "varfield": "record_id",
+    "phrase_entry": "record_id",
+}
+
+
+def details_of(targets: DataFrame, catalog: Catalog) -> Catalog:
+    """The catalog to describe the stored ``targets`` from.
+
+    If their ids are few enough to broadcast, the details of all other records are dropped at the
+    scan. Otherwise the whole tables are reduced and joined, which gives the same rows.
+    """
+    ids = targets.select("record_id").union(targets.select("bib_record_id"))
+    if not is_small(ids):
+        return catalog
+
+    def open_table(table: str) -> DataFrame:
+        key = DETAIL_TABLES.get(table)
+        if key is None:
+            return catalog[table]
+        return catalog[table].join(F.broadcast(ids.toDF(key)), key, "left_semi")
+
+    return Catalog(catalog.spark, open_table)
+
 
 def system_wide_rows(targets: DataFrame, catalog: Catalog) -> DataFrame:
     """Targets with too many holds per copy, once per different volume statement.
@@ -20,8 +49,9 @@ def system_wide_rows(targets: DataFrame, catalog: Catalog) -> DataFrame:
     A material without a name is not listed, and rows that look alike merge even across targets.
     """
     listed = _with_title_and_volumes(targets, SYSTEM_WIDE, catalog)
+    ratio = holds_ratio(F.col("count_active_holds"), total_copies())
     return (
-        titles.attach_material_labels(listed, catalog)
+        join_material(listed, catalog)
         .where(F.isnotnull("material_name"))
         .select(
             "bib_num",
@@ -35,8 +65,8 @@ def system_wide_rows(targets: DataFrame, catalog: Catalog) -> DataFrame:
             *COUNTS,
         )
         .distinct()
-        .withColumn("ratio_holds_to_copies", holds_ratio(F.col("count_active_holds"), total_copies()))
-        .withColumn("ratio", display_ratio(F.col("ratio_holds_to_copies")))
+        .withColumn("ratio_holds_to_copies", ratio)
+        .withColumn("ratio", display_ratio(ratio))
     )
 
 
@@ -76,7 +106,7 @@ def no_copies_rows(targets: DataFrame, catalog: Catalog, policy: Policy) -> Data
     )
     listed = join_bib(unfillable, details.drop("bcode2"), catalog)
     routed = titles.attach_department(titles.describe_shelving(listed), policy)
-    return titles.attach_material_labels(routed, catalog).select(
+    return join_material(routed, catalog).select(
         "record_id",
         "sort_to_sheet",
         F.col("bcode2").alias("mat_type_code"),

@@ -100,6 +100,21 @@ def usable_copies(catalog: Catalog, report_date: date, policy: Policy) -> DataFr
     )
 
 
+def copy_counts(catalog: Catalog, report_date: date, policy: Policy) -> DataFrame:
+    """Per ``link_type`` and ``parent_record_id``, its copies counted in four ways."""
+    links = merged_links(catalog, BIB_ITEM, VOLUME_ITEM)
+    return (
+        join_child(links, item_availability(catalog, report_date, policy), catalog, "left")
+        .groupBy("link_type", "parent_record_id")
+        .agg(
+            count_copies().alias("active_copies"),
+            count_copies(~F.col("is_suppressed")).alias("unsuppressed_copies"),
+            F.count("copies").alias("distinct_copies"),
+            F.count("*").alias("linked_items"),
+        )
+    )
+
+
 def open_orders(catalog: Catalog) -> DataFrame:
     """The open orders (``child_record_id``), with the ``copies`` on their real location lines."""
     lines = F.filter("cmf_lines", lambda line: is_real_location(line["location_code"]))
@@ -111,7 +126,7 @@ def open_orders(catalog: Catalog) -> DataFrame:
 
 
 def copies_on_order(catalog: Catalog) -> DataFrame:
-    """``count_copies_on_order`` and the number of different ``open_orders`` per ``bib_record_id``."""
+    """Per ``bib_record_id``, ``count_copies_on_order`` and its different ``open_orders``."""
     orders = join_child(merged_links(catalog, BIB_ORDER), open_orders(catalog), catalog)
     return orders.groupBy(F.col("parent_record_id").alias("bib_record_id")).agg(
         count_copies().alias("count_copies_on_order"), F.count("*").alias("open_orders")

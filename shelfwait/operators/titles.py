@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwait.distributed.skew import join_children
-from shelfwait.functions import text
+from shelfwait.functions import isbn, text
 from shelfwait.functions.evaluation import evaluated_once
-from shelfwait.functions.isbn import PLACEHOLDER_ISBN, VALID, isbn_characters, isbn_verdict, to_isbn13
 from shelfwait.functions.routing import route_by_location, route_by_material
 from shelfwait.functions.sorting import first_by, nulls_last
 from shelfwait.operators.joins import join_child
@@ -67,12 +66,6 @@ def printable_titles(catalog: Catalog) -> DataFrame:
     )
 
 
-def attach_material_labels(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add ``material_name`` and ``user_label`` for ``bcode2``; null where the code has none."""
-    labels = catalog["material_property"].withColumnRenamed("code", "bcode2")
-    return rows.join(labels, "bcode2", "left")
-
-
 def bib_call_number(catalog: Catalog) -> DataFrame:
     """``bib_call_number``: a title's first call number field, without subfield markers."""
     return _first_field(catalog, CALL_NUMBER_FIELD).select(
@@ -113,13 +106,12 @@ def first_item_details(catalog: Catalog) -> DataFrame:
         F.isnotnull("item_property").alias("described"),
     )
     order = (*nulls_last("display_order"), "child_record_id")
+    item_type = first_by("itype_code_num", *order)
+    call_number = first_by("call_number_norm", *order, where=F.col("described"))
     return (
         join_child(weighted_links(catalog, BIB_ITEM), items, catalog)
         .groupBy(F.col("parent_record_id").alias("bib_record_id"))
-        .agg(
-            first_by("itype_code_num", *order).alias("first_item_itype"),
-            first_by("call_number_norm", *order, where=F.col("described")).alias("item_call_number"),
-        )
+        .agg(item_type.alias("first_item_itype"), call_number.alias("item_call_number"))
     )
 
 
@@ -142,9 +134,9 @@ def checked_isbns(catalog: Catalog) -> DataFrame:
     entries = _isbn_entries(catalog).select("record_id", "index_entry").dropna().distinct()
     characters = F.col("characters")
     return (
-        entries.withColumn("characters", isbn_characters(F.col("index_entry")))
-        .withColumn("verdict", isbn_verdict(characters))
-        .withColumn("isbn13", F.when(F.col("verdict") == VALID, to_isbn13(characters)))
+        entries.withColumn("characters", isbn.isbn_characters(F.col("index_entry")))
+        .withColumn("verdict", isbn.isbn_verdict(characters))
+        .withColumn("isbn13", F.when(F.col("verdict") == isbn.VALID, isbn.to_isbn13(characters)))
         .drop("characters")
     )
 
@@ -154,7 +146,7 @@ def title_isbns(catalog: Catalog) -> DataFrame:
     return (
         checked_isbns(catalog)
         .withColumn("isbn13", evaluated_once(F.col("isbn13")))
-        .where(F.col("isbn13") != PLACEHOLDER_ISBN)
+        .where(F.col("isbn13") != isbn.PLACEHOLDER_ISBN)
         .join(catalog["bib_record"], "record_id", "left_semi")
         .select(F.col("record_id").alias("bib_record_id"), "isbn13")
     )

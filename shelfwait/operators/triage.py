@@ -54,7 +54,9 @@ def target_supply(catalog: Catalog, report_date: date, policy: Policy) -> DataFr
     return _attach_supply(resolve_title(catalog), catalog, report_date, policy)
 
 
-def measure_targets(catalog: Catalog, report_date: date, policy: Policy, *more: Column) -> DataFrame:
+def measure_targets(
+    catalog: Catalog, report_date: date, policy: Policy, *more: Column
+) -> DataFrame:
     """One row per target with its demand and supply. ``more`` are further aggregates of holds.
 
     Holds on a volume do not count for its title, but every volume is credited with all the open

@@ -11,10 +11,10 @@ from shelfwait.functions.rules import is_unflagged
 from shelfwait.functions.times import wall_clock
 from shelfwait.operators import titles
 from shelfwait.operators.demand import attach_patron, eligible_records, waiting_holds
-from shelfwait.operators.joins import join_bib, join_record
+from shelfwait.operators.joins import join_bib, join_pickup, join_record
 from shelfwait.policy import DEFAULT_REPORT_DATE
 from shelfwait.session import constant_rows
-from shelfwait.sources.catalog import Catalog, Source, open_catalog
+from shelfwait.sources.catalog import Source, open_catalog
 
 
 def branch_demand_cube(spark: SparkSession, source: Source) -> DataFrame:
@@ -23,7 +23,7 @@ def branch_demand_cube(spark: SparkSession, source: Source) -> DataFrame:
     ``grain`` tells a subtotal from the group of an unknown branch or type.
     """
     catalog = open_catalog(spark, source)
-    holds = _attach_branch(attach_patron(catalog["holds"].where(is_unflagged()), catalog), catalog)
+    holds = join_pickup(attach_patron(catalog["holds"].where(is_unflagged()), catalog), catalog)
     branch, ptype = "branch_code_num", "ptype_code"
     grains = F.lit(["branch_ptype", "branch", "ptype", "total"])
     # Patrons and records are stacked in one column and reduced before the cube multiplies the rows.
@@ -57,7 +57,7 @@ def top_titles_per_branch(spark: SparkSession, source: Source, *, places: int =
     """List the most requested titles at each pickup branch; volume holds count for their title."""
     catalog = open_catalog(spark, source)
     per_title = (
-        _attach_branch(waiting_holds(catalog["holds"]), catalog)
+        join_pickup(waiting_holds(catalog["holds"]), catalog)
         .where(F.isnotnull("branch_code_num"))
         .groupBy("record_id", "branch_code_num")
         .count()
@@ -212,10 +212,3 @@ def advance_holds_by_author(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where("advance_holds > 0")
     )
-
-
-def _attach_branch(holds: DataFrame, catalog: Catalog) -> DataFrame:
-    branches = catalog["branch_location"].select(
-        F.col("code").alias("pickup_location_code"), "branch_code_num"
-    )
-    return holds.join(branches, "pickup_location_code", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwait.functions.rules import is_reported_material, is_unflagged, wanted_from
 from shelfwait.functions.times import add_days, calendar_age, wall_clock
 from shelfwait.operators import demand, supply, titles
-from shelfwait.operators.joins import join_bib, join_child, join_record
+from shelfwait.operators.joins import join_bib, join_material, join_record
 from shelfwait.operators.triage import COUNTS, measure_targets, triage
 from shelfwait.policy import (
     BIB,
@@ -21,7 +21,6 @@ from shelfwait.policy import (
     RUNNING_POLICY,
     SYSTEM_WIDE,
     VOLUME,
-    VOLUME_ITEM,
     Policy,
 )
 from shelfwait.sources.catalog import Source, open_catalog
@@ -53,7 +52,7 @@ def missed_report_reasons(
     keys = titles.record_keys(catalog).withColumn("keyed", F.lit(True))
     bibs = titles.bibs(catalog).withColumn("described", F.isnotnull("bib_property"))
     facts = join_bib(records, bibs.join(keys, "bib_record_id", "full"), catalog, "left")
-    explained = titles.attach_material_labels(facts, catalog).select(
+    explained = join_material(facts, catalog).select(
         "record_id", "bib_num", _reason(policy).alias("reason"), "report"
     )
     return explained if bib_num is None else explained.where(F.col("bib_num") == bib_num)
@@ -149,18 +148,7 @@ def active_copy_counts(
     ``active_copies`` is what the reports count, repeated links and loans included. The other
     columns leave out suppressed copies, count each copy once, and count all that are linked.
     """
-    catalog = open_catalog(spark, source)
-    links = supply.merged_links(catalog, BIB_ITEM, VOLUME_ITEM)
-    return (
-        join_child(links, supply.item_availability(catalog, report_date, policy), catalog, "left")
-        .groupBy("link_type", "parent_record_id")
-        .agg(
-            supply.count_copies().alias("active_copies"),
-            supply.count_copies(~F.col("is_suppressed")).alias("unsuppressed_copies"),
-            F.count("copies").alias("distinct_copies"),
-            F.count("*").alias("linked_items"),
-        )
-    )
+    return supply.copy_counts(open_catalog(spark, source), report_date, policy)
 
 
 def labelled_volume_counts(
@@ -254,6 +242,5 @@ def media_label_summary(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("bcode2")
         .agg(F.count("*").alias("titles"), F.zeroifnull(F.sum("hold_count")).alias("title_holds"))
     )
-    return titles.attach_material_labels(materials, catalog).select(
-        "bcode2", "material_name", "user_label", "titles", "title_holds"
-    )
+    labels = catalog["material_property"].withColumnRenamed("code", "bcode2")
+    return labels.join(materials, "bcode2", "right")

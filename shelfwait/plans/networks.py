@@ -64,10 +64,11 @@ def shared_copy_groups(spark: SparkSession, source: Source) -> DataFrame:
     )
     sharing = join_child(links, children.where("shared"), catalog)
     nested = children.join(parents.withColumnRenamed("node", "child_record_id"), "child_record_id")
-    edges = sharing.select("node", "parent_record_id").union(nested.select("node", "child_record_id"))
+    edges = sharing.select("node", "parent_record_id").toDF("a", "b")
+    edges = edges.union(nested.select("node", "child_record_id"))
 
     copies = children.groupBy("node").agg(F.count_if("is_copy").alias("copies"))
-    groups = connected_components(edges.toDF("a", "b"))
+    groups = connected_components(edges)
     members = attach_group_totals(
         materialize(groups.join(parents, "node").join(copies, "node", "left"), "groups"),
         "component",

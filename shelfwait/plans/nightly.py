@@ -5,23 +5,24 @@ from __future__ import annotations
 import logging
 from datetime import date
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwait.operators.report_rows import ninety_day_rows, no_copies_rows, system_wide_rows
+from shelfwait.operators import report_rows
 from shelfwait.operators.triage import triage
 from shelfwait.plans import workbooks
-from shelfwait.plans.reports import NO_COPIES_TABLES
+from shelfwait.plans.reports import REPORT_TABLES
 from shelfwait.policy import DEFAULT_REPORT_DATE, RUNNING_POLICY, Policy
 from shelfwait.session import constant_rows, run_concurrently
 from shelfwait.sources.catalog import Source, open_checked_catalog
 from shelfwait.storage.publication import Draft
-from shelfwait.storage.scratch import materialize
 from shelfwait.storage.sheets import SHEET, Workbook
 
 log = logging.getLogger(__name__)
 
+TARGETS_OUTPUT = "listed_targets"
 MANIFEST_OUTPUT = "manifest"
 
 # What a run can be asked to deliver, and the output that is meant.
@@ -43,23 +44,27 @@ def nightly_holds_run(
 ) -> DataFrame:
     """Build and publish all three hold reports for a date, and mark the one to deliver.
 
-    The reports and their manifest appear in a single commit: a run that fails or is stopped
-    publishes nothing, and running again replaces that date and no other. An unknown or missing
-    ``deliver`` is logged and marks nothing. Sending the marked files is left to the caller.
+    The counts, the reports and their manifest appear in a single commit: a run that fails or is
+    stopped publishes nothing, and running again replaces that date and no other. An unknown or
+    missing ``deliver`` is logged and marks nothing. Sending the marked files is left to the caller.
 
     Returns the manifest: each sheet's rows and active holds, counted from the written files.
     """
     if deliver not in DELIVERIES:
         log.error("nothing to deliver: %r is not one of %s", deliver, ", ".join(DELIVERIES))
-    catalog = open_checked_catalog(spark, source, *NO_COPIES_TABLES)
+    catalog = open_checked_catalog(spark, source, *dict.fromkeys(chain(*REPORT_TABLES.values())))
     listed = triage(catalog, report_date, policy).where(F.isnotnull("report"))
-    targets = materialize(listed, "targets")
-    books = [
-        workbooks.system_wide_workbook(system_wide_rows(targets, catalog), report_date),
-        workbooks.ninety_day_workbook(ninety_day_rows(targets, catalog)),
-        workbooks.no_copies_workbook(no_copies_rows(targets, catalog, policy), policy),
-    ]
     with workbooks.dated_reports(spark, output_dir, report_date).publish() as draft:
+        targets = draft.write_table(TARGETS_OUTPUT, listed)
+        details = report_rows.details_of(targets, catalog)
+        system_wide = report_rows.system_wide_rows(targets, details)
+        ninety_day = report_rows.ninety_day_rows(targets, details)
+        no_copies = report_rows.no_copies_rows(targets, details, policy)
+        books = [
+            workbooks.system_wide_workbook(system_wide, report_date),
+            workbooks.ninety_day_workbook(ninety_day),
+            workbooks.no_copies_workbook(no_copies, policy),
+        ]
         totals = run_concurrently(spark, lambda book: _write_and_total(book, draft), books)
         manifest = reduce(DataFrame.unionByName, totals).select(
             "output_name",

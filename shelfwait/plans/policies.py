@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwait.functions.rules import exceeds_ratio, ratio_limit, report_for
+from shelfwait.functions.rules import exceeds_ratio, is_active_hold, ratio_limit, report_for
 from shelfwait.operators.demand import count_active_holds, record_demand
 from shelfwait.operators.purchasing import copies_short
-from shelfwait.operators.triage import COUNTS, active_copies, measure_targets
+from shelfwait.operators.supply import copy_counts, copy_link_type
+from shelfwait.operators.triage import COUNTS, active_copies, assign_reports, measure_targets
 from shelfwait.policy import (
     BIB,
     DEFAULT_REPORT_DATE,
@@ -65,6 +66,39 @@ def policy_comparison(
     )
 
 
+def double_counting_impact(
+    spark: SparkSession, source: Source, *, report_date: date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """Show the targets whose report would change if each patron and each copy counted only once.
+
+    The reports count a patron's repeated requests, and count a copy once per link and loan. These
+    are the targets where that decides the outcome, to be looked at before money is spent on them.
+    """
+    catalog, policy = open_catalog(spark, source), RUNNING_POLICY
+    active = is_active_hold(F.col("patron_ptype_code"), report_date, policy)
+    patrons = F.count_distinct(F.when(active, F.col("patron_record_id"))).alias("distinct_patrons")
+    copies = copy_counts(catalog, report_date, policy).select(
+        F.col("parent_record_id").alias("record_id"), "link_type", "distinct_copies"
+    )
+    counted_once = "distinct_patrons", "distinct_copies", "count_copies_on_order", "aged_holds"
+    return (
+        assign_reports(measure_targets(catalog, report_date, policy, patrons), policy)
+        .withColumn("link_type", copy_link_type(F.col("record_type_code")))
+        .join(copies, ["record_id", "link_type"], "left")
+        .fillna(0, "distinct_copies")
+        .select(
+            "record_id",
+            "count_active_holds",
+            "distinct_patrons",
+            "count_active_copies",
+            "distinct_copies",
+            "report",
+            report_for(*map(F.col, (*counted_once, "ratio_limit"))).alias("report_counted_once"),
+        )
+        .where(~F.equal_null("report", "report_counted_once"))
+    )
+
+
 def ratio_limit_sweep(
     spark: SparkSession,
     source: Source,
@@ -73,7 +107,7 @@ def ratio_limit_sweep(
     report_date: date = DEFAULT_REPORT_DATE,
     policy: Policy = RUNNING_POLICY,
 ) -> DataFrame:
-    """Show, per material and ratio limit, the system-wide list's size and the copies to clear it."""
+    """Show per material and ratio limit how many targets exceed it, and the copies they lack."""
     limit = F.col("ratio_limit")
     over = exceeds_ratio(*map(F.col, COUNTS), limit)
 

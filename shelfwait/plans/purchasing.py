@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwait.distributed.skew import find_hot_keys, salted_join
-from shelfwait.functions.numbers import holds_ratio
+from shelfwait.functions.numbers import holds_ratio, quotient_rounded_up
 from shelfwait.operators import titles
 from shelfwait.operators.demand import waiting_holds
 from shelfwait.operators.purchasing import purchase_needs, spend_budget, split_by_pickup
@@ -47,6 +47,38 @@ def waiting_on_order(
     )
 
 
+def surplus_orders(
+    spark: SparkSession,
+    source: Source,
+    *,
+    report_date: date = DEFAULT_REPORT_DATE,
+    policy: Policy = RUNNING_POLICY,
+) -> DataFrame:
+    """List the held titles with more copies on order than their queues need, to free up money.
+
+    A title needs enough new copies to bring its own queue, and the queue of each of its volumes,
+    down to the ratio limit. A copy of a volume also counts for the title, so the greater of the two
+    needs decides.
+    """
+    wanted = quotient_rounded_up(F.col("count_active_holds"), F.col("ratio_limit"))
+    lacking = F.greatest(wanted - F.col("count_active_copies"), F.lit(0))
+    on_title = F.col("record_type_code") == BIB
+    needed = F.greatest(F.sum(F.when(on_title, lacking)), F.sum(F.when(~on_title, lacking)))
+    return (
+        triage(open_catalog(spark, source), report_date, policy)
+        .where("count_copies_on_order > 0")
+        .groupBy("bib_record_id")
+        .agg(
+            F.sum("count_active_holds").alias("active_holds"),
+            F.max("open_orders").alias("open_orders"),
+            F.max("count_copies_on_order").alias("copies_on_order"),
+            needed.alias("copies_needed"),
+        )
+        .withColumn("surplus_copies", F.col("copies_on_order") - F.col("copies_needed"))
+        .where("surplus_copies > 0")
+    )
+
+
 def purchase_recommendations(
     spark: SparkSession,
     source: Source,

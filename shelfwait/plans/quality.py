@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwait.operators.joins import join_patron, join_record
+from shelfwait.operators.joins import join_patron, join_pickup, join_record
 from shelfwait.policy import BIB_ITEM, BIB_ORDER, VOLUME_ITEM
 from shelfwait.session import constant_rows, run_concurrently
 from shelfwait.sources.catalog import Catalog, Source, open_catalog, open_checked_catalog
@@ -118,20 +118,19 @@ def _faulty_holds(catalog: Catalog) -> DataFrame:
     holds = catalog["holds"]
     records = _keys_of(catalog, "record_metadata", "record_id", "has_record")
     patrons = _keys_of(catalog, "patron_record", "patron_record_id", "has_patron")
-    pickups = _keys_of(catalog, "branch_location", "pickup_location_code", "has_pickup")
     checked = join_patron(join_record(holds, records, catalog, "left"), patrons, catalog, "left")
     tests = {
         "no_record": F.isnull("has_record"),
         "no_patron": F.isnull("has_patron"),
         "no_time": F.isnull("placed_gmt"),
         "bad_delay": F.isnull("delay_days") | (F.col("delay_days") < 0),
-        "bad_pickup": F.isnull("has_pickup"),
+        "bad_pickup": F.isnull("code"),
         "null_flag": F.isnull("is_ir") | F.isnull("is_ill") | F.isnull("is_frozen"),
     }
     faults = F.concat_ws(",", *[F.when(test, fault) for fault, test in tests.items()])
     fault_count = sum(test.cast("int") for test in tests.values())
     return (
-        checked.join(pickups, "pickup_location_code", "left")
+        join_pickup(checked, catalog)
         .select(*holds.columns, faults.alias("faults"), fault_count.alias("fault_count"))
         .where("fault_count > 0")
     )

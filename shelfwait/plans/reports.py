@@ -11,13 +11,24 @@ from shelfwait.distributed.ordering import rank_rows
 from shelfwait.operators import report_rows
 from shelfwait.operators.triage import TRIAGE_TABLES, triage
 from shelfwait.plans import workbooks
-from shelfwait.policy import DEFAULT_REPORT_DATE, RUNNING_POLICY, Policy
-from shelfwait.sources.catalog import Source, open_catalog, open_checked_catalog
+from shelfwait.policy import (
+    DEFAULT_REPORT_DATE,
+    NINETY_DAY,
+    NO_COPIES,
+    RUNNING_POLICY,
+    SYSTEM_WIDE,
+    Policy,
+)
+from shelfwait.sources.catalog import Catalog, Source, open_catalog, open_checked_catalog
+from shelfwait.storage.scratch import materialize
 from shelfwait.storage.sheets import Workbook
 
-NINETY_DAY_TABLES = (*TRIAGE_TABLES, "varfield")
-SYSTEM_WIDE_TABLES = (*NINETY_DAY_TABLES, "material_property")
-NO_COPIES_TABLES = (*SYSTEM_WIDE_TABLES, "phrase_entry")
+# The source tables that each report reads.
+REPORT_TABLES = {
+    SYSTEM_WIDE: (*TRIAGE_TABLES, "varfield", "material_property"),
+    NINETY_DAY: (*TRIAGE_TABLES, "varfield"),
+    NO_COPIES: (*TRIAGE_TABLES, "varfield", "phrase_entry", "material_property"),
+}
 
 
 def system_wide_report(
@@ -32,8 +43,7 @@ def system_wide_report(
 
     Returns the report with ``sort_rank``, its place in the published order; ties share a rank.
     """
-    catalog = open_checked_catalog(spark, source, *SYSTEM_WIDE_TABLES)
-    rows = report_rows.system_wide_rows(triage(catalog, report_date, policy), catalog)
+    rows = report_rows.system_wide_rows(*_listed(spark, source, SYSTEM_WIDE, report_date, policy))
     ranked = rank_rows(rows, report_rows.system_wide_order(), "sort_rank")
     _publish(workbooks.system_wide_workbook(ranked, report_date), output_dir, report_date)
     return ranked
@@ -52,8 +62,7 @@ def ninety_day_report(
     Aged holds are counted apart for outreach and other pickups. Returns the report with
     ``sort_rank``, its place in the published order.
     """
-    catalog = open_checked_catalog(spark, source, *NINETY_DAY_TABLES)
-    rows = report_rows.ninety_day_rows(triage(catalog, report_date, policy), catalog)
+    rows = report_rows.ninety_day_rows(*_listed(spark, source, NINETY_DAY, report_date, policy))
     ranked = rank_rows(rows, report_rows.ninety_day_order(), "sort_rank")
     _publish(workbooks.ninety_day_workbook(ranked), output_dir, report_date)
     return ranked.drop("title_norm")
@@ -72,8 +81,8 @@ def no_copies_report(
     ``sort_to_sheet`` is the department that should act. Returns the report with ``sort_rank``, its
     place in the published order.
     """
-    catalog = open_checked_catalog(spark, source, *NO_COPIES_TABLES)
-    rows = report_rows.no_copies_rows(triage(catalog, report_date, policy), catalog, policy)
+    targets, details = _listed(spark, source, NO_COPIES, report_date, policy)
+    rows = report_rows.no_copies_rows(targets, details, policy)
     ranked = rank_rows(rows, report_rows.no_copies_order(), "sort_rank")
     _publish(workbooks.no_copies_workbook(ranked, policy), output_dir, report_date)
     return ranked
@@ -91,8 +100,8 @@ def no_copies_department_sheets(
 
     Returns what the sheets hold, read back from their files.
     """
-    catalog = open_checked_catalog(spark, source, *NO_COPIES_TABLES)
-    rows = report_rows.no_copies_rows(triage(catalog, report_date, policy), catalog, policy)
+    targets, details = _listed(spark, source, NO_COPIES, report_date, policy)
+    rows = report_rows.no_copies_rows(targets, details, policy)
     workbook = workbooks.no_copies_workbook(rows, policy)
     return workbook.read(_publish(workbook, output_dir, report_date))
 
@@ -109,6 +118,16 @@ def locations_by_branch(spark: SparkSession, source: Source) -> DataFrame:
     return rank_rows(locations, ["branch_code_num"], "sort_rank")
 
 
+def _listed(
+    spark: SparkSession, source: Source, report: str, report_date: date, policy: Policy
+) -> tuple[DataFrame, Catalog]:
+    """The targets on one report, and the catalog to describe them from."""
+    catalog = open_checked_catalog(spark, source, *REPORT_TABLES[report])
+    listed = triage(catalog, report_date, policy).where(F.col("report") == report)
+    targets = materialize(listed, "targets")
+    return targets, report_rows.details_of(targets, catalog)
+
+
 def _publish(workbook: Workbook, output_dir: str | None, report_date: date) -> str:
     reports = workbooks.dated_reports(workbook.rows.sparkSession, output_dir, report_date)
     with reports.publish() as draft:

@@ -2,7 +2,8 @@
 WITH first_copies AS (
     SELECT
         parent_record_id AS record_id,
-        first(itype_code_num ORDER BY display_order NULLS LAST, child_record_id) AS first_item_itype,
+        first(itype_code_num ORDER BY display_order NULLS LAST, child_record_id)
+            AS first_item_itype,
         first(item_property.call_number_norm ORDER BY display_order NULLS LAST, child_record_id)
             FILTER (item_property IS NOT NULL) AS item_call_number
     FROM record_link

@@ -6,7 +6,8 @@ WITH runs AS (
 SELECT
     record_id,
     first(run ORDER BY occurrence NULLS LAST, run DESC NULLS FIRST) AS first_isbn,
-    first(run ORDER BY occurrence NULLS LAST, length(run) DESC NULLS FIRST, run DESC) AS longest_isbn,
+    first(run ORDER BY occurrence NULLS LAST, length(run) DESC NULLS FIRST, run DESC)
+        AS longest_isbn,
     first_isbn IS DISTINCT FROM longest_isbn AS differs
 FROM runs
 GROUP BY record_id

@@ -2,8 +2,8 @@
 WITH sheets(output_name, sheet) AS (
     SELECT 'system_wide_holds', '2025-03-01'
     UNION ALL SELECT '90_day_holds', '90_day_holds'
-    UNION ALL
-    SELECT 'holds_no_copies', unnest(['all', 'other', 'OUT', 'POP', 'IRF', 'TEE', 'CLC', 'GEN', 'MAG'])
+    UNION ALL SELECT 'holds_no_copies',
+        unnest(['all', 'other', 'OUT', 'POP', 'IRF', 'TEE', 'CLC', 'GEN', 'MAG'])
 ),
 written(sheet, holds) AS (
     SELECT '2025-03-01', count_active_holds FROM system_wide_report

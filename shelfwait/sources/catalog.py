@@ -81,12 +81,12 @@ def open_checked_catalog(
     """
     if isinstance(source, Catalog):
         return source
+    folder = Folder(spark, source)
 
     def open_table(name: str) -> DataFrame:
-        path = f"{source}/{table_file(name)}"
-        if not Folder(spark, path).exists():
+        if table_file(name) not in folder:
             raise SchemaMismatch(f"table {name} is missing from {source}")
-        return conform(spark.read.parquet(path), name, time_zone)
+        return conform(spark.read.parquet(folder / table_file(name)), name, time_zone)
 
     checked = dict(zip(tables, run_concurrently(spark, open_table, tables), strict=True))
     return open_catalog(spark, source).replace(**checked)

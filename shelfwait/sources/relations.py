@@ -55,7 +55,9 @@ def assemble_catalog(spark: SparkSession, read: ReadRelation, time_zone: str = "
 
 def _bib_record(read: ReadRelation) -> DataFrame:
     place = F.struct("display_order", "location_code")
-    properties = _side_row(read, "bib_record_property", "bib_record_id", "bib_record", "bib_property")
+    properties = _side_row(
+        read, "bib_record_property", "bib_record_id", "bib_record", "bib_property"
+    )
     locations = _side_rows(read, "bib_record_location", "bib_record_id", place, "locations")
     bibs = read("bib_record", "record_id")
     return bibs.join(properties, "record_id", "left").join(locations, "record_id", "left")
@@ -112,7 +114,9 @@ def _side_row(read: ReadRelation, relation: str, owner: str, table: str, name: s
     return read(relation, owner).select(owner, F.struct(*fields)).toDF("record_id", name)
 
 
-def _side_rows(read: ReadRelation, relation: str, owner: str, value: Column, name: str) -> DataFrame:
+def _side_rows(
+    read: ReadRelation, relation: str, owner: str, value: Column, name: str
+) -> DataFrame:
     """A record's own few rows of a relation, such as its locations, as the list column ``name``."""
     per_owner = read(relation, owner).groupBy(F.col(owner).alias("record_id"))
     return per_owner.agg(F.sort_array(F.collect_list(value)).alias(name))

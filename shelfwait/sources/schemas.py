@@ -94,6 +94,8 @@ def conform(rows: DataFrame, table: str, time_zone: str = "UTC") -> DataFrame:
     Raises:
         SchemaMismatch: naming the table and the column that does not fit.
     """
+    if rows.schema == SCHEMAS[table]:
+        return rows
     return rows.select(*_conform_fields(rows, rows.schema, SCHEMAS[table], table, time_zone))
 
 

@@ -11,8 +11,7 @@ class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = str(path).rstrip("/")
+        self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._location = self._hadoop_path(self.path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -20,12 +19,12 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def exists(self) -> bool:
-        return self._file_system.exists(self._location)
+    def __contains__(self, name: str) -> bool:
+        return self._file_system.exists(self._hadoop_path(self / name))
 
     def names(self) -> list[str]:
         """Sorted names of the entries; none if the folder does not exist."""
-        if not self.exists():
+        if not self._file_system.exists(self._location):
             return []
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)

@@ -3,7 +3,7 @@
 A run writes into a folder of its own and then adds one small commit file that says where the
 current version of every output is::
 
-    <path>/_commits/00000002.json     {"holds": "run-9f.../holds", ...}
+    <path>/_commits/00000002.json     {"outputs": {"holds": "run-9f.../holds"}, "tags": []}
     <path>/run-9f.../holds/part-*.parquet
 
 Nothing is renamed in bulk or overwritten, so this also holds on object stores, a stopped run leaves
@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote, unquote
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,11 @@ RUN_LABEL = "run"
 COMMIT_SUFFIX = ".json"
 
 
+class _Commit(NamedTuple):
+    outputs: dict[str, str]
+    tags: list[str]
+
+
 class Draft:
     """The outputs of one run, not yet visible to readers."""
 
@@ -52,10 +57,11 @@ class Publication:
         self._spark = spark
         self._root = Folder(spark, path)
         self._commits = Folder(spark, self._root / "_commits")
+        self._latest_number = max(self._commit_numbers(), default=0)
 
     def current(self) -> dict[str, str]:
         """The folder that holds each published output, by name."""
-        return {name: self._root / place for name, place in self._committed_outputs().items()}
+        return {name: self._root / place for name, place in self._latest().outputs.items()}
 
     def path_of(self, name: str) -> str:
         """The folder that holds the output ``name``."""
@@ -66,14 +72,17 @@ class Publication:
 
     def tags(self) -> list[str]:
         """The tags of all committed runs that had one, oldest first."""
-        stems = (name.removesuffix(COMMIT_SUFFIX) for name in self._commit_names())
-        return [unquote(stem.partition("_")[2]) for stem in stems if "_" in stem]
+        return self._latest().tags
 
     def superseded(self) -> list[str]:
-        """Run folders that hold no current output, for a retention job to clear between runs."""
-        live = {place.partition("/")[0] for place in self._committed_outputs().values()}
+        """The run folders and commit files no longer needed, for clearing while no job runs."""
+        live = {place.partition("/")[0] for place in self._latest().outputs.values()}
         runs = (name for name in self._root.names() if name.startswith(f"{RUN_LABEL}-"))
-        return [self._root / name for name in runs if name not in live]
+        earlier = (number for number in self._commit_numbers() if number < self._latest_number)
+        return [
+            *(self._root / name for name in runs if name not in live),
+            *(self._commits / _commit_file(number) for number in earlier),
+        ]
 
     @contextmanager
     def publish(self, *, tag: str | None = None, keep_others: bool = True) -> Iterator[Draft]:
@@ -87,23 +96,29 @@ class Publication:
         except Exception:
             draft.folder.discard()
             raise
-        outputs = (self._committed_outputs() if keep_others else {}) | draft.outputs
-        self._commits.add_text(self._next_commit_name(tag), json.dumps(outputs, indent=1))
+        outputs, tags = self._latest()
+        commit = _Commit(
+            outputs=(outputs if keep_others else {}) | draft.outputs,
+            tags=tags if tag is None else [*tags, tag],
+        )
+        self._commits.add_text(_commit_file(self._latest_number + 1), json.dumps(commit._asdict()))
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the Parquet output ``name`` and return a scan of it."""
         with self.publish() as draft:
             return draft.write_table(name, rows)
 
-    def _commit_names(self) -> list[str]:
-        return [name for name in self._commits.names() if name.endswith(COMMIT_SUFFIX)]
+    def _commit_numbers(self) -> list[int]:
+        files = (name for name in self._commits.names() if name.endswith(COMMIT_SUFFIX))
+        return [int(name.removesuffix(COMMIT_SUFFIX)) for name in files]
+
+    def _latest(self) -> _Commit:
+        while _commit_file(self._latest_number + 1) in self._commits:
+            self._latest_number += 1
+        if not self._latest_number:
+            return _Commit({}, [])
+        return _Commit(**json.loads(self._commits.read_text(_commit_file(self._latest_number))))
 
-    def _next_commit_name(self, tag: str | None) -> str:
-        stems = (name.removesuffix(COMMIT_SUFFIX) for name in self._commit_names())
-        number = 1 + max((int(stem.partition("_")[0]) for stem in stems), default=0)
-        label = "" if tag is None else f"_{quote(tag, safe='')}"
-        return f"{number:08d}{label}{COMMIT_SUFFIX}"
 
-    def _committed_outputs(self) -> dict[str, str]:
-        names = self._commit_names()
-        return json.loads(self._commits.read_text(names[-1])) if names else {}
+def _commit_file(number: int) -> str:
+    return f"{number:08d}{COMMIT_SUFFIX}"

@@ -49,8 +49,9 @@ class Workbook:
         """Write all sheets in one sorted pass. Files in name order give a sheet in report order."""
         spark = self.rows.sparkSession
         columns = [F.col(name).alias(label) for name, label in self.labels.items()]
+        # Breaking ties by the printed values makes reruns equal and lets a large tie be split.
         (
-            self.rows.orderBy(SHEET, *self.order)
+            self.rows.orderBy(SHEET, *self.order, *self.labels)
             .select(SHEET, *columns)
             .write.partitionBy(SHEET)
             .options(**CSV_OPTIONS, maxRecordsPerFile=MAX_ROWS_PER_FILE)

@@ -13,13 +13,20 @@ VERSION = "_version"
 
 
 class BatchedTable:
-    """A table with one part per batch, published atomically under the batch's id."""
+    """A table to which each batch adds a part, published atomically under the batch's id.
+
+    Once ``max_parts`` have piled up, the next batch folds them into one.
+    """
+
+    max_parts = 16
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         self._spark = spark
         self._publication = Publication(spark, path)
-        self._schema = schema
         self._key = list(key)
+        # An empty relation that the optimizer can see through, dropping every join with it.
+        no_row = F.lit(None).cast(f"struct<{schema}, {VERSION} int>").alias("row")
+        self._empty = spark.range(1).select(no_row).select("row.*").where(F.lit(False))
 
     def batches(self) -> list[str]:
         """The ids of the batches that are in, oldest first."""
@@ -28,67 +35,56 @@ class BatchedTable:
     def __contains__(self, batch_id: object) -> bool:
         return str(batch_id) in self.batches()
 
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of the keys that occur in ``keys``."""
+        parts = self._parts()
+        rows = self._scan(parts)
+        if keys is not None:
+            rows = rows.join(keys.select(*self._key).distinct(), self._key, "left_semi")
+        return (self._combine(rows) if len(parts) > 1 else rows).drop(VERSION)
+
+    def _add(self, rows: DataFrame, batch_id: object) -> None:
+        if batch_id in self:
+            return
+        parts, version = self._parts(), len(self.batches())
+        rows = rows.withColumn(VERSION, F.lit(version)).to(self._empty.schema)
+        fold = len(parts) >= self.max_parts
+        if fold:
+            rows = self._combine(self._scan(parts).union(rows))
+        with self._publication.publish(tag=str(batch_id), keep_others=not fold) as draft:
+            rows.write.parquet(draft.path_for(f"part-{version}"))
+
     def _parts(self) -> list[str]:
         return list(self._publication.current().values())
 
-    def _scan(self, parts: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
-        schema = f"{self._schema}, {VERSION} int"
-        if not parts:
-            # An empty relation that the optimizer can see through, dropping every join with it.
-            nothing = self._spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row"))
-            return nothing.select("row.*").where(F.lit(False))
-        rows = self._spark.read.schema(schema).parquet(*parts)
-        if keys is None:
-            return rows
-        return rows.join(keys.select(*self._key).distinct(), self._key, "left_semi")
-
-    def _stamp(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(VERSION, F.lit(len(self.batches()))).to(self._scan([]).schema)
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._empty.schema).parquet(*parts) if parts else self._empty
 
-    def _commit(self, rows: DataFrame, batch_id: object, keep_others: bool = True) -> None:
-        with self._publication.publish(tag=str(batch_id), keep_others=keep_others) as draft:
-            rows.write.parquet(draft.path_for(f"part-{len(self.batches())}"))
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """The rows of several parts that are still current."""
+        return rows
 
 
 class FirstSeenTable(BatchedTable):
     """An append-only table in which a key is written once, by the first batch that has it."""
 
-    def read(self) -> DataFrame:
-        """All rows appended so far."""
-        return self._scan(self._parts()).drop(VERSION)
+    max_parts = 256
 
     def append_new(self, rows: DataFrame, batch_id: object) -> None:
         """Append the rows whose keys are not in yet. A batch that is already in is ignored."""
-        if batch_id not in self:
-            unseen = rows.join(self.read(), self._key, "left_anti")
-            self._commit(self._stamp(unseen), batch_id)
+        self._add(rows.join(self.read(), self._key, "left_anti"), batch_id)
 
 
 class KeyedTable(BatchedTable):
     """A table in which a batch replaces all earlier rows of the keys that it contains.
 
-    A batch writes only its own rows, and readers take each key's newest ones. Once ``max_parts``
-    batches have piled up, the next one folds them into a single part.
+    A batch writes only its own rows, and readers take each key's newest ones.
     """
 
-    max_parts = 16
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of the keys that occur in ``keys``."""
-        parts = self._parts()
-        rows = self._scan(parts, keys)
-        return (self._newest(rows) if len(parts) > 1 else rows).drop(VERSION)
-
     def upsert(self, rows: DataFrame, batch_id: object) -> None:
         """Insert new keys and replace known ones. A batch that is already in is ignored."""
-        if batch_id in self:
-            return
-        parts, rows = self._parts(), self._stamp(rows)
-        if len(parts) < self.max_parts:
-            self._commit(rows, batch_id)
-        else:
-            self._commit(self._newest(self._scan(parts).union(rows)), batch_id, keep_others=False)
+        self._add(rows, batch_id)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _combine(self, rows: DataFrame) -> DataFrame:
         recency = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc(VERSION)))
         return rows.withColumn("_recency", recency).where("_recency = 1").drop("_recency")

@@ -20,7 +20,8 @@ EDGE_TIMES = [
 ]
 TEXTS = [
     "", " ", "|aFICTION |bSmith", " |aEasy|BJones ", "|a 641.5|bC77|2x", "||ab", " x\t",
-    'a "quoted", back\\slash', "two\nlines", "old\r\nbreak\r", "ÉTUDE |é", "𠀖 ｚ", "#1", "v.1", "v.2",
+    'a "quoted", back\\slash', "two\nlines", "old\r\nbreak\r", "ÉTUDE |é", "𠀖 ｚ",
+    "#1", "v.1", "v.2",
 ]
 ISBNS = [
     "080442957x", "0-8044-2957-X pbk", "9780804429573", "isbn 0306406152", "978-0-306-40615-7",
@@ -137,7 +138,8 @@ class _Builder:
             add("phrase_entry", self.id_from(self.bibs), pick("iiitI"), pick(range(2)), pick(ISBNS))
 
     def _holds(self) -> None:
-        pick, wanted = self.pick, self.bibs + self.volumes + self.items[:60]
+        add, pick = self.library.add, self.pick
+        wanted = self.bibs + self.volumes + self.items[:60]
         ids = iter(self.random.sample(range(-1_000, 100_000), 4 * HOT_ROWS))
         for records, patrons, number in (
             (wanted, self.patrons, HOT_ROWS),
@@ -149,4 +151,4 @@ class _Builder:
                 who = self.maybe(self.id_from(records)), self.maybe(self.id_from(patrons))
                 delay = pick([0, 0, 0, 0, -1, 7, 30, 400])
                 flags = [pick([False] * 20 + [True]) for _ in range(3)]
-                self.library.add("holds", next(ids), *who, self.time(), delay, pick(PICKUPS), *flags)
+                add("holds", next(ids), *who, self.time(), delay, pick(PICKUPS), *flags)

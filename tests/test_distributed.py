@@ -46,15 +46,21 @@ def lookup(cluster):
     return cluster.range(0, 1_000, 2).selectExpr("id AS key", "-id AS label")
 
 
-def test_hot_keys_are_found_and_null_is_one(cluster, skewed):
+def test_hot_keys_are_cut_in_proportion_and_null_is_one(cluster, skewed):
     (zero,) = cluster.range(1).select(F.xxhash64("id")).first()
-    assert skew.find_hot_keys(skewed, "key") == [zero, skew.NULL_KEY]
-    assert skew.find_hot_keys(skewed, "id") == []
+    assert skew.find_hot_keys(skewed, "key") == {zero: 16, skew.NULL_KEY: 8}
+    assert skew.find_hot_keys(skewed, "id") == {}
+
+
+def test_a_small_share_is_hot_only_in_a_many_to_many_join(cluster):
+    rows = cluster.range(300_000).selectExpr("greatest(id, 3000) AS key")
+    assert skew.find_hot_keys(rows, "key") == {}
+    assert len(skew.find_hot_keys(rows, "key", many_to_many=True)) == 1
 
 
 def test_data_that_can_be_broadcast_is_not_probed(spark):
     unreadable = spark.range(10).select(F.raise_error("read").cast("long").alias("key"))
-    assert skew.find_hot_keys(unreadable, "key") == []
+    assert skew.find_hot_keys(unreadable, "key") == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -144,7 +150,7 @@ def test_the_similarity_join_misses_no_pair(cluster, threshold):
 
 
 @pytest.mark.parametrize(("min_baskets", "tile_size"), [(1, 4), (2, 4), (3, 4), (3, 50), (3, 500)])
-def test_pair_counts_are_exact_wherever_the_oversized_baskets_begin(cluster, min_baskets, tile_size):
+def test_pair_counts_are_exact_whichever_baskets_are_oversized(cluster, min_baskets, tile_size):
     random = Random(5)
     sizes = [80, 70, 70, 30, *(random.randint(1, 8) for _ in range(60))]
     baskets = [sorted(random.sample(range(90), size)) for size in sizes]

@@ -70,7 +70,8 @@ def test_spells_open_extend_change_close_and_reopen(spark, tmp_path):
 
 def test_demand_batches_count_once_whatever_the_order_of_delivery(spark, tmp_path):
     library = Library()
-    for record, placed, batch in ((1, 5, 1), (1, 3, 2), (1, 9, 2), (2, 4, 2), (1, None, 3), (3, None, 3)):
+    arrivals = ((1, 5, 1), (1, 3, 2), (1, 9, 2), (2, 4, 2), (1, None, 3), (3, None, 3))
+    for record, placed, batch in arrivals:
         library.holds(record, 1, placed and datetime(2025, 1, placed), delay_days=batch)
     library.holds(1, is_frozen=True, delay_days=1)
     holds = open_catalog(spark, library.write(tmp_path / "in"))["holds"]

@@ -1,4 +1,4 @@
-"""Learned jobs: held-out accuracy against a plain baseline, no leaks, and sane output on odd rows."""
+"""Learned jobs: held-out accuracy against a baseline, no leaks, and sane output on odd rows."""
 
 from __future__ import annotations
 
@@ -94,7 +94,8 @@ def test_the_forecast_counts_exactly_and_does_not_see_its_own_week(cluster, mess
         """SELECT record_id,
             count(*) FILTER (placed_gmt::DATE BETWEEN '2025-02-15' AND '2025-02-21') AS last_week,
             count(*) FILTER (placed_gmt::DATE BETWEEN '2025-02-22' AND '2025-02-28') AS actual
-        FROM holds WHERE record_id IS NOT NULL GROUP BY ALL HAVING min(placed_gmt) < '2025-02-22'""",
+        FROM holds WHERE record_id IS NOT NULL
+        GROUP BY ALL HAVING min(placed_gmt) < '2025-02-22'""",
     )
     assert_same_rows(full.drop("forecast"), counts)
 
@@ -114,9 +115,10 @@ def test_suggestions_beat_the_commonest_department(spark, sample):
 def test_every_unrouted_title_gets_a_department_seen_in_training(cluster, messy):
     titles = frame(department_suggestions(cluster, messy))
     routed = stated_table(messy, "department_routing").to_pandas()
-    assert sorted(titles.bib_record_id) == sorted(routed.bib_record_id[routed.routed_by != "material"])
+    wanted, train = routed[routed.routed_by != "material"], titles[titles.data_split == "train"]
+    assert sorted(titles.bib_record_id) == sorted(wanted.bib_record_id)
     assert (titles.known_department.isna() == (titles.data_split == "unrouted")).all()
-    assert set(titles.suggested_department) <= set(titles.known_department[titles.data_split == "train"])
+    assert set(titles.suggested_department) <= set(train.known_department)
     assert titles.confidence.between(0, 1).all()
 
 
@@ -226,8 +228,9 @@ def test_request_signals_and_their_rarity_are_exact(cluster, messy):
     assert_same_rows(found.select(signals.column_names), signals)
 
     as_far = signals.to_pandas().set_index("patron_record_id").rank(ascending=False, method="max")
-    scores = np.log10(len(as_far) / as_far).mean(axis="columns").to_dict()
-    assert dict(tuples(found.select("patron_record_id", "score"))) == pytest.approx(scores, abs=1e-6)
+    expected = np.log10(len(as_far) / as_far).mean(axis="columns").to_dict()
+    scores = dict(tuples(found.select("patron_record_id", "score")))
+    assert scores == pytest.approx(expected, abs=1e-6)
 
 
 def test_works_are_those_of_comparing_every_two_titles(cluster, tmp_path):
@@ -235,7 +238,8 @@ def test_works_are_those_of_comparing_every_two_titles(cluster, tmp_path):
     long_title = "one two three four five six seven eight nine".split()
     numbers = ["9780804429573", "9780306406157", "9791090636071", "9780198526636"]
     for _ in range(160):
-        title = random.choice([f"t{random.randrange(12)}", " ".join(random.sample(long_title, 7)), ""])
+        short, wordy = f"t{random.randrange(12)}", " ".join(random.sample(long_title, 7))
+        title = random.choice([short, wordy, ""])
         author = random.choice([None, "", *(f"a{n}" for n in range(25))])
         call, isbns = random.randrange(25), random.sample(numbers, random.choice([0, 0, 0, 1, 2]))
         bib = library.bib(title=title, author=author)

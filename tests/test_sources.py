@@ -27,6 +27,8 @@ from shelfwait.storage.publication import Publication
 from tests.support.compare import assert_same_rows, sql_table, stated_table, tuples
 from tests.support.library import Library
 
+LINKS = (("bib", "item"), ("bib", "volume"), ("volume", "item"), ("bib", "order"))
+
 # The twelve tables taken apart again into the relations of the circulation database.
 RELATIONS = {
     "hold": "FROM holds",
@@ -52,7 +54,7 @@ RELATIONS = {
         f"{parent}_record_{child}_record_link": f"""SELECT parent_record_id AS {parent}_record_id,
             child_record_id AS {child}_record_id, display_order AS items_display_order
             FROM record_link WHERE link_type = '{parent}_{child}'"""
-        for parent, child in (("bib", "item"), ("bib", "volume"), ("volume", "item"), ("bib", "order"))
+        for parent, child in LINKS
     },
     "material_property": "SELECT ascii(code) AS id, code FROM material_property",
     "material_property_name": """SELECT ascii(code) AS material_property_id, material_name AS name
@@ -97,7 +99,7 @@ def test_a_snapshot_keeps_every_value_and_replaces_only_its_date(spark, messy, e
         ),
     ],
 )
-def test_a_mismatch_is_named_and_nothing_is_published(spark, tmp_path, job, table, change, complaint):
+def test_a_mismatch_is_named_and_publishes_nothing(spark, tmp_path, job, table, change, complaint):
     source = Library().write(tmp_path / "in")
     pq.write_table(sql_table(source, f"SELECT {change} FROM {table}"), f"{source}/{table}.parquet")
     with pytest.raises(SchemaMismatch, match=complaint):

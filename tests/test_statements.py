@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shelfwait.jobs import JOBS
+from shelfwait.sources.catalog import open_catalog
 from shelfwait.statements import statement_texts
 from tests.support.compare import assert_same_rows, stated_table
 
@@ -54,6 +55,21 @@ def test_realistic_data(spark, sample, name, job_result):
     assert_same_rows(result, stated_table(sample, name))
 
 
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [
+        ("holds", "record_id"),
+        ("holds", "patron_record_id"),
+        ("holds", "pickup_location_code"),
+        ("record_link", "parent_record_id"),
+        ("record_link", "child_record_id"),
+        ("varfield", "record_id"),
+    ],
+)
+def test_the_messy_data_makes_joins_take_their_salted_path(cluster, messy, table, column):
+    assert open_catalog(cluster, messy).hot_keys(table, column)
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_messy_data_with_hot_keys(cluster, messy, name, job_result):
     result = job_result(cluster, messy)

@@ -45,7 +45,7 @@ def test_replaced_and_abandoned_runs_are_listed_but_left_in_place(spark, tmp_pat
     store.replace_table("numbers", spark.range(4))
     assert reader.count() == 2
     assert spark.read.parquet(store.path_of("numbers")).count() == 4
-    assert len(store.superseded()) == 2
+    assert [Path(path).name[:4] for path in store.superseded()] == ["run-", "run-", "0000"]
     assert not store.path_of("numbers").startswith(tuple(store.superseded()))
 
 
@@ -65,7 +65,8 @@ def test_a_batch_replaces_all_rows_of_its_keys_once(spark, tmp_path, max_parts):
     table.upsert(pairs(spark, ("a", 0)), "first/one_")
     table.upsert(pairs(spark, (None, 8), ("d", 9)), 3)
 
-    assert set(tuples(table.read())) == {("a", 5), ("b", 3), ("c", 6), ("c", 7), ("d", 9), (None, 8)}
+    rows = tuples(table.read().orderBy("value"))
+    assert rows == [("b", 3), ("a", 5), ("c", 6), ("c", 7), (None, 8), ("d", 9)]
     assert tuples(table.read(keys=pairs(spark, ("a", 0), ("a", 0), ("z", 0)))) == [("a", 5)]
     assert table.batches() == ["first/one_", "2", "3"]
     assert len(Publication(spark, str(tmp_path)).current()) <= max_parts

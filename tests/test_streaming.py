@@ -76,8 +76,8 @@ def test_the_final_state_is_that_of_one_batch_run(messy, after_a_rough_day, name
 
 
 def test_each_request_is_passed_on_once_as_one_of_its_holds(messy, after_a_rough_day):
-    passed = tuples(after_a_rough_day(activity.stream_request_dedup))
-    holds = tuples(sql_table(messy, "SELECT patron_record_id, record_id, id, placed_gmt FROM holds"))
+    result = after_a_rough_day(activity.stream_request_dedup)
+    passed, holds = tuples(result), tuples(sql_table(messy, "FROM holds").select(result.columns))
     requests = {hold[:2] for hold in holds if None not in hold[:2]}
     assert sorted(row[:2] for row in passed) == sorted(requests)
     assert set(passed) <= set(holds)
