@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwait.distributed.skew import is_small, shuffle_partitions
 from shelfwait.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -24,8 +25,12 @@ def slice_in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
     Range boundaries are drawn at random, so the slices are stored: every reader, and every task
     that is run again, then sees the same ones.
     """
-    sliced = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
-    return materialize(sliced, "slices")
+    if is_small(rows):
+        ranges = rows.repartitionByRange(*order)
+    else:
+        # Left to itself, Spark merges ranges by compressed size, and a hot group compresses best.
+        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "slices")
 
 
 def number_rows(
@@ -73,6 +78,7 @@ def rank_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
     """
     tie = F.struct(*[_column(each).alias(f"key_{n}") for n, each in enumerate(order)])
     sliced = slice_in_order(rows, *order, F.xxhash64(*rows.columns)).withColumn("_tie", tie)
+    # One count per slice is collected, and at most two carried rows per slice are broadcast.
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
     start = F.lit(list(starts)).cast("array<bigint>")[F.col(SLICE)]

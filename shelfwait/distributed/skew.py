@@ -32,9 +32,14 @@ HotKeys = Mapping[int, int]
 NULL_KEY = 42
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle of this session feeds."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def max_pieces(spark: SparkSession) -> int:
     """Enough pieces to spread one key over all tasks of a shuffle."""
-    return PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return PIECES_PER_TASK * shuffle_partitions(spark)
 
 
 def is_small(rows: DataFrame) -> bool:

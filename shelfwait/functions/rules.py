@@ -60,11 +60,20 @@ def is_stale(moment: Column, report_date: date, policy: Policy) -> Column:
     return moment.isNotNull() & (moment <= wall_clock(cutoff))
 
 
-def is_active_copy(long_overdue: Column, long_unchanged: Column, policy: Policy) -> Column:
-    """A copy can fill a hold. One in transit is judged by its last update, not by its loan."""
-    status = F.col("item_status_code")
-    circulating = status.isin(*policy.usable_statuses) & ~long_overdue
-    return circulating | ((status == IN_TRANSIT) & ~long_unchanged)
+def active_copy_count(
+    loans: Column, stale_loans: Column, report_date: date, policy: Policy
+) -> Column:
+    """For how many copies an item counts: one per loan that is not stale, or one if it is not lent.
+
+    An item in transit is judged by its last update instead of by its due dates.
+    """
+    status, times = F.col("item_status_code"), F.coalesce(loans, F.lit(1))
+    on_its_way = ~is_stale(F.col("record_last_updated_gmt"), report_date, policy)
+    return (
+        F.when((status == IN_TRANSIT) & on_its_way, times)
+        .when(status.isin(*policy.usable_statuses), times - F.zeroifnull(stale_loans))
+        .otherwise(0)
+    )
 
 
 def is_open_order() -> Column:

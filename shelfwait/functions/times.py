@@ -48,11 +48,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.floor((end - start).cast("decimal(19,6)")).cast("long")
 
 
-def epoch_microseconds(moment: Column) -> Column:
-    """``moment`` as a whole number: microseconds since 1970 on the same wall clock."""
-    return ((moment - wall_clock(EPOCH)).cast("decimal(19,6)") * 1_000_000).cast("long")
-
-
 def period_number(moment: Column, length: timedelta) -> Column:
     """Which period of ``length``, counted from 1970, ``moment`` falls in."""
     return F.floor(seconds_between(wall_clock(EPOCH), moment) / length.total_seconds())

@@ -10,6 +10,7 @@ from shelfwait.distributed.ordering import rank_rows
 from shelfwait.distributed.skew import attach_group_totals, salted_join
 from shelfwait.functions.numbers import whole_quotient
 from shelfwait.operators.demand import title_requests
+from shelfwait.session import in_parallel
 from shelfwait.sources.catalog import Source, open_catalog
 from shelfwait.storage.scratch import materialize
 
@@ -43,14 +44,19 @@ def title_recommendations(
         requests = materialize(_without_latest(requests), "training")
     known = requests.select("patron_record_id", "bib_record_id")
 
-    related = salted_join(known, _neighbours(known), "bib_record_id", spread_by="patron_record_id")
+    neighbours, popular, all_patrons = in_parallel(
+        spark,
+        lambda: _neighbours(known),
+        lambda: _popular_titles(known, places),
+        known.select("patron_record_id").distinct().count,
+    )
+    related = salted_join(known, neighbours, "bib_record_id", spread_by="patron_record_id")
     candidates = (
         related.select("patron_record_id", "neighbour", "affinity", "patrons")
         .withColumnRenamed("neighbour", "bib_record_id")
-        .unionByName(_popular_titles(known, places), allowMissingColumns=True)
+        .unionByName(popular, allowMissingColumns=True)
         .unionByName(known.withColumn("own", F.lit(True)), allowMissingColumns=True)
     )
-    all_patrons = known.agg(F.count_distinct("patron_record_id")).first()[0]
     popularity = F.try_divide(F.max("patrons"), F.lit(all_patrons))
     score = F.zeroifnull(F.sum("affinity")) + POPULARITY_WEIGHT * popularity
     best_first = Window.partitionBy("patron_record_id").orderBy(F.desc("score"), "bib_record_id")

@@ -26,6 +26,7 @@ from shelfwait.operators.demand import holds_per_record, volume_parent, waiting_
 from shelfwait.operators.joins import join_parent
 from shelfwait.operators.supply import weighted_links
 from shelfwait.policy import BIB_ITEM
+from shelfwait.session import in_parallel
 from shelfwait.sources.catalog import Catalog, Source, open_catalog
 from shelfwait.storage.scratch import materialize
 
@@ -45,8 +46,12 @@ def catalog_work_matching(spark: SparkSession, source: Source) -> DataFrame:
     title, and a copy that several titles of a work share counts once.
     """
     catalog = open_catalog(spark, source)
-    keyed = materialize(_match_keys(catalog), "match-keys")
-    edges = star_edges(keyed, ["key"], "bib_record_id").union(_similar_wording(catalog))
+    keyed, similar = in_parallel(
+        spark,
+        lambda: materialize(_match_keys(catalog), "match-keys"),
+        lambda: _similar_wording(catalog),
+    )
+    edges = star_edges(keyed, ["key"], "bib_record_id").union(similar)
     matches = connected_components(edges).withColumnRenamed("node", "bib_record_id")
     members = materialize(
         titles.title_texts(catalog)

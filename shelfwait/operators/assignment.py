@@ -5,10 +5,11 @@ The same assignment arises when the copies are offered in id order and each goes
 unserved hold that it fits, and then all that must be remembered is how far each queue has advanced.
 
 * A queue that shares no copy simply gets its n-th copy for its n-th hold: a join.
-* Queues that are connected by shared copies are laid out in copy order and cut into slices. Every
-  slice is served in its own task, from a guess of how far its queues had advanced. Slices whose
-  guess proves wrong are served again. A group's first slice is always right and each pass settles
-  at least its next one, so a group of any size is solved exactly without fitting into one task.
+* Queues that are connected by shared copies have their offers, one per queue and copy, laid out in
+  copy order and cut into slices. Every slice is served in its own task, from a guess of how far its
+  queues had advanced. Slices whose guess proves wrong are served again. A group's first slice is
+  always right and each pass settles at least its next one, so a group of any size is solved exactly
+  without fitting into one task.
 """
 
 from __future__ import annotations
@@ -24,12 +25,17 @@ from pyspark.sql import functions as F
 from shelfwait.distributed.components import connected_components, star_edges
 from shelfwait.distributed.ordering import SLICE, number_rows, slice_in_order
 from shelfwait.distributed.skew import salted_join
+from shelfwait.functions.sorting import first_by
 from shelfwait.operators.queues import queue_order
+from shelfwait.session import in_parallel
 from shelfwait.storage.scratch import materialize
 
 PLACE = ["record_id", "position"]
 OFFER = [SLICE, "item_record_id", *PLACE]
-SERVED_SCHEMA = f"{SLICE} int, item_record_id long, record_id long, position long, served long"
+CLAIMS_SCHEMA = (
+    f"{SLICE} int, item_record_id long, record_id long, position long, "
+    "placed_gmt timestamp_ntz, id long"
+)
 
 
 def assign_copies(holds: DataFrame, fits: DataFrame) -> DataFrame:
@@ -39,71 +45,109 @@ def assign_copies(holds: DataFrame, fits: DataFrame) -> DataFrame:
         holds: ``id``, ``record_id``, ``placed_gmt`` and any other columns.
         fits: the different pairs of ``record_id`` and a free ``item_record_id`` that can serve it.
     """
-    fits = materialize(fits.select("record_id", "item_record_id"), "fits")
-    rivals = connected_components(star_edges(fits, ["item_record_id"], "record_id"))
-    rivals = rivals.withColumnRenamed("node", "record_id")
-    grouped = salted_join(fits, rivals, "record_id", "left", spread_by="item_record_id")
-    copies = number_rows(grouped, ["record_id"], ["item_record_id"])
-    queues = number_rows(holds, ["record_id"], queue_order())
+    copies, queues = in_parallel(
+        holds.sparkSession,
+        lambda: _number_copies(fits),
+        lambda: number_rows(holds, ["record_id"], queue_order()),
+    )
     # A queue with n copies serves at most its first n holds, so the others need no more thought.
     paired = materialize(copies.join(queues, PLACE, "left").drop("group_size"), "paired")
     hopeful = paired.where(F.isnotnull("id"))
 
     contested = F.isnotnull("component")
-    offers = paired.where(contested).select("component", "item_record_id", *PLACE)
     contenders = hopeful.where(contested).drop("item_record_id")
-    won = _settle(slice_in_order(offers, "component", "item_record_id"), contenders)
-    assigned = hopeful.where(~contested).unionByName(won.join(contenders, PLACE))
+    won = _settle(_slice_offers(paired.where(contested)), contenders)
+    assigned = hopeful.where(~contested).unionByName(won.join(contenders, "id"))
     return assigned.select(*holds.columns, "item_record_id")
 
 
+def _number_copies(fits: DataFrame) -> DataFrame:
+    """Add each copy's ``position`` for its queue, and a ``component`` if that has rivals."""
+    fits = materialize(fits.select("record_id", "item_record_id"), "fits")
+    rivals = connected_components(star_edges(fits, ["item_record_id"], "record_id"))
+    rivals = rivals.withColumnRenamed("node", "record_id")
+    grouped = salted_join(fits, rivals, "record_id", "left", spread_by="item_record_id")
+    return number_rows(grouped, ["record_id"], ["item_record_id"])
+
+
+def _slice_offers(offers: DataFrame) -> DataFrame:
+    """Cut the offers into slices, even through the offers of one copy.
+
+    Who gets such a copy is known only once all its slices are served, so it must be the last copy
+    in each of them. A slice's first copy is therefore made a slice of its own.
+    """
+    order = ["component", "item_record_id"]
+    sliced = slice_in_order(offers.select(*order, *PLACE), *order, "record_id")
+    firsts = sliced.groupBy(SLICE).agg(first_by("item_record_id", *order).alias("first_copy"))
+    may_be_cut = (F.col(SLICE) > 0) & (F.col("item_record_id") == F.col("first_copy"))
+    renumbered = 2 * F.col(SLICE) - may_be_cut.cast("int")
+    # The broadcast has one row per slice.
+    return sliced.join(F.broadcast(firsts), SLICE).withColumn(SLICE, renumbered)
+
+
 def _settle(offers: DataFrame, holds: DataFrame) -> DataFrame:
     """Serve the slices until each starts where the earlier ones end; return who won which copy."""
-    settled = _serve(offers, holds)
-    earlier = Window.partitionBy("record_id").orderBy(SLICE)
+    claims = _serve(offers, holds)
     while True:
-        pieces = settled.groupBy("record_id", SLICE).agg(
-            F.min("position").alias("start"), F.count("served").alias("advance")
+        oldest_claim = first_by(F.struct("id", "record_id", SLICE), *queue_order())
+        won = (
+            claims.where(F.isnotnull("id"))
+            .groupBy("item_record_id")
+            .agg(oldest_claim.alias("claim"))
+            .select("item_record_id", "claim.*")
         )
-        true_start = F.sum("advance").over(earlier) - F.col("advance") + 1
-        shifts = pieces.select("record_id", SLICE, (true_start - F.col("start")).alias("shift"))
+        shifts = _shifts(claims, won)
         wrong = [row[0] for row in shifts.where("shift != 0").select(SLICE).distinct().collect()]
         if not wrong:
-            won = settled.where(F.isnotnull("served"))
-            return won.select("record_id", F.col("served").alias("position"), "item_record_id")
+            return won.select("id", "item_record_id")
         is_wrong = F.col(SLICE).isin(wrong)
-        again = settled.where(is_wrong).join(shifts, ["record_id", SLICE])
+        again = claims.where(is_wrong).join(shifts, ["record_id", SLICE])
         again = again.withColumn("position", F.col("position") + F.col("shift"))
-        settled = settled.where(~is_wrong).unionByName(_serve(again, holds))
+        claims = claims.where(~is_wrong).unionByName(_serve(again, holds))
+
+
+def _shifts(offers: DataFrame, won: DataFrame) -> DataFrame:
+    """By how much each queue's start in each slice differs from what it won in the earlier ones."""
+    earlier = Window.partitionBy("record_id").orderBy(SLICE)
+    true_start = F.sum("advance").over(earlier) - F.col("advance") + 1
+    return (
+        offers.select(*OFFER)
+        .unionByName(won, allowMissingColumns=True)
+        .groupBy("record_id", SLICE)
+        .agg(F.min("position").alias("start"), F.count("id").alias("advance"))
+        .select("record_id", SLICE, (true_start - F.col("start")).alias("shift"))
+    )
 
 
 def _serve(offers: DataFrame, holds: DataFrame) -> DataFrame:
-    """Add ``served``: the queue position that takes the offered copy, or null if none does."""
+    """Add ``placed_gmt`` and ``id`` of the hold that takes each offer; null if none does."""
     queued = offers.select(*OFFER).join(holds.select(*PLACE, "placed_gmt", "id"), PLACE, "left")
-    served = queued.groupBy(SLICE).applyInArrow(_slice_function(OFFER), SERVED_SCHEMA)
-    return materialize(served, "served")
+    claims = queued.groupBy(SLICE).applyInArrow(_slice_function(OFFER), CLAIMS_SCHEMA)
+    return materialize(claims, "claims")
 
 
-def _slice_function(kept_columns: list[str]) -> Callable[[pa.Table], pa.Table]:
+def _slice_function(offer_columns: list[str]) -> Callable[[pa.Table], pa.Table]:
     """The task function, as a closure so that executors need not have this package installed."""
 
     def serve_slice(rows: pa.Table) -> pa.Table:
         holds = rows.filter(rows["id"].is_valid())
         holds = holds.sort_by([("placed_gmt", "ascending"), ("id", "ascending")])
-        places = zip(holds["record_id"].to_pylist(), holds["position"].to_pylist(), strict=True)
         queues = defaultdict(deque)
-        for seniority, (record, position) in enumerate(places):
-            queues[record].append((seniority, position))
+        for seniority, record in enumerate(holds["record_id"].to_pylist()):
+            queues[record].append(seniority)
 
-        offers = rows.select(kept_columns).sort_by("item_record_id")
+        offers = rows.select(offer_columns).sort_by("item_record_id")
         items = offers["item_record_id"].to_pylist()
         queue_of = [queues[record] for record in offers["record_id"].to_pylist()]
-        served = [None] * len(items)
+        taken_by = [None] * len(items)
         for _, same_copy in groupby(range(len(items)), key=items.__getitem__):
             bids = [(queue_of[offer][0], offer) for offer in same_copy if queue_of[offer]]
             if bids:
                 _, winner = min(bids)
-                _, served[winner] = queue_of[winner].popleft()
-        return offers.append_column("served", pa.array(served, pa.int64()))
+                taken_by[winner] = queue_of[winner].popleft()
+
+        takers = holds.take(pa.array(taken_by, pa.int64()))
+        claims = offers.append_column("placed_gmt", takers["placed_gmt"])
+        return claims.append_column("id", takers["id"])
 
     return serve_slice

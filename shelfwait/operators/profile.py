@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BooleanType, IntegralType, StructField, TimestampNTZType
 
-from shelfwait.functions.times import epoch_microseconds
 from shelfwait.session import constant_rows
 
+SLOTS = {"number": "bigint", "time": "timestamp_ntz", "text": "string"}
+
 
 def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and exact different values per column; lists and structs get no distinct count.
@@ -26,9 +27,9 @@ def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
 
     counts = (
         reduce(DataFrame.union, map(cells_of, tables))
-        .groupBy("column", "number", "text")
+        .groupBy("column", *SLOTS)
         .count()
-        .withColumn("is_null", F.isnull("number") & F.isnull("text"))
+        .withColumn("is_null", F.isnull("number") & F.isnull("time") & F.isnull("text"))
         .groupBy("column")
         .agg(
             F.sum("count").alias("row_count"),
@@ -56,18 +57,15 @@ def _is_plain(field: StructField) -> bool:
 
 
 def _cell(column: int, field: StructField) -> Column:
-    """A value in a form that all columns share: a number where that is exact, or else text."""
-    value, number, text = F.col(field.name), F.lit(None), F.lit(None)
+    """A value in a form that all columns share: in the slot that holds it exactly and cheaply."""
+    value = F.col(field.name)
     if isinstance(field.dataType, IntegralType | BooleanType):
-        number = value
+        filled = {"number": value}
     elif isinstance(field.dataType, TimestampNTZType):
-        number = epoch_microseconds(value)
+        filled = {"time": value}
     elif _is_plain(field):
-        text = value
+        filled = {"text": value}
     else:
-        number = F.when(value.isNotNull(), 0)
-    return F.struct(
-        F.lit(column).alias("column"),
-        number.cast("long").alias("number"),
-        text.cast("string").alias("text"),
-    )
+        filled = {"number": F.when(value.isNotNull(), 0)}
+    slots = [filled.get(slot, F.lit(None)).cast(kind).alias(slot) for slot, kind in SLOTS.items()]
+    return F.struct(F.lit(column).alias("column"), *slots)

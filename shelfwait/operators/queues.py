@@ -15,6 +15,7 @@ from shelfwait.operators.demand import holds_per_record, waiting_holds
 from shelfwait.operators.joins import join_child, join_parent, join_record
 from shelfwait.operators.supply import item_loans
 from shelfwait.policy import BIB_ITEM, IN_CIRCULATION, VOLUME_ITEM, Policy
+from shelfwait.session import in_parallel
 from shelfwait.sources.catalog import Catalog
 
 # How many successive loans of one copy are planned under one join key.
@@ -58,12 +59,14 @@ def estimate_fills(
     free_in = F.greatest(F.datediff(due.cast("date"), F.lit(report_date)), F.lit(0))
     items = circulating_items(catalog).where(~is_stale(due, report_date, policy))
     offers = queue_copies(items.select("child_record_id", free_in.alias("free_in")), catalog)
-    copies = number_rows(offers, ["record_id"], ["free_in", "item_record_id"]).withColumnsRenamed(
-        {"position": "turn", "group_size": "copies"}
+    waiting = waiting_holds(catalog["holds"]).select("id", "record_id", "placed_gmt")
+    copies, holds = in_parallel(
+        catalog.spark,
+        lambda: number_rows(offers, ["record_id"], ["free_in", "item_record_id"]),
+        lambda: number_rows(waiting, ["record_id"], queue_order()),
     )
+    copies = copies.withColumnsRenamed({"position": "turn", "group_size": "copies"})
 
-    waiting = waiting_holds(catalog["holds"]).select("id", "record_id", "placed_gmt")
-    holds = number_rows(waiting, ["record_id"], queue_order())
     stock = copies.groupBy("record_id").agg(F.count("*").alias("copies"))
     ahead, among = F.col("position") - 1, F.coalesce("copies", F.lit(1))
     dealt = join_record(holds, stock, catalog, "left").withColumns(

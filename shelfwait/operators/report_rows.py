@@ -27,12 +27,12 @@ DETAIL_TABLES = {
 def details_of(targets: DataFrame, catalog: Catalog) -> Catalog:
     """The catalog to describe the stored ``targets`` from.
 
-    If their ids are few enough to broadcast, the details of all other records are dropped at the
+    If their table is small enough to broadcast, the details of all other records are dropped at the
     scan. Otherwise the whole tables are reduced and joined, which gives the same rows.
     """
-    ids = targets.select("record_id").union(targets.select("bib_record_id"))
-    if not is_small(ids):
+    if not is_small(targets):
         return catalog
+    ids = targets.select("record_id").union(targets.select("bib_record_id"))
 
     def open_table(table: str) -> DataFrame:
         key = DETAIL_TABLES.get(table)

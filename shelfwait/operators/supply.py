@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwait.functions.rules import is_active_copy, is_open_order, is_real_location, is_stale
+from shelfwait.functions.rules import active_copy_count, is_open_order, is_real_location, is_stale
 from shelfwait.operators.joins import join_child
 from shelfwait.policy import BIB, BIB_ITEM, BIB_ORDER, VOLUME_ITEM, Policy
 from shelfwait.sources.catalog import Catalog
@@ -27,7 +27,7 @@ def merged_links(catalog: Catalog, *link_types: str) -> DataFrame:
 
 
 def weighted_links(catalog: Catalog, *link_types: str) -> DataFrame:
-    """Like :func:`merged_links`, for callers that only sum ``times`` and so can bear repeats.
+    """Like :func:`merged_links`, for callers whose result does not need repeats to be merged.
 
     Merging costs a shuffle. It pays only when a child is hot, because no salt can part equal rows.
     """
@@ -56,21 +56,17 @@ def last_updates(catalog: Catalog) -> DataFrame:
 def item_availability(catalog: Catalog, report_date: date, policy: Policy) -> DataFrame:
     """The usable items (``child_record_id``), each with the number of ``copies`` it counts for.
 
-    An item counts once for every loan under which it is usable, or once if it is not lent. Loans
-    are counted per item beforehand, so they never multiply the rows of a join.
+    Loans are counted per item beforehand, so they never multiply the rows of a join.
     """
     given_up = F.count_if(is_stale(F.col("due_gmt"), report_date, policy)).alias("stale_loans")
-    items = item_loans(catalog, given_up).join(last_updates(catalog), "record_id")
-
-    unchanged = is_stale(F.col("record_last_updated_gmt"), report_date, policy)
-    loans = F.coalesce("loans", F.lit(1))
-    copies = (
-        F.when(is_active_copy(F.lit(True), unchanged, policy), loans)
-        .when(is_active_copy(F.lit(False), unchanged, policy), loans - F.zeroifnull("stale_loans"))
+    copies = active_copy_count(F.col("loans"), F.col("stale_loans"), report_date, policy)
+    return (
+        item_loans(catalog, given_up)
+        .join(last_updates(catalog), "record_id")
+        .withColumn("copies", copies)
+        .where("copies > 0")
+        .select(F.col("record_id").alias("child_record_id"), "is_suppressed", "copies")
     )
-    return items.select(
-        F.col("record_id").alias("child_record_id"), "is_suppressed", copies.alias("copies")
-    ).where("copies > 0")
 
 
 def count_copies(where: Column | None = None) -> Column:

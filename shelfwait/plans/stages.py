@@ -19,12 +19,15 @@ from shelfwait.storage.scratch import scratch_dir
 DEMAND_BY_MATERIAL_REPORT = files(__package__) / "staff_reports" / "demand_by_material.sql"
 
 
-def replace_stages(spark: SparkSession, output_dir: str | None, **stages: DataFrame) -> None:
-    """Store the stages in one commit and register each as a temporary view of its name."""
+def replace_stages(
+    spark: SparkSession, output_dir: str | None, **stages: DataFrame
+) -> list[DataFrame]:
+    """Store the stages in one commit, register each as a temporary view, and return their scans."""
     with Publication(spark, output_dir or scratch_dir(spark, "stages")).publish() as draft:
         stored = run_concurrently(spark, lambda name: draft.write_table(name, stages[name]), stages)
     for name, rows in zip(stages, stored, strict=True):
         rows.createOrReplaceTempView(name)
+    return stored
 
 
 def eligible_holds(
@@ -34,8 +37,9 @@ def eligible_holds(
 
     These are the local, unfrozen holds, except those on a title that is not catalogued yet.
     """
-    replace_stages(spark, output_dir, eligible_holds=_eligible_stage(open_catalog(spark, source)))
-    return spark.table("eligible_holds")
+    holds = _eligible_stage(open_catalog(spark, source))
+    (stored,) = replace_stages(spark, output_dir, eligible_holds=holds)
+    return stored
 
 
 def target_counts(

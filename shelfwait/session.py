@@ -1,4 +1,4 @@
-"""Creating a Spark session, and keeping it busy with independent actions."""
+"""Creating a Spark session, keeping it busy with independent actions, and giving it constants."""
 
 from __future__ import annotations
 
@@ -50,6 +50,11 @@ def run_concurrently(
     return [call.result() for call in calls]
 
 
+def in_parallel(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Like :func:`run_concurrently`, for independent steps that are not alike."""
+    return run_concurrently(spark, lambda step: step(), steps)
+
+
 def constant_rows(spark: SparkSession, **columns: Sequence[object]) -> DataFrame:
     """A few rows of constants, held in the plan itself so that reading them starts no Python."""
     table = pa.table(columns)

@@ -20,7 +20,7 @@ class Catalog:
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
         self.spark = spark
         self._open_table = cache(open_table)
-        self._hot_keys: dict[tuple[DataFrame, str], HotKeys] = {}
+        self._hot_keys: dict[str, dict[str, HotKeys]] = {table: {} for table in SCHEMAS}
 
     @classmethod
     def of(
@@ -35,7 +35,7 @@ class Catalog:
     def replace(self, **tables: DataFrame) -> Catalog:
         """This catalog with some tables exchanged, such as the holds for one batch of them."""
         other = Catalog(self.spark, lambda name: tables[name] if name in tables else self[name])
-        other._hot_keys = dict(self._hot_keys)
+        other._hot_keys = self._hot_keys | {name: {} for name in tables}
         return other
 
     def links(self, *link_types: str) -> DataFrame:
@@ -44,10 +44,10 @@ class Catalog:
 
     def hot_keys(self, table: str, column: str) -> HotKeys:
         """The very frequent values of a column, looked for once however many joins need them."""
-        key = self[table], column
-        if key not in self._hot_keys:
-            self._hot_keys[key] = find_hot_keys(*key)
-        return self._hot_keys[key]
+        known = self._hot_keys[table]
+        if column not in known:
+            known[column] = find_hot_keys(self[table], column)
+        return known[column]
 
 
 # What a job reads: a folder with one ``<table>.parquet`` file or folder per table, or a catalog.

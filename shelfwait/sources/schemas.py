@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwait.functions.times import EPOCH, wall_clock
+
 ID = T.LongType()
 INT = T.IntegerType()
 TEXT = T.StringType()
@@ -125,8 +127,7 @@ def _conform_value(
             kinds = found.elementType, declared.elementType
             return F.transform(value, lambda each: _conform_value(each, *kinds, place, zone))
         case T.TimestampType(), T.TimestampNTZType():
-            epoch = F.lit("1970-01-01").cast(TIME)
-            in_utc = epoch + F.unix_micros(value) * F.expr("INTERVAL 1 MICROSECOND")
+            in_utc = wall_clock(EPOCH) + F.unix_micros(value) * F.expr("INTERVAL 1 MICROSECOND")
             return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
     if not _widens(found, declared):
         raise SchemaMismatch(

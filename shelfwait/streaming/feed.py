@@ -13,6 +13,9 @@ from shelfwait.sources.schemas import SCHEMAS
 from shelfwait.storage.scratch import scratch_dir
 from shelfwait.storage.tables import KeyedTable
 
+# By default Spark skips a file that is dated a week before the newest. A late file must count.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -46,8 +49,11 @@ class HoldStream:
         self._root = f"{output_dir or scratch_dir(spark, 'stream')}/{job}"
         # Written as a pattern, the table may be a single file as well as a folder.
         location = feed.folder or f"{source}/{{{table_file('holds')}}}"
-        reader = spark.readStream.schema(SCHEMAS["holds"])
-        self.holds = reader.option("maxBytesPerTrigger", feed.bytes_per_batch).parquet(location)
+        self.holds = (
+            spark.readStream.schema(SCHEMAS["holds"])
+            .options(maxBytesPerTrigger=feed.bytes_per_batch, maxFileAge=MAX_FILE_AGE)
+            .parquet(location)
+        )
 
     def path(self, name: str) -> str:
         """Where the job keeps ``name``."""

@@ -53,6 +53,21 @@ def test_one_contest_that_spans_every_slice_is_settled_exactly(cluster, tmp_path
     assert sorted(tuples(shelf_pull_list(cluster, source))) == pull_one_at_a_time(source)
 
 
+def test_one_copy_that_most_queues_want_is_cut_across_slices_and_given_once(cluster, tmp_path):
+    random, library = Random(9), Library()
+    bibs = [library.bib() for _ in range(400)]
+    for bib in bibs[:40]:
+        library.copy(bib)
+    wanted_by_all = library.copy(bibs[0])
+    for bib in bibs:
+        library.add("record_link", bib, wanted_by_all, "bib_item")
+        library.holds(bib, random.randint(1, 2), LONG_AGO + timedelta(hours=random.randrange(300)))
+    for bib in random.sample(bibs, 200):
+        library.copy(bib)
+    source = library.write(tmp_path)
+    assert sorted(tuples(shelf_pull_list(cluster, source))) == pull_one_at_a_time(source)
+
+
 def test_a_long_queue_goes_on_cycling_through_its_few_copies(cluster, tmp_path):
     library = Library()
     bib = library.title(5_000, 0)

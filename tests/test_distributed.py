@@ -82,8 +82,10 @@ def test_a_parent_with_most_children_is_spread_and_childless_ones_stay(skewed, l
     assert largest_task_share(joined) < 0.4
 
 
-def test_a_hot_group_is_cut_into_even_slices(skewed):
-    sliced = ordering.slice_in_order(skewed, "key", "id")
+def test_a_hot_group_is_cut_into_even_slices_that_spark_does_not_merge(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sliced = ordering.slice_in_order(session.range(ROWS).withColumn("key", F.lit(0)), "key", "id")
     assert max(size for _, size in tuples(sliced.groupBy(ordering.SLICE).count())) < 0.3 * ROWS
 
 

@@ -23,11 +23,11 @@ class Arrivals:
         self.folder = folder
         self.delivered = 0
 
-    def deliver(self, holds):
+    def deliver(self, holds, days_old=0):
         self.delivered += 1
         file = self.folder / "feed" / f"_{self.delivered}"
         write_rows(file, "holds", holds)
-        os.utime(file, (time.time() + self.delivered,) * 2)
+        os.utime(file, (time.time() + self.delivered - days_old * 86_400,) * 2)
         file.rename(file.with_name(f"{self.delivered}.parquet"))
 
     def run(self, job, spark, source, interval=None):
@@ -114,7 +114,7 @@ def test_a_late_hold_joins_two_sessions(spark, empty, arrivals):
 
     arrivals.deliver(at(0, 0, 60, 91))
     assert session_sizes() == [2, 1, 1]
-    arrivals.deliver(at(30))
+    arrivals.deliver(at(30), days_old=30)
     assert session_sizes() == [4, 1]
 
 
