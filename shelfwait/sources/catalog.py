@@ -29,6 +29,11 @@ class Catalog:
         """A catalog of DataFrames from anywhere, each checked against its declared schema."""
         return cls(spark, lambda name: conform(tables[name], name, time_zone))
 
+    @classmethod
+    def in_namespace(cls, spark: SparkSession, namespace: str, time_zone: str = "UTC") -> Catalog:
+        """A catalog of the metastore tables in ``namespace``; joins use their bucketing."""
+        return cls(spark, lambda name: conform(spark.table(f"{namespace}.{name}"), name, time_zone))
+
     def __getitem__(self, table: str) -> DataFrame:
         return self._open_table(table)
 

@@ -7,7 +7,8 @@ import re
 import pytest
 
 from shelfwait.jobs import JOBS
-from shelfwait.plans import demand, diagnostics, networks, queues, stages
+from shelfwait.plans import demand, diagnostics, ingest, networks, queues, stages
+from tests.support.compare import assert_same_rows
 
 # Jobs that are a single query, so that their whole plan can be inspected without running it.
 SINGLE_QUERY_JOBS = [
@@ -60,6 +61,13 @@ def test_counts_read_only_the_columns_they_need(cluster, messy, plan_of):
     assert re.findall(unused, read) == []
 
 
+def test_a_bucketed_snapshot_spares_the_record_tables_their_shuffles(cluster, sample, plan_of):
+    catalog = ingest.store_bucketed(cluster, sample, "bucketed_sample", buckets=5)
+    plain, bucketed = stages.hold_triage(cluster, sample), stages.hold_triage(cluster, catalog)
+    assert plan_of(bucketed).count(") Exchange") <= plan_of(plain).count(") Exchange") - 5
+    assert_same_rows(bucketed, plain)
+
+
 def test_a_patron_lookup_reaches_the_scan(cluster, messy, plan_of):
     (holds,) = scans(plan_of(diagnostics.hold_delay_status(cluster, messy, patron_id=5)), "holds")
     assert "EqualTo(patron_record_id,5)" in holds
