@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The jobs share most of their generated code, which the default cache is too small to keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan again after every stage; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python line of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
