@@ -130,14 +130,21 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def option_readers(job: str) -> dict[str, Callable[[str], object]]:
+    """The options of a job, each with the function that reads it from text."""
+    types = get_type_hints(JOBS[job])
+    return {
+        name: OPTION_READERS.get(types[name]) or OPTION_READERS[get_args(types[name])[0]]
+        for name in inspect.getfullargspec(JOBS[job]).kwonlyargs
+    }
+
+
 def _job_option(job: str, setting: str) -> tuple[str, object]:
     name, _, text = setting.partition("=")
-    known = inspect.getfullargspec(JOBS[job]).kwonlyargs
-    if name not in known:
-        raise ValueError(f"{job} has no option {name!r}; it has: {', '.join(known) or 'none'}")
-    declared = get_type_hints(JOBS[job])[name]
-    read = OPTION_READERS.get(declared) or OPTION_READERS[get_args(declared)[0]]
+    readers = option_readers(job)
+    if name not in readers:
+        raise ValueError(f"{job} has no option {name!r}; it has: {', '.join(readers) or 'none'}")
     try:
-        return name, read(text)
+        return name, readers[name](text)
     except (KeyError, OSError, TypeError, ValueError) as error:
         raise ValueError(f"cannot read {setting!r}: {error}") from error

@@ -106,6 +106,7 @@ def salted_join(
     hot = find_hot_keys(rows, *key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
+    _check_key_types(rows, lookup, key)
     pieces = _pieces(key, hot)
     spread = _spread(rows, pieces, _names(spread_by))
     return spread.join(_repeat(lookup, pieces), [*key, SALT], how).drop(SALT)
@@ -127,6 +128,7 @@ def join_children(parents: DataFrame, children: DataFrame, on: str | Sequence[st
     hot = find_hot_keys(children.dropna(subset=key), *key)
     if not hot:
         return parents.join(children, key, "left")
+    _check_key_types(parents, children, key)
     pieces = _pieces(key, hot)
     spread = _spread(children, pieces, children.columns).withColumn("_matched", F.lit(True))
     joined = _repeat(parents, pieces).join(spread, [*key, SALT], "left")
@@ -138,6 +140,14 @@ def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
+def _check_key_types(left: DataFrame, right: DataFrame, key: Sequence[str]) -> None:
+    """Equal values of different types hash differently, so their rows would silently not meet."""
+    for name in key:
+        types = [side.schema[name].dataType.simpleString() for side in (left, right)]
+        if types[0] != types[1]:
+            raise TypeError(f"cannot salt a join of {types[0]} to {types[1]} on {name}")
+
+
 def _pieces(key: Sequence[str], hot: HotKeys) -> Column:
     hashed = F.xxhash64(*key)
     pieces = F.when(~hashed.isin(list(hot)), 1)

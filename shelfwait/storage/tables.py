@@ -72,7 +72,8 @@ class FirstSeenTable(BatchedTable):
 
     def append_new(self, rows: DataFrame, batch_id: object) -> None:
         """Append the rows whose keys are not in yet. A batch that is already in is ignored."""
-        self._add(rows.join(self.read(), self._key, "left_anti"), batch_id)
+        # Narrowed to the batch first, the stored table is only scanned when the batch is small.
+        self._add(rows.join(self.read(keys=rows), self._key, "left_anti"), batch_id)
 
 
 class KeyedTable(BatchedTable):

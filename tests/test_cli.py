@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from shelfwait.cli import main
+from shelfwait.cli import main, option_readers
 from shelfwait.jobs import JOBS
 from tests.support.compare import assert_same_rows, stated_table
 
@@ -46,6 +46,11 @@ def test_a_bad_option_is_refused_before_spark_starts(capsys, option, complaint):
     assert complaint in capsys.readouterr().err
 
 
+def test_every_option_of_every_job_can_be_given_as_text():
+    for name, job in JOBS.items():
+        assert set(option_readers(name)) == set(job.__kwdefaults__ or ())
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -76,6 +76,12 @@ def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed, lookup):
         skew.salted_join(skewed, lookup, "key", "full", spread_by="id")
 
 
+def test_a_salted_join_refuses_keys_of_different_types(skewed, lookup):
+    narrow = lookup.withColumn("key", F.col("key").cast("int"))
+    with pytest.raises(TypeError, match="bigint to int on key"):
+        skew.salted_join(skewed, narrow, "key", spread_by="id")
+
+
 def test_a_parent_with_most_children_is_spread_and_childless_ones_stay(skewed, lookup):
     joined = skew.join_children(lookup, skewed, "key")
     assert_same_rows(joined, lookup.join(skewed, "key", "left"))
