@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwait.functions.rules import active_copy_count, is_open_order, is_real_location, is_stale
 from shelfwait.operators.joins import join_child
-from shelfwait.policy import BIB, BIB_ITEM, BIB_ORDER, VOLUME_ITEM, Policy
+from shelfwait.policy import BIB, BIB_ITEM, BIB_ORDER, IN_TRANSIT, VOLUME_ITEM, Policy
 from shelfwait.sources.catalog import Catalog
 
 LINK_KEY = ("link_type", "parent_record_id", "child_record_id")
@@ -60,8 +60,11 @@ def item_availability(catalog: Catalog, report_date: date, policy: Policy) -> Da
     """
     given_up = F.count_if(is_stale(F.col("due_gmt"), report_date, policy)).alias("stale_loans")
     copies = active_copy_count(F.col("loans"), F.col("stale_loans"), report_date, policy)
+    # The count implies this test, but only on its own can it reach the scan of the items.
+    may_be_usable = F.col("item_status_code").isin(*policy.usable_statuses, IN_TRANSIT)
     return (
         item_loans(catalog, given_up)
+        .where(may_be_usable)
         .join(last_updates(catalog), "record_id")
         .withColumn("copies", copies)
         .where("copies > 0")

@@ -54,6 +54,12 @@ def test_triage_reads_the_holds_once_with_flags_pushed_down(cluster, messy, plan
     assert all(f"EqualTo({flag},true)" in pushed for flag in ("is_ir", "is_ill", "is_frozen"))
 
 
+def test_unusable_copies_and_closed_orders_are_dropped_at_the_scan(cluster, messy, plan_of):
+    plan = plan_of(stages.target_counts(cluster, messy))
+    assert "In(item_status_code" in scans(plan, "item_record")[0]
+    assert "EqualTo(order_status_code,o)" in scans(plan, "order_record")[0]
+
+
 def test_counts_read_only_the_columns_they_need(cluster, messy, plan_of):
     plan = plan_of(stages.target_counts(cluster, messy))
     read = " ".join(re.findall("ReadSchema: .*", plan))
