@@ -9,7 +9,8 @@ component or all the edges of a hub.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -18,13 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwait.distributed.skew import salted_join
+from shelfwait.distributed.tasks import Batches, map_batches
 from shelfwait.storage.scratch import materialize
 
 # Arrow batches that a task contracts at a time: a million edges at Spark's default batch size.
 BATCHES_PER_CHUNK = 100
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def star_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     """Edges ``a``, ``b`` from every member of a group to its smallest, in place of all pairs.
@@ -66,27 +66,28 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
         .sortWithinPartitions("a", "b")
         .withColumns({f"{end}_draw": F.xxhash64(end, F.lit(seed)) for end in "ab"})
     )
-    stars = dealt.mapInArrow(_star_maker(BATCHES_PER_CHUNK), "node long, centre long")
+    make_stars = partial(_make_stars, batches_per_chunk=BATCHES_PER_CHUNK)
+    stars = map_batches(dealt, make_stars, "node long, centre long")
     # A node has one row per chunk of edges at most, so this window is small even for a hub.
     return stars.withColumn("parent", F.min("centre").over(Window.partitionBy("node")))
 
 
-def _star_maker(batches_per_chunk: int) -> Callable[[Batches], Batches]:
-    """The task function, as a closure so that executors need not have this package installed."""
-
-    def make_stars(batches: Batches) -> Batches:
-        while chunk := list(islice(batches, batches_per_chunk)):
-            columns = pa.Table.from_batches(chunk).columns
-            a, b, a_draw, b_draw = (column.to_numpy() for column in columns)
-            nodes, seen_at, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
-            by_draw = np.argsort(np.r_[a_draw, b_draw][seen_at])
-            nodes, ends = nodes[by_draw], np.argsort(by_draw)[ends].reshape(2, -1)
-
-            centre = np.arange(len(nodes))
-            while (centre[ends[0]] != centre[ends[1]]).any():
-                np.minimum.at(centre, centre[ends].max(axis=0), centre[ends].min(axis=0))
-                while (centre[centre] != centre).any():
-                    centre = centre[centre]
-            yield pa.record_batch({"node": nodes, "centre": nodes[centre]})
-
-    return make_stars
+def _make_stars(batches: Batches, batches_per_chunk: int) -> Batches:
+    while chunk := list(islice(batches, batches_per_chunk)):
+        columns = pa.Table.from_batches(chunk).columns
+        a, b, a_draw, b_draw = (column.to_numpy() for column in columns)
+        nodes, seen_at, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
+        by_draw = np.argsort(np.r_[a_draw, b_draw][seen_at])
+        nodes, ends = nodes[by_draw], np.argsort(by_draw)[ends].reshape(2, -1)
+        centres = smallest_reachable(ends, len(nodes))
+        yield pa.record_batch({"node": nodes, "centre": nodes[centres]})
+
+
+def smallest_reachable(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """Within one task: each node's smallest connected node, given the edges as two rows of ends."""
+    centre = np.arange(node_count)
+    while (centre[ends[0]] != centre[ends[1]]).any():
+        np.minimum.at(centre, centre[ends].max(axis=0), centre[ends].min(axis=0))
+        while (centre[centre] != centre).any():
+            centre = centre[centre]
+    return centre

@@ -31,6 +31,9 @@ HotKeys = Mapping[int, int]
 # The hash of a null key, which is the seed of ``xxhash64``.
 NULL_KEY = 42
 
+# So many rows of a few numbers make a hash table of about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle of this session feeds."""
@@ -48,17 +51,22 @@ def is_small(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def broadcast_if_few(keys: DataFrame, most: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Hint to broadcast a stored table of narrow rows if it has at most ``most`` of them."""
+    return F.broadcast(keys) if keys.count() <= most else keys
+
+
 def find_hot_keys(rows: DataFrame, *key: str, many_to_many: bool = False) -> HotKeys:
     """The keys, null included, that would unbalance a shuffle of ``rows``.
 
-    At most :func:`max_pieces` keys come back, however large ``rows`` is. Data that is small enough
-    to be broadcast has no key worth splitting and is not read.
+    At most :func:`max_pieces` keys come back, however large ``rows`` is. In a plain lookup, data
+    that is small enough to be broadcast has no key worth splitting and is not read.
 
     Args:
-        many_to_many: the work on a key grows with the square of its rows, so split it even if it is
-            only a tiny share of all.
+        many_to_many: the work on a key grows with the square of its rows, so split it even if the
+            data is small or the key only a tiny share of it.
     """
-    if is_small(rows):
+    if not many_to_many and is_small(rows):
         return {}
     most = max_pieces(rows.sparkSession)
     hits = dict(

@@ -37,11 +37,14 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode("utf-8"))
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a small file that readers see either complete or not at all."""
         draft = self._hadoop_path(self / f"_draft-{uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if not self._file_system.rename(draft, self._hadoop_path(self / name)):

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +14,8 @@ from shelfwait.storage.folder import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session. Only a single-machine session may leave it unset."""
@@ -19,8 +25,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     if context.master.split("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwait-"))
-    return context.getCheckpointDir()
+    return _single_machine_root().name
+
+
+@cache
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    """A folder of this process, which Python removes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="shelfwait-", ignore_cleanup_errors=True)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -36,7 +47,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the table survives the loss of any executor, cuts the lineage, lets each reader
     prune columns, and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_dir(spark, label)
+    return _store(rows, scratch_dir(rows.sparkSession, label))
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Give a function like :func:`materialize` whose tables are removed when the block ends."""
+    folder = NewFolder(spark, checkpoint_root(spark), f"shelfwait-{label}")
+    numbers = count()
+    try:
+        yield lambda rows: _store(rows, folder / f"table-{next(numbers)}")
+    finally:
+        folder.discard()
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
