@@ -87,13 +87,18 @@ def _line_counts(texts: pa.Array) -> np.ndarray:
 
 
 def _in_repeated_window(words: np.ndarray) -> np.ndarray:
-    """Number the windows exactly, by pairing halves. One that spans two texts has no equal."""
-    windows, width = words, 1
+    """Number the windows exactly, by pairing halves that are themselves repeated.
+
+    A window that spans two texts has no equal, because texts share no words.
+    """
+    windows, is_repeated, width = words, np.bincount(words)[words] > 1, 1
     while width < REPEAT_WINDOW:
-        windows, _ = dense_codes(windows[:-width] << 32 | windows[width:])
+        starts = np.flatnonzero(is_repeated[:-width] & is_repeated[width:])
+        numbers, _ = dense_codes(windows[starts] << 32 | windows[starts + width])
+        windows, is_repeated = np.zeros_like(words), np.zeros(len(words), bool)
+        windows[starts], is_repeated[starts] = numbers, np.bincount(numbers)[numbers] > 1
         width *= 2
-    is_repeated = np.bincount(windows)[windows] > 1
-    covered = np.zeros(len(words), bool)
-    for shift in range(REPEAT_WINDOW):
-        covered[shift : shift + len(windows)] |= is_repeated
+    covered = is_repeated.copy()
+    for shift in range(1, REPEAT_WINDOW):
+        covered[shift:] |= is_repeated[:-shift]
     return covered
