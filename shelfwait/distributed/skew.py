@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -68,24 +68,14 @@ def find_hot_keys(rows: DataFrame, *key: str, many_to_many: bool = False) -> Hot
     """
     if not many_to_many and is_small(rows):
         return {}
-    most = max_pieces(rows.sparkSession)
-    hits = dict(
-        rows.sample(PROBE_FRACTION, seed=0)
-        .select(F.xxhash64(*key).alias("key"))
-        .rollup("key")
-        .agg(F.count("*").alias("hits"))
-        .where(F.col("hits") > MIN_PROBE_HITS)
-        .orderBy(F.desc("hits"), "key")
-        .take(most + 1)
-    )
-    total = hits.pop(None, 0)
-    piece = MIN_PROBE_HITS if many_to_many else max(MIN_PROBE_HITS, total / most)
-    # Powers of two keep the number of different cases in the plan small.
-    return {
-        hashed: min(most, 2 ** ceil(log2(count / piece)))
-        for hashed, count in hits.items()
-        if count > piece
-    }
+    return _probe(rows, [key], many_to_many)[0]
+
+
+def find_hot_keys_of(rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
+    """Like :func:`find_hot_keys` on each of the ``columns`` by itself, in one pass."""
+    if is_small(rows):
+        return dict.fromkeys(columns, {})
+    return dict(zip(columns, _probe(rows, [[each] for each in columns], False), strict=True))
 
 
 def salted_join(
@@ -120,8 +110,31 @@ def salted_join(
     return spread.join(_repeat(lookup, pieces), [*key, SALT], how).drop(SALT)
 
 
+def expanding_join(
+    rows: DataFrame,
+    others: DataFrame,
+    on: str | Sequence[str],
+    *,
+    spread_by: str | Sequence[str],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Like an inner :func:`salted_join`, where the result can be far larger than both inputs.
+
+    Spark sizes tasks by their input, and would broadcast or merge small inputs into one task. Here
+    both sides are dealt over all tasks whatever their size.
+    """
+    key = _names(on)
+    _check_key_types(rows, others, key)
+    pieces = _pieces(key, find_hot_keys(rows, *key, many_to_many=True) if hot is None else hot)
+    left, right = (
+        side.repartition(shuffle_partitions(rows.sparkSession), *key, SALT)
+        for side in (_spread(rows, pieces, _names(spread_by)), _repeat(others, pieces))
+    )
+    return left.join(right.hint("merge"), [*key, SALT]).drop(SALT)
+
+
 def attach_group_totals(
-    rows: DataFrame, key: str | Sequence[str], *totals: Column, spread_by: str
+    rows: DataFrame, key: str | Sequence[str], *totals: Column, spread_by: str | Sequence[str]
 ) -> DataFrame:
     """Add aggregates of each row's group: a window over ``key`` for groups of any size.
 
@@ -144,6 +157,30 @@ def join_children(parents: DataFrame, children: DataFrame, on: str | Sequence[st
     return joined.where(F.col("_matched") | (pieces == 1)).drop(SALT, "_matched")
 
 
+def _probe(rows: DataFrame, keys: Sequence[Sequence[str]], many_to_many: bool) -> list[HotKeys]:
+    most = max_pieces(rows.sparkSession)
+    hashes = F.posexplode(F.array(*[F.xxhash64(*key) for key in keys])).alias("which", "key")
+    commonest_first = Window.partitionBy("which").orderBy(F.desc("hits"), "key")
+    counts = (
+        rows.sample(PROBE_FRACTION, seed=0)
+        .select(hashes)
+        .groupingSets([["which", "key"], ["which"]], "which", "key")
+        .agg(F.count("*").alias("hits"))
+        .where(F.col("hits") > MIN_PROBE_HITS)
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where(F.col("place") <= most + 1)
+        .collect()
+    )
+    total = max((row.hits for row in counts), default=0)
+    piece = MIN_PROBE_HITS if many_to_many else max(MIN_PROBE_HITS, total / most)
+    hot = [{} for _ in keys]
+    for which, hashed, hits, _ in counts:
+        if hashed is not None and hits > piece:
+            # Powers of two keep the number of different cases in the plan small.
+            hot[which][hashed] = min(most, 2 ** ceil(log2(hits / piece)))
+    return hot
+
+
 def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 

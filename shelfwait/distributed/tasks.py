@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from io import BytesIO
 from pathlib import Path
 from threading import Lock
 from zipfile import ZipFile
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -49,3 +50,28 @@ def map_batches(
     """``rows.mapInArrow`` for a function that needs this package."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(lambda batches: function(batches), schema)
+
+
+def run_starts(rows: pa.Table | pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
+    """The rows at which a run of equal values starts, in whole-number columns without nulls."""
+    starts = np.arange(len(rows)) == 0
+    for name in key:
+        values = rows[name].to_numpy()
+        starts[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(starts)
+
+
+def whole_groups(batches: Batches, key: Sequence[str]) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by ``key`` into tables that cut through no group.
+
+    A table has one batch and one group at most, so many small groups share a single call.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        cut = run_starts(batch, key)[-1]
+        if cut or (held and not held[-1].select(key)[-1:].equals(batch.select(key)[:1])):
+            yield pa.Table.from_batches([*held, batch[:cut]])
+            held = []
+        held.append(batch[cut:])
+    if held:
+        yield pa.Table.from_batches(held)
