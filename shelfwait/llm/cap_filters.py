@@ -15,14 +15,15 @@ from math import ceil, log, sqrt
 
 import numpy as np
 
-# Short vectors in a subcode.
-SUBCODE_SIZE = 64
+# The subcodes of a code. With more of them, a few vectors would pass very many filters.
+BLOCKS = 4
 # A block spans at least so many dimensions; shorter vectors are embedded in a larger space.
-MIN_BLOCK_DIMENSIONS = 16
+MIN_BLOCK_DIMENSIONS = 64
 # A code has at least so many directions per vector, so that strangers rarely share a filter.
 DIRECTIONS_PER_VECTOR = 1024
-# The share of vectors that some filter of one code passes. This sets the height of the caps.
-COVERED_SHARE = 0.25
+# The share of vectors that some filter of one code passes, which sets the height of the caps.
+# A smaller share needs more codes, but fewer filters in all.
+COVERED_SHARE = 0.08
 # Random pairs at the threshold, on which height and number of codes are set.
 TRIAL_PAIRS = 4096
 
@@ -43,7 +44,7 @@ class CapFilters:
     def nearest_direction(self, units: np.ndarray) -> np.ndarray:
         """The number of each vector's closest direction in the first code."""
         choices = (units @ self.subcodes[0]).argmax(axis=2)
-        return SUBCODE_SIZE ** np.arange(len(choices))[::-1] @ choices
+        return self.subcodes.shape[-1] ** np.arange(BLOCKS)[::-1] @ choices
 
     def _decode(self, units: np.ndarray, code: int) -> tuple[np.ndarray, np.ndarray]:
         """Extend directions block by block, while their best completion still reaches the height."""
@@ -56,26 +57,26 @@ class CapFilters:
             left = (slack - block_best[rows])[:, None] + block_scores[rows]
             kept, choice = np.nonzero(left >= 0)
             rows, slack = rows[kept], left[kept, choice]
-            filters = filters[kept] * SUBCODE_SIZE + choice
+            filters = filters[kept] * self.subcodes.shape[-1] + choice
         return rows, filters
 
 
-def blocks_for(vector_count: int) -> int:
-    """How many subcodes a code needs to tell this many vectors apart."""
-    return ceil(log(max(vector_count, 1) * DIRECTIONS_PER_VECTOR, SUBCODE_SIZE))
+def subcode_size(vector_count: int) -> int:
+    """How many short vectors a subcode needs for a code to tell this many vectors apart."""
+    return ceil((max(vector_count, 1) * DIRECTIONS_PER_VECTOR) ** (1 / BLOCKS))
 
 
 @lru_cache(maxsize=4)
-def design_filters(dimensions: int, blocks: int, cosine: float, miss_rate: float) -> CapFilters:
+def design_filters(dimensions: int, size: int, cosine: float, miss_rate: float) -> CapFilters:
     """Filters of which two vectors at exactly ``cosine`` share none with chance ``miss_rate``.
 
     Each code is rotated at random, so the chance does not depend on where the vectors lie. The
     design follows from its arguments alone, and every task makes the same one.
     """
-    random = np.random.default_rng([dimensions, blocks])
-    width = max(MIN_BLOCK_DIMENSIONS, ceil(dimensions / blocks))
-    space = blocks * width
-    trial_code = _random_code(random, space, blocks, width)
+    random = np.random.default_rng([dimensions, size])
+    width = max(MIN_BLOCK_DIMENSIONS, ceil(dimensions / BLOCKS))
+    space = BLOCKS * width
+    trial_code = _random_code(random, space, size, width)
     first, second = _pairs_at(random, space, cosine)
     best = (first @ trial_code).max(axis=2).sum(axis=0)
     trial = CapFilters(trial_code[None], float(np.quantile(best, 1 - COVERED_SHARE)))
@@ -83,7 +84,7 @@ def design_filters(dimensions: int, blocks: int, cosine: float, miss_rate: float
     passed = [set(zip(*trial.decode(units))) for units in (first, second)]
     hit_rate = max(len({row for row, _ in passed[0] & passed[1]}), 1) / TRIAL_PAIRS
     codes = ceil(log(miss_rate) / log(1 - hit_rate))
-    subcodes = [_random_code(random, dimensions, blocks, width) for _ in range(codes)]
+    subcodes = [_random_code(random, dimensions, size, width) for _ in range(codes)]
     return CapFilters(np.array(subcodes), trial.height)
 
 
@@ -91,12 +92,10 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
-def _random_code(
-    random: np.random.Generator, dimensions: int, blocks: int, width: int
-) -> np.ndarray:
-    rotation, _ = np.linalg.qr(random.standard_normal((blocks * width, dimensions)))
-    short = unit_rows(random.standard_normal((blocks, SUBCODE_SIZE, width))) / sqrt(blocks)
-    rotated = short @ rotation.reshape(blocks, width, dimensions)
+def _random_code(random: np.random.Generator, dimensions: int, size: int, width: int) -> np.ndarray:
+    rotation, _ = np.linalg.qr(random.standard_normal((BLOCKS * width, dimensions)))
+    short = unit_rows(random.standard_normal((BLOCKS, size, width))) / sqrt(BLOCKS)
+    rotated = short @ rotation.reshape(BLOCKS, width, dimensions)
     return np.ascontiguousarray(rotated.transpose(0, 2, 1), np.float32)
 
 

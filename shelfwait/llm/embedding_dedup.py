@@ -12,10 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.skew import find_hot_keys, salted_join
+from shelfwait.distributed.skew import expanding_join
 from shelfwait.distributed.tasks import Batches, map_batches
 from shelfwait.llm.batches import as_lists, list_values, offsets_of, owners_of
-from shelfwait.llm.cap_filters import CapFilters, blocks_for, design_filters, unit_rows
+from shelfwait.llm.cap_filters import CapFilters, design_filters, subcode_size, unit_rows
 from shelfwait.llm.corpus import one_row_per_id
 from shelfwait.llm.links import TILE_SIZE, Tile, copy_classes, label_rows, link_tiles, tile_key
 from shelfwait.storage.scratch import materialize, workspace
@@ -46,8 +46,8 @@ def near_duplicate_vectors(
     with workspace(embeddings.sparkSession, "vectors") as store:
         rows = store(vectors.select("id", "digest"))
         classes = store(copy_classes(vectors, "label", "embedding"))
-        blocks = blocks_for(classes.count())
-        design = partial(design_filters, blocks=blocks, cosine=cosine, miss_rate=miss_rate)
+        size = subcode_size(classes.count())
+        design = partial(design_filters, size=size, cosine=cosine, miss_rate=miss_rate)
         tiles = store(gather_tiles(classes, design, cosine))
         linked = link_tiles(
             tiles.select("tile", "ids", "copies", "vectors"),
@@ -92,9 +92,8 @@ def candidate_tiles(tiles: DataFrame) -> DataFrame:
     """Each ``tile`` and ``other`` of one label and vector length that have a filter in common."""
     key = ["label", "length", "filter"]
     passed = tiles.select("label", "length", F.explode("filters").alias("filter"), "tile")
-    others = passed.withColumnRenamed("tile", "other").hint("merge")
-    hot = find_hot_keys(passed, *key, many_to_many=True)
-    return salted_join(passed, others, key, spread_by="tile", hot=hot).where("tile < other")
+    others = passed.withColumnRenamed("tile", "other")
+    return expanding_join(passed, others, key, spread_by="tile").where("tile < other")
 
 
 def close_members(left: Tile, right: Tile, cosine: float) -> np.ndarray:
