@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.skew import broadcast_if_few, find_hot_keys, salted_join
+from shelfwait.distributed.skew import broadcast_if_few, expanding_join, salted_join
 from shelfwait.distributed.tasks import map_batches
 from shelfwait.llm import families, shingles
 from shelfwait.llm.batches import text_function
@@ -153,8 +153,7 @@ def gather_families(ranked: DataFrame) -> DataFrame:
 def candidate_families(tiles: DataFrame, percent: int) -> DataFrame:
     """Probe the index: each ``tile`` and ``other`` whose first common shingle stands early enough."""
     entries = tiles.select("tile", F.inline(F.arrays_zip(*families.INDEX_FIELDS)))
-    hot = find_hot_keys(entries, "shingle", many_to_many=True)
-    met = salted_join(entries, index_blocks(entries, percent), "shingle", spread_by="tile", hot=hot)
+    met = expanding_join(entries, index_blocks(entries, percent), "shingle", spread_by="tile")
 
     needed = _overlap_between(F.col("size"), F.col("block_size"), percent)
     last_position = F.col("block_size") - needed

@@ -17,7 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwait.distributed.components import connected_components, smallest_reachable
-from shelfwait.distributed.skew import attach_group_totals, find_hot_keys, salted_join
+from shelfwait.distributed.skew import (
+    attach_group_totals,
+    expanding_join,
+    find_hot_keys,
+    salted_join,
+)
 from shelfwait.distributed.tasks import Batches, map_batches
 from shelfwait.llm.batches import list_values
 from shelfwait.storage.scratch import Store
@@ -61,7 +66,7 @@ def link_tiles(tiles: DataFrame, candidates: DataFrame, test: LinkTest, store: S
     for end, spread_by, side in (("small", "large", "left"), ("large", "small", "right")):
         lookup = tiles.select(F.col("tile").alias(end), content.alias(side))
         hot = find_hot_keys(pairs, end, many_to_many=True)
-        across = salted_join(across, lookup.hint("merge"), end, spread_by=spread_by, hot=hot)
+        across = expanding_join(across, lookup, end, spread_by=spread_by, hot=hot)
     within = tiles.where("tile.members > 1").select(content.alias("left"))
     compared = within.unionByName(across.select("left", "right"), allowMissingColumns=True)
     compare = partial(_compare_tiles, test=test)
