@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwait.distributed.tasks import ship_package
 
-# Texts are worked on about this many bytes at a time, so that memory does not follow the batch size.
+# Texts are worked on about this many bytes at a time, whatever the size of a batch.
 CHUNK_BYTES = 1 << 20
 # What a row counts for besides its text, which bounds the rows of a chunk.
 ROW_BYTES = 1 << 10

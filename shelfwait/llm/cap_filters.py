@@ -2,9 +2,9 @@
 
 A filter is a direction, and passes the unit vectors whose product with it reaches a fixed height.
 There are far too many directions to try one by one, but each is a concatenation of short vectors
-from a few small subcodes, so all filters that pass a vector can be listed at a cost in proportion to
-their number (Becker, Ducas, Gama and Laarhoven, "New directions in nearest neighbor searching with
-applications to lattice sieving", 2016).
+from a few small subcodes, so all filters that pass a vector can be listed at a cost in proportion
+to their number (Becker, Ducas, Gama and Laarhoven, "New directions in nearest neighbor searching
+with applications to lattice sieving", 2016).
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ TRIAL_PAIRS = 4096
 
 @dataclass(frozen=True)
 class CapFilters:
-    """``subcodes[code, block]`` holds short vectors as columns, rotated back to the data's space."""
+    """``subcodes[code, block]`` holds short vectors as columns, rotated into the data's space."""
 
     subcodes: np.ndarray
     height: float
@@ -47,7 +47,7 @@ class CapFilters:
         return self.subcodes.shape[-1] ** np.arange(BLOCKS)[::-1] @ choices
 
     def _decode(self, units: np.ndarray, code: int) -> tuple[np.ndarray, np.ndarray]:
-        """Extend directions block by block, while their best completion still reaches the height."""
+        """Extend directions block by block, while their best completion reaches the height."""
         scores = units @ self.subcodes[code]
         best = scores.max(axis=2)
         slack = best.sum(axis=0) - self.height

@@ -27,7 +27,7 @@ Design = Callable[[int], CapFilters]
 def near_duplicate_vectors(
     embeddings: DataFrame, cosine: float = 0.98, miss_rate: float = 1e-4
 ) -> DataFrame:
-    """Link the vectors of equal ``label`` whose cosine, in double precision, is at least ``cosine``.
+    """Link the vectors of equal ``label`` whose cosine, in double precision, reaches ``cosine``.
 
     Returns one row per ``vec_id``: ``n_links`` (other vectors linked directly), ``component_id``
     (the smallest id that links reach, itself included) and ``kept`` (it is that smallest one).

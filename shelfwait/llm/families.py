@@ -81,7 +81,8 @@ class Family:
         entries = np.hstack([self.entries, own])
         shingles, sizes, remaining = entries[:, np.argsort(entries[0], kind="stable")]
         starts = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1]])
-        sizes, remaining = np.minimum.reduceat(sizes, starts), np.maximum.reduceat(remaining, starts)
+        sizes = np.minimum.reduceat(sizes, starts)
+        remaining = np.maximum.reduceat(remaining, starts)
         self.entries = np.array([shingles[starts], sizes, remaining])
 
     def row(self) -> tuple[np.ndarray, ...]:
@@ -113,7 +114,7 @@ def similar_members(left: Tile, right: Tile, percent: int) -> np.ndarray:
 
 
 def member_overlaps(left: Tile, right: Tile) -> np.ndarray:
-    """The exact size of the intersection of every member of ``left`` with every one of ``right``."""
+    """How many shingles every member of ``left`` shares with every one of ``right``."""
     of_leaders = np.count_nonzero(contains(left["leader"], right["leader"]))
     overlap = of_leaders + _gains(left, right)[:, None] + _gains(right, left)
     changed_in_both = np.intersect1d(left["changes"], right["changes"])

@@ -151,7 +151,7 @@ def gather_families(ranked: DataFrame) -> DataFrame:
 
 
 def candidate_families(tiles: DataFrame, percent: int) -> DataFrame:
-    """Probe the index: each ``tile`` and ``other`` whose first common shingle stands early enough."""
+    """Probe the index: each ``tile`` and ``other`` with a common shingle early enough."""
     entries = tiles.select("tile", F.inline(F.arrays_zip(*families.INDEX_FIELDS)))
     met = expanding_join(entries, index_blocks(entries, percent), "shingle", spread_by="tile")
 

@@ -33,7 +33,7 @@ UNDETERMINED = "und"
 
 # Trigram vectors that are spelled out at a time.
 TRIGRAMS_PER_BLOCK = 1024
-# The prototypes go to every task, so their number is checked. It is far above any list of languages.
+# The prototypes go to every task, so their number is checked. This is more than there are.
 MAX_LANGUAGES = 10_000
 
 

@@ -36,7 +36,7 @@ LinkTest = Callable[[Tile, Tile], np.ndarray]
 
 
 def copy_classes(rows: DataFrame, *shared: str) -> DataFrame:
-    """One row per non-null ``digest``: its smallest ``id``, its ``copies`` and ``shared`` columns."""
+    """One row per non-null ``digest``: its smallest ``id``, ``copies`` and ``shared`` columns."""
     return (
         rows.where(F.col("digest").isNotNull())
         .groupBy("digest", *shared)

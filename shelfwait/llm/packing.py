@@ -1,10 +1,11 @@
 """Packing documents into training sequences by best fit, in bulk-synchronous rounds.
 
 Each round range-sorts the waiting pieces and the open gaps by falling size. Read in that order, a
-gap is an opening bracket and a piece a closing one, and matching brackets gives every piece, longest
-first, its successor: the smallest free gap that holds it. The nesting *level* of a bracket follows
-from its rank and a prefix scan over the ranges, so the sweep needs no single task. Pieces of one
-length that want gaps of one size are told apart by rank. The gaps then shrink, and the rest go on.
+gap is an opening bracket and a piece a closing one, and matching brackets gives every piece,
+longest first, its successor: the smallest free gap that holds it. The nesting *level* of a bracket
+follows from its rank and a prefix scan over the ranges, so the sweep needs no single task. Pieces
+of one length that want gaps of one size are told apart by rank. The gaps then shrink, and the
+pieces that found none go on to the next round.
 """
 
 from __future__ import annotations
@@ -177,7 +178,7 @@ def _range_sort(state: DataFrame) -> DataFrame:
 def _round(
     ranked: DataFrame, sweep: Sweep, capacity: int, number: int, store: Store
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The pieces placed in this round, and the pieces and gaps for the next if any piece is left."""
+    """The pieces placed in this round, and, if any are left, the pieces and gaps for the next."""
     spark = ranked.sparkSession
     wanted = sweep.sequences_wanted(capacity)
     # Empty sequences get negative ids, which no piece has, from a stretch of the round's own.
@@ -217,7 +218,7 @@ def _round(
 
 
 def _match_brackets(rows: DataFrame) -> DataFrame:
-    """Gaps and pieces alternate on a level, with one row per run at most: a piece takes the last."""
+    """A piece takes the gap before it on its level, where every run has one row at most."""
     highest = F.col("level") + F.col("brackets") - 1
     matched_levels = F.sequence(F.greatest("level", "lowest"), highest)
     return (

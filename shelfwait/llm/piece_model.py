@@ -141,7 +141,8 @@ class PieceModel:
 
 def without_normalization(content: bytes) -> bytes:
     """The same model for text that is normalised already. In protobuf, later fields win."""
-    settings = [CHARACTER_MAP << 3 | LENGTH_PREFIXED, 0, DUMMY_PREFIX << 3, 0, SQUEEZE_SPACES << 3, 0]
+    tags = (CHARACTER_MAP << 3 | LENGTH_PREFIXED, DUMMY_PREFIX << 3, SQUEEZE_SPACES << 3)
+    settings = [byte for tag in tags for byte in (tag, 0)]
     return content + bytes([NORMALIZER << 3 | LENGTH_PREFIXED, len(settings), *settings])
 
 

@@ -35,9 +35,8 @@ FEATURES = (
 )
 
 REPORTED_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-VERDICT_SCHEMA = ", ".join(
-    [*(f"{name} long" for name in REPORTED_COUNTS), "base_failed boolean, kept boolean, score double"]
-)
+COUNTS_SCHEMA = ", ".join(f"{name} long" for name in REPORTED_COUNTS)
+VERDICT_SCHEMA = f"{COUNTS_SCHEMA}, base_failed boolean, kept boolean, score double"
 
 
 def fit_quality_rules(

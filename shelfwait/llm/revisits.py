@@ -101,7 +101,7 @@ def validators_agree(revisit: Column, original: Column) -> Column:
 
 
 def merge_headers(stored: Column, update: Column) -> Column:
-    """The ``stored`` fields, with all values of each permitted field of ``update`` in their place."""
+    """The ``stored`` fields, each replaced by its namesakes in ``update`` where permitted."""
     permitted = F.filter(_end_to_end(update), lambda field: ~field["name"].isin(*PAYLOAD_FIELDS))
 
     def replace_by(fields: Column) -> Column:
@@ -125,9 +125,9 @@ def _end_to_end(fields: Column) -> Column:
 
 
 def _latest_earlier(captures: DataFrame) -> DataFrame:
-    """The as-of join: each revisit with its ``original``, for addresses with any number of captures.
+    """The as-of join: each revisit with its ``original``, however often an address was captured.
 
-    The captures are sorted and cut into slices of equal size. A revisit looks back within its slice,
+    The captures are sorted and cut into slices of equal size. A revisit looks back in its slice,
     and else takes the last full response that an earlier slice had for its address.
     """
     order = ["date", "is_full", "record_id", "content", "http_head"]

@@ -96,7 +96,8 @@ class PieceCodec:
         # The second half has the pieces as they read at the start of a text.
         surfaces = model.surfaces()
         opening = [
-            surface[piece.text.startswith(MARKER) :] for surface, piece in zip(surfaces, model.pieces)
+            surface[1:] if piece.text.startswith(MARKER) else surface
+            for surface, piece in zip(surfaces, model.pieces)
         ]
         self._surfaces = pa.array(surfaces + opening, pa.binary())
         self._opens_text = np.array(
@@ -159,7 +160,7 @@ class PieceCodec:
         """The ids of each word, with their bits inverted if ``sentencepiece`` gives others."""
         ours = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words)]
         theirs = self._word_judge.encode(words, num_threads=1)
-        return [ids if ids == other else [~each for each in ids] for ids, other in zip(ours, theirs)]
+        return [ids if ids == other else [~n for n in ids] for ids, other in zip(ours, theirs)]
 
     def _opening_places(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The places of the pieces that lose their marker: all up to the one that opens a text."""

@@ -99,7 +99,7 @@ def build_directory(sizes: DataFrame, max_bytes: int) -> list[Level]:
 
 
 def _split_pages(sizes: DataFrame, known_bits: int, max_bytes: int) -> DataFrame:
-    """For each occupied slot of the next pages, the shallowest bucket over it that need not split."""
+    """For each occupied slot of the next pages, the shallowest bucket that need not split."""
     bits = known_bits + PAGE_BITS
     slots = sizes.groupBy(_prefix(F.col("hash"), HASH_BITS, bits).alias("slot")).agg(
         F.sum("n_bytes").alias("n_bytes"), F.min("hash").alias("low"), F.max("hash").alias("high")

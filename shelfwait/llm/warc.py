@@ -1,4 +1,4 @@
-"""WARC records (ISO 28500): reading them from files, and taking them apart in column expressions."""
+"""WARC records (ISO 28500): reading them from files, and taking them apart with expressions."""
 
 from __future__ import annotations
 

@@ -108,7 +108,8 @@ def test_hashed_sets_overlap_like_the_shingles_themselves(texts, width):
     hashed = [set(each) for each in np.split(values, offsets[1:])[:-1]]
     exact = [brute_force.shingles(text, width) for text in texts]
     assert np.diff(offsets).tolist() == [len(each) for each in exact]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in exact for b in exact]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, exact))
+    assert found == expected
 
 
 def family_of(sets):

@@ -43,7 +43,8 @@ def test_the_short_cuts_and_a_full_cache_change_no_id(encoders, texts):
 
 def expected_pieces(texts, capacity):
     tokenizer = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
-    encoded = tokenizer.encode_batch([each or "" for each in texts.values()], add_special_tokens=False)
+    filled = [each or "" for each in texts.values()]
+    encoded = tokenizer.encode_batch(filled, add_special_tokens=False)
     for doc_id, encoding in zip(texts, encoded):
         ids = np.array([*encoding.ids, 0], "<u4")
         for piece, start in enumerate(range(0, len(ids), capacity)):
@@ -52,7 +53,7 @@ def expected_pieces(texts, capacity):
 
 
 def count_sequences(places, capacity):
-    """Check that every sequence of (``sequence_id``, ``offset``, ``length``) is gapless and fits."""
+    """Check that rows of sequence, offset and length leave no gaps and fit the capacity."""
     filled = defaultdict(int)
     for sequence, offset, length in sorted(places):
         assert offset == filled[sequence]

@@ -27,9 +27,10 @@ from tests.llm.brute_force import ODD_TEXTS, base_counts, column_by_id, document
 from tests.support.compare import by_key, tuples
 
 LABELS = "doc_id long, quality int"
+PARTS = st.sampled_from(["a ", "a ", "a\n", "é# ", " \n"])
 
 
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "a\n", "é# ", " \n"]), max_size=40), max_size=5))
+@given(st.lists(st.lists(PARTS, max_size=40), max_size=5))
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 def test_counts_are_exact_and_do_not_leak_between_texts(parts):
     texts = ["".join(each) for each in parts * 2]

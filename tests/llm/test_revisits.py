@@ -112,7 +112,8 @@ def test_odd_records(spark):
     records = [None, b"", b"\xff\xfe not a record", *[response("full", url, 1, payload=b"")] * 2]
     records += [response("missing", url, 2, status=404), response("cut", url, 3)[:-1]]
     records += [response("marked", url, 4, extra=["WARC-Truncated: length"])]
-    records += [response("undated", url, None), response("nowhere", None, 1), response("tie", url, 5)]
+    records += [response("undated", url, None), response("nowhere", None, 1)]
+    records += [response("tie", url, 5)]
     records += [*[revisit("a", url, 5)] * 2, revisit("b", url, None), revisit("c", None, 5)]
     records += [response("d", f"<{url}>", 6, status=304, payload=b"")]
     found = resolve(spark, records).select("record_id", "original_id", "outcome", "payload")
@@ -140,7 +141,8 @@ def test_spellings_of_one_address_agree_and_others_stay_apart(spark):
 
 
 def test_plain_and_compressed_files_give_back_their_records(spark, tmp_path):
-    records = [response(n, "http://example.org", n, payload=b"\r\nWARC/1.1\r\n" * n) for n in range(6)]
+    quoted = b"\r\nWARC/1.1\r\n"
+    records = [response(n, "http://example.org", n, payload=quoted * n) for n in range(6)]
     separated = [each + b"\r\n\r\n" for each in records]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, separated[:3])))
     (tmp_path / "b.warc").write_bytes(b"".join(separated[3:])[:-9])

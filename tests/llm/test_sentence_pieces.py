@@ -37,7 +37,9 @@ def handmade_model(texts, model_type=proto.UNIGRAM, byte_fallback=True, normaliz
     pieces += [(f"<0x{n:02X}>", 0.0, proto.BYTE) for n in range(256 * byte_fallback)]
     pieces += [(text, -((7 + step * n) ** 0.61), proto.NORMAL) for n, text in enumerate(texts)]
     pieces += [("<sep>", 0.0, proto.USER_DEFINED)]
-    listed = [field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces]
+    listed = [
+        field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces
+    ]
     trainer = field(proto.MODEL_TYPE, model_type) + field(proto.BYTE_FALLBACK, byte_fallback)
     parts = [*(field(proto.PIECES, each) for each in listed), field(proto.TRAINER, trainer)]
     return b"".join([*parts, field(proto.NORMALIZER, normalizer)])
@@ -95,7 +97,8 @@ def test_the_sample_is_encoded_like_whole_texts(spark, sample):
 
 def test_odd_rows_come_back_exactly(spark):
     model = tokenizer_path(PIECE_MODEL)
-    rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "long text\n" * 200_000), (None, "x" * 50_000)]
+    rows = [*enumerate(ODD_TEXTS), (3, "one")]
+    rows += [(None, "long text\n" * 200_000), (None, "x" * 50_000)]
     table = frame(spark, "doc_id long, text string, ids int", rows)
     encoded = encode_documents(table, model)
     assert tuples(decode_documents(encoded.where("parity AND round_trip"), model)) == rows
