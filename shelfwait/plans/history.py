@@ -16,13 +16,14 @@ from shelfwait.policy import RUNNING_POLICY, Policy
 from shelfwait.session import run_concurrently
 from shelfwait.sources.catalog import Source, open_checked_catalog
 from shelfwait.storage.publication import Publication
-from shelfwait.storage.scratch import scratch_dir
+from shelfwait.storage.scratch import materialize, scratch_dir
 from shelfwait.storage.tables import KeyedTable
 
 # The dates that are filled when none are given: three month starts, up to the default report date.
 DEFAULT_HISTORY_DATES = (date(2025, 1, 1), date(2025, 2, 1), date(2025, 3, 1))
 
 LISTED_OUTPUT = "listed_targets"
+OPEN_SPELLS = "open"
 LISTED_SCHEMA = (
     "report_date date, record_id bigint, report string, count_active_holds bigint, "
     "count_active_copies bigint, count_copies_on_order bigint, aged_holds bigint"
@@ -70,31 +71,48 @@ def report_spells_merge(
     after it, or null while it lasts. Returns the whole table.
     """
     output_dir = output_dir or scratch_dir(spark, "history")
-    spells = spells_table(spark, output_dir)
+    spells = SpellHistory(spark, f"{output_dir}/spells")
     for day, listed in _backfill(spark, source, report_dates, policy, output_dir).items():
-        merge_spells(spells, listed, day)
+        spells.merge(listed, day)
     return spells.read()
 
 
-def spells_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The stored spells under ``output_dir``."""
-    return KeyedTable(spark, f"{output_dir}/spells", SPELLS_SCHEMA, ["record_id", "valid_from"])
+class SpellHistory:
+    """Stored spells. Each date replaces the open ones and adds a part of those that it closed."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._reader = spark.read.schema(SPELLS_SCHEMA)
+        self._publication = Publication(spark, path)
 
-def merge_spells(spells: KeyedTable, listed: DataFrame, report_date: date) -> None:
-    """Extend, close and open spells for the targets ``listed`` on one date.
+    def read(self) -> DataFrame:
+        """All spells, open and closed."""
+        return self._reader.parquet(*self._publication.current().values())
 
-    Spells that closed earlier are not rewritten. A date that is already in changes nothing.
+    def merge(self, listed: DataFrame, report_date: date) -> None:
+        """Extend, close and open spells for the targets ``listed`` on one date.
+
+        Spells that closed earlier are neither read nor rewritten. A date that is already in changes
+        nothing.
+
+        Raises:
+            ValueError: if a later date has been merged but this one has not.
+        """
+        merged, day = self._publication.notes().get("dates", []), report_date.isoformat()
+        if day in merged:
+            return
+        if merged and day < merged[-1]:
+            raise ValueError(f"cannot merge {day} after {merged[-1]}")
+        still_open = [self._publication.path_of(OPEN_SPELLS)] if merged else []
+        earlier = self._reader.parquet(*still_open)
+        changed = materialize(_advance(earlier, listed, report_date).to(earlier.schema), "spells")
+        with self._publication.publish() as draft:
+            draft.write_table(OPEN_SPELLS, changed.where(F.isnull("valid_to")))
+            draft.write_table(f"closed-{day}", changed.where(F.isnotnull("valid_to")))
+            draft.notes = {"dates": [*merged, day]}
 
-    Raises:
-        ValueError: if a later date has been merged but this one has not.
-    """
-    if report_date in spells:
-        return
-    latest = max(map(date.fromisoformat, spells.batches()), default=report_date)
-    if report_date < latest:
-        raise ValueError(f"cannot merge {report_date} after {latest}")
 
+def _advance(open_spells: DataFrame, listed: DataFrame, report_date: date) -> DataFrame:
+    """The open spells after one more date, and the spells that it opens."""
     today = listed.select("record_id", F.col("report").alias("now_on"), "count_active_holds")
     was_on, now_on, holds = F.col("report"), F.col("now_on"), F.col("count_active_holds")
     goes_on, day = was_on.eqNullSafe(now_on), F.lit(report_date)
@@ -114,14 +132,11 @@ def merge_spells(spells: KeyedTable, listed: DataFrame, report_date: date) -> No
         holds.alias("peak_active_holds"),
         F.lit(None).alias("next_report"),
     )
-    changes = (
-        spells.read()
-        .where(F.isnull("valid_to"))
-        .join(today, "record_id", "full")
+    return (
+        open_spells.join(today, "record_id", "full")
         .select("record_id", F.inline(F.array(carried, opened)))
         .where(F.isnotnull("report"))
     )
-    spells.upsert(changes, report_date)
 
 
 def merge_hold_batches(

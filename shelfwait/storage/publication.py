@@ -3,7 +3,7 @@
 A run writes into a folder of its own and then adds one small commit file that says where the
 current version of every output is::
 
-    <path>/_commits/00000002.json     {"outputs": {"holds": "run-9f.../holds"}, "tags": []}
+    <path>/_commits/00000002.json     {"outputs": {"holds": "run-9f.../holds"}, "notes": {}}
     <path>/run-9f.../holds/part-*.parquet
 
 Nothing is renamed in bulk or overwritten, so this also holds on object stores, a stopped run leaves
@@ -28,15 +28,22 @@ COMMIT_SUFFIX = ".json"
 
 class _Commit(NamedTuple):
     outputs: dict[str, str]
-    tags: list[str]
+    notes: dict
 
 
 class Draft:
-    """The outputs of one run, not yet visible to readers."""
+    """The outputs of one run, not yet visible to readers.
+
+    Attributes:
+        withdrawn: the outputs that are no longer published after this run.
+        notes: small facts, as JSON values, that are committed together with the outputs.
+    """
 
     def __init__(self, folder: NewFolder) -> None:
         self.folder = folder
         self.outputs: dict[str, str] = {}
+        self.withdrawn: set[str] = set()
+        self.notes: dict = {}
 
     def path_for(self, name: str) -> str:
         """Declare the output ``name`` and return the folder to write it to."""
@@ -70,9 +77,9 @@ class Publication:
             raise FileNotFoundError(f"{name} has not been published in {self._root.path}")
         return outputs[name]
 
-    def tags(self) -> list[str]:
-        """The tags of all committed runs that had one, oldest first."""
-        return self._latest().tags
+    def notes(self) -> dict:
+        """The notes of the latest run."""
+        return self._latest().notes
 
     def superseded(self) -> list[str]:
         """The run folders and commit files no longer needed, for clearing while no job runs."""
@@ -85,10 +92,10 @@ class Publication:
         ]
 
     @contextmanager
-    def publish(self, *, tag: str | None = None, keep_others: bool = True) -> Iterator[Draft]:
+    def publish(self) -> Iterator[Draft]:
         """Yield a draft whose outputs replace their namesakes when the block ends without error.
 
-        Outputs that the draft does not write stay published unless ``keep_others`` is false.
+        Outputs that the draft neither writes nor withdraws stay published.
         """
         draft = Draft(NewFolder(self._spark, self._root.path, RUN_LABEL))
         try:
@@ -96,11 +103,9 @@ class Publication:
         except Exception:
             draft.folder.discard()
             raise
-        outputs, tags = self._latest()
-        commit = _Commit(
-            outputs=(outputs if keep_others else {}) | draft.outputs,
-            tags=tags if tag is None else [*tags, tag],
-        )
+        outputs = self._latest().outputs | draft.outputs
+        kept = {name: place for name, place in outputs.items() if name not in draft.withdrawn}
+        commit = _Commit(kept, draft.notes)
         self._commits.add_text(_commit_file(self._latest_number + 1), json.dumps(commit._asdict()))
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
@@ -116,8 +121,9 @@ class Publication:
         while _commit_file(self._latest_number + 1) in self._commits:
             self._latest_number += 1
         if not self._latest_number:
-            return _Commit({}, [])
-        return _Commit(**json.loads(self._commits.read_text(_commit_file(self._latest_number))))
+            return _Commit({}, {})
+        commit = json.loads(self._commits.read_text(_commit_file(self._latest_number)))
+        return _Commit(commit["outputs"], commit.get("notes", {}))
 
 
 def _commit_file(number: int) -> str:

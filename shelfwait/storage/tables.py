@@ -2,63 +2,133 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwait.distributed.skew import shuffle_partitions
+from shelfwait.storage.folder import Folder
 from shelfwait.storage.publication import Publication
 
 VERSION = "_version"
+BUCKET = "key_bucket"
+
+# A new table has as many buckets as the session has shuffle partitions, and at least this many.
+MIN_BUCKETS = 16
+
+
+@dataclass
+class _Layout:
+    """What a commit says about a table. ``parts`` has the buckets that each part still serves."""
+
+    buckets: int
+    version: int = 0
+    batches: list[str] = field(default_factory=list)
+    parts: dict[str, list[int]] = field(default_factory=dict)
 
 
 class BatchedTable:
     """A table to which each batch adds a part, published atomically under the batch's id.
 
-    Once ``max_parts`` have piled up, the next batch folds them into one.
+    Parts are laid out by a hash bucket of the key, and a batch reads and writes only the buckets
+    of its own keys. A bucket that has come to lie in more than ``max_parts`` is folded into one.
+
+    Args:
+        numbered: batch ids are rising numbers, as in a stream, so only the latest is remembered.
     """
 
     max_parts = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        numbered: bool = False,
+    ) -> None:
         self._spark = spark
         self._publication = Publication(spark, path)
         self._key = list(key)
+        self._numbered = numbered
         # An empty relation that the optimizer can see through, dropping every join with it.
         no_row = F.lit(None).cast(f"struct<{schema}, {VERSION} int>").alias("row")
         self._empty = spark.range(1).select(no_row).select("row.*").where(F.lit(False))
 
     def batches(self) -> list[str]:
-        """The ids of the batches that are in, oldest first."""
-        return self._publication.tags()
+        """The ids that are remembered of the batches that are in, oldest first."""
+        return self._layout().batches
 
     def __contains__(self, batch_id: object) -> bool:
+        if self._numbered:
+            return any(batch_id <= int(latest) for latest in self.batches())
         return str(batch_id) in self.batches()
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those of the keys that occur in ``keys``."""
-        parts = self._parts()
-        rows = self._scan(parts)
-        if keys is not None:
+        layout = self._layout()
+        if keys is None or not layout.parts:
+            rows = self._scan(self._folders(layout, range(layout.buckets)))
+        else:
+            touched = {row[0] for row in keys.select(self._bucket(layout)).distinct().collect()}
+            rows = self._scan(self._folders(layout, touched))
             rows = rows.join(keys.select(*self._key).distinct(), self._key, "left_semi")
-        return (self._combine(rows) if len(parts) > 1 else rows).drop(VERSION)
+        return (self._combine(rows) if len(layout.parts) > 1 else rows).drop(VERSION)
 
     def _add(self, rows: DataFrame, batch_id: object) -> None:
         if batch_id in self:
             return
-        parts, version = self._parts(), len(self.batches())
-        rows = rows.withColumn(VERSION, F.lit(version)).to(self._empty.schema)
-        fold = len(parts) >= self.max_parts
-        if fold:
-            rows = self._combine(self._scan(parts).union(rows))
-        with self._publication.publish(tag=str(batch_id), keep_others=not fold) as draft:
-            rows.write.parquet(draft.path_for(f"part-{version}"))
-
-    def _parts(self) -> list[str]:
-        return list(self._publication.current().values())
-
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(self._empty.schema).parquet(*parts) if parts else self._empty
+        layout = self._layout()
+        added, folded = f"part-{layout.version}", f"fold-{layout.version}"
+        rows = rows.withColumn(VERSION, F.lit(layout.version)).to(self._empty.schema)
+        with self._publication.publish() as draft:
+            touched = self._write(rows, layout, draft.path_for(added))
+            depths = Counter(bucket for buckets in layout.parts.values() for bucket in buckets)
+            crowded = {bucket for bucket in touched if depths[bucket] >= self.max_parts}
+            if crowded:
+                folders = self._folders(layout, crowded) + _within(draft.path_for(added), crowded)
+                self._write(self._combine(self._scan(folders)), layout, draft.path_for(folded))
+
+            served = layout.parts | {added: touched}
+            served = {part: set(buckets) - crowded for part, buckets in served.items()}
+            served[folded] = crowded
+            draft.withdrawn = {part for part, buckets in served.items() if not buckets}
+            layout.parts = {part: sorted(buckets) for part, buckets in served.items() if buckets}
+            layout.batches = [*([] if self._numbered else layout.batches), str(batch_id)]
+            layout.version += 1
+            draft.notes = asdict(layout)
+
+    def _write(self, rows: DataFrame, layout: _Layout, path: str) -> list[int]:
+        """Write a folder per bucket, a large bucket from several tasks, and return the buckets."""
+        bucketed = rows.withColumn(BUCKET, self._bucket(layout)).hint("rebalance", BUCKET)
+        bucketed.write.partitionBy(BUCKET).parquet(path)
+        names = (name.partition(f"{BUCKET}=") for name in Folder(self._spark, path).names())
+        return [int(bucket) for *_, bucket in names if bucket]
+
+    def _layout(self) -> _Layout:
+        if notes := self._publication.notes():
+            return _Layout(**notes)
+        if outputs := self._publication.current():
+            raise ValueError(f"{min(outputs.values())} is not part of a bucketed table")
+        return _Layout(max(MIN_BUCKETS, shuffle_partitions(self._spark)))
+
+    def _bucket(self, layout: _Layout) -> Column:
+        key = [F.col(name).cast(self._empty.schema[name].dataType) for name in self._key]
+        return F.pmod(F.xxhash64(*key), F.lit(layout.buckets))
+
+    def _folders(self, layout: _Layout, wanted: Collection[int]) -> list[str]:
+        return [
+            folder
+            for part, path in self._publication.current().items()
+            for folder in _within(path, (each for each in layout.parts[part] if each in wanted))
+        ]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(self._empty.schema)
+        return reader.parquet(*folders) if folders else self._empty
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         """The rows of several parts that are still current."""
@@ -68,11 +138,10 @@ class BatchedTable:
 class FirstSeenTable(BatchedTable):
     """An append-only table in which a key is written once, by the first batch that has it."""
 
-    max_parts = 256
+    max_parts = 64
 
     def append_new(self, rows: DataFrame, batch_id: object) -> None:
         """Append the rows whose keys are not in yet. A batch that is already in is ignored."""
-        # Narrowed to the batch first, the stored table is only scanned when the batch is small.
         self._add(rows.join(self.read(keys=rows), self._key, "left_anti"), batch_id)
 
 
@@ -89,3 +158,7 @@ class KeyedTable(BatchedTable):
     def _combine(self, rows: DataFrame) -> DataFrame:
         recency = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc(VERSION)))
         return rows.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+
+
+def _within(part: str, buckets: Iterable[int]) -> list[str]:
+    return [f"{part}/{BUCKET}={bucket}" for bucket in buckets]

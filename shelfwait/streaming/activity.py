@@ -33,7 +33,7 @@ def stream_pickup_hourly(
     """
     slot = ["pickup_location_code", "hour_start"]
     stream = HoldStream(spark, source, feed, output_dir, "pickup_hourly")
-    hours = KeyedTable(spark, stream.path("hours"), HOURS_SCHEMA, slot)
+    hours = stream.table(KeyedTable, "hours", HOURS_SCHEMA, slot)
     counts = (
         stream.holds.where(F.isnotnull("placed_gmt"))
         .withColumn("hour_start", hour_start(F.col("placed_gmt")))
@@ -57,7 +57,7 @@ def stream_request_dedup(
     """
     request = ["patron_record_id", "record_id"]
     stream = HoldStream(spark, source, feed, output_dir, "request_dedup")
-    passed_on = FirstSeenTable(spark, stream.path("requests"), REQUESTS_SCHEMA, request)
+    passed_on = stream.table(FirstSeenTable, "requests", REQUESTS_SCHEMA, request)
 
     def merge(holds: DataFrame, batch_id: int) -> None:
         firsts = (
@@ -86,7 +86,7 @@ def stream_patron_sessions(
     """
     gap = timedelta(minutes=gap_minutes)
     stream = HoldStream(spark, source, feed, output_dir, "patron_sessions")
-    sessions = KeyedTable(spark, stream.path("sessions"), SESSIONS_SCHEMA, ["patron_record_id"])
+    sessions = stream.table(KeyedTable, "sessions", SESSIONS_SCHEMA, ["patron_record_id"])
 
     def merge(holds: DataFrame, batch_id: int) -> None:
         pieces = sessions.read(keys=holds).unionByName(visit_pieces(holds, gap))
@@ -110,7 +110,7 @@ def stream_demand_surges(
     that it touches.
     """
     stream = HoldStream(spark, source, feed, output_dir, "demand_surges")
-    days = KeyedTable(spark, stream.path("days"), DAYS_SCHEMA, ["record_id"])
+    days = stream.table(KeyedTable, "days", DAYS_SCHEMA, ["record_id"])
     by_day = Window.partitionBy("record_id").orderBy(F.unix_date("surge_day"))
     prior_week = F.coalesce(F.sum("day_holds").over(by_day.rangeBetween(-7, -1)), F.lit(0))
 

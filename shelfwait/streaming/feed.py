@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfwait.sources.catalog import Catalog, Source, table_file
+from shelfwait.sources.catalog import Catalog, Source, open_checked_catalog, table_file
 from shelfwait.sources.schemas import SCHEMAS
 from shelfwait.storage.scratch import scratch_dir
-from shelfwait.storage.tables import KeyedTable
+from shelfwait.storage.tables import BatchedTable, KeyedTable
+
+Table = TypeVar("Table", bound=BatchedTable)
 
 # By default Spark skips a file that is dated a week before the newest. A late file must count.
 MAX_FILE_AGE = "36500d"
@@ -44,6 +47,8 @@ class HoldStream:
     ) -> None:
         if feed.folder is None and isinstance(source, Catalog):
             raise ValueError("a source given as a catalog needs a feed folder")
+        if feed.folder is None:
+            open_checked_catalog(spark, source, "holds")
         self._spark = spark
         self._feed = feed
         self._root = f"{output_dir or scratch_dir(spark, 'stream')}/{job}"
@@ -59,6 +64,10 @@ class HoldStream:
         """Where the job keeps ``name``."""
         return f"{self._root}/{name}"
 
+    def table(self, kind: type[Table], name: str, schema: str, key: Sequence[str]) -> Table:
+        """A stored table of the job, to which the stream's numbered batches are added."""
+        return kind(self._spark, self.path(name), schema, key, numbered=True)
+
     def for_each_batch(self, merge: Callable[[DataFrame, int], None]) -> None:
         """Call ``merge`` with each batch of holds and its id, which a repeated batch keeps."""
         self._run(self.holds.writeStream.foreachBatch(merge))

@@ -7,23 +7,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwait.distributed.skew import is_small
 from shelfwait.functions.rules import has_no_supply, ratio_limit
 from shelfwait.operators.demand import record_demand, waiting_holds
-from shelfwait.operators.joins import join_bib, join_record
+from shelfwait.operators.joins import join_bib
 from shelfwait.operators.titles import routed_titles
-from shelfwait.operators.triage import assign_reports, target_supply, total_copies
+from shelfwait.operators.triage import TRIAGE_TABLES, assign_reports, target_supply, total_copies
 from shelfwait.policy import DEFAULT_REPORT_DATE, RUNNING_POLICY, Policy
-from shelfwait.sources.catalog import Catalog, Source, open_catalog
+from shelfwait.sources.catalog import Catalog, Source, open_checked_catalog
 from shelfwait.storage.scratch import materialize
 from shelfwait.storage.tables import FirstSeenTable, KeyedTable
 from shelfwait.streaming.feed import DEFAULT_FEED, Feed, HoldStream
 
-DEMAND_SCHEMA = "record_id bigint, count_active_holds bigint, aged_holds bigint"
+DEMAND_SCHEMA = (
+    "record_id bigint, waiting_holds bigint, count_active_holds bigint, aged_holds bigint"
+)
 TARGETS_SCHEMA = f"{DEMAND_SCHEMA}, report string"
 ALERTS_SCHEMA = (
     "record_id bigint, bib_record_id bigint, threshold_holds bigint, holds_at_alert bigint"
 )
 
+# The arriving holds on one unfillable target are spread over this many join keys.
+ROUTE_LANES = 32
+
 
 def stream_hold_triage(
     spark: SparkSession,
@@ -38,9 +44,9 @@ def stream_hold_triage(
 
     Supply is measured once at the start. A batch rewrites only the targets that it touches.
     """
-    catalog = open_catalog(spark, source)
+    catalog = open_checked_catalog(spark, source, *TRIAGE_TABLES)
     stream = HoldStream(spark, source, feed, output_dir, "hold_triage")
-    targets = KeyedTable(spark, stream.path("targets"), TARGETS_SCHEMA, ["record_id"])
+    targets = stream.table(KeyedTable, "targets", TARGETS_SCHEMA, ["record_id"])
     supply = materialize(target_supply(catalog, report_date, policy), "supply")
 
     def merge(holds: DataFrame, batch_id: int) -> None:
@@ -48,7 +54,8 @@ def stream_hold_triage(
         targets.upsert(assign_reports(demand.join(supply, "record_id"), policy), batch_id)
 
     stream.for_each_batch(merge)
-    return targets.read()
+    # Frozen holds may count as demand, but make a target only once an unfrozen one joins them.
+    return targets.read().where("waiting_holds > 0").drop("waiting_holds")
 
 
 def stream_ratio_alerts(
@@ -61,10 +68,10 @@ def stream_ratio_alerts(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Alert buyers once per target, in the batch that takes it over its holds-per-copy limit."""
-    catalog = open_catalog(spark, source)
+    catalog = open_checked_catalog(spark, source, *TRIAGE_TABLES)
     stream = HoldStream(spark, source, feed, output_dir, "ratio_alerts")
-    demand = KeyedTable(spark, stream.path("demand"), DEMAND_SCHEMA, ["record_id"])
-    alerts = FirstSeenTable(spark, stream.path("alerts"), ALERTS_SCHEMA, ["record_id"])
+    demand = stream.table(KeyedTable, "demand", DEMAND_SCHEMA, ["record_id"])
+    alerts = stream.table(FirstSeenTable, "alerts", ALERTS_SCHEMA, ["record_id"])
     threshold = ratio_limit(F.col("record_type_code"), F.col("bcode2"), policy) * total_copies() + 1
     thresholds = materialize(
         target_supply(catalog, report_date, policy)
@@ -81,7 +88,7 @@ def stream_ratio_alerts(
             demand.read(keys=holds)
             .withColumnRenamed("count_active_holds", "holds_at_alert")
             .join(thresholds, "record_id")
-            .where("holds_at_alert >= threshold_holds")
+            .where("waiting_holds > 0 AND holds_at_alert >= threshold_holds")
         )
         alerts.append_new(over_limit, batch_id)
 
@@ -99,7 +106,7 @@ def stream_no_copy_routing(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Append each arriving hold that no copy or order can fill to its department's folder."""
-    catalog = open_catalog(spark, source)
+    catalog = open_checked_catalog(spark, source, *TRIAGE_TABLES, "varfield")
     stream = HoldStream(spark, source, feed, output_dir, "no_copy_routing")
     unfillable = (
         target_supply(catalog, report_date, policy)
@@ -108,9 +115,14 @@ def stream_no_copy_routing(
     )
     departments = routed_titles(catalog, policy).select("bib_record_id", "sort_to_sheet")
     routes = materialize(join_bib(unfillable, departments, catalog), "routes")
-    # The records that are hot in the snapshot's holds are salted in the stream as well.
-    routed = join_record(waiting_holds(stream.holds), routes, catalog).select(
-        "id", "record_id", "bib_record_id", "sort_to_sheet", "placed_gmt"
+    # Any title may become hot in the feed, so unless the routes can be broadcast, all are salted.
+    lanes = 1 if is_small(routes) else ROUTE_LANES
+    routes = routes.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+    routed = (
+        waiting_holds(stream.holds)
+        .withColumn("lane", F.pmod(F.hash("id"), F.lit(lanes)))
+        .join(routes, ["record_id", "lane"])
+        .select("id", "record_id", "bib_record_id", "sort_to_sheet", "placed_gmt")
     )
     return stream.append(routed, "routed_holds", partition_by="sort_to_sheet")
 
@@ -119,7 +131,7 @@ def _demand_so_far(
     table: KeyedTable, batch: Catalog, report_date: date, policy: Policy
 ) -> DataFrame:
     """The stored counts plus those of the batch, for the records that the batch has holds on."""
-    counts = ("count_active_holds", "aged_holds")
+    counts = ("waiting_holds", "count_active_holds", "aged_holds")
     stored = table.read(keys=batch["holds"]).select("record_id", *counts)
     arrived = record_demand(batch, report_date, policy).select("record_id", *counts)
     return stored.union(arrived).groupBy("record_id").agg(*[F.sum(n).alias(n) for n in counts])

@@ -50,17 +50,24 @@ def test_spells_open_extend_change_close_and_reopen(spark, tmp_path):
     def merge(day, *listed):
         ids, reports, holds = zip(*listed, strict=True)
         rows = constant_rows(spark, record_id=ids, report=reports, count_active_holds=holds)
-        history.merge_spells(history.spells_table(spark, str(tmp_path)), rows, day)
+        history.SpellHistory(spark, str(tmp_path)).merge(rows, day)
 
     merge(JANUARY, (1, "ninety_day", 2), (2, "no_copies", 1))
     merge(FEBRUARY, (1, "ninety_day", 3))
     merge(MARCH, (1, "system_wide", 9), (2, "no_copies", 4))
+    # The closed spells are made unreadable for one merge, to show that it does not need them.
+    closed = {file: file.read_bytes() for file in tmp_path.glob("*/closed-*/*.parquet")}
+    assert closed
+    for file in closed:
+        file.write_bytes(b"damaged")
     merge(APRIL, (1, "system_wide", 7), (2, "no_copies", 5))
+    for file, content in closed.items():
+        file.write_bytes(content)
     merge(APRIL, (1, "no_copies", 0))
     with pytest.raises(ValueError, match="cannot merge 2025-02-15 after 2025-04-01"):
         merge(date(2025, 2, 15), (1, "no_copies", 0))
 
-    assert sorted(tuples(history.spells_table(spark, str(tmp_path)).read())) == [
+    assert sorted(tuples(history.SpellHistory(spark, str(tmp_path)).read())) == [
         (1, JANUARY, "ninety_day", MARCH, 2, 3, "system_wide"),
         (1, MARCH, "system_wide", None, 2, 9, None),
         (2, JANUARY, "no_copies", FEBRUARY, 1, 1, None),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwait.session import constant_rows
 from shelfwait.storage.publication import Publication
-from shelfwait.storage.scratch import checkpoint_root, materialize
+from shelfwait.storage.scratch import checkpoint_root, materialize, workspace
 from shelfwait.storage.tables import FirstSeenTable, KeyedTable
 from tests.support.compare import tuples
 
@@ -69,7 +70,24 @@ def test_a_batch_replaces_all_rows_of_its_keys_once(spark, tmp_path, max_parts):
     assert rows == [("b", 3), ("a", 5), ("c", 6), ("c", 7), (None, 8), ("d", 9)]
     assert tuples(table.read(keys=pairs(spark, ("a", 0), ("a", 0), ("z", 0)))) == [("a", 5)]
     assert table.batches() == ["first/one_", "2", "3"]
-    assert len(Publication(spark, str(tmp_path)).current()) <= max_parts
+    folders = {Path(file).parent for file in table.read().inputFiles()}
+    assert max(Counter(folder.name for folder in folders).values()) <= max_parts
+
+
+def test_a_batch_of_one_key_reads_and_folds_only_that_keys_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], numbered=True)
+    table.max_parts = 1
+    table.upsert(spark.range(1_000).selectExpr("string(id) AS key", "id AS value"), 0)
+    stored = set(table.read().inputFiles())
+    assert len(table.read(keys=pairs(spark, ("7", 0))).inputFiles()) <= len(stored) / 16
+
+    for batch in (1, 2, 3, 4, 2):
+        table.upsert(pairs(spark, ("7", -batch)), batch)
+    assert len(stored.difference(table.read().inputFiles())) <= len(stored) / 16
+    assert dict(tuples(table.read())) == {str(n): n for n in range(1_000)} | {"7": -4}
+    commits = sorted(tmp_path.glob("_commits/*.json"))
+    assert len(commits) == 5
+    assert len({file.stat().st_size for file in commits[1:]}) == 1
 
 
 def test_a_batch_that_fails_part_way_leaves_the_table_as_it_was(spark, tmp_path):
@@ -99,6 +117,14 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(Path(file.removeprefix("file:")).is_relative_to(root) for file in files)
 
 
+def test_a_workspace_removes_its_tables_even_after_a_failure(spark):
+    with pytest.raises(OSError, match="stopped"), workspace(spark, "numbers") as store:
+        files = [Path(file.removeprefix("file:")) for file in store(spark.range(3)).inputFiles()]
+        assert all(file.exists() for file in files)
+        raise OSError("stopped")
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

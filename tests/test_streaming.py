@@ -6,9 +6,11 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
+from shelfwait import DOCUMENTED_POLICY
 from shelfwait.jobs import JOBS
 from shelfwait.streaming import activity, triage
 from shelfwait.streaming.feed import Feed
@@ -103,6 +105,21 @@ def test_an_alert_comes_in_the_batch_that_crosses_the_limit(spark, arrivals, tmp
     assert tuples(alerts) == [(bib, bib, 4, 5)]
 
 
+def test_frozen_holds_that_count_make_no_target_until_an_unfrozen_one_comes(
+    spark, arrivals, tmp_path
+):
+    library = Library()
+    joined, frozen_only = library.title(0, 1), library.title(0, 1)
+    for bib in (joined, frozen_only):
+        library.holds(bib, 4, patron_type=196, is_frozen=True)
+    library.holds(joined)
+    arrivals.deliver(library.tables["holds"][:-1])
+    arrivals.deliver(library.tables["holds"][-1:])
+    job = partial(triage.stream_hold_triage, policy=DOCUMENTED_POLICY)
+    targets = arrivals.run(job, spark, library.write(tmp_path / "in"))
+    assert tuples(targets) == [(joined, 5, 0, "system_wide")]
+
+
 def test_a_late_hold_joins_two_sessions(spark, empty, arrivals):
     def at(*minutes):
         moments = (datetime(2025, 1, 1, *divmod(minute, 60)) for minute in minutes)
