@@ -14,7 +14,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.skew import attach_group_totals, find_hot_keys, salted_join
+from shelfwait.distributed.skew import (
+    attach_group_totals,
+    expanding_join,
+    find_hot_keys,
+    find_hot_keys_of,
+    salted_join,
+)
 from shelfwait.functions.numbers import quotient_rounded_up
 from shelfwait.storage.scratch import materialize
 
@@ -38,18 +44,26 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     sets = materialize(_shared_words(members.where("id = set_id")), "shared-words")
     # The smaller set of a pair must share more of its words, so a shorter prefix suffices for it.
     smaller = _signatures(sets, 2 * threshold / (1 + threshold))
-    smaller = smaller.withColumnsRenamed({name: f"other_{name}" for name in sets.columns})
-    larger = _signatures(sets, threshold)
-    crowded = find_hot_keys(larger, "signature", many_to_many=True)
+    smaller = smaller.toDF("other_set_id", "other_size", "signature")
+    # Sets meet as ids and sizes only. Their words are attached once per different pair.
+    candidates = materialize(
+        expanding_join(_signatures(sets, threshold), smaller, "signature", spread_by="set_id")
+        .where("size > other_size OR (size = other_size AND set_id > other_set_id)")
+        .where(F.col("other_size") * threshold.denominator >= F.col("size") * threshold.numerator)
+        .select("set_id", "other_set_id")
+        .distinct(),
+        "candidates",
+    )
+    hot = find_hot_keys_of(candidates, "set_id", "other_set_id")
+    others = sets.toDF(*[f"other_{name}" for name in sets.columns])
+    halves = salted_join(candidates, sets, "set_id", spread_by="other_set_id", hot=hot["set_id"])
 
     shared = F.size(F.array_intersect("words", "other_words"))
     either = F.col("size") + F.col("other_size") - shared
     return (
-        salted_join(larger, smaller, "signature", spread_by="set_id", hot=crowded)
-        .where("size > other_size OR (size = other_size AND set_id > other_set_id)")
+        salted_join(halves, others, "other_set_id", spread_by="set_id", hot=hot["other_set_id"])
         .where(shared * threshold.denominator >= either * threshold.numerator)
         .select("set_id", "other_set_id", (shared / either).alias("similarity"))
-        .distinct()
     )
 
 
@@ -64,10 +78,10 @@ def similar_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
 
     ids = members.select("set_id", "id")
     crowded = find_hot_keys(ids, "set_id", many_to_many=True)
-    halves = salted_join(ids, matches, "set_id", spread_by="id", hot=crowded)
+    halves = expanding_join(ids, matches, "set_id", spread_by="id", hot=crowded)
     others = ids.toDF("other_set_id", "other_id")
     return (
-        salted_join(halves, others, "other_set_id", spread_by="id", hot=crowded)
+        expanding_join(halves, others, "other_set_id", spread_by="id", hot=crowded)
         .where("set_id != other_set_id OR id < other_id")
         .select(
             F.least("id", "other_id").alias("a"),
@@ -95,5 +109,5 @@ def _signatures(sets: DataFrame, share: Fraction) -> DataFrame:
     return (
         sets.select("*", F.posexplode(F.slice("words", 1, prefix_length)).alias("place", "second"))
         .withColumn("first", F.explode(F.slice("words", 1, F.col("place"))))
-        .select(*sets.columns, F.xxhash64("first", "second").alias("signature"))
+        .select("set_id", "size", F.xxhash64("first", "second").alias("signature"))
     )

@@ -7,6 +7,7 @@ from fractions import Fraction
 from itertools import combinations, pairwise
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from shelfwait.distributed.components import connected_components
 from shelfwait.distributed.page_rank import bipartite_page_rank
 from shelfwait.distributed.similarity import similar_pairs
 from shelfwait.functions.sorting import nulls_last
+from shelfwait.distributed.tasks import whole_groups
 from shelfwait.session import constant_rows
 from tests.support.compare import assert_same_rows, tuples
 
@@ -52,6 +54,18 @@ def test_hot_keys_are_cut_in_proportion_and_null_is_one(cluster, skewed):
     assert skew.find_hot_keys(skewed, "id") == {}
 
 
+def test_columns_probed_together_keep_their_own_hot_keys(skewed):
+    together = skew.find_hot_keys_of(skewed, *skewed.columns)
+    assert together == {column: skew.find_hot_keys(skewed, column) for column in skewed.columns}
+
+
+def test_sorted_batches_are_regrouped_without_cutting_a_group():
+    batches = [[1, 1], [1, 2, 3], [], [3], [4], [4, 4], [5, 6]]
+    given = (pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in batches)
+    tables = [table["key"].to_pylist() for table in whole_groups(given, ["key"])]
+    assert tables == [[1, 1, 1, 2], [3, 3], [4, 4, 4, 5], [6]]
+
+
 def test_a_small_share_is_hot_only_in_a_many_to_many_join(cluster):
     rows = cluster.range(300_000).selectExpr("greatest(id, 3000) AS key")
     assert skew.find_hot_keys(rows, "key") == {}
@@ -139,6 +153,15 @@ def test_components_of_long_chains_hubs_and_loops(cluster):
     assert {tuple(nodes) for _, nodes in tuples(groups)} == {g for g in expected if len(g) > 1}
 
 
+def test_the_pairs_of_equal_sets_are_spread_even_if_the_input_is_small(spark):
+    word = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(9_000).select("id", F.array(word, word + 10_000).alias("words"))
+    pairs = similar_pairs(rows, Fraction(4, 5))
+    per_task = [size for _, size in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 3_000 * 2_999 // 2
+    assert max(per_task) <= 0.4 * sum(per_task)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(4, 5), Fraction(1)])
 def test_the_similarity_join_misses_no_pair(cluster, threshold):
     random, vocabulary = Random(4), [f"w{n}" for n in range(60)]
