@@ -5,35 +5,42 @@ The same assignment arises when the copies are offered in id order and each goes
 unserved hold that it fits, and then all that must be remembered is how far each queue has advanced.
 
 * A queue that shares no copy simply gets its n-th copy for its n-th hold: a join.
-* Queues that are connected by shared copies have their offers, one per queue and copy, laid out in
-  copy order and cut into slices. Every slice is served in its own task, from a guess of how far its
-  queues had advanced. Slices whose guess proves wrong are served again. A group's first slice is
-  always right and each pass settles at least its next one, so a group of any size is solved exactly
-  without fitting into one task.
+* Queues that are connected by shared copies form a contest. Its offers, one per queue and copy, are
+  served in copy order, in a single pass if they fit one slice of ``OFFERS_PER_SLICE``.
+* A larger contest is cut into such slices. Every slice is served by itself, from a guess of how far
+  its queues had advanced, and those whose guess proves wrong are served again. The first slice is
+  always right and each pass settles at least the next one, so a contest of any size is solved
+  exactly. The passes depend on its rows alone, not on the session's partitions.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-from collections.abc import Callable
-from itertools import groupby
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwait.distributed.components import connected_components, star_edges
-from shelfwait.distributed.ordering import SLICE, number_rows, slice_in_order
-from shelfwait.distributed.skew import salted_join
+from shelfwait.distributed.ordering import number_rows
+from shelfwait.distributed.skew import attach_group_totals, salted_join
+from shelfwait.distributed.tasks import Batches, map_batches, run_starts, whole_groups
+from shelfwait.functions.numbers import whole_quotient
 from shelfwait.functions.sorting import first_by
 from shelfwait.operators.queues import queue_order
 from shelfwait.session import in_parallel
 from shelfwait.storage.scratch import materialize
 
+# The most offers that a task must hold at once.
+OFFERS_PER_SLICE = 1_000_000
+
 PLACE = ["record_id", "position"]
-OFFER = [SLICE, "item_record_id", *PLACE]
+SLICE = ["component", "slice"]
+OFFER = [*SLICE, "item_record_id", *PLACE]
 CLAIMS_SCHEMA = (
-    f"{SLICE} int, item_record_id long, record_id long, position long, "
+    "component long, slice long, item_record_id long, record_id long, position long, "
     "placed_gmt timestamp_ntz, id long"
 )
 
@@ -56,7 +63,13 @@ def assign_copies(holds: DataFrame, fits: DataFrame) -> DataFrame:
 
     contested = F.isnotnull("component")
     contenders = hopeful.where(contested).drop("item_record_id")
-    won = _settle(_slice_offers(paired.where(contested)), contenders)
+    size = F.count("*").alias("offers")
+    offers = attach_group_totals(paired.where(contested), "component", size, spread_by=PLACE)
+    fitting = F.col("offers") <= OFFERS_PER_SLICE
+    won = _serve(offers.where(fitting).withColumn("slice", F.lit(0).cast("long")))
+    won = won.select("id", "item_record_id")
+    if not offers.where(~fitting).isEmpty():
+        won = won.union(_settle(_slice_offers(offers.where(~fitting)), contenders))
     assigned = hopeful.where(~contested).unionByName(won.join(contenders, "id"))
     return assigned.select(*holds.columns, "item_record_id")
 
@@ -76,78 +89,94 @@ def _slice_offers(offers: DataFrame) -> DataFrame:
     Who gets such a copy is known only once all its slices are served, so it must be the last copy
     in each of them. A slice's first copy is therefore made a slice of its own.
     """
-    order = ["component", "item_record_id"]
-    sliced = slice_in_order(offers.select(*order, *PLACE), *order, "record_id")
-    firsts = sliced.groupBy(SLICE).agg(first_by("item_record_id", *order).alias("first_copy"))
-    may_be_cut = (F.col(SLICE) > 0) & (F.col("item_record_id") == F.col("first_copy"))
-    renumbered = 2 * F.col(SLICE) - may_be_cut.cast("int")
-    # The broadcast has one row per slice.
-    return sliced.join(F.broadcast(firsts), SLICE).withColumn(SLICE, renumbered)
+    numbered = number_rows(
+        offers.select("component", "item_record_id", F.struct(*PLACE).alias("place")),
+        ["component"],
+        ["item_record_id", "place"],
+    )
+    number = whole_quotient(F.col("position") - 1, F.lit(OFFERS_PER_SLICE)).alias("slice")
+    sliced = numbered.select("component", number, "item_record_id", "place.*")
+    sliced = materialize(sliced, "offers")
+    firsts = sliced.groupBy(*SLICE).agg(F.min("item_record_id").alias("first_copy"))
+    may_be_cut = (F.col("slice") > 0) & (F.col("item_record_id") == F.col("first_copy"))
+    renumbered = 2 * F.col("slice") - may_be_cut.cast("int")
+    return sliced.join(firsts, SLICE).withColumn("slice", renumbered)
 
 
 def _settle(offers: DataFrame, holds: DataFrame) -> DataFrame:
     """Serve the slices until each starts where the earlier ones end; return who won which copy."""
-    claims = _serve(offers, holds)
+
+    def serve(rows: DataFrame) -> DataFrame:
+        queued = holds.select(*PLACE, "placed_gmt", "id")
+        return _serve(rows.select(*OFFER).join(queued, PLACE, "left"))
+
+    claims = serve(offers)
     while True:
-        oldest_claim = first_by(F.struct("id", "record_id", SLICE), *queue_order())
+        claims = materialize(claims, "claims")
+        oldest_claim = first_by(F.struct("id", "record_id", *SLICE), *queue_order())
         won = (
             claims.where(F.isnotnull("id"))
             .groupBy("item_record_id")
             .agg(oldest_claim.alias("claim"))
             .select("item_record_id", "claim.*")
         )
-        shifts = _shifts(claims, won)
-        wrong = [row[0] for row in shifts.where("shift != 0").select(SLICE).distinct().collect()]
-        if not wrong:
+        shifts = materialize(_shifts(claims, won).where("shift != 0"), "shifts")
+        if shifts.isEmpty():
             return won.select("id", "item_record_id")
-        is_wrong = F.col(SLICE).isin(wrong)
-        again = claims.where(is_wrong).join(shifts, ["record_id", SLICE])
-        again = again.withColumn("position", F.col("position") + F.col("shift"))
-        claims = claims.where(~is_wrong).unionByName(_serve(again, holds))
+        wrong = shifts.select(*SLICE).distinct()
+        again = claims.join(wrong, SLICE).join(shifts, ["record_id", *SLICE], "left")
+        again = again.withColumn("position", F.col("position") + F.zeroifnull("shift"))
+        claims = claims.join(wrong, SLICE, "left_anti").unionByName(serve(again))
 
 
 def _shifts(offers: DataFrame, won: DataFrame) -> DataFrame:
     """By how much each queue's start in each slice differs from what it won in the earlier ones."""
-    earlier = Window.partitionBy("record_id").orderBy(SLICE)
+    earlier = Window.partitionBy("record_id").orderBy("slice")
     true_start = F.sum("advance").over(earlier) - F.col("advance") + 1
     return (
         offers.select(*OFFER)
         .unionByName(won, allowMissingColumns=True)
-        .groupBy("record_id", SLICE)
+        .groupBy("record_id", *SLICE)
         .agg(F.min("position").alias("start"), F.count("id").alias("advance"))
-        .select("record_id", SLICE, (true_start - F.col("start")).alias("shift"))
+        .select("record_id", *SLICE, (true_start - F.col("start")).alias("shift"))
     )
 
 
-def _serve(offers: DataFrame, holds: DataFrame) -> DataFrame:
-    """Add ``placed_gmt`` and ``id`` of the hold that takes each offer; null if none does."""
-    queued = offers.select(*OFFER).join(holds.select(*PLACE, "placed_gmt", "id"), PLACE, "left")
-    claims = queued.groupBy(SLICE).applyInArrow(_slice_function(OFFER), CLAIMS_SCHEMA)
-    return materialize(claims, "claims")
-
-
-def _slice_function(offer_columns: list[str]) -> Callable[[pa.Table], pa.Table]:
-    """The task function, as a closure so that executors need not have this package installed."""
+def _serve(offers: DataFrame) -> DataFrame:
+    """Replace the hold at each offer's position by the hold that takes it; null if none does."""
+    ordered = (
+        offers.select(*OFFER, "placed_gmt", "id")
+        .repartition(*SLICE)
+        .sortWithinPartitions(*SLICE, "item_record_id")
+    )
+    return map_batches(ordered, _serve_slices, CLAIMS_SCHEMA)
 
-    def serve_slice(rows: pa.Table) -> pa.Table:
-        holds = rows.filter(rows["id"].is_valid())
-        holds = holds.sort_by([("placed_gmt", "ascending"), ("id", "ascending")])
-        queues = defaultdict(deque)
-        for seniority, record in enumerate(holds["record_id"].to_pylist()):
-            queues[record].append(seniority)
 
-        offers = rows.select(offer_columns).sort_by("item_record_id")
-        items = offers["item_record_id"].to_pylist()
-        queue_of = [queues[record] for record in offers["record_id"].to_pylist()]
-        taken_by = [None] * len(items)
-        for _, same_copy in groupby(range(len(items)), key=items.__getitem__):
-            bids = [(queue_of[offer][0], offer) for offer in same_copy if queue_of[offer]]
-            if bids:
-                _, winner = min(bids)
-                taken_by[winner] = queue_of[winner].popleft()
+def _serve_slices(batches: Batches) -> Batches:
+    for offers in whole_groups(batches, SLICE):
+        takers = offers.select(["placed_gmt", "id"]).take(_takers(offers))
+        columns = [*offers.select(OFFER).columns, *takers.columns]
+        yield from pa.table(columns, names=offers.column_names).to_batches()
 
-        takers = holds.take(pa.array(taken_by, pa.int64()))
-        claims = offers.append_column("placed_gmt", takers["placed_gmt"])
-        return claims.append_column("id", takers["id"])
 
-    return serve_slice
+def _takers(offers: pa.Table) -> pa.Array:
+    """For each offer, the row with the hold that takes it."""
+    by_age, by_queue = (
+        pc.sort_indices(offers, [(name, "ascending") for name in order]).to_numpy()
+        for order in (["placed_gmt", "id"], [*SLICE, *PLACE])
+    )
+    starts = run_starts(offers.take(by_queue), [*SLICE, "record_id"])
+    queue_of = (starts.searchsorted(by_queue.argsort(), "right") - 1).tolist()
+    # Positions without a hold rank after all holds. A queue has as many positions as offers.
+    seniority = by_age.argsort()[by_queue].tolist()
+    hold_count = len(offers) - offers["id"].null_count
+
+    heads, taken = starts.tolist(), np.full(len(offers), -1)
+    copies = [*run_starts(offers, [*SLICE, "item_record_id"]).tolist(), len(offers)]
+    # Each copy depends on those before it, so this one step cannot be done on whole arrays.
+    for first, end in pairwise(copies):
+        oldest, offer = min((seniority[heads[queue_of[each]]], each) for each in range(first, end))
+        if oldest < hold_count:
+            taken[offer] = by_queue[heads[queue_of[offer]]]
+            heads[queue_of[offer]] += 1
+    return pa.array(taken, mask=taken < 0)

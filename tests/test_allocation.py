@@ -6,11 +6,13 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 from fractions import Fraction
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfwait.operators import assignment
 from shelfwait.operators.purchasing import spend_budget
 from shelfwait.plans.queues import hold_fill_estimates, shelf_pull_list
 from shelfwait.session import constant_rows
@@ -42,18 +44,41 @@ def test_the_pull_list_is_that_of_serving_holds_one_at_a_time(cluster, request,
     assert sorted(tuples(shelf_pull_list(cluster, source))) == pull_one_at_a_time(source)
 
 
-def test_one_contest_that_spans_every_slice_is_settled_exactly(cluster, tmp_path):
+def contest(folder, copy_count, hold_count):
+    """One title with four volumes, whose holds on all three levels compete for its copies."""
     random, library = Random(8), Library()
     bib = library.bib()
     volumes = [library.volume(bib) for _ in range(4)]
-    copies = [library.copy(bib, random.choice([None, *volumes])) for _ in range(600)]
-    for record in random.choices([bib] * 200 + volumes * 100 + copies, k=1_000):
+    copies = [library.copy(bib, random.choice([None, *volumes])) for _ in range(copy_count)]
+    wanted = [bib] * (copy_count // 3) + volumes * (copy_count // 6) + copies
+    for record in random.choices(wanted, k=hold_count):
         library.holds(record, 1, LONG_AGO + timedelta(hours=random.randrange(300)))
-    source = library.write(tmp_path)
+    return library.write(folder)
+
+
+def test_one_contest_that_spans_several_slices_is_settled_exactly(cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr(assignment, "OFFERS_PER_SLICE", 300)
+    source = contest(tmp_path, 600, 1_000)
     assert sorted(tuples(shelf_pull_list(cluster, source))) == pull_one_at_a_time(source)
 
 
-def test_one_copy_that_most_queues_want_is_cut_across_slices_and_given_once(cluster, tmp_path):
+@pytest.mark.parametrize("partitions", [4, 200])
+def test_a_contest_that_fits_a_slice_takes_one_pass(spark, tmp_path, monkeypatch, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1_000)
+    serve = Mock(wraps=assignment._serve)
+    monkeypatch.setattr(assignment, "_serve", serve)
+    source = contest(tmp_path, 3_000, 5_000)
+    assert sorted(tuples(shelf_pull_list(session, source))) == pull_one_at_a_time(source)
+    assert serve.call_count == 1
+
+
+def test_one_copy_that_most_queues_want_is_cut_across_slices_and_given_once(
+    cluster, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(assignment, "OFFERS_PER_SLICE", 130)
     random, library = Random(9), Library()
     bibs = [library.bib() for _ in range(400)]
     for bib in bibs[:40]:
