@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwait.distributed.skew import salted_join
 from shelfwait.functions.text import word_set
 from shelfwait.models.regression import is_held_out
 from shelfwait.operators.titles import routed_titles
@@ -16,8 +15,7 @@ from shelfwait.policy import OTHER_DEPARTMENT, RUNNING_POLICY, Policy
 from shelfwait.sources.catalog import Source, open_catalog
 from shelfwait.storage.scratch import materialize
 
-# The model keeps this many of the commonest tokens, which fixes its size at a few megabytes.
-VOCABULARY_SIZE = 2**17
+# Added to every token's count in every department.
 SMOOTHING = 0.3
 
 # What a call number says: its words, and the leading digit of a decimal class.
@@ -54,24 +52,44 @@ def department_suggestions(
 
 
 def _suggest(titles: DataFrame, training: DataFrame) -> DataFrame:
-    seen = sorted(row[0] for row in training.select("known_department").distinct().collect())
-    if not seen:
+    """The model is a table with a row per token, and titles are scored by joining it."""
+    examples = dict(sorted(training.groupBy("known_department").count().collect()))
+    if not examples:
         return titles.withColumns(
             {"suggested_department": F.lit(OTHER_DEPARTMENT), "confidence": F.lit(0.0)}
         )
-    departments = F.lit(seen)
-    label = F.array_position(departments, F.col("known_department")) - 1
-    steps = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(smoothing=SMOOTHING),
-    ]
-    model = Pipeline(stages=steps).fit(training.withColumn("label", label))
-    return model.transform(titles).withColumns(
-        {
-            "suggested_department": departments[F.col("prediction").cast("int")],
-            "confidence": F.array_max(vector_to_array("probability")),
-        }
+    seen = list(examples)
+    mentions = titles.select("bib_record_id", F.explode("tokens").alias("token"))
+    evidence = (
+        salted_join(mentions, _token_weights(training, seen), "token", spread_by="bib_record_id")
+        .groupBy("bib_record_id")
+        .agg(F.array(*[F.sum(F.col("weights")[n]) for n in range(len(seen))]).alias("evidence"))
+    )
+    priors = map(log, examples.values())
+    scores = [prior + F.zeroifnull(F.col("evidence")[n]) for n, prior in enumerate(priors)]
+    best = F.array_max("scores")
+    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
+    return (
+        titles.join(evidence, "bib_record_id", "left")
+        .withColumn("scores", F.array(*scores))
+        .withColumn("suggested_department", F.lit(seen)[F.array_position("scores", best) - 1])
+        .withColumn("confidence", 1 / odds)
+    )
+
+
+def _token_weights(training: DataFrame, departments: list[str]) -> DataFrame:
+    """Per ``token`` of any training title, its log-likelihood in each of the ``departments``."""
+    uses = [F.count_if(F.col("known_department") == each) for each in departments]
+    counts = materialize(
+        training.select("known_department", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.array(*uses).alias("uses")),
+        "token-counts",
     )
+    smoothed = [F.col("uses")[n] + SMOOTHING for n in range(len(departments))]
+    totals = counts.agg(*map(F.sum, smoothed)).first()
+    weights = [F.log(count / total) for count, total in zip(smoothed, totals, strict=True)]
+    return counts.select("token", F.array(*weights).alias("weights"))
 
 
 def _tokens() -> Column:

@@ -1,31 +1,39 @@
-"""Recommending titles from what other patrons request."""
+"""Recommending titles from what other patrons request.
+
+Titles that the same patrons request are gathered into *circles* by label propagation: patrons take
+the circle that most of their titles are in, and titles that of most of their patrons. Every pass is
+one join over the requests, so all of them count and no two titles are ever paired.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.cooccurrence import frequent_pairs
-from shelfwait.distributed.ordering import rank_rows
-from shelfwait.distributed.skew import attach_group_totals, salted_join
+from shelfwait.distributed.ordering import number_rows
+from shelfwait.distributed.skew import attach_group_totals, find_hot_keys_of, salted_join
 from shelfwait.functions.numbers import whole_quotient
 from shelfwait.operators.demand import title_requests
 from shelfwait.session import in_parallel
 from shelfwait.sources.catalog import Source, open_catalog
 from shelfwait.storage.scratch import materialize
 
+PATRON, TITLE = "patron_record_id", "bib_record_id"
+
 # A patron's latest request is held out if they have at least this many.
 MIN_REQUESTS_TO_HOLD_OUT = 3
 
-# The model: each title's strongest neighbours, among those that enough patrons hold with it.
-NEIGHBOURS = 20
-MIN_COMMON_PATRONS = 3
-# Added to a title's patrons when weighing its neighbours, to distrust thin evidence.
-SHRINKAGE = 10
-# What a title's overall popularity weighs, compared with one request of the patron.
+# Rounds of label propagation. Left to run on, it would pour all titles into one circle.
+ROUNDS = 2
+# Added to the patrons of a title, and to the requests of a circle, to distrust thin evidence.
+TITLE_SHRINKAGE = 10
+CIRCLE_SHRINKAGE = 50
+# Votes are whole multiples of one over this, so that their sums do not depend on the order.
+VOTE_SCALE = 1_000_000
+# What the taste of all patrons weighs, compared with that of a patron's own circles.
 POPULARITY_WEIGHT = 0.5
 
-# The popularity list is handed out in pages of this many titles.
+# A circle's list of titles is handed out in pages of this many.
 PAGE_SIZE = 64
 
 
@@ -34,95 +42,118 @@ def title_recommendations(
 ) -> DataFrame:
     """Recommend to every requesting patron ``places`` titles that they have not asked for.
 
-    A title scores by how often it is held together with the patron's own (item-based nearest
-    neighbours), plus a little for its popularity, which also fills the list of a patron whose
-    titles have few neighbours. With ``hold_out_latest`` the latest request of each patron with
-    three or more is hidden from the model, so that the share of those recommended measures it.
+    A title scores by its share of its circle's requests, times the patron's own requests in that
+    circle. All titles together are one more circle, of less weight, which fills short lists. With
+    ``hold_out_latest`` the latest request of each patron with three or more is hidden from the
+    model, so that the share of those recommended measures it.
     """
     requests = materialize(title_requests(open_catalog(spark, source)), "requests")
     if hold_out_latest:
         requests = materialize(_without_latest(requests), "training")
-    known = requests.select("patron_record_id", "bib_record_id")
+    network = RequestNetwork(requests.select(PATRON, TITLE))
 
-    neighbours, popular, all_patrons = in_parallel(
-        spark,
-        lambda: _neighbours(known),
-        lambda: _popular_titles(known, places),
-        known.select("patron_record_id").distinct().count,
+    # A struct stands for a list, so that the one of all titles can have a null circle and join.
+    lists = F.array(F.struct("circle"), F.struct(F.lit(None).cast("long").alias("circle")))
+    listed = network.circles().select(TITLE, "patrons", F.explode(lists).alias("list"))
+    pages, readers = in_parallel(
+        spark, lambda: _pages(listed), lambda: _readers(network.join(listed, TITLE), places)
     )
-    related = salted_join(known, neighbours, "bib_record_id", spread_by="patron_record_id")
+    wanted = F.least(F.col("depth") - F.col("page") * PAGE_SIZE, F.lit(PAGE_SIZE)).cast("int")
+    weight = F.when(F.isnull("list.circle"), POPULARITY_WEIGHT).otherwise(1.0)
     candidates = (
-        related.select("patron_record_id", "neighbour", "affinity", "patrons")
-        .withColumnRenamed("neighbour", "bib_record_id")
-        .unionByName(popular, allowMissingColumns=True)
-        .unionByName(known.withColumn("own", F.lit(True)), allowMissingColumns=True)
+        salted_join(readers, pages, ["list", "page"], spread_by=PATRON)
+        .select(PATRON, "list", "own_titles", F.inline(F.slice("entries", 1, wanted)))
+        .select(PATRON, TITLE, (weight * F.col("own_titles") * F.col("share")).alias("score"))
+        .unionByName(network.requests.withColumn("own", F.lit(True)), allowMissingColumns=True)
     )
-    popularity = F.try_divide(F.max("patrons"), F.lit(all_patrons))
-    score = F.zeroifnull(F.sum("affinity")) + POPULARITY_WEIGHT * popularity
-    best_first = Window.partitionBy("patron_record_id").orderBy(F.desc("score"), "bib_record_id")
+    best_first = Window.partitionBy(PATRON).orderBy(F.desc("score"), TITLE)
     return (
-        candidates.groupBy("patron_record_id", "bib_record_id")
-        .agg(score.alias("score"), F.count("own").alias("own"))
+        candidates.groupBy(PATRON, TITLE)
+        .agg(F.max("score").alias("score"), F.count("own").alias("own"))
         .where("own = 0")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
-        .select("patron_record_id", "place", "bib_record_id")
+        .select(PATRON, "place", TITLE)
+    )
+
+
+class RequestNetwork:
+    """The stored pairs of patron and title, with the hot keys of both sides."""
+
+    def __init__(self, requests: DataFrame) -> None:
+        self.requests = requests
+        self._hot = find_hot_keys_of(requests, PATRON, TITLE)
+
+    def join(self, facts: DataFrame, side: str) -> DataFrame:
+        """Give every request the ``facts`` of its patron or of its title."""
+        other = TITLE if side == PATRON else PATRON
+        return salted_join(self.requests, facts, side, spread_by=other, hot=self._hot[side])
+
+    def circles(self) -> DataFrame:
+        """Each title's ``circle`` and number of ``patrons``."""
+        patrons = F.col("patrons")
+        # At first a title speaks loudest when it is neither obscure nor wanted by everyone.
+        titles = (
+            self.requests.groupBy(TITLE)
+            .agg(F.count("*").alias("patrons"))
+            .withColumn("circle", F.col(TITLE))
+            .withColumn("say", patrons / (patrons + TITLE_SHRINKAGE) ** 1.5)
+        )
+        for _ in range(ROUNDS):
+            members = _elect(self.join(titles, TITLE), PATRON).withColumn("say", F.lit(1))
+            titles = _elect(self.join(members, PATRON), TITLE)
+        return materialize(titles.withColumnRenamed("voters", "patrons"), "circles")
+
+
+def _elect(ballots: DataFrame, side: str) -> DataFrame:
+    """The ``circle`` with the most ``say`` behind it. A clear result gives more say next time."""
+    votes = F.sum(F.ceil(F.col("say") * VOTE_SCALE)).alias("votes")
+    winner = F.max(F.struct("votes", F.xxhash64("circle").alias("draw"), "circle"))
+    return (
+        ballots.groupBy(side, "circle")
+        .agg(votes, F.count("*").alias("voters"))
+        .groupBy(side)
+        .agg(winner.alias("winner"), F.sum("voters").alias("voters"))
+        .withColumn("say", F.col("winner.votes") / VOTE_SCALE / (F.col("voters") + 1))
+        .select(side, "winner.circle", "say", "voters")
     )
 
 
 def _without_latest(requests: DataFrame) -> DataFrame:
     counted = attach_group_totals(
         requests,
-        "patron_record_id",
+        PATRON,
         F.count("*").alias("requests"),
         F.max("latest_hold_id").alias("last_of_all"),
-        spread_by="bib_record_id",
+        spread_by=TITLE,
     )
     is_latest = F.col("latest_hold_id") == F.col("last_of_all")
     kept = counted.where(~is_latest | (F.col("requests") < MIN_REQUESTS_TO_HOLD_OUT))
-    return kept.select("patron_record_id", "bib_record_id")
-
-
-def _neighbours(known: DataFrame) -> DataFrame:
-    """Each title's nearest ``neighbour`` titles, with their ``affinity`` and their ``patrons``."""
-    pairs = frequent_pairs(known.toDF("basket", "item"), MIN_COMMON_PATRONS)
-    both_ways = [
-        F.struct(
-            F.col(own).alias("bib_record_id"),
-            F.col(other).alias("neighbour"),
-            (F.col("baskets_both") / (F.col(f"baskets_{own}") + SHRINKAGE)).alias("affinity"),
-            F.col(f"baskets_{other}").alias("patrons"),
-        )
-        for own, other in (("a", "b"), ("b", "a"))
-    ]
-    nearest_first = Window.partitionBy("bib_record_id").orderBy(F.desc("affinity"), "neighbour")
+    return kept.select(PATRON, TITLE)
+
+
+def _pages(listed: DataFrame) -> DataFrame:
+    """Every list, most requested title first, as ``entries`` of a title and its ``share``."""
+    totalled = attach_group_totals(listed, "list", F.sum("patrons").alias("total"), spread_by=TITLE)
+    share = (F.col("patrons") / (F.col("total") + CIRCLE_SHRINKAGE)).alias("share")
     return (
-        pairs.select(F.inline(F.array(*both_ways)))
-        .withColumn("nearness", F.row_number().over(nearest_first))
-        .where(F.col("nearness") <= NEIGHBOURS)
+        number_rows(totalled, ["list"], [-F.col("patrons"), TITLE])
+        .groupBy("list", whole_quotient(F.col("position") - 1, F.lit(PAGE_SIZE)).alias("page"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", TITLE, share))).alias("entries"))
     )
 
 
-def _popular_titles(known: DataFrame, places: int) -> DataFrame:
-    """Enough of the most popular titles for each patron that ``places`` are left without their own.
+def _readers(requests: DataFrame, places: int) -> DataFrame:
+    """The pages that each patron needs of each list that they have a title on.
 
-    That is ``places`` more than the patron has requests, so the rows grow only as the requests do.
+    ``places`` more titles than the patron's own always include the list's best ``places`` others,
+    so reading no further loses nothing, and the rows grow only as the requests do.
     """
-    titles = known.groupBy("bib_record_id").agg(F.count("*").alias("patrons"))
-    entry = F.struct("standing", "bib_record_id", "patrons")
-    pages = (
-        rank_rows(titles, [-F.col("patrons"), "bib_record_id"], "standing")
-        .groupBy(whole_quotient(F.col("standing") - 1, F.lit(PAGE_SIZE)).alias("page"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    )
     last_page = whole_quotient(F.col("depth") - 1, F.lit(PAGE_SIZE))
-    readers = materialize(
-        known.groupBy("patron_record_id")
-        .agg((F.count("*") + places).alias("depth"))
+    return materialize(
+        requests.groupBy(PATRON, "list")
+        .agg(F.count("*").alias("own_titles"))
+        .withColumn("depth", F.col("own_titles") + places)
         .withColumn("page", F.explode(F.sequence(F.lit(0), last_page))),
         "readers",
     )
-    wanted = F.least(F.col("depth") - F.col("page") * PAGE_SIZE, F.lit(PAGE_SIZE)).cast("int")
-    return salted_join(readers, pages, "page", spread_by="patron_record_id").select(
-        "patron_record_id", F.inline(F.slice("entries", 1, wanted))
-    )
