@@ -1,14 +1,16 @@
 """Deciding which title records describe one work.
 
-Two titles match when the weights of the facts they agree on reach a threshold. No pairs are scored
-for that: every smallest set of facts that is enough becomes a key, and all titles with the same key
-are tied to one of them. The result is that of comparing every two titles, at the cost of a few
-groupings. Matches are then followed through chains.
+Two titles match when the weights of the facts they agree on reach a threshold, and a fact weighs
+less the more titles share it. No pairs are scored for that: every set of facts that is enough
+becomes a key, and all titles with the same key are tied to one of them. The result is that of
+comparing every two titles, at the cost of a few groupings.
+
+Matches are followed through chains, but never from one author to another. Records without an author
+join an author's work only if all their matches lead to that one work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from fractions import Fraction
 from itertools import combinations
 
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwait.distributed.components import connected_components, star_edges
 from shelfwait.distributed.similarity import identify_sets, similar_sets
-from shelfwait.distributed.skew import salted_join
+from shelfwait.distributed.skew import find_hot_keys_of, salted_join
 from shelfwait.functions.evaluation import evaluated_once
 from shelfwait.functions.numbers import holds_ratio
 from shelfwait.functions.text import word_set
@@ -31,11 +33,12 @@ from shelfwait.sources.catalog import Catalog, Source, open_catalog
 from shelfwait.storage.scratch import materialize
 
 # What agreement on each fact is worth. No fact is enough alone: titles recur, and numbers are
-# mistyped or reused for a whole series.
-FACT_WEIGHTS = {"title": 5, "isbn": 5, "author": 3, "call_number": 2}
+# mistyped or reused for a whole series. The same title by the same author always matches.
+FACT_WEIGHTS = {"title": 5, "isbn": 6, "author": 3, "call_number": 2}
 MATCH_WEIGHT = 7
 
-# Titles by one author also match when title and author have this share of their words in common.
+# Titles by one author also match when they have this share of their words, and all their numerals,
+# in common.
 SIMILAR_WORDING = Fraction(4, 5)
 
 
@@ -43,7 +46,8 @@ def catalog_work_matching(spark: SparkSession, source: Source) -> DataFrame:
     """Group the title records that are one work, and pool their waiting holds and linked copies.
 
     One row per title. ``work_id`` is the work's smallest title. Holds on a volume count for its
-    title, and a copy that several titles of a work share counts once.
+    title, and a copy that several titles of a work share counts once. A record with a blank title
+    is a work of its own.
     """
     catalog = open_catalog(spark, source)
     keyed, similar = in_parallel(
@@ -51,8 +55,7 @@ def catalog_work_matching(spark: SparkSession, source: Source) -> DataFrame:
         lambda: materialize(_match_keys(catalog), "match-keys"),
         lambda: _similar_wording(catalog),
     )
-    edges = star_edges(keyed, ["key"], "bib_record_id").union(similar)
-    matches = connected_components(edges).withColumnRenamed("node", "bib_record_id")
+    matches = _matches(keyed, similar)
     members = materialize(
         titles.title_texts(catalog)
         .join(matches, "bib_record_id", "left")
@@ -90,53 +93,104 @@ def catalog_work_matching(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def sufficient_facts(weights: Mapping[str, int], threshold: int) -> list[tuple[str, ...]]:
-    """The sets of facts that reach ``threshold`` and have none to spare."""
-    subsets = (facts for n in range(len(weights)) for facts in combinations(weights, n + 1))
-    surplus = {facts: sum(weights[fact] for fact in facts) - threshold for facts in subsets}
-    return [facts for facts, over in surplus.items() if 0 <= over < min(map(weights.get, facts))]
+def _matches(keyed: DataFrame, similar: DataFrame) -> DataFrame:
+    """The ``component`` of every ``bib_record_id`` that may belong with another."""
+    by_author = keyed.withColumn("author", F.coalesce("author", F.lit("")))
+    edges = star_edges(by_author, ["key", "author"], "bib_record_id").union(similar)
+    groups = connected_components(edges).withColumnRenamed("node", "bib_record_id")
+    own_group = F.coalesce("component", "bib_record_id")
+    grouped = materialize(
+        keyed.where("NOT names_author")
+        .join(groups, "bib_record_id", "left")
+        .withColumn("component", own_group),
+        "grouped-keys",
+    )
+    anonymous = grouped.where(F.isnull("author"))
+    authored = grouped.where(F.isnotnull("author")).groupBy("key")
+    works = authored.agg(F.min("component").alias("first"), F.max("component").alias("last"))
+    homes = (
+        salted_join(anonymous, works, "key", spread_by="bib_record_id")
+        .groupBy("component")
+        .agg(F.min("first").alias("home"), F.max("last").alias("last"))
+        .where("home = last")
+    )
+    # A group is named by one of its records, so a record that stands alone names its own.
+    alone = homes.select(F.col("component").alias("bib_record_id"), "component")
+    members = materialize(groups.unionByName(alone).distinct(), "groups")
+    housed = salted_join(members, homes, "component", "left", spread_by="bib_record_id")
+    return housed.select("bib_record_id", F.coalesce("home", "component").alias("component"))
+
+
+def _described(catalog: Catalog) -> DataFrame:
+    """``title`` and ``author`` of the records that have a title; a blank fact is none."""
+    facts = [F.trim(f"best_{name}_norm").alias(name) for name in ("title", "author")]
+    named = titles.bibs(catalog).select("bib_record_id", *facts).replace("", None)
+    return named.dropna(subset="title")
 
 
 def _match_keys(catalog: Catalog) -> DataFrame:
-    """A ``key`` for every sufficient set of facts that a title has; a blank fact is none."""
+    """A ``key`` for every set of a title's facts that is enough for a match."""
     call_number = F.regexp_replace(F.lower("bib_call_number"), r"[^\p{L}\p{N}]", "")
-    facts = (
-        titles.bibs(catalog)
+    shelved = (
+        _described(catalog)
         .join(titles.bib_call_number(catalog), "bib_record_id", "left")
-        .select(
-            "bib_record_id",
-            F.col("best_title_norm").alias("title"),
-            F.col("best_author_norm").alias("author"),
-            call_number.alias("call_number"),
-        )
-        .replace("", None)
+        .withColumn("call_number", F.nullif(call_number, F.lit("")))
+        .drop("bib_call_number")
     )
     numbers = titles.title_isbns(catalog).withColumnRenamed("isbn13", "isbn")
     hot = catalog.hot_keys("phrase_entry", "record_id")
-    numbered = salted_join(numbers, facts, "bib_record_id", spread_by="isbn", hot=hot)
+    numbered = salted_join(numbers, shelved, "bib_record_id", spread_by="isbn", hot=hot)
+    facts = _weigh(materialize(shelved.unionByName(numbered, allowMissingColumns=True), "facts"))
 
     def key(names: tuple[str, ...]) -> Column:
-        complete = F.concat(*names).isNotNull()
-        return F.when(complete, F.md5(F.to_json(F.struct(*names))))
-
-    keys = [key(names) for names in sufficient_facts(FACT_WEIGHTS, MATCH_WEIGHT)]
+        weight = sum(F.when(F.isnotnull(name), F.col(f"{name}_weight")) for name in names)
+        enough = weight.isNotNull() if names == ("title", "author") else weight >= MATCH_WEIGHT
+        digest = F.when(enough, F.md5(F.to_json(F.struct(*names))))
+        return F.struct(digest.alias("key"), F.lit("author" in names).alias("names_author"))
+
+    # Whatever includes both title and author is covered by those two alone.
+    subsets = [*combinations(FACT_WEIGHTS, 2), *combinations(FACT_WEIGHTS, 3)]
+    keys = [key(names) for names in subsets if not {"title", "author"} < set(names)]
     return (
-        facts.unionByName(numbered, allowMissingColumns=True)
-        .select("bib_record_id", F.explode(F.array(*keys)).alias("key"))
-        .dropna()
+        facts.select("bib_record_id", "author", F.inline(F.array(*keys)))
+        .dropna(subset="key")
         .distinct()
     )
 
 
+def _weigh(facts: DataFrame) -> DataFrame:
+    """Add each fact's weight, which is divided by the binary logarithm of its uses beyond two.
+
+    A number is used by different titles, and a title by different authors. Every record without an
+    author is taken to have one of its own.
+    """
+    writer = F.coalesce("author", F.col("bib_record_id").cast("string"))
+    weighed = facts.withColumn("author_weight", F.lit(FACT_WEIGHTS["author"]))
+    users = {"title": writer, "isbn": F.col("title"), "call_number": F.col("title")}
+    hot = find_hot_keys_of(facts, *users)
+    for fact, user in users.items():
+        common = facts.groupBy(fact).agg(F.count_distinct(user).alias("uses")).where("uses > 2")
+        weighed = (
+            salted_join(weighed, common, fact, "left", spread_by="bib_record_id", hot=hot[fact])
+            .withColumn(f"{fact}_weight", FACT_WEIGHTS[fact] / F.log2(F.nvl("uses", F.lit(2))))
+            .drop("uses")
+        )
+    return weighed
+
+
 def _similar_wording(catalog: Catalog) -> DataFrame:
     """Edges ``a``, ``b`` between titles of one author whose words are equal or nearly so."""
-    author = F.col("best_author_norm")
-    # Words are marked with the author, so that titles by different authors share none.
-    words = F.transform(
-        word_set(F.col("best_title_norm"), author), lambda word: F.xxhash64(author, word)
+    # Words are marked with author and numerals, so that titles which differ in those share none.
+    numerals = F.regexp_extract_all("title", F.lit("[0-9]+"), 0)
+    words = F.transform(word_set(F.col("title")), lambda word: F.xxhash64("mark", word))
+    worded = (
+        _described(catalog)
+        .dropna(subset="author")
+        .withColumn("mark", evaluated_once(F.xxhash64("author", numerals)))
+        .select("bib_record_id", evaluated_once(words))
+        .toDF("id", "words")
     )
-    worded = titles.bibs(catalog).where(author != "").select("bib_record_id", evaluated_once(words))
-    members = identify_sets(worded.toDF("id", "words"))
+    members = identify_sets(worded.where(F.size("words") > 0))
     nearly_equal = similar_sets(members, SIMILAR_WORDING).select("set_id", "other_set_id")
     return members.select("set_id", "id").union(nearly_equal).toDF("a", "b")
 
