@@ -75,9 +75,19 @@ def rank_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
     """Add ``name``: one plus the number of rows, of all, that come strictly earlier in ``order``.
 
     ``order`` holds plain expressions without a direction. Large ties are spread over slices too.
+    Rows that are few enough to be broadcast are ranked in one task, without being stored.
     """
+    if is_small(rows):
+        return _rank_in_one_task(rows, order, name)
+    return rank_slices(slice_in_order(rows, *order, F.xxhash64(*rows.columns)), order, name)
+
+
+def rank_slices(sliced: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """:func:`rank_rows` for rows that :func:`slice_in_order` has cut along ``order`` already."""
+    if is_small(sliced):
+        return _rank_in_one_task(sliced.drop(SLICE), order, name)
     tie = F.struct(*[_column(each).alias(f"key_{n}") for n, each in enumerate(order)])
-    sliced = slice_in_order(rows, *order, F.xxhash64(*rows.columns)).withColumn("_tie", tie)
+    sliced = sliced.withColumn("_tie", tie)
     # One count per slice is collected, and at most two carried rows per slice are broadcast.
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
@@ -87,6 +97,10 @@ def rank_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
     return _with_carry(sliced, carry, ["_tie"], {name: rank}).drop(SLICE, "_tie")
 
 
+def _rank_in_one_task(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    return rows.withColumn(name, F.rank().over(Window.orderBy(*order)).cast("long"))
+
+
 def _column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 

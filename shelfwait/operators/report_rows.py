@@ -34,13 +34,11 @@ def details_of(targets: DataFrame, catalog: Catalog) -> Catalog:
         return catalog
     ids = targets.select("record_id").union(targets.select("bib_record_id"))
 
-    def open_table(table: str) -> DataFrame:
+    def keep(table: str, rows: DataFrame) -> DataFrame:
         key = DETAIL_TABLES.get(table)
-        if key is None:
-            return catalog[table]
-        return catalog[table].join(F.broadcast(ids.toDF(key)), key, "left_semi")
+        return rows.join(F.broadcast(ids.toDF(key)), key, "left_semi") if key else rows
 
-    return Catalog(catalog.spark, open_table)
+    return catalog.narrow(keep)
 
 
 def system_wide_rows(targets: DataFrame, catalog: Catalog) -> DataFrame:
@@ -99,14 +97,7 @@ def ninety_day_order() -> list[Column]:
 
 def no_copies_rows(targets: DataFrame, catalog: Catalog, policy: Policy) -> DataFrame:
     """Targets that nothing can fill, one row each, with what a buyer needs and the department."""
-    details = titles.attach_first_rows(titles.printable_titles(catalog), catalog)
-    details = titles.attach_isbn(details, catalog)
-    unfillable = targets.where(F.col("report") == NO_COPIES).join(
-        titles.first_volume_statement(catalog), ["record_id", "record_type_code"], "left"
-    )
-    listed = join_bib(unfillable, details.drop("bcode2"), catalog)
-    routed = titles.attach_department(titles.describe_shelving(listed), policy)
-    return join_material(routed, catalog).select(
+    return _with_buying_details(targets, catalog, policy).select(
         "record_id",
         "sort_to_sheet",
         F.col("bcode2").alias("mat_type_code"),
@@ -134,7 +125,58 @@ def no_copies_order() -> list[Column]:
     return [F.col("sort_to_sheet"), -F.col("count_active_holds")]
 
 
+def report_stages(targets: DataFrame, catalog: Catalog, policy: Policy) -> dict[str, DataFrame]:
+    """The described targets of each report by its name. Shared columns are named alike."""
+
+    def stage(rows: DataFrame, volume: str, call_number: str, *own: Column | str) -> DataFrame:
+        return rows.select(
+            "record_id",
+            "bib_record_id",
+            "bib_num",
+            F.col(volume).alias("vol"),
+            F.col("publish_year").alias("pub_year"),
+            "cat_date",
+            "bcode2",
+            "material_name",
+            F.col("best_title").alias("title"),
+            F.col("best_title_norm").alias("title_norm"),
+            F.col("best_author").alias("author"),
+            F.col("best_author_norm").alias("author_norm"),
+            F.col(call_number).alias("call_number"),
+            *COUNTS,
+            *own,
+        )
+
+    def per_statement(report: str, *own: Column | str) -> DataFrame:
+        rows = join_material(_with_title_and_volumes(targets, report, catalog), catalog)
+        return stage(rows, "vol", "bib_call_number", *own)
+
+    ratio = holds_ratio(F.col("count_active_holds"), total_copies())
+    ratios = ratio.alias("ratio_holds_to_copies"), display_ratio(ratio).alias("ratio")
+    buying = ("sort_to_sheet", "first_item_itype", "isbn", "bib_locations", "abbv_bib_locations")
+    hold_dates = ("oldest_hold_date", "newest_hold_date")
+    unfillable = _with_buying_details(targets, catalog, policy)
+    return {
+        SYSTEM_WIDE: per_statement(SYSTEM_WIDE, *ratios),
+        NINETY_DAY: per_statement(NINETY_DAY, "over_90_os", "over_90_not_os"),
+        NO_COPIES: stage(unfillable, "volume_statement", "call_number", *buying, *hold_dates),
+    }
+
+
+def _with_buying_details(targets: DataFrame, catalog: Catalog, policy: Policy) -> DataFrame:
+    """The printable no-copies targets with their shelving, ISBN, department and material name."""
+    details = titles.attach_first_rows(titles.printable_titles(catalog), catalog)
+    details = titles.attach_isbn(details, catalog)
+    unfillable = targets.where(F.col("report") == NO_COPIES).join(
+        titles.first_volume_statement(catalog), ["record_id", "record_type_code"], "left"
+    )
+    listed = join_bib(unfillable, details.drop("bcode2"), catalog)
+    routed = titles.attach_department(titles.describe_shelving(listed), policy)
+    return join_material(routed, catalog)
+
+
 def _with_title_and_volumes(targets: DataFrame, report: str, catalog: Catalog) -> DataFrame:
+    """The printable targets on ``report`` with their title's details, once per volume statement."""
     details = titles.printable_titles(catalog).join(
         titles.bib_call_number(catalog), "bib_record_id", "left"
     )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.ordering import rank_rows
+from shelfwait.distributed.ordering import rank_rows, rank_slices, slice_in_order
 from shelfwait.operators import report_rows
 from shelfwait.operators.triage import TRIAGE_TABLES, triage
 from shelfwait.plans import workbooks
@@ -44,9 +44,10 @@ def system_wide_report(
     Returns the report with ``sort_rank``, its place in the published order; ties share a rank.
     """
     rows = report_rows.system_wide_rows(*_listed(spark, source, SYSTEM_WIDE, report_date, policy))
-    ranked = rank_rows(rows, report_rows.system_wide_order(), "sort_rank")
-    _publish(workbooks.system_wide_workbook(ranked, report_date), output_dir, report_date)
-    return ranked
+    order = report_rows.system_wide_order()
+    sliced = slice_in_order(rows, *order, *workbooks.SYSTEM_WIDE_LABELS)
+    _publish(workbooks.system_wide_workbook(sliced, report_date), output_dir, report_date)
+    return rank_slices(sliced, order, "sort_rank")
 
 
 def ninety_day_report(
@@ -63,9 +64,10 @@ def ninety_day_report(
     ``sort_rank``, its place in the published order.
     """
     rows = report_rows.ninety_day_rows(*_listed(spark, source, NINETY_DAY, report_date, policy))
-    ranked = rank_rows(rows, report_rows.ninety_day_order(), "sort_rank")
-    _publish(workbooks.ninety_day_workbook(ranked), output_dir, report_date)
-    return ranked.drop("title_norm")
+    order = report_rows.ninety_day_order()
+    sliced = slice_in_order(rows, *order, *workbooks.NINETY_DAY_LABELS)
+    _publish(workbooks.ninety_day_workbook(sliced), output_dir, report_date)
+    return rank_slices(sliced, order, "sort_rank").drop("title_norm")
 
 
 def no_copies_report(
@@ -83,9 +85,10 @@ def no_copies_report(
     """
     targets, details = _listed(spark, source, NO_COPIES, report_date, policy)
     rows = report_rows.no_copies_rows(targets, details, policy)
-    ranked = rank_rows(rows, report_rows.no_copies_order(), "sort_rank")
-    _publish(workbooks.no_copies_workbook(ranked, policy), output_dir, report_date)
-    return ranked
+    order = report_rows.no_copies_order()
+    sliced = slice_in_order(rows, *order, *workbooks.NO_COPIES_LABELS)
+    _publish(workbooks.no_copies_workbook(sliced, policy), output_dir, report_date)
+    return rank_slices(sliced, order, "sort_rank")
 
 
 def no_copies_department_sheets(

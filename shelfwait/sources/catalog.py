@@ -8,11 +8,17 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.skew import HotKeys, find_hot_keys
+from shelfwait.distributed.skew import HotKeys, find_hot_keys_of
 from shelfwait.session import run_concurrently
-from shelfwait.sources.schemas import SCHEMAS, SchemaMismatch, conform
+from shelfwait.sources.schemas import DECLARED, SchemaMismatch, conform
 from shelfwait.storage.folder import Folder
 
+# Columns that nearly every job joins on, whose hot keys are looked for in the same pass.
+PROBED_TOGETHER = {
+    "holds": ("record_id", "patron_record_id"),
+    "record_link": ("parent_record_id", "child_record_id"),
+}
+
 
 class Catalog:
     """The source tables by name, each opened when it is first asked for: ``catalog["holds"]``."""
@@ -20,7 +26,8 @@ class Catalog:
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
         self.spark = spark
         self._open_table = cache(open_table)
-        self._hot_keys: dict[str, dict[str, HotKeys]] = {table: {} for table in SCHEMAS}
+        self._whole = self
+        self._hot_keys: dict[str, dict[str, HotKeys]] = {table: {} for table in DECLARED}
 
     @classmethod
     def of(
@@ -43,6 +50,12 @@ class Catalog:
         other._hot_keys = self._hot_keys | {name: {} for name in tables}
         return other
 
+    def narrow(self, keep: Callable[[str, DataFrame], DataFrame]) -> Catalog:
+        """The rows that ``keep`` leaves of each table. Hot keys stay those of the whole tables."""
+        other = Catalog(self.spark, lambda name: keep(name, self[name]))
+        other._hot_keys, other._whole = self._hot_keys, self._whole
+        return other
+
     def links(self, *link_types: str) -> DataFrame:
         """The rows of ``record_link`` that have one of the given types."""
         return self["record_link"].where(F.col("link_type").isin(*link_types))
@@ -51,7 +64,9 @@ class Catalog:
         """The very frequent values of a column, looked for once however many joins need them."""
         known = self._hot_keys[table]
         if column not in known:
-            known[column] = find_hot_keys(self[table], column)
+            together = PROBED_TOGETHER.get(table, ())
+            columns = together if column in together else [column]
+            known.update(find_hot_keys_of(self._whole[table], *columns))
         return known[column]
 
 
@@ -64,13 +79,22 @@ def table_file(table: str) -> str:
     return f"{table}.parquet"
 
 
+def read_as_found(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read a table with the schema that its files have, in order to check it."""
+    if table_file(table) not in Folder(spark, folder):
+        raise SchemaMismatch(f"table {table} is missing from {folder}")
+    return spark.read.parquet(f"{folder}/{table_file(table)}")
+
+
 def open_catalog(spark: SparkSession, source: Source) -> Catalog:
     """Read ``source`` with the declared schemas."""
     if isinstance(source, Catalog):
         return source
-    return Catalog(
-        spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{table_file(name)}")
-    )
+
+    def open_table(name: str) -> DataFrame:
+        return spark.read.schema(DECLARED[name]).parquet(f"{source}/{table_file(name)}")
+
+    return Catalog(spark, open_table)
 
 
 def open_checked_catalog(
@@ -86,12 +110,9 @@ def open_checked_catalog(
     """
     if isinstance(source, Catalog):
         return source
-    folder = Folder(spark, source)
 
     def open_table(name: str) -> DataFrame:
-        if table_file(name) not in folder:
-            raise SchemaMismatch(f"table {name} is missing from {source}")
-        return conform(spark.read.parquet(folder / table_file(name)), name, time_zone)
+        return conform(read_as_found(spark, source, name), name, time_zone)
 
     checked = dict(zip(tables, run_concurrently(spark, open_table, tables), strict=True))
     return open_catalog(spark, source).replace(**checked)

@@ -15,12 +15,12 @@ FLAG = T.BooleanType()
 TIME = T.TimestampNTZType()
 
 
-def _struct(**fields: T.DataType) -> T.StructType:
+def struct_of(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
 SCHEMAS = {
-    "holds": _struct(
+    "holds": struct_of(
         id=ID,
         record_id=ID,
         patron_record_id=ID,
@@ -31,10 +31,10 @@ SCHEMAS = {
         is_ill=FLAG,
         is_frozen=FLAG,
     ),
-    "record_metadata": _struct(
+    "record_metadata": struct_of(
         id=ID, record_type_code=TEXT, record_num=ID, record_last_updated_gmt=TIME
     ),
-    "patron_record": _struct(
+    "patron_record": struct_of(
         record_id=ID,
         ptype_code=INT,
         home_library_code=TEXT,
@@ -43,42 +43,47 @@ SCHEMAS = {
         owed_amt=T.DecimalType(30, 6),
         activity_gmt=TIME,
     ),
-    "bib_record": _struct(
+    "bib_record": struct_of(
         record_id=ID,
         bcode2=TEXT,
         cataloging_date_gmt=TIME,
-        bib_property=_struct(
+        bib_property=struct_of(
             publish_year=INT,
             best_title=TEXT,
             best_title_norm=TEXT,
             best_author=TEXT,
             best_author_norm=TEXT,
         ),
-        locations=T.ArrayType(_struct(display_order=INT, location_code=TEXT)),
+        locations=T.ArrayType(struct_of(display_order=INT, location_code=TEXT)),
     ),
-    "item_record": _struct(
+    "item_record": struct_of(
         record_id=ID,
         item_status_code=TEXT,
         itype_code_num=INT,
         is_suppressed=FLAG,
-        item_property=_struct(call_number_norm=TEXT),
+        item_property=struct_of(call_number_norm=TEXT),
     ),
-    "record_link": _struct(
+    "record_link": struct_of(
         parent_record_id=ID, child_record_id=ID, link_type=TEXT, display_order=INT
     ),
-    "checkout": _struct(item_record_id=ID, due_gmt=TIME),
-    "order_record": _struct(
+    "checkout": struct_of(item_record_id=ID, due_gmt=TIME),
+    "order_record": struct_of(
         record_id=ID,
         order_status_code=TEXT,
-        cmf_lines=T.ArrayType(_struct(location_code=TEXT, copies=INT)),
+        cmf_lines=T.ArrayType(struct_of(location_code=TEXT, copies=INT)),
         received_ids=T.ArrayType(ID),
     ),
-    "varfield": _struct(record_id=ID, varfield_type_code=TEXT, occ_num=INT, field_content=TEXT),
-    "phrase_entry": _struct(record_id=ID, index_tag=TEXT, occurrence=INT, index_entry=TEXT),
-    "material_property": _struct(code=TEXT, material_name=TEXT, user_label=TEXT),
-    "branch_location": _struct(code=TEXT, branch_code_num=INT, is_public=FLAG, branch_name=TEXT),
+    "varfield": struct_of(record_id=ID, varfield_type_code=TEXT, occ_num=INT, field_content=TEXT),
+    "phrase_entry": struct_of(record_id=ID, index_tag=TEXT, occurrence=INT, index_entry=TEXT),
+    "material_property": struct_of(code=TEXT, material_name=TEXT, user_label=TEXT),
+    "branch_location": struct_of(code=TEXT, branch_code_num=INT, is_public=FLAG, branch_name=TEXT),
 }
 
+# Tables beside the snapshot, which only the jobs that need them expect to find.
+OPTIONAL_SCHEMAS = {"item_location": struct_of(item_record_id=ID, location_code=TEXT)}
+
+DECLARED = SCHEMAS | OPTIONAL_SCHEMAS
+
 # Whole-number types, each of which holds all values of those before it.
 _INTEGERS = [T.ByteType(), T.ShortType(), INT, ID]
 
@@ -96,9 +101,14 @@ def conform(rows: DataFrame, table: str, time_zone: str = "UTC") -> DataFrame:
     Raises:
         SchemaMismatch: naming the table and the column that does not fit.
     """
-    if rows.schema == SCHEMAS[table]:
+    return conform_to(rows, DECLARED[table], table, time_zone)
+
+
+def conform_to(rows: DataFrame, declared: T.StructType, name: str, time_zone: str) -> DataFrame:
+    """Like :func:`conform`, for any ``declared`` schema. Complaints call the table ``name``."""
+    if rows.schema == declared:
         return rows
-    return rows.select(*_conform_fields(rows, rows.schema, SCHEMAS[table], table, time_zone))
+    return rows.select(*_conform_fields(rows, rows.schema, declared, name, time_zone))
 
 
 def _conform_fields(

@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwait.distributed.ordering import SLICE
+from shelfwait.distributed.skew import shuffle_partitions
+from shelfwait.functions.evaluation import evaluated_once
 from shelfwait.session import run_concurrently
 from shelfwait.storage.folder import Folder
 
@@ -34,7 +37,8 @@ class Workbook:
     Attributes:
         name: what the output is published as.
         sheets: all its sheets, including those that may get no row.
-        rows: the report, with each row's sheet in the column ``sheet``.
+        rows: the report, with each row's sheet in the column ``sheet``. If it has been cut into
+            slices along ``order`` and ``labels``, it is not sorted as a whole again.
         order: the order of the rows within a sheet.
         labels: the published columns, in order, with their headers.
     """
@@ -49,9 +53,8 @@ class Workbook:
         """Write all sheets in one sorted pass. Files in name order give a sheet in report order."""
         spark = self.rows.sparkSession
         columns = [F.col(name).alias(label) for name, label in self.labels.items()]
-        # Breaking ties by the printed values makes reruns equal and lets a large tie be split.
         (
-            self.rows.orderBy(SHEET, *self.order, *self.labels)
+            self._in_order()
             .select(SHEET, *columns)
             .write.partitionBy(SHEET)
             .options(**CSV_OPTIONS, maxRecordsPerFile=MAX_ROWS_PER_FILE)
@@ -69,3 +72,15 @@ class Workbook:
         schema = self.rows.select(*self.labels, SHEET).schema
         reader = self.rows.sparkSession.read.schema(schema).options(**CSV_OPTIONS, multiLine=True)
         return reader.csv(path).select(SHEET, *self.labels)
+
+    def _in_order(self) -> DataFrame:
+        # Breaking ties by the printed values makes reruns equal and lets a large tie be split.
+        order = (SHEET, *self.order, *self.labels)
+        if SLICE not in self.rows.columns:
+            return self.rows.orderBy(*order)
+        tasks = shuffle_partitions(self.rows.sparkSession)
+        task = F.least(F.col(SLICE), F.lit(tasks - 1))
+        # A constant sheet would be folded out of the order. The writer would then sort by sheet
+        # itself, and that sort would replace this one.
+        dealt = self.rows.repartitionById(tasks, task)
+        return dealt.withColumn(SHEET, evaluated_once(F.col(SHEET))).sortWithinPartitions(*order)
