@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwait.functions.rules import is_unflagged
 from shelfwait.functions.times import seconds_between, wall_clock
 from shelfwait.policy import DEFAULT_REPORT_DATE
-from shelfwait.sources.catalog import Source, open_catalog
+from shelfwait.sources.catalog import Source, open_catalog, open_checked_catalog
 from shelfwait.storage.publication import Publication
 from shelfwait.storage.scratch import scratch_dir
 
@@ -33,7 +33,7 @@ def approx_distinct_patrons(
     """
     month = F.trunc(F.col("placed_gmt").cast("date"), "month")
     sketches = (
-        open_catalog(spark, source)["holds"]
+        open_checked_catalog(spark, source, "holds")["holds"]
         .dropna(subset=["patron_record_id", "pickup_location_code", "placed_gmt"])
         .groupBy("pickup_location_code", month.alias("month_start"))
         .agg(

@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from datetime import date
 from importlib.resources import files
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwait.operators.demand import attach_patron, select_eligible_holds
-from shelfwait.operators.triage import COUNTS, measure_targets, triage
+from shelfwait.operators.report_rows import details_of, report_stages
+from shelfwait.operators.triage import COUNTS, TRIAGE_TABLES, measure_targets, triage
+from shelfwait.plans.reports import REPORT_TABLES
 from shelfwait.policy import DEFAULT_REPORT_DATE, RUNNING_POLICY, Policy
 from shelfwait.session import run_concurrently
-from shelfwait.sources.catalog import Catalog, Source, open_catalog
+from shelfwait.sources.catalog import Catalog, Source, open_catalog, open_checked_catalog
 from shelfwait.storage.publication import Publication
-from shelfwait.storage.scratch import scratch_dir
+from shelfwait.storage.scratch import materialize, scratch_dir
 
-DEMAND_BY_MATERIAL_REPORT = files(__package__) / "staff_reports" / "demand_by_material.sql"
+STAFF_REPORTS = files(__package__) / "staff_reports"
+
+# The source tables that the stage of eligible holds reads.
+ELIGIBLE_TABLES = ("holds", "record_metadata", "patron_record", "bib_record", "record_link")
 
 
 def replace_stages(
@@ -37,7 +44,7 @@ def eligible_holds(
 
     These are the local, unfrozen holds, except those on a title that is not catalogued yet.
     """
-    holds = _eligible_stage(open_catalog(spark, source))
+    holds = _eligible_stage(open_checked_catalog(spark, source, *ELIGIBLE_TABLES))
     (stored,) = replace_stages(spark, output_dir, eligible_holds=holds)
     return stored
 
@@ -81,9 +88,8 @@ def staged_sql_report(
     The file holds one Spark SQL query in UTF-8, with or without a byte order mark; faulty SQL
     raises. The default report sums demand and supply per material and level.
     """
-    sql_file = DEMAND_BY_MATERIAL_REPORT if sql_path is None else Path(sql_path)
-    sql_text = sql_file.read_text(encoding="utf-8-sig")
-    catalog = open_catalog(spark, source)
+    sql_text = _staff_sql(sql_path, "demand_by_material.sql")
+    catalog = open_checked_catalog(spark, source, *TRIAGE_TABLES)
     replace_stages(
         spark,
         output_dir,
@@ -93,6 +99,36 @@ def staged_sql_report(
     return spark.sql(sql_text)
 
 
+def report_stages_sql(
+    spark: SparkSession,
+    source: Source,
+    *,
+    sql_path: str | None = None,
+    report_date: date = DEFAULT_REPORT_DATE,
+    policy: Policy = RUNNING_POLICY,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Rebuild the views ``system_wide``, ``ninety_day`` and ``no_copies`` and run a SQL file.
+
+    This lets staff write their own variant of any report. The stages are built on one set of counts
+    and replaced together. Each has all that its report publishes, plus ids, material code and
+    author, and keeps the rows that the report merges or leaves out for want of a material name.
+    The file is read as for :func:`staged_sql_report`; the default lists all rows of all three.
+    """
+    sql_text = _staff_sql(sql_path, "listed_targets.sql")
+    catalog = open_checked_catalog(spark, source, *dict.fromkeys(chain(*REPORT_TABLES.values())))
+    listed = triage(catalog, report_date, policy).where(F.isnotnull("report"))
+    targets = materialize(listed, "targets")
+    stages = report_stages(targets, details_of(targets, catalog), policy)
+    replace_stages(spark, output_dir, **stages)
+    return spark.sql(sql_text)
+
+
+def _staff_sql(path: str | None, default: str) -> str:
+    file = STAFF_REPORTS / default if path is None else Path(path)
+    return file.read_text(encoding="utf-8-sig")
+
+
 def _eligible_stage(catalog: Catalog) -> DataFrame:
     return attach_patron(select_eligible_holds(catalog), catalog).select(
         "id",
