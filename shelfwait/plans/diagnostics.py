@@ -11,6 +11,7 @@ from shelfwait.functions.rules import is_reported_material, is_unflagged, wanted
 from shelfwait.functions.times import add_days, calendar_age, wall_clock
 from shelfwait.operators import demand, supply, titles
 from shelfwait.operators.joins import join_bib, join_material, join_record
+from shelfwait.operators.lookup import narrow_to_title
 from shelfwait.operators.triage import COUNTS, measure_targets, triage
 from shelfwait.policy import (
     BIB,
@@ -36,9 +37,12 @@ def missed_report_reasons(
 ) -> DataFrame:
     """Explain for every held record why it is or is not on a report.
 
-    Give ``bib_num``, such as ``b1234567a``, to look up one title and its volumes.
+    Give ``bib_num``, such as ``b1234567a``, to look up one title and its volumes. Only their rows
+    are then measured.
     """
     catalog = open_catalog(spark, source)
+    if bib_num is not None:
+        catalog = narrow_to_title(catalog, bib_num)
     known = demand.records_with_title(catalog).withColumn("known", F.lit(True))
     verdicts = triage(catalog, report_date, policy).select("record_id", "report", *COUNTS)
     records = (

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
+import pyarrow.compute as pc
 import pytest
 
 from shelfwait.jobs import JOBS
 from shelfwait.plans import demand, diagnostics, ingest, networks, queues, stages
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, stated_table
+from tests.support.library import Library
 
 # Jobs that are a single query, so that their whole plan can be inspected without running it.
 SINGLE_QUERY_JOBS = [
@@ -79,6 +82,24 @@ def test_a_patron_lookup_reaches_the_scan(cluster, messy, plan_of):
     assert "EqualTo(patron_record_id,5)" in holds
 
 
+def test_a_title_lookup_narrows_the_scans_of_holds_and_links(cluster, tmp_path, plan_of):
+    library = Library()
+    bib, _ = library.title(1, 1), library.title(1, 1)
+    volume = library.volume(bib)
+    source = library.write(tmp_path)
+    plan = plan_of(diagnostics.missed_report_reasons(cluster, source, bib_num=f"b{bib}a"))
+    assert scans(plan, "holds")
+    assert all(f"In(record_id, [{bib},{volume}])" in scan for scan in scans(plan, "holds"))
+    assert all("In(parent_record_id" in scan for scan in scans(plan, "record_link"))
+
+
+def test_a_title_lookup_gives_that_titles_rows_of_the_whole_list(spark, messy):
+    everything = stated_table(messy, "missed_report_reasons")
+    for bib_num, _ in Counter(everything["bib_num"].drop_null().to_pylist()).most_common(2):
+        found = diagnostics.missed_report_reasons(spark, messy, bib_num=bib_num)
+        assert_same_rows(found, everything.filter(pc.field("bib_num") == bib_num))
+
+
 def test_top_titles_are_cut_down_before_a_branch_is_brought_together(cluster, messy, plan_of):
     assert "row_number(), 20, Partial" in plan_of(demand.top_titles_per_branch(cluster, messy))
 
