@@ -1,4 +1,4 @@
-"""Counting what a set of tables contains, column by column."""
+"""Counting what a set of tables contains, column by column or key by key."""
 
 from __future__ import annotations
 
@@ -7,12 +7,44 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BooleanType, IntegralType, StructField, TimestampNTZType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BooleanType,
+    IntegralType,
+    StructField,
+    TimestampNTZType,
+)
 
 from shelfwait.session import constant_rows
 
 SLOTS = {"number": "bigint", "time": "timestamp_ntz", "text": "string"}
 
+# What staff know the rows of a table by, where there is such a text.
+LABELS = {
+    "bib_record": "bib_property.best_title",
+    "item_record": "item_property.call_number_norm",
+    "material_property": "material_name",
+    "branch_location": "branch_name",
+}
+
+
+def profile_keys(table: str, rows: DataFrame) -> DataFrame:
+    """Per value of a table's first column: its rows, the side rows inside them, and its label."""
+    side_rows = (
+        F.zeroifnull(F.array_size(field.name))
+        if isinstance(field.dataType, ArrayType)
+        else F.isnotnull(field.name).cast("int")
+        for field in rows.schema
+        if not isinstance(field.dataType, AtomicType)
+    )
+    key = F.col(rows.columns[0]).cast("string").alias("row_key")
+    return rows.groupBy(F.lit(table).alias("table_name"), key).agg(
+        F.count("*").alias("row_count"),
+        F.sum(sum(side_rows, F.lit(0))).alias("side_rows"),
+        (F.max(LABELS[table]) if table in LABELS else F.lit(None).cast("string")).alias("label"),
+    )
+
 
 def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and exact different values per column; lists and structs get no distinct count.

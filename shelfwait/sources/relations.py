@@ -53,6 +53,25 @@ def assemble_catalog(spark: SparkSession, read: ReadRelation, time_zone: str = "
     return Catalog(spark, open_table)
 
 
+def material_names(read: ReadRelation) -> DataFrame:
+    """Each material ``code`` once, with its ``material_name`` if it has one.
+
+    Raises:
+        ValueError: naming a code that has two names, which would double its rows in the reports.
+    """
+    names = read("material_property_name", None).select("material_property_id", "name")
+    named = (
+        read("material_property", None)
+        .select("id", "code")
+        .join(names.toDF("id", "name"), "id", "left")
+        .groupBy("code")
+        .agg(F.min("name").alias("material_name"), F.max("name").alias("last_name"))
+    )
+    if twice := named.where("code IS NOT NULL AND material_name != last_name").sort("code").first():
+        raise ValueError("material code {!r} has two names: {!r} and {!r}".format(*twice))
+    return named.drop("last_name")
+
+
 def _bib_record(read: ReadRelation) -> DataFrame:
     place = F.struct("display_order", "location_code")
     properties = _side_row(
@@ -60,7 +79,7 @@ def _bib_record(read: ReadRelation) -> DataFrame:
     )
     locations = _side_rows(read, "bib_record_location", "bib_record_id", place, "locations")
     bibs = read("bib_record", "record_id")
-    return bibs.join(properties, "record_id", "left").join(locations, "record_id", "left")
+    return _with_list(bibs.join(properties, "record_id", "left"), locations)
 
 
 def _item_record(read: ReadRelation) -> DataFrame:
@@ -74,8 +93,7 @@ def _order_record(read: ReadRelation) -> DataFrame:
     line, owner = F.struct("location_code", "copies"), "order_record_id"
     lines = _side_rows(read, "order_record_cmf", owner, line, "cmf_lines")
     receipts = _side_rows(read, "order_record_received", owner, F.col("id"), "received_ids")
-    orders = read("order_record", "record_id")
-    return orders.join(lines, "record_id", "left").join(receipts, "record_id", "left")
+    return _with_list(_with_list(read("order_record", "record_id"), lines), receipts)
 
 
 def _record_link(read: ReadRelation) -> DataFrame:
@@ -89,23 +107,18 @@ def _record_link(read: ReadRelation) -> DataFrame:
 
 
 def _material_property(read: ReadRelation) -> DataFrame:
-    names = read("material_property_name", None).select(
-        F.col("material_property_id").alias("id"), F.col("name").alias("material_name")
-    )
     labels = read("user_defined_bcode2_myuser", None).select(
         "code", F.col("name").alias("user_label")
     )
-    codes = read("material_property", None).select("id", "code")
-    return codes.join(names, "id", "left").join(labels, "code", "full")
+    return material_names(read).join(labels, "code", "full")
 
 
 def _branch_location(read: ReadRelation) -> DataFrame:
-    # Jobs ask only whether a branch exists, so its number stands in for its name.
-    branches = read("branch", None).select(
-        F.col("code_num").alias("branch_code_num"),
-        F.col("code_num").cast("string").alias("branch_name"),
-    )
-    return read("location", None).join(branches, "branch_code_num", "left")
+    branches = read("branch", None)
+    # Jobs ask only whether a branch exists, so its number can stand in for a missing name column.
+    name = F.col("name" if "name" in branches.columns else "code_num").cast("string")
+    named = branches.select("code_num", name).toDF("branch_code_num", "branch_name")
+    return read("location", None).join(named, "branch_code_num", "left")
 
 
 def _side_row(read: ReadRelation, relation: str, owner: str, table: str, name: str) -> DataFrame:
@@ -119,7 +132,15 @@ def _side_rows(
 ) -> DataFrame:
     """A record's own few rows of a relation, such as its locations, as the list column ``name``."""
     per_owner = read(relation, owner).groupBy(F.col(owner).alias("record_id"))
-    return per_owner.agg(F.sort_array(F.collect_list(value)).alias(name))
+    # Wrapped in a struct, a null value is collected like any other.
+    entries = F.sort_array(F.collect_list(F.struct(value.alias("value"))))["value"]
+    return per_owner.agg(entries.alias(name))
+
+
+def _with_list(records: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add the list column from :func:`_side_rows`, empty where a record has no such rows."""
+    name = lists.columns[-1]
+    return records.join(lists, "record_id", "left").withColumn(name, F.coalesce(name, F.array()))
 
 
 _ASSEMBLERS = {

@@ -10,14 +10,14 @@ from numpy.testing import assert_allclose
 from pyspark.sql import DataFrame
 
 from shelfwait.sources.catalog import table_file
-from shelfwait.sources.schemas import SCHEMAS
+from shelfwait.sources.schemas import DECLARED
 from shelfwait.statements import statement
 
 
 def sql_table(source: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a source folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in DECLARED:
             connection.sql(f"CREATE VIEW {table} AS FROM '{source}/{table_file(table)}'")
         return connection.sql(sql).to_arrow_table()
 

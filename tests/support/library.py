@@ -11,7 +11,10 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfwait.sources.catalog import table_file
-from shelfwait.sources.schemas import SCHEMAS
+from shelfwait.sources.export import EXPORT_SCHEMA, EXPORT_TABLE
+from shelfwait.sources.schemas import DECLARED
+
+SCHEMAS = DECLARED | {EXPORT_TABLE: EXPORT_SCHEMA}
 
 RECENTLY = datetime(2025, 2, 20)
 LONG_AGO = datetime(2024, 10, 1)
@@ -24,7 +27,7 @@ def write_rows(path: Path, table: str, rows: list[dict]) -> None:
 
 
 class Library:
-    """The rows of the twelve tables, with shorthands that add ordinary records."""
+    """The rows of the source tables, with shorthands that add ordinary records."""
 
     def __init__(self) -> None:
         self.tables: dict[str, list[dict]] = {name: [] for name in SCHEMAS}
@@ -39,6 +42,11 @@ class Library:
         """Add a row, given by its leading values, by column names, or both."""
         self.tables[table].append(dict(zip(SCHEMAS[table].names, values, strict=False)) | columns)
 
+    def export(self, relation: str, *values: object) -> None:
+        """Add a row of one relation to the raw export; fields that are left out are null."""
+        fields = dict(zip(SCHEMAS[EXPORT_TABLE][relation].dataType.names, values, strict=False))
+        self.add(EXPORT_TABLE, next(self._ids), **{relation: fields})
+
     def record(self, kind: str, updated: datetime | None = RECENTLY) -> int:
         record = next(self._ids)
         self.add("record_metadata", record, kind, record, updated)

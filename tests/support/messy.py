@@ -55,8 +55,11 @@ class _Builder:
         self._links()
         self._fields()
         self._holds()
+        self._duplicates()
         for rows in self.library.tables.values():
             self.random.shuffle(rows)
+        for item in self.most_of(self.items):
+            self.library.add("item_location", item, self.pick(PICKUPS + LOCATIONS))
         return self.library
 
     def maybe(self, value: object) -> object:
@@ -152,3 +155,10 @@ class _Builder:
                 delay = pick([0, 0, 0, 0, -1, 7, 30, 400])
                 flags = [pick([False] * 20 + [True]) for _ in range(3)]
                 add("holds", next(ids), *who, self.time(), delay, pick(PICKUPS), *flags)
+
+    def _duplicates(self) -> None:
+        """Give some titles, the hot one among them, the material and texts of an earlier one."""
+        bibs = self.library.tables["bib_record"]
+        for place, bib in enumerate(bibs[::25]):
+            texts = (1999, "Twin", f"twin {place % 4}", "Doe", "doe")
+            bib.update(bcode2=bibs[0]["bcode2"], bib_property=texts)
