@@ -53,22 +53,29 @@ def last_updates(catalog: Catalog) -> DataFrame:
     )
 
 
-def item_availability(catalog: Catalog, report_date: date, policy: Policy) -> DataFrame:
-    """The usable items (``child_record_id``), each with the number of ``copies`` it counts for.
+def counted_items(catalog: Catalog, report_date: date, policy: Policy) -> DataFrame:
+    """The known items (``child_record_id``), each with the number of ``copies`` it counts for.
 
     Loans are counted per item beforehand, so they never multiply the rows of a join.
     """
     given_up = F.count_if(is_stale(F.col("due_gmt"), report_date, policy)).alias("stale_loans")
     copies = active_copy_count(F.col("loans"), F.col("stale_loans"), report_date, policy)
-    # The count implies this test, but only on its own can it reach the scan of the items.
-    may_be_usable = F.col("item_status_code").isin(*policy.usable_statuses, IN_TRANSIT)
     return (
         item_loans(catalog, given_up)
-        .where(may_be_usable)
         .join(last_updates(catalog), "record_id")
         .withColumn("copies", copies)
-        .where("copies > 0")
-        .select(F.col("record_id").alias("child_record_id"), "is_suppressed", "copies")
+        .withColumnRenamed("record_id", "child_record_id")
+    )
+
+
+def item_availability(catalog: Catalog, report_date: date, policy: Policy) -> DataFrame:
+    """The usable ones of :func:`counted_items`."""
+    # The count implies this test, but only on its own can it reach the scan of the items.
+    may_be_usable = F.col("item_status_code").isin(*policy.usable_statuses, IN_TRANSIT)
+    return (
+        counted_items(catalog, report_date, policy)
+        .where(may_be_usable & (F.col("copies") > 0))
+        .select("child_record_id", "is_suppressed", "copies")
     )
 
 
@@ -114,14 +121,18 @@ def copy_counts(catalog: Catalog, report_date: date, policy: Policy) -> DataFram
     )
 
 
-def open_orders(catalog: Catalog) -> DataFrame:
-    """The open orders (``child_record_id``), with the ``copies`` on their real location lines."""
+def ordered_copies() -> Column:
+    """The copies on an order's real location lines."""
     lines = F.filter("cmf_lines", lambda line: is_real_location(line["location_code"]))
-    copies = F.aggregate(
+    return F.aggregate(
         lines, F.lit(0).cast("long"), lambda total, line: total + F.zeroifnull(line["copies"])
     )
+
+
+def open_orders(catalog: Catalog) -> DataFrame:
+    """The open orders (``child_record_id``) with their ``copies``."""
     orders = catalog["order_record"].where(is_open_order())
-    return orders.select(F.col("record_id").alias("child_record_id"), copies.alias("copies"))
+    return orders.select("record_id", ordered_copies()).toDF("child_record_id", "copies")
 
 
 def copies_on_order(catalog: Catalog) -> DataFrame:

@@ -11,10 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwait.functions.rules import is_reported_material, ratio_limit, report_for
-from shelfwait.operators.demand import record_demand, resolve_title
-from shelfwait.operators.joins import join_bib
-from shelfwait.operators.supply import copies_on_order, usable_copies
-from shelfwait.policy import BIB, Policy
+from shelfwait.operators.demand import record_demand, resolve_title, waiting_holds
+from shelfwait.operators.joins import join_bib, join_child, join_parent
+from shelfwait.operators.supply import (
+    copies_on_order,
+    copy_link_type,
+    item_availability,
+    merged_links,
+    usable_copies,
+)
+from shelfwait.policy import BIB, BIB_ITEM, VOLUME_ITEM, Policy
 from shelfwait.sources.catalog import Catalog
 
 COUNTS = ("count_active_holds", "count_active_copies", "count_copies_on_order")
@@ -49,6 +55,13 @@ def reportable_bibs(catalog: Catalog, policy: Policy) -> DataFrame:
     return bibs.select(F.col("record_id").alias("bib_record_id"), "bcode2")
 
 
+def held_targets(catalog: Catalog, policy: Policy) -> DataFrame:
+    """The targets with their type, bib and material, when nothing needs to be measured."""
+    held = waiting_holds(catalog["holds"]).select("record_id").distinct()
+    records = resolve_title(catalog).join(held, "record_id")
+    return join_bib(records, reportable_bibs(catalog, policy), catalog)
+
+
 def target_supply(catalog: Catalog, report_date: date, policy: Policy) -> DataFrame:
     """Every title and volume that a hold would make a target, with its supply. Reads no holds."""
     return _attach_supply(resolve_title(catalog), catalog, report_date, policy)
@@ -83,6 +96,28 @@ def triage(catalog: Catalog, report_date: date, policy: Policy) -> DataFrame:
     return assign_reports(measure_targets(catalog, report_date, policy), policy)
 
 
+def target_links(targets: DataFrame, links: DataFrame, catalog: Catalog) -> DataFrame:
+    """Join each target to those of the ``links`` that lead to its own copies."""
+    parents = targets.withColumn("parent_record_id", F.col("record_id"))
+    is_own = F.col("link_type") == copy_link_type(F.col("record_type_code"))
+    return join_parent(links, parents, catalog).where(is_own)
+
+
+def target_copies(
+    targets: DataFrame, catalog: Catalog, report_date: date, policy: Policy, facts: DataFrame
+) -> DataFrame:
+    """One row per target and different copy that counts for it, with the copy's ``facts`` if any.
+
+    ``facts`` has at most one row per ``child_record_id``.
+    """
+    items = item_availability(catalog, report_date, policy)
+    if not policy.count_suppressed_copies:
+        items = items.where(~F.col("is_suppressed"))
+    items = items.select("child_record_id").join(facts, "child_record_id", "left")
+    links = join_child(merged_links(catalog, BIB_ITEM, VOLUME_ITEM), items, catalog)
+    return target_links(targets, links, catalog)
+
+
 def _attach_supply(
     records: DataFrame, catalog: Catalog, report_date: date, policy: Policy
 ) -> DataFrame:
