@@ -6,14 +6,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shelfwait.models import departments, forecast, patrons, recommendations, waits, works
+from shelfwait.models import (
+    departments,
+    fill_times,
+    forecast,
+    patrons,
+    recommendations,
+    waits,
+    works,
+)
 from shelfwait.plans import (
+    branches,
     demand,
     diagnostics,
     estimates,
     follow_up,
     history,
     ingest,
+    ledger,
+    merging,
     networks,
     nightly,
     policies,
@@ -39,12 +50,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         stages.target_counts,
         stages.hold_triage,
         stages.staged_sql_report,
+        stages.report_stages_sql,
+        ledger.title_count_ledger,
         titles.bib_shelf_details,
         titles.department_routing,
         titles.item_call_number_lists,
         titles.longest_isbn,
         titles.isbn_validation,
         ingest.snapshot_load,
+        ingest.normalised_source_load,
         quality.orphan_references,
         quality.hold_quarantine,
         history.report_history_backfill,
@@ -73,6 +87,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         queues.hold_queue_positions,
         queues.hold_fill_estimates,
         queues.shelf_pull_list,
+        branches.branch_supply_balance,
         demand.branch_demand_cube,
         demand.top_titles_per_branch,
         demand.wait_profile_by_material,
@@ -83,6 +98,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         estimates.approx_wait_quantiles,
         estimates.approx_longest_queues,
         networks.duplicate_title_clusters,
+        merging.duplicate_title_merge,
         networks.shared_copy_groups,
         networks.near_duplicate_titles,
         networks.co_requested_titles,
@@ -100,7 +116,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         patrons.unusual_request_patterns,
         recommendations.title_recommendations,
         waits.long_wait_risk,
-        waits.hold_fill_time_model,
+        fill_times.hold_fill_time_model,
         works.catalog_work_matching,
     )
 }

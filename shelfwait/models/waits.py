@@ -1,28 +1,22 @@
-"""Learning which queues make patrons wait, and for how long."""
+"""Learning which queues make patrons wait."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.skew import salted_join
-from shelfwait.functions.rules import ratio_limit, wanted_from
-from shelfwait.functions.times import SECONDS_PER_DAY, seconds_between, wall_clock
-from shelfwait.models.regression import fit_linear, fit_logistic, is_held_out, log_count
-from shelfwait.operators.demand import waiting_holds
+from shelfwait.functions.rules import ratio_limit
+from shelfwait.models.regression import fit_logistic, is_held_out, log_count
 from shelfwait.operators.triage import COUNTS, measure_targets, total_copies
 from shelfwait.policy import DEFAULT_REPORT_DATE, RUNNING_POLICY, VOLUME, Policy
 from shelfwait.sources.catalog import Source, open_catalog
 from shelfwait.storage.scratch import materialize
 
-# What the models may know about a target. Nothing here tells when its holds were placed.
+# What the model may know about a target. Nothing here tells when its holds were placed.
 TARGET_FACTS = ("record_id", "record_type_code", "bcode2", "waiting_holds", *COUNTS)
 
-# A pickup location's own effect is weighed against this many examples of no effect.
-PICKUP_PRIOR_EXAMPLES = 100
-
 
 def long_wait_risk(
     spark: SparkSession,
@@ -46,55 +40,6 @@ def long_wait_risk(
     return examples.select("record_id", "held_out", "is_aged", risk.alias("risk"))
 
 
-def hold_fill_time_model(
-    spark: SparkSession,
-    source: Source,
-    *,
-    report_date: date = DEFAULT_REPORT_DATE,
-    policy: Policy = RUNNING_POLICY,
-) -> DataFrame:
-    """Predict the typical days until a new hold is filled, per target and pickup location in use.
-
-    Filled holds are not kept, so the model learns from the hold at the head of each queue. It is
-    the next to be filled, and its wait so far (``head_wait_days``, on its own pickup location's
-    row) is the nearest thing to a finished wait. That wait is not over, so ``predicted_days`` errs
-    on the short side. The logarithm of the wait is regressed on queue and supply, and what is left
-    over gives each pickup location its effect.
-    """
-    catalog = open_catalog(spark, source)
-    targets = measure_targets(catalog, report_date, policy).select(*TARGET_FACTS)
-    waited = seconds_between(wanted_from(), wall_clock(report_date)) / SECONDS_PER_DAY
-    is_head = F.col("longest") == F.max("longest").over(Window.partitionBy("record_id"))
-    examples = materialize(
-        waiting_holds(catalog["holds"])
-        .groupBy("record_id", "pickup_location_code")
-        .agg(F.max(F.when(waited >= 0, waited)).alias("longest"))
-        .join(targets, "record_id")
-        .withColumn("head_wait_days", F.when(is_head, F.col("longest")))
-        .withColumn("held_out", is_held_out("record_id"))
-        .withColumn("pickup", F.struct("pickup_location_code")),
-        "examples",
-    )
-
-    training = examples.where(F.isnotnull("head_wait_days") & ~F.col("held_out"))
-    log_wait = F.log1p("head_wait_days")
-    by_queue = fit_linear(training, _queue_features(policy), log_wait)
-    pickup_effects = training.groupBy("pickup").agg(
-        (F.sum(log_wait - by_queue) / (F.count("*") + PICKUP_PRIOR_EXAMPLES)).alias("effect")
-    )
-    predicted = F.expm1(F.greatest(by_queue + F.zeroifnull("effect"), F.lit(0.0)))
-    return salted_join(examples, pickup_effects, "pickup", "left", spread_by="record_id").select(
-        "record_id",
-        "pickup_location_code",
-        F.col("waiting_holds").alias("queue_length"),
-        "count_active_copies",
-        "count_copies_on_order",
-        "held_out",
-        "head_wait_days",
-        predicted.alias("predicted_days"),
-    )
-
-
 def _queue_features(policy: Policy) -> list[Column]:
     level = F.col("record_type_code")
     return [

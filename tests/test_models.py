@@ -5,19 +5,22 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations, islice
+from math import log2
 from random import Random
 
 import numpy as np
 import pytest
 
 from shelfwait.models.departments import department_suggestions
+from shelfwait.models.fill_times import hold_fill_time_model
 from shelfwait.models.forecast import target_demand_forecast
 from shelfwait.models.patrons import patron_segments, unusual_request_patterns
 from shelfwait.models.recommendations import title_recommendations
-from shelfwait.models.waits import hold_fill_time_model, long_wait_risk
+from shelfwait.models.waits import long_wait_risk
 from shelfwait.models.works import catalog_work_matching
 from shelfwait.sources.catalog import open_catalog
-from tests.support.compare import assert_same_rows, sql_table, stated_table, tuples
+from shelfwait.storage import scratch
+from tests.support.compare import assert_same_rows, by_key, sql_table, stated_table, tuples
 from tests.support.library import LONG_AGO, Library
 
 
@@ -52,33 +55,67 @@ def test_models_cope_with_a_single_kind_of_example(spark, tmp_path):
     source = library.write(tmp_path)
 
     assert frame(long_wait_risk(spark, source)).risk.between(0.9, 1).all()
-    assert frame(hold_fill_time_model(spark, source)).predicted_days.round().eq(151).all()
+    assert frame(hold_fill_time_model(spark, source)).outlook.eq("unfillable").all()
     assert frame(target_demand_forecast(spark, source)).forecast.tolist() == [0, 0, 0]
     assert frame(department_suggestions(spark, source)).suggested_department.tolist() == ["pop"] * 4
     assert tuples(patron_segments(spark, source)) == [(patron, 1, 0, 0, 0, 0, 0)]
     assert tuples(title_recommendations(spark, source)) == []
 
 
-def test_fill_times_beat_the_typical_wait(spark, sample):
-    times = frame(hold_fill_time_model(spark, sample))
-    assert not times.duplicated(["record_id", "pickup_location_code"]).any()
-    assert times.predicted_days.between(0, np.inf, inclusive="left").all()
+def circulating_title(library, holds, copies, turnover, **details):
+    """A title whose copies come back at even intervals, each every ``turnover`` days."""
+    bib = library.title(holds, 0, **details)
+    returns = [(copy + 0.5) * turnover / copies for copy in range(copies)]
+    for days in returns:
+        library.copy(bib, due=[datetime(2025, 3, 1) + timedelta(days=days)])
+    return bib, returns[holds % copies] + holds // copies * turnover
+
+
+def test_fill_times_are_those_of_queues_with_a_known_turnover(spark, tmp_path):
+    library = Library()
+    waits = dict(
+        circulating_title(library, holds, copies, turnover, material=material)
+        for material, turnover in (("a", 28), ("g", 14))
+        for holds, copies in ((30, 1), (30, 3), (30, 10), (5, 1_000))
+    )
+    found = by_key(hold_fill_time_model(spark, library.write(tmp_path)), "record_id")
+    predicted = {bib: found[bib]["predicted_days"] for bib in waits}
+    assert predicted == pytest.approx(waits, rel=0.02, abs=0.1)
+    assert list(predicted.values())[:3] == sorted(list(predicted.values())[:3], reverse=True)
 
-    heads = times.dropna(subset="head_wait_days")
-    train, test = heads[~heads.held_out], heads[heads.held_out]
-    actual = np.log1p(test.head_wait_days)
-    baseline = squared_error(np.log1p(train.head_wait_days).mean(), actual)
-    assert squared_error(np.log1p(test.predicted_days), actual) <= 0.9 * baseline
+
+def test_overdue_copies_slow_a_queue_and_no_supply_is_marked(spark, tmp_path):
+    library = Library()
+    slow, _ = circulating_title(library, 1, 30, 20)
+    for _ in range(15):
+        library.copy(slow, due=[datetime(2025, 2, 25)])
+    shelved, ordered, hopeless = library.title(1, 2), library.title(1, 0), library.title(1, 0)
+    library.order(ordered, an=1)
+    found = by_key(hold_fill_time_model(spark, library.write(tmp_path)), "record_id")
+    assert found.pop(slow)["turnover_days"] == pytest.approx(30)
+    assert {bib: (row["outlook"], row["queue_days"]) for bib, row in found.items()} == {
+        shelved: ("on_shelf", 0),
+        ordered: ("awaiting_order", pytest.approx(45 + 30)),
+        hopeless: ("unfillable", None),
+    }
+
+
+def test_every_fillable_queue_of_odd_data_gets_a_finite_time(cluster, messy):
+    times = frame(hold_fill_time_model(cluster, messy))
+    assert set(times.record_id) == set(stated_table(messy, "hold_triage")["record_id"].to_pylist())
+    assert not times.duplicated(["record_id", "pickup_location_code"]).any()
+    finite = times.predicted_days.between(0, np.inf, inclusive="left")
+    assert (finite == (times.outlook != "unfillable")).all()
 
 
 def test_a_slow_pickup_location_is_learned(spark, tmp_path):
     library = Library()
     for pickup, days in [("an", 10), (None, 100)] * 600:
         placed = datetime(2025, 3, 1) - timedelta(days=days)
-        library.holds(library.title(0, 1), 1, placed, pickup_location_code=pickup)
-    held_out = hold_fill_time_model(spark, library.write(tmp_path)).where("held_out")
-    predicted = dict(tuples(held_out.select("pickup_location_code", "predicted_days")))
-    assert predicted == pytest.approx({"an": 10, None: 100}, rel=0.3)
+        library.holds(library.title(0, 2), 1, placed, pickup_location_code=pickup)
+    times = hold_fill_time_model(spark, library.write(tmp_path))
+    predicted = dict(tuples(times.select("pickup_location_code", "predicted_days")))
+    assert predicted == pytest.approx({"an": 10, None: 100}, rel=0.2)
 
 
 def test_the_forecast_beats_repeating_last_week(spark, sample):
@@ -164,6 +201,27 @@ def test_lists_are_full_even_for_a_patron_who_holds_nearly_everything(cluster, m
         assert len(lists[patron]) == len(others.intersection(lists[patron])) == min(10, len(others))
 
 
+def test_three_patrons_who_share_very_many_titles_store_rows_in_proportion(
+    spark, empty, monkeypatch
+):
+    stored, store = [], scratch._store
+
+    def counting(rows, path):
+        stored.append(store(rows, path))
+        return stored[-1]
+
+    monkeypatch.setattr(scratch, "_store", counting)
+    holds = spark.range(60_001).selectExpr(
+        "id", "id % 20000 AS record_id", "id div 20000 AS patron_record_id"
+    )
+    catalog = open_catalog(spark, empty).replace(
+        holds=holds, bib_record=spark.range(20_000).toDF("record_id")
+    )
+    lists = tuples(title_recommendations(spark, catalog, hold_out_latest=False))
+    assert sorted(lists) == [(3, place, place) for place in range(1, 11)]
+    assert sum(table.count() for table in stored) <= 3 * 60_001
+
+
 def test_segments_are_tighter_than_grouping_by_the_largest_share(spark, sample):
     patrons = frame(patron_segments(spark, sample))
     shares = patrons.filter(like="_share")
@@ -233,26 +291,64 @@ def test_request_signals_and_their_rarity_are_exact(cluster, messy):
     assert scores == pytest.approx(expected, abs=1e-6)
 
 
+ISBNS = ["9780804429573", "9780306406157", "9791090636071", "9780198526636"]
+
+
+def add_edition(library, title, author, call_number=None, isbns=()):
+    bib = library.bib(title=title, author=author)
+    library.add("varfield", bib, "c", 0, call_number)
+    for number in (*isbns, "0000000000"):
+        library.add("phrase_entry", bib, "i", 0, number)
+    return bib
+
+
+def test_editions_merge_and_look_alikes_stay_apart(spark, tmp_path):
+    herbert, rome = "herbert frank 1920 1986", "history of the decline and fall of a roman empire"
+    works = [
+        [("Dune", herbert, "HER", ISBNS[:1]), ("Dune", herbert), ("Dune", None, None, ISBNS[:1])],
+        [("Dune Messiah", herbert, "HER")],
+        [("", herbert)],
+        [("", herbert)],
+        [("Home", "morrison toni", "FICTION")],
+        [("Home", "robinson marilynne", "FICTION")],
+        [("Home", None, "FICTION")],
+        [("Poems", None, "FICTION")],
+        [("Poems", None, "FICTION")],
+        [("Tales", "poe", "FICTION")],
+        [("Tales", None, "FICTION")],
+        [("Lights", "pullman", None, ISBNS[1:2]), ("Compass", "pullman", None, ISBNS[1:2])],
+        *([(part, "tolkien", None, ISBNS[2:3])] for part in ("Fellowship", "Towers", "Return")),
+        *([("Emma", author, None, ISBNS[3:])] for author in ("austen", "smith", None)),
+        [(f"{rome} 1", "gibbon"), (f"{rome} 1 abridged", "gibbon")],
+        [(f"{rome} 2", "gibbon")],
+    ]
+    library = Library()
+    expected = [[add_edition(library, *edition) for edition in work] for work in works]
+    found = catalog_work_matching(spark, library.write(tmp_path)).select("bib_record_id", "work_id")
+    assert dict(tuples(found)) == {bib: work[0] for work in expected for bib in work}
+
+
 def test_works_are_those_of_comparing_every_two_titles(cluster, tmp_path):
     random, library, facts = Random(9), Library(), {}
     long_title = "one two three four five six seven eight nine".split()
-    numbers = ["9780804429573", "9780306406157", "9791090636071", "9780198526636"]
     for _ in range(160):
-        short, wordy = f"t{random.randrange(12)}", " ".join(random.sample(long_title, 7))
-        title = random.choice([short, wordy, ""])
-        author = random.choice([None, "", *(f"a{n}" for n in range(25))])
-        call, isbns = random.randrange(25), random.sample(numbers, random.choice([0, 0, 0, 1, 2]))
-        bib = library.bib(title=title, author=author)
-        library.add("varfield", bib, "c", 0, random.choice([f"|aC {call}", f"c|b{call}"]))
-        for number in (*isbns, "0000000000"):
-            library.add("phrase_entry", bib, "i", 0, number)
-        facts[bib] = title, author, call, set(isbns), {*title.split(), author}
+        wordy = " ".join(random.sample(long_title, random.choice([7, 8])))
+        title = random.choice([f"t{random.randrange(12)}", f"t{random.randrange(12)}", wordy])
+        author, call = f"a{random.randrange(12)}", random.randrange(70)
+        isbns = random.sample(ISBNS, random.choice([0] * 15 + [1, 2]))
+        spelled = random.choice([f"|aC {call}", f"c|b{call}"])
+        facts[add_edition(library, title, author, spelled, isbns)] = title, author, call, set(isbns)
+
+    def weight(full, users):
+        return full / log2(max(2, len(set(users))))
 
     work_of = {bib: {bib} for bib in facts}
     for (a, x), (b, y) in combinations(facts.items(), 2):
-        same_title, same_author = bool(x[0] and x[0] == y[0]), bool(x[1] and x[1] == y[1])
-        weight = 5 * same_title + 3 * same_author + 2 * (x[2] == y[2]) + 5 * bool(x[3] & y[3])
-        if weight >= 7 or (same_author and 5 * len(x[4] & y[4]) >= 4 * len(x[4] | y[4])):
+        numbers = [weight(6, (z[0] for z in facts.values() if n in z[3])) for n in x[3] & y[3]]
+        shelf = weight(2, (z[0] for z in facts.values() if z[2] == x[2])) * (x[2] == y[2])
+        ours, theirs = set(x[0].split()), set(y[0].split())
+        alike = 5 * len(ours & theirs) >= 4 * len(ours | theirs)
+        if x[1] == y[1] and (alike or 3 + shelf + max(numbers, default=0) >= 7):
             merged = work_of[a] | work_of[b]
             work_of.update(dict.fromkeys(merged, merged))
 

@@ -7,14 +7,17 @@ from datetime import date
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from shelfwait.jobs import JOBS
 from shelfwait.plans import quality, reports, stages
 from shelfwait.plans.nightly import nightly_holds_run
 from shelfwait.plans.workbooks import dated_reports
 from shelfwait.session import constant_rows
+from shelfwait.sources.schemas import SchemaMismatch
 from shelfwait.storage.publication import Publication
 from shelfwait.storage.sheets import Workbook
 from tests.support.compare import assert_same_rows, sql_table, stated_table, tuples
@@ -169,3 +172,32 @@ def test_faulty_sql_fails_the_job(spark, empty, tmp_path, text):
     sql.write_text(text)
     with pytest.raises(AnalysisException):
         stages.staged_sql_report(spark, empty, sql_path=str(sql))
+
+
+def test_a_staff_file_lists_the_ninety_day_report_with_authors(spark, tmp_path):
+    source, sql = small_library().write(tmp_path / "in"), tmp_path / "report.sql"
+    sql.write_text("SELECT title, author_norm, over_90_not_os FROM ninety_day", "utf-8-sig")
+    report = stages.report_stages_sql(spark, source, sql_path=str(sql))
+    assert tuples(report) == [("a title", "an author", 1)]
+
+
+def test_a_missing_column_fails_every_publishing_job_and_leaves_the_old_stage(spark, tmp_path):
+    source, output = small_library().write(tmp_path / "in"), str(tmp_path / "out")
+    stages.eligible_holds(spark, source, output_dir=output)
+    before = sorted(Path(output).rglob("*"))
+    damaged = sql_table(source, "SELECT * EXCLUDE is_frozen FROM holds")
+    pq.write_table(damaged, f"{source}/holds.parquet")
+
+    for name in (
+        "eligible_holds",
+        "staged_sql_report",
+        "report_stages_sql",
+        "title_count_ledger",
+        "duplicate_title_merge",
+        "approx_distinct_patrons",
+        *(name for name in JOBS if name.startswith("stream_")),
+    ):
+        with pytest.raises(SchemaMismatch, match="holds.is_frozen is missing"):
+            JOBS[name](spark, source, output_dir=output)
+    assert sorted(Path(output).rglob("*")) == before
+    assert spark.table("eligible_holds").count() == 7
