@@ -139,8 +139,8 @@ def substitute_editions(
     editions = titles.bibs(catalog).select(
         F.col("bib_record_id").alias("record_id"), "bcode2", titles.work_key().alias("work")
     )
-    # An edition with a usable copy is never one of the targets, so none is its own candidate.
-    copies = F.col("as_bib.usable")
+    # An edition with a copy that counts is never one of the targets, so none is its own candidate.
+    copies = F.col("as_bib.usable" if policy.count_suppressed_copies else "as_bib.unsuppressed")
     choice = F.struct(-copies, F.col("record_id").alias("id"), copies.alias("copies"), "bcode2")
     offers = (
         editions.join(usable_copies(catalog, report_date, policy), "record_id")
