@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Draws for a sample are hashes reduced to this range.
 DRAWS = 1 << 48
+# Types that have no order.
+UNORDERED = re.compile(r"\b(map<|variant\b)")
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
+def texts_of(documents: DataFrame) -> DataFrame:
+    """Only ``doc_id`` and ``text``, with the types that tasks expect even if all are null."""
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one in ``TOKENIZER_DIR``."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
@@ -36,7 +44,9 @@ def one_row_per_id(rows: DataFrame, id_column: str) -> DataFrame:
     named = rows.where(F.col(id_column).isNotNull())
     if named.groupBy(id_column).count().where("count > 1").isEmpty():
         return named
-    return named.groupBy(id_column).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    ordered = [named[f"`{name}`"] for name, kind in named.dtypes if not UNORDERED.search(kind)]
+    greatest = F.max_by(F.struct("*"), F.struct(*ordered))
+    return named.groupBy(id_column).agg(greatest.alias("row")).select("row.*")
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwait.distributed.tasks import Batches, map_batches
 from shelfwait.llm.batches import as_binaries, chunks, offsets_of, owners_of
-from shelfwait.llm.corpus import one_row_per_id
+from shelfwait.llm.corpus import one_row_per_id, texts_of
 from shelfwait.llm.word_encoder import worker_encoder
 from shelfwait.session import constant_rows
 from shelfwait.storage.scratch import Store, materialize, workspace
@@ -54,8 +54,7 @@ def cut_pieces(
                 ids, offsets = encoder.encode_with_end(batch["text"][rows], end_id)
                 yield _pieces(batch["doc_id"][rows], ids, offsets, capacity)
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return map_batches(one_row_per_id(texts, "doc_id"), cut, PIECE_SCHEMA)
+    return map_batches(one_row_per_id(texts_of(documents), "doc_id"), cut, PIECE_SCHEMA)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -114,10 +113,14 @@ class Sweep:
 
         Pieces of some length or more fit only gaps of that length or more, by volume and by number.
         """
-        pieces, gaps = self.count * self.is_piece, self.count * ~self.is_piece
-        wanted = -(-np.cumsum((pieces - gaps) * self.size).max(initial=0) // capacity)
-        for length, waiting in zip(self.size[self.is_piece], np.cumsum(pieces)[self.is_piece]):
-            homeless = waiting - gaps @ (self.size // length)
+        pieces, gaps = (
+            np.bincount(self.size[kind], self.count[kind], self.size.max() + 1).astype(np.int64)
+            for kind in (self.is_piece, ~self.is_piece)
+        )
+        wanted = -(-_at_least((pieces - gaps) * np.arange(len(gaps))).max(initial=0) // capacity)
+        waiting, roomy = _at_least(pieces), _at_least(gaps)
+        for length in np.flatnonzero(pieces):
+            homeless = waiting[length] - roomy[length::length].sum()
             wanted = max(wanted, -(-homeless // (capacity // length)))
         return int(wanted)
 
@@ -146,6 +149,10 @@ class Sweep:
         }
 
 
+def _at_least(per_size: np.ndarray) -> np.ndarray:
+    return np.cumsum(per_size[::-1])[::-1]
+
+
 def _place(sizes: DataFrame, capacity: int, store: Store) -> DataFrame:
     """``id``, ``size`` and ``sequence`` of every piece. Each round places its longest at least."""
     # No two pieces over half the capacity can share a sequence, so each opens one.
