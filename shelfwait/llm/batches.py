@@ -33,14 +33,14 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
 
 def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str
-) -> Callable[[Column | str], Column]:
-    """A column function that calls ``function`` on chunks of texts, with null given as empty."""
+) -> Callable[[str], Column]:
+    """Applies ``function`` to chunks of the named column of texts, with null given as empty."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows].fill_null("")) for rows in chunks(texts)])
 
     ship_package(spark)
-    return F.arrow_udf(apply, returns)
+    return lambda name: F.arrow_udf(apply, returns)(F.col(name).cast("string"))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

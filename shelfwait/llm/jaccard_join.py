@@ -75,10 +75,11 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
 
     Odd rows are treated as in :func:`jaccard_join`, so each id comes out once at most.
     """
-    others = [name for name in documents.columns if name not in ("doc_id", "text")]
+    columns = [f"`{name}`" for name in documents.columns]
+    others = [name for name in columns if name not in ("`doc_id`", "`text`")]
     unique = one_row_per_id(documents.select("doc_id", "text", *others), "doc_id")
     copies = jaccard_join(unique, width, percent).where("doc_id != component_id").select("doc_id")
-    return unique.join(broadcast_if_few(copies), "doc_id", "left_anti").select(*documents.columns)
+    return unique.join(broadcast_if_few(copies), "doc_id", "left_anti").select(*columns)
 
 
 def screen_sets(texts: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:

@@ -7,7 +7,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from shelfwait.llm.batches import as_lists, as_structs, list_values, text_function
 from shelfwait.llm.boosting import Boosting, Forest
@@ -91,7 +90,7 @@ def _feature_lists(texts: pa.Array) -> pa.ListArray:
 
 def _verdict(documents: DataFrame, rules: Forest) -> Column:
     judge = text_function(documents.sparkSession, partial(_judge, rules=rules), VERDICT_SCHEMA)
-    return judge(F.col("text"))
+    return judge("text")
 
 
 def _judge(texts: pa.Array, rules: Forest) -> pa.StructArray:

@@ -24,6 +24,7 @@ from shelfwait.llm.batches import (
     python_bytes,
     row_sums,
 )
+from shelfwait.llm.corpus import texts_of
 from shelfwait.llm.piece_model import CONTROL, MARKER, PieceModel, without_normalization
 from shelfwait.llm.word_encoder import WordCache, use_threads
 
@@ -59,9 +60,8 @@ def encode_documents(documents: DataFrame, model_file: str, threads: int = 2) ->
                 columns = [batch["doc_id"][rows], ids, parity, same]
                 yield pa.record_batch(columns, names=["doc_id", "ids", "parity", "round_trip"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, ids array<int>, parity boolean, round_trip boolean"
-    return map_batches(texts, encode, schema)
+    return map_batches(texts_of(documents), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:

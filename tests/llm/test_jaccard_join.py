@@ -80,8 +80,9 @@ def test_the_sample_matches_its_sql(spark, sample):
 
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
-    rows = [("x", 2, "same", None, 1), ("y", 1, "SAME", 7, 1), (None, 3, None, 7, 1)]
-    table = frame(spark, "id string, doc_id long, text string, component_id int, row int", rows * 2)
+    rows = [("x", 2, "same", None, []), ("y", 1, "SAME", 7, [(1, 2)]), (None, 3, None, 7, [])]
+    schema = "id string, doc_id long, text string, component_id int, row map<int, int>"
+    table = frame(spark, schema, rows * 2)
     assert sorted(tuples(drop_near_duplicates(table)), key=lambda row: row[1]) == rows[1:]
 
 

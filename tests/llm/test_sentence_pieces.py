@@ -103,6 +103,8 @@ def test_odd_rows_come_back_exactly(spark):
     encoded = encode_documents(table, model)
     assert tuples(decode_documents(encoded.where("parity AND round_trip"), model)) == rows
     assert tuples(decode_documents(encode_documents(documents(spark, []), model), model)) == []
+    untyped = spark.sql("SELECT NULL AS doc_id, NULL AS text")
+    assert tuples(encode_documents(untyped, model)) == [(None, None, True, True)]
 
 
 def test_ids_that_no_text_gives_decode_as_documented():
