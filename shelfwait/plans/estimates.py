@@ -23,6 +23,9 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 5_000
 WAIT_PERCENTS = (50, 90, 99)
 
+# The sketches of the input splits are merged in this many groups first, so no task gets them all.
+MERGE_GROUPS = 256
+
 
 def approx_distinct_patrons(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
@@ -82,11 +85,17 @@ def approx_longest_queues(spark: SparkSession, source: Source, *, one_in: int =
     A frequent-items sketch overstates a count by less than half of that share and never understates
     it, so no such record is missed and none with less than half the share is listed.
     """
-    sketch = F.call_function("approx_top_k", "record_id", F.lit(2 * one_in), F.lit(10 * one_in))
+    tracked = F.lit(10 * one_in)
+    sketch = F.call_function("approx_top_k_accumulate", "record_id", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in))
     return (
         open_catalog(spark, source)["holds"]
         .where(F.isnotnull("record_id"))
-        .agg(sketch.alias("leaders"), F.count("*").alias("total_holds"))
+        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("holds"))
+        .groupBy(F.lit(True))
+        .agg(leaders.alias("leaders"), F.sum("holds").alias("total_holds"))
         .select(F.inline("leaders").alias("record_id", "estimated_holds"), "total_holds")
         .where(F.col("estimated_holds") * one_in >= F.col("total_holds"))
     )
