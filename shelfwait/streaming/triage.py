@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.skew import is_small
 from shelfwait.functions.rules import has_no_supply, ratio_limit
 from shelfwait.operators.demand import record_demand, waiting_holds
 from shelfwait.operators.joins import join_bib
@@ -27,9 +26,6 @@ ALERTS_SCHEMA = (
     "record_id bigint, bib_record_id bigint, threshold_holds bigint, holds_at_alert bigint"
 )
 
-# The arriving holds on one unfillable target are spread over this many join keys.
-ROUTE_LANES = 32
-
 
 def stream_hold_triage(
     spark: SparkSession,
@@ -115,13 +111,11 @@ def stream_no_copy_routing(
     )
     departments = routed_titles(catalog, policy).select("bib_record_id", "sort_to_sheet")
     routes = materialize(join_bib(unfillable, departments, catalog), "routes")
-    # Any title may become hot in the feed, so unless the routes can be broadcast, all are salted.
-    lanes = 1 if is_small(routes) else ROUTE_LANES
-    routes = routes.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+    # Any title may become hot in the feed. This query has no state and joins two plain scans, so
+    # adaptive execution splits whichever keys are hot in each batch.
     routed = (
         waiting_holds(stream.holds)
-        .withColumn("lane", F.pmod(F.hash("id"), F.lit(lanes)))
-        .join(routes, ["record_id", "lane"])
+        .join(routes, "record_id")
         .select("id", "record_id", "bib_record_id", "sort_to_sheet", "placed_gmt")
     )
     return stream.append(routed, "routed_holds", partition_by="sort_to_sheet")

@@ -9,6 +9,7 @@ from datetime import date, datetime
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwait import DOCUMENTED_POLICY
 from shelfwait.jobs import JOBS
@@ -144,6 +145,25 @@ def test_late_holds_cancel_one_surge_and_create_another(spark, empty, arrivals):
     assert surges_after(3) == [(5, date(2025, 1, 3), 3, 0)]
 
 
+def test_a_title_that_is_hot_only_in_the_feed_is_routed_by_several_tasks(spark, arrivals, tmp_path):
+    session = spark.newSession()
+    for setting, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.advisoryPartitionSizeInBytes": "10k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }.items():
+        session.conf.set(f"spark.sql.{setting}", value)
+    library = Library()
+    library.title(1, 0)
+    (hold,) = library.tables["holds"]
+    for file in range(4):
+        arrivals.deliver([hold | {"id": 5_000 * file + n} for n in range(5_000)])
+
+    feed = Feed(str(tmp_path / "feed"))
+    routed = triage.stream_no_copy_routing(session, library.write(tmp_path / "in"), feed=feed)
+    assert [size for _, size in tuples(routed.groupBy(F.input_file_name()).count())] == [5_000] * 4
+
+
 def test_with_an_interval_a_job_keeps_routing_until_it_is_stopped(spark, arrivals, tmp_path):
     library = Library()
     library.title(1, 0, locations=("1paf",))
