@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfwait.distributed.skew import broadcast_if_few, expanding_join, salted_join
 from shelfwait.distributed.tasks import map_batches
+from shelfwait.functions.numbers import quotient_rounded_up, whole_quotient
 from shelfwait.llm import families, shingles
 from shelfwait.llm.batches import text_function
 from shelfwait.llm.corpus import one_row_per_id
@@ -173,10 +174,11 @@ def index_blocks(entries: DataFrame, percent: int) -> DataFrame:
     Only sets at least as large probe an entry, so entries too late even for an equal set stay out.
     """
     size = F.col("size")
+    stretch = whole_quotient(F.monotonically_increasing_id(), F.lit(BLOCK_ENTRIES))
     return (
         entries.where(F.col("position") <= size - _overlap_between(size, size, percent))
         .sortWithinPartitions("shingle", "size", "position", "tile")
-        .withColumn("stretch", _div(F.monotonically_increasing_id(), BLOCK_ENTRIES))
+        .withColumn("stretch", stretch)
         .groupBy("shingle", size.alias("block_size"), "stretch")
         .agg(
             F.min("position").alias("first_position"),
@@ -188,13 +190,9 @@ def index_blocks(entries: DataFrame, percent: int) -> DataFrame:
 
 def _least_overlap(percent: int) -> Column:
     """How many shingles a set of ``size`` has in common with any set that it links with."""
-    return _div(percent * F.col("size") + 99, 100)
+    return quotient_rounded_up(percent * F.col("size"), F.lit(100))
 
 
 def _overlap_between(size: Column, other_size: Column, percent: int) -> Column:
     """How many common shingles link two sets of these sizes."""
-    return _div(percent * (size + other_size) + 99 + percent, 100 + percent)
-
-
-def _div(dividend: Column, divisor: int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
+    return quotient_rounded_up(percent * (size + other_size), F.lit(100 + percent))

@@ -1,11 +1,11 @@
-"""Packing documents into training sequences by best fit, in bulk-synchronous rounds.
+"""Packing documents into training sequences by best fit, in bulk-synchronous steps.
 
-Each round range-sorts the waiting pieces and the open gaps by falling size. Read in that order, a
+Each step range-sorts the waiting pieces and the open gaps by falling size. Read in that order, a
 gap is an opening bracket and a piece a closing one, and matching brackets gives every piece,
 longest first, its successor: the smallest free gap that holds it. The nesting *level* of a bracket
 follows from its rank and a prefix scan over the ranges, so the sweep needs no single task. Pieces
 of one length that want gaps of one size are told apart by rank. The gaps then shrink, and the
-pieces that found none go on to the next round.
+pieces that found none go on to the next step.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def cut_pieces(
 
     A null or empty ``text`` is one piece of ``end_id`` alone, and a text of any length is encoded
     whole. Rows without an id are left out, and rows that share one are one document, with the
-    greatest text. Other columns are ignored.
+    greatest text. Other columns are ignored, and no rows give none.
     """
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -94,7 +94,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Sweep:
-    """The runs of a round in sweep order: at most two per size, and one more per range."""
+    """The runs of a step in sweep order: at most two per size, and one more per range."""
 
     size: np.ndarray
     is_piece: np.ndarray
@@ -133,7 +133,7 @@ class Sweep:
         """Per run: its brackets per row, the level it starts from, and the lowest that is matched.
 
         A gap opens as many brackets as the longest waiting piece fits into it, so that short pieces
-        do not take a round each.
+        do not take a step each.
         """
         longest = self.size[self.is_piece].max()
         brackets = np.where(self.is_piece, 1, np.maximum(self.size // longest, 1))
@@ -154,7 +154,7 @@ def _at_least(per_size: np.ndarray) -> np.ndarray:
 
 
 def _place(sizes: DataFrame, capacity: int, store: Store) -> DataFrame:
-    """``id``, ``size`` and ``sequence`` of every piece. Each round places its longest at least."""
+    """``id``, ``size`` and ``sequence`` of every piece. Each step places its longest at least."""
     # No two pieces over half the capacity can share a sequence, so each opens one.
     opens = 2 * F.col("size") > capacity
     placed = [sizes.where(opens).withColumn("sequence", F.col("id"))]
@@ -168,7 +168,7 @@ def _place(sizes: DataFrame, capacity: int, store: Store) -> DataFrame:
         sweep = Sweep.over(ranked)
         if not sweep.is_piece.any():
             break
-        matched, state = _round(ranked, sweep, capacity, len(placed), store)
+        matched, state = _superstep(ranked, sweep, capacity, len(placed), store)
         placed.append(matched)
     return reduce(DataFrame.unionByName, placed)
 
@@ -182,13 +182,13 @@ def _range_sort(state: DataFrame) -> DataFrame:
     )
 
 
-def _round(
+def _superstep(
     ranked: DataFrame, sweep: Sweep, capacity: int, number: int, store: Store
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The pieces placed in this round, and, if any are left, the pieces and gaps for the next."""
+    """The pieces placed in this step, and, if any are left, the pieces and gaps for the next."""
     spark = ranked.sparkSession
     wanted = sweep.sequences_wanted(capacity)
-    # Empty sequences get negative ids, which no piece has, from a stretch of the round's own.
+    # Empty sequences get negative ids, which no piece has, from a stretch of the step's own.
     empty = spark.range(wanted).select(
         (F.col("id") - (number << 40)).alias("id"),
         F.lit(capacity).alias("size"),
@@ -199,11 +199,11 @@ def _round(
     sweep = sweep.opening(wanted, capacity)
     levels = sweep.levels()
     rank = F.col("place") - F.col("first_place")
-    step = F.when(F.col("is_piece"), -rank - 1).otherwise(rank * F.col("brackets"))
+    shift = F.when(F.col("is_piece"), -rank - 1).otherwise(rank * F.col("brackets"))
     rows = (
         ranked.unionByName(empty)
         .join(F.broadcast(constant_rows(spark, **levels)), list(RUN))
-        .withColumn("level", F.col("depth") + step)
+        .withColumn("level", F.col("depth") + shift)
     )
     matched = store(_match_brackets(rows))
 

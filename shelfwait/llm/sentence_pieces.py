@@ -37,8 +37,9 @@ def encode_documents(documents: DataFrame, model_file: str, threads: int = 2) ->
     """One row per input row: ``doc_id``, the ``ids`` of its whole ``text``, and two checks.
 
     ``parity`` says that the ``sentencepiece`` library normalises the text alike and gives each of
-    its words the same ids. ``round_trip`` says that the ids decode to the very same text, which
-    fails where the model normalises or the text has the metaspace marker itself.
+    its words the same ids. Of overlapping merges with tied scores the first listed wins here, and
+    parity is false where that differs. ``round_trip`` says that the ids decode to the very same
+    text, which fails where the model normalises or the text has the metaspace marker itself.
 
     A null text has null ids and an empty one none; both pass the checks. The names of control
     pieces are ordinary text. Repeated rows and null ids are encoded like any other, other columns

@@ -92,7 +92,7 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark):
         pytest.param([*Random(1).choices(range(1, 70), k=1_000), *[30] * 500], id="hot length"),
     ],
 )
-def test_rounds_pack_about_as_well_as_one_piece_at_a_time(cluster, lengths):
+def test_the_sweeps_pack_about_as_well_as_one_piece_at_a_time(cluster, lengths):
     packed = pack_pieces(frame(cluster, "length int", zip(lengths)), 100)
     places = tuples(packed.select("sequence_id", "offset", "length"))
     assert sorted(length for *_, length in places) == sorted(lengths)
