@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from io import BytesIO
 from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 from zipfile import ZipFile
 
 import numpy as np
@@ -19,7 +20,6 @@ from shelfwait.storage.scratch import scratch_dir
 Batches = Iterator[pa.RecordBatch]
 
 PACKAGE = Path(__file__).resolve().parents[1]
-ARCHIVE = "shelfwait-code.zip"
 
 _shipping = Lock()
 _shipped_to: set[str] = set()
@@ -38,9 +38,9 @@ def ship_package(spark: SparkSession) -> None:
         with ZipFile(content, "w") as archive:
             for module in sorted(PACKAGE.rglob("*.py")):
                 archive.writestr(module.relative_to(PACKAGE.parent).as_posix(), module.read_bytes())
-        folder = Folder(spark, scratch_dir(spark, "code"))
-        folder.add_bytes(ARCHIVE, content.getvalue())
-        context.addPyFile(folder / ARCHIVE)
+        folder, name = Folder(spark, scratch_dir(spark, "code")), f"shelfwait-{uuid4().hex}.zip"
+        folder.add_bytes(name, content.getvalue())
+        context.addPyFile(folder / name)
         _shipped_to.add(context.applicationId)
 
 
