@@ -39,10 +39,21 @@ def cluster(spark: SparkSession) -> SparkSession:
     return session
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
-    """A realistic snapshot of 24,000 holds."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    """A realistic snapshot of 24,000 holds, beside a corpus of 1,000 documents."""
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_sample() -> str:
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -180,8 +180,8 @@ def test_a_database_error_part_way_lands_nothing(spark, messy, database_url, tmp
     assert list(tmp_path.rglob("part-*")) == []
 
 
-def test_reports_from_the_normalised_database(spark, database_url, tmp_path):
-    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def test_reports_from_the_normalised_database(spark, small_sample, database_url, tmp_path):
+    source = small_sample
     for relation, sql in RELATIONS.items():
         rows = spark.createDataFrame(sql_table(source, sql))
         rows.coalesce(1).write.jdbc(database_url, f"circulation.{relation}")
@@ -191,3 +191,10 @@ def test_reports_from_the_normalised_database(spark, database_url, tmp_path):
     snapshot = stored_snapshot(spark, str(tmp_path), date(2025, 3, 1))
     for job in (target_counts, no_copies_report, locations_by_branch):
         assert_same_rows(job(spark, snapshot), stated_table(source, job.__name__))
+
+    second_name = spark.sql("SELECT ascii('a') AS material_property_id, 'Print' AS name")
+    second_name.write.jdbc(database_url, "circulation.material_property_name", mode="append")
+    catalog = database_catalog(spark, Database(database_url), "circulation")
+    with pytest.raises(ValueError, match="material code 'a' has two names"):
+        snapshot_load(spark, catalog, output_dir=str(tmp_path))
+    assert stored_snapshot(spark, str(tmp_path), date(2025, 3, 1)) == snapshot
