@@ -128,7 +128,7 @@ def _turnover(targets: DataFrame, loan_days: float) -> DataFrame:
     """``turnover_days`` per material.
 
     Running loans are on average half over, which gives the loan period. Copies that are overdue or
-    in transit lengthen the round in proportion to their number (Little's law).
+    in transit lengthen the cycle in proportion to their number (Little's law).
     """
     running = F.sum("running_loans")
     period = F.try_divide(2 * F.sum("days_left"), running)
@@ -151,8 +151,8 @@ def _queue_days(order_days: float) -> Column:
     queue, owned, ordered = F.col("queue_length"), F.col("copies"), F.col("on_order")
 
     def with_copies(copies: Column, days_until_free: Column) -> Column:
-        rounds = F.col("turnover_days") * (queue - (copies - 1) / 2)
-        return F.when(copies > 0, F.greatest((days_until_free + rounds) / copies, F.lit(0.0)))
+        turns = F.col("turnover_days") * (queue - (copies - 1) / 2)
+        return F.when(copies > 0, F.greatest((days_until_free + turns) / copies, F.lit(0.0)))
 
     without_order = with_copies(owned, F.col("days_left"))
     with_order = with_copies(owned + ordered, F.col("days_left") + order_days * ordered)

@@ -23,8 +23,8 @@ PATRON, TITLE = "patron_record_id", "bib_record_id"
 # A patron's latest request is held out if they have at least this many.
 MIN_REQUESTS_TO_HOLD_OUT = 3
 
-# Rounds of label propagation. Left to run on, it would pour all titles into one circle.
-ROUNDS = 2
+# Left to run on, label propagation would pour all titles into one circle.
+PROPAGATION_STEPS = 2
 # Added to the patrons of a title, and to the requests of a circle, to distrust thin evidence.
 TITLE_SHRINKAGE = 10
 CIRCLE_SHRINKAGE = 50
@@ -99,7 +99,7 @@ class RequestNetwork:
             .withColumn("circle", F.col(TITLE))
             .withColumn("say", patrons / (patrons + TITLE_SHRINKAGE) ** 1.5)
         )
-        for _ in range(ROUNDS):
+        for _ in range(PROPAGATION_STEPS):
             members = _elect(self.join(titles, TITLE), PATRON).withColumn("say", F.lit(1))
             titles = _elect(self.join(members, PATRON), TITLE)
         return materialize(titles.withColumnRenamed("voters", "patrons"), "circles")

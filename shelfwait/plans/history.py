@@ -83,6 +83,8 @@ class SpellHistory:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._reader = spark.read.schema(SPELLS_SCHEMA)
         self._publication = Publication(spark, path)
+        if self._publication.current() and not self._publication.notes():
+            raise ValueError(f"{path} does not hold open and closed spells apart")
 
     def read(self) -> DataFrame:
         """All spells, open and closed."""
