@@ -86,6 +86,7 @@ def salted_join(
     *,
     spread_by: str | Sequence[str],
     hot: HotKeys | None = None,
+    any_match: bool = False,
 ) -> DataFrame:
     """Return ``rows.join(lookup, on, how)`` without sending a hot key's rows to one task.
 
@@ -97,17 +98,18 @@ def salted_join(
         spread_by: columns of ``rows`` that vary within a key.
         hot: from :func:`find_hot_keys` on columns of the same types as ``on``. By default ``rows``
             is probed, which is cheap only if it is a plain scan.
+        any_match: of several ``lookup`` rows for a key use one, chosen in the join's own shuffle.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched lookup rows of hot keys")
     key = _names(on)
     hot = find_hot_keys(rows, *key) if hot is None else hot
-    if not hot:
-        return rows.join(lookup, key, how)
-    _check_key_types(rows, lookup, key)
-    pieces = _pieces(key, hot)
-    spread = _spread(rows, pieces, _names(spread_by))
-    return spread.join(_repeat(lookup, pieces), [*key, SALT], how).drop(SALT)
+    if hot:
+        _check_key_types(rows, lookup, key)
+        pieces = _pieces(key, hot)
+        rows, lookup = _spread(rows, pieces, _names(spread_by)), _repeat(lookup, pieces)
+        key = [*key, SALT]
+    return rows.join(lookup.dropDuplicates(key) if any_match else lookup, key, how).drop(SALT)
 
 
 def expanding_join(

@@ -85,6 +85,12 @@ def test_a_salted_join_gives_the_plain_result_but_evenly_spread(skewed, lookup,
     assert largest_task_share(salted) < 0.4 < largest_task_share(plain)
 
 
+def test_a_salted_join_can_take_one_of_repeated_lookup_rows(skewed, lookup):
+    twice = lookup.union(lookup)
+    joined = skew.salted_join(skewed, twice, "key", "left", spread_by="id", any_match=True)
+    assert joined.count() == ROWS
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed, lookup):
     with pytest.raises(ValueError, match="full join"):
         skew.salted_join(skewed, lookup, "key", "full", spread_by="id")
