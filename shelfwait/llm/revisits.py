@@ -76,11 +76,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     with workspace(records.sparkSession, "captures") as store:
         revisits = materialize(_judge(_latest_earlier(store(captures))), "revisits")
 
-    # Only this last join moves payloads, each distinct one once.
+    # Payloads are shuffled once, in this last join.
     payloads = records.where(is_full).select(content.alias("content"), "payload")
-    payloads = payloads.dropDuplicates(["content"])
-    joined = salted_join(revisits, payloads, "content", "left", spread_by=["record_id", "date"])
-    return joined.drop("content")
+    return salted_join(
+        revisits, payloads, "content", "left", spread_by=["record_id", "date"], any_match=True
+    ).drop("content")
 
 
 def validators_agree(revisit: Column, original: Column) -> Column:
