@@ -11,16 +11,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.tasks import ship_package
+from shelfwait.distributed.tasks import Batches, map_batches, ship_package
 
 # Texts are worked on about this many bytes at a time, whatever the size of a batch.
 CHUNK_BYTES = 1 << 20
 # What a row counts for besides its text, which bounds the rows of a chunk.
 ROW_BYTES = 1 << 10
 
+# Spark's default lets an Arrow batch of texts grow to 64 MB, of which the executor and its worker
+# each hold several copies outside the heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 CODE_POINTS = 0x110000
 
 
@@ -31,6 +36,18 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send small Arrow batches from now on, unless their size has been chosen."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Map over batches of rows that are as large as texts."""
+    limit_batches(rows.sparkSession)
+    return map_batches(rows, function, schema)
+
+
 def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[str], Column]:
@@ -39,6 +56,7 @@ def text_function(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows].fill_null("")) for rows in chunks(texts)])
 
+    limit_batches(spark)
     ship_package(spark)
     return lambda name: F.arrow_udf(apply, returns)(F.col(name).cast("string"))
 

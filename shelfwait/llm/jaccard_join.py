@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwait.distributed.skew import broadcast_if_few, expanding_join, salted_join
-from shelfwait.distributed.tasks import map_batches
 from shelfwait.functions.numbers import quotient_rounded_up, whole_quotient
 from shelfwait.llm import families, shingles
-from shelfwait.llm.batches import text_function
+from shelfwait.llm.batches import map_texts, text_function
 from shelfwait.llm.corpus import one_row_per_id
 from shelfwait.llm.links import copy_classes, label_rows, link_tiles, tile_key
 from shelfwait.storage.scratch import Store, materialize, workspace
@@ -148,7 +147,7 @@ def gather_families(ranked: DataFrame) -> DataFrame:
         .sortWithinPartitions("sketch", "id")
         .drop("sketch")
     )
-    tiles = map_batches(ordered, families.form_families, families.FAMILY_SCHEMA)
+    tiles = map_texts(ordered, families.form_families, families.FAMILY_SCHEMA)
     return tiles.withColumn("tile", tile_key())
 
 

@@ -17,13 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.tasks import Batches, map_batches
+from shelfwait.distributed.tasks import Batches
 from shelfwait.llm.batches import (
     all_characters,
     as_structs,
     chunks,
     code_points,
     dense_codes,
+    map_texts,
     owners_of,
     scramble,
     text_function,
@@ -115,7 +116,7 @@ def learn_languages(documents: DataFrame, dimensions: int = 2048) -> LanguageMod
     if dimensions < 192 or dimensions % 64:
         raise ValueError("dimensions must be a multiple of 64, and at least 192")
     labelled = documents.select(F.col("lang").cast("string"), "text").dropna()
-    partial_sums = map_batches(
+    partial_sums = map_texts(
         labelled, partial(_bundle_languages, dimensions=dimensions), "lang string, sums array<long>"
     )
     prototypes = (
@@ -128,8 +129,7 @@ def learn_languages(documents: DataFrame, dimensions: int = 2048) -> LanguageMod
         .limit(MAX_LANGUAGES + 1)
         .toArrow()
     )
-    if len(prototypes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has over {MAX_LANGUAGES} values, so it does not name languages")
+    _check_language_count(len(prototypes))
     sums = pc.list_flatten(prototypes["prototype"]).to_numpy().reshape(-1, dimensions)
     return LanguageModel(tuple(prototypes["lang"].to_pylist()), sums.astype(np.float64))
 
@@ -171,8 +171,8 @@ def _lowered_letters() -> np.ndarray:
 
 
 def _bundle_languages(batches: Batches, dimensions: int) -> Batches:
+    sums: dict[str, np.ndarray] = {}
     for batch in batches:
-        sums: dict[str, np.ndarray] = {}
         for rows in chunks(batch["text"]):
             languages = batch["lang"][rows].dictionary_encode()
             trigrams = Trigrams.of(batch["text"][rows])
@@ -180,8 +180,14 @@ def _bundle_languages(batches: Batches, dimensions: int) -> Batches:
             for language, bundle in zip(languages.dictionary.to_pylist(), bundles):
                 if bundle.any():
                     sums[language] = sums.get(language, 0) + bundle.astype(np.int64)
-        if sums:
-            yield pa.record_batch({"lang": list(sums), "sums": list(sums.values())})
+            _check_language_count(len(sums))
+    if sums:
+        yield pa.record_batch({"lang": list(sums), "sums": list(sums.values())})
+
+
+def _check_language_count(count: int) -> None:
+    if count > MAX_LANGUAGES:
+        raise ValueError(f"lang has over {MAX_LANGUAGES} values, so it does not name languages")
 
 
 def _guess(documents: DataFrame, model: LanguageModel) -> Column:

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.tasks import Batches, map_batches
-from shelfwait.llm.batches import as_binaries, chunks, offsets_of, owners_of
+from shelfwait.distributed.tasks import Batches
+from shelfwait.llm.batches import as_binaries, chunks, map_texts, offsets_of, owners_of
 from shelfwait.llm.corpus import one_row_per_id, texts_of
 from shelfwait.llm.word_encoder import worker_encoder
 from shelfwait.session import constant_rows
@@ -54,7 +54,7 @@ def cut_pieces(
                 ids, offsets = encoder.encode_with_end(batch["text"][rows], end_id)
                 yield _pieces(batch["doc_id"][rows], ids, offsets, capacity)
 
-    return map_batches(one_row_per_id(texts_of(documents), "doc_id"), cut, PIECE_SCHEMA)
+    return map_texts(one_row_per_id(texts_of(documents), "doc_id"), cut, PIECE_SCHEMA)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from shelfwait.distributed.tasks import Batches, map_batches
+from shelfwait.distributed.tasks import Batches
 from shelfwait.llm.batches import (
     Words,
     as_binaries,
     byte_values,
     chunks,
+    map_texts,
     offsets_of,
     python_bytes,
     row_sums,
@@ -62,7 +63,7 @@ def encode_documents(documents: DataFrame, model_file: str, threads: int = 2) ->
                 yield pa.record_batch(columns, names=["doc_id", "ids", "parity", "round_trip"])
 
     schema = "doc_id long, ids array<int>, parity boolean, round_trip boolean"
-    return map_batches(texts_of(documents), encode, schema)
+    return map_texts(texts_of(documents), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -81,7 +82,7 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
                 yield pa.record_batch({"doc_id": rows["doc_id"], "text": texts})
 
     lists = encoded.select(F.col("doc_id").cast("long"), "ids")
-    return map_batches(lists, decode, "doc_id long, text string")
+    return map_texts(lists, decode, "doc_id long, text string")
 
 
 class PieceCodec:

@@ -17,7 +17,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from shelfwait.llm.batches import Words, byte_values, offsets_of, python_bytes
 
 # What a worker spends on remembering words, and what Python needs for an entry besides its content.
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 48 << 20
 ENTRY_BYTES = 130
 # Words handed to the tokenizer in one call.
 WORDS_PER_CALL = 2048
