@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfwait.distributed.skew import broadcast_if_few
 from shelfwait.llm import families
 from shelfwait.llm.families import TILE_FIELDS, Family, RankedSet, member_overlaps
 from shelfwait.llm.jaccard_join import candidate_families, drop_near_duplicates, jaccard_join
@@ -48,7 +50,9 @@ def hard_corpus():
     return dict(enumerate(texts, start=-50))
 
 
-def test_no_link_is_lost_or_invented(cluster):
+def test_no_link_is_lost_or_invented_when_nothing_is_broadcast(cluster, monkeypatch):
+    never = partial(broadcast_if_few, most=0)
+    monkeypatch.setattr("shelfwait.llm.jaccard_join.broadcast_if_few", never)
     texts = hard_corpus()
     assert joined(cluster, texts.items()) == jaccard_groups(texts)
 
