@@ -8,7 +8,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,7 +64,7 @@ def near_duplicate_vectors(
 
 
 def gather_tiles(classes: DataFrame, design: Design, cosine: float) -> DataFrame:
-    """Sort the vectors by their nearest direction, and cut runs of close ones into tiles.
+    """Sort the vectors by their nearest direction, and gather close neighbours into tiles.
 
     A tile carries the ``filters`` of all its vectors, so a large group of near copies is joined as
     a few tiles and not as all its pairs.
@@ -81,7 +80,7 @@ def gather_tiles(classes: DataFrame, design: Design, cosine: float) -> DataFrame
     tiles = map_batches(
         located.repartitionByRange(*order).sortWithinPartitions(*order),
         # Two neighbours of one vector are at most twice the threshold's angle apart.
-        partial(_cut_tiles, design=design, run_cosine=2 * cosine**2 - 1),
+        partial(_cut_tiles, design=design, tile_cosine=2 * cosine**2 - 1),
         f"label {types['label']}, length int, ids array<long>, copies array<long>, "
         f"vectors {types['embedding']}, filters array<long>",
     )
@@ -133,19 +132,22 @@ def _locate(batches: Batches, design: Design) -> Batches:
         yield rows.append_column("direction", pa.array(directions))
 
 
-def _cut_tiles(batches: Batches, design: Design, run_cosine: float) -> Batches:
+def _cut_tiles(batches: Batches, design: Design, tile_cosine: float) -> Batches:
     for rows, units in _unit_slices(batches):
-        labels = rows["label"]
-        same_label = pc.equal(labels[1:], labels[:-1]).to_numpy(zero_copy_only=False)
-        continues = same_label & ((units[1:] * units[:-1]).sum(axis=1) >= run_cosine)
-        offsets = np.flatnonzero(np.r_[True, ~continues, True])
+        # A vector joins the first one of its slice that is close to it, which may be itself.
+        labels = rows["label"].dictionary_encode().indices.to_numpy()
+        is_close = (labels[:, None] == labels) & (units @ units.T >= tile_cosine)
+        leaders = (is_close | np.eye(len(rows), dtype=bool)).argmax(axis=1)
+        order = np.argsort(leaders, kind="stable")
+        rows, units = rows.take(order), units[order]
+        offsets = offsets_of(np.unique(leaders, return_counts=True)[1])
 
         members, filters = design(units.shape[1]).decode(units)
         tiles, filters = _distinct_pairs(owners_of(offsets)[members], filters)
         filter_offsets = offsets_of(np.bincount(tiles, minlength=len(offsets) - 1))
         yield pa.record_batch(
             {
-                "label": labels.take(offsets[:-1]),
+                "label": rows["label"].take(offsets[:-1]),
                 "length": rows["length"].take(offsets[:-1]),
                 "ids": as_lists(rows["id"], offsets),
                 "copies": as_lists(rows["copies"], offsets),
