@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwait.distributed.ordering import SLICE
-from shelfwait.distributed.skew import shuffle_partitions
+from shelfwait.distributed.skew import is_small, shuffle_partitions
 from shelfwait.functions.evaluation import evaluated_once
 from shelfwait.session import run_concurrently
 from shelfwait.storage.folder import Folder
@@ -78,9 +78,11 @@ class Workbook:
         order = (SHEET, *self.order, *self.labels)
         if SLICE not in self.rows.columns:
             return self.rows.orderBy(*order)
-        tasks = shuffle_partitions(self.rows.sparkSession)
-        task = F.least(F.col(SLICE), F.lit(tasks - 1))
+        if is_small(self.rows):
+            dealt = self.rows.coalesce(1)
+        else:
+            tasks = shuffle_partitions(self.rows.sparkSession)
+            dealt = self.rows.repartitionById(tasks, F.least(F.col(SLICE), F.lit(tasks - 1)))
         # A constant sheet would be folded out of the order. The writer would then sort by sheet
         # itself, and that sort would replace this one.
-        dealt = self.rows.repartitionById(tasks, task)
         return dealt.withColumn(SHEET, evaluated_once(F.col(SHEET))).sortWithinPartitions(*order)

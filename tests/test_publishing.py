@@ -61,9 +61,11 @@ def test_system_wide_sheet_has_its_labels_and_order(cluster, sample, tmp_path):
     assert [(row[3], row[5]) for row in rows] == expected
 
 
-def test_ninety_day_sheet_has_its_labels_and_order(cluster, sample, tmp_path):
-    report = reports.ninety_day_report(cluster, sample, output_dir=str(tmp_path))
-    header, rows = published(cluster, tmp_path, "90_day_holds")["90_day_holds"]
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_ninety_day_sheet_has_its_labels_and_order(request, session, sample, tmp_path):
+    spark = request.getfixturevalue(session)
+    report = reports.ninety_day_report(spark, sample, output_dir=str(tmp_path))
+    header, rows = published(spark, tmp_path, "90_day_holds")["90_day_holds"]
 
     assert header == [name.removeprefix("count_") for name in report.columns[:-1]]
     rank_of = dict(tuples(report.select("bib_num", "sort_rank")))
