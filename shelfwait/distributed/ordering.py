@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.skew import is_small, shuffle_partitions
+from shelfwait.distributed.skew import is_small, max_pieces, shuffle_partitions
 from shelfwait.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -71,6 +71,20 @@ def number_rows(
     return numbered.drop(SLICE)
 
 
+def stack_amounts(rows: DataFrame, group: str, member: str, amount: str) -> DataFrame:
+    """Lay each group's amounts end to end from 0, and add the ``start`` of every row's.
+
+    The order is arbitrary, but the same for a task that is run again. ``member`` tells the rows of
+    a group apart, and rows without a group are dropped.
+    """
+    sliced = rows.withColumn(SLICE, F.pmod(F.xxhash64(member), max_pieces(rows.sparkSession)))
+    pieces = sliced.groupBy(group, SLICE).agg(F.sum(amount).alias(amount))
+    across = F.sum(amount).over(Window.partitionBy(group).orderBy(SLICE)) - F.col(amount)
+    within = F.sum(amount).over(Window.partitionBy(group, SLICE).orderBy(member)) - F.col(amount)
+    carried = sliced.join(pieces.select(group, SLICE, across.alias("start")), [group, SLICE])
+    return carried.withColumn("start", F.col("start") + within).drop(SLICE)
+
+
 def rank_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name``: one plus the number of rows, of all, that come strictly earlier in ``order``.
 

@@ -88,6 +88,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         queues.hold_fill_estimates,
         queues.shelf_pull_list,
         branches.branch_supply_balance,
+        branches.copy_transfers,
         demand.branch_demand_cube,
         demand.top_titles_per_branch,
         demand.wait_profile_by_material,

@@ -48,6 +48,12 @@ def queue_copies(items: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def shelf_offers(catalog: Catalog) -> DataFrame:
+    """Pair each queue (``record_id``) with the copies (``item_record_id``) on a shelf that fit."""
+    shelved = circulating_items(catalog).where(F.isnull("loans"))
+    return queue_copies(shelved, catalog).select("record_id", "item_record_id")
+
+
 def estimate_fills(
     catalog: Catalog, report_date: date, policy: Policy, loan_days: int
 ) -> DataFrame:

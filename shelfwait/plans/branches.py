@@ -8,12 +8,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwait.distributed.skew import is_small, salted_join
+from shelfwait.operators.assignment import assign_copies
 from shelfwait.operators.demand import waiting_holds
 from shelfwait.operators.joins import join_pickup
+from shelfwait.operators.queues import shelf_offers
+from shelfwait.operators.transfers import assign_nearest_copies
 from shelfwait.operators.triage import held_targets, target_copies
 from shelfwait.policy import DEFAULT_REPORT_DATE, RUNNING_POLICY, Policy
-from shelfwait.sources.catalog import Catalog, Source, open_catalog
-from shelfwait.storage.scratch import materialize
+from shelfwait.sources.catalog import Catalog, Source, open_catalog, open_checked_catalog
+from shelfwait.storage.publication import Publication
+from shelfwait.storage.scratch import materialize, scratch_dir
+from shelfwait.storage.sheets import SHEET, Workbook
+
+TRANSFER_TABLES = (
+    "holds",
+    "item_record",
+    "record_link",
+    "checkout",
+    "item_location",
+    "branch_location",
+)
+SENDING_LISTS = "sending_lists"
+UNKNOWN_BRANCH = "unknown"
+SENDING_LABELS = {
+    "id": "hold",
+    "record_id": "requested record",
+    "item_record_id": "copy",
+    "from_branch": "from branch",
+    "to_branch": "to branch",
+    "needs_trip": "needs trip",
+}
 
 
 def branch_supply_balance(
@@ -55,6 +79,36 @@ def branch_supply_balance(
     )
 
 
+def copy_transfers(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
+) -> DataFrame:
+    """Choose the shelf copies for waiting holds so that the fewest travel between branches.
+
+    The holds served are those of the pull list, so older ones keep their priority; only their
+    copies are chosen anew. A copy ``needs_trip`` unless ``from_branch`` and ``to_branch`` are known
+    and equal, and the number of trips is the least possible. Publishes ``sending_lists``, with one
+    sheet per sending branch and one for copies whose branch is unknown. A rerun replaces them all.
+    """
+    catalog = open_checked_catalog(spark, source, *TRANSFER_TABLES)
+    offers = materialize(shelf_offers(catalog), "offers")
+    holds = join_pickup(waiting_holds(catalog["holds"]), catalog).select(
+        "id", "record_id", "placed_gmt", F.col("branch_code_num").alias("to_branch")
+    )
+    served = materialize(assign_copies(holds, offers).drop("item_record_id"), "served")
+    shelves = item_branches(catalog).toDF("item_record_id", "from_branch")
+    located = salted_join(offers, shelves, "item_record_id", "left", spread_by="record_id")
+    transfers = assign_nearest_copies(served, materialize(located, "located"))
+    transfers = materialize(transfers.select(*SENDING_LABELS), "transfers")
+
+    sheet = F.coalesce(F.col("from_branch").cast("string"), F.lit(UNKNOWN_BRANCH))
+    order = [F.col("needs_trip"), F.col("to_branch")]
+    rows = transfers.withColumn(SHEET, sheet)
+    lists = Workbook(SENDING_LISTS, [UNKNOWN_BRANCH], rows, order, SENDING_LABELS)
+    with Publication(spark, output_dir or scratch_dir(spark, "transfers")).publish() as draft:
+        lists.write(draft.path_for(lists.name))
+    return transfers
+
+
 def item_branches(catalog: Catalog) -> DataFrame:
     """``branch_code_num`` of each copy (``child_record_id``) shelved at a known location."""
     key = "location_code"

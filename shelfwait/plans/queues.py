@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwait.distributed.ordering import number_rows
 from shelfwait.operators.assignment import assign_copies
 from shelfwait.operators.demand import waiting_holds
-from shelfwait.operators.queues import circulating_items, estimate_fills, queue_copies, queue_order
+from shelfwait.operators.queues import estimate_fills, queue_order, shelf_offers
 from shelfwait.policy import DEFAULT_REPORT_DATE, RUNNING_POLICY, Policy
 from shelfwait.sources.catalog import Source, open_catalog
 
@@ -56,6 +56,5 @@ def shelf_pull_list(spark: SparkSession, source: Source) -> DataFrame:
     Holds on a title, on a volume and on a single copy all compete for the same copies.
     """
     catalog = open_catalog(spark, source)
-    shelved = circulating_items(catalog).where(F.isnull("loans"))
     holds = waiting_holds(catalog["holds"]).select(*QUEUE_COLUMNS)
-    return assign_copies(holds, queue_copies(shelved, catalog)).drop("placed_gmt")
+    return assign_copies(holds, shelf_offers(catalog)).drop("placed_gmt")

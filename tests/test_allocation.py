@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from datetime import datetime, timedelta
 from fractions import Fraction
 from random import Random
@@ -16,26 +15,9 @@ from shelfwait.operators import assignment
 from shelfwait.operators.purchasing import spend_budget
 from shelfwait.plans.queues import hold_fill_estimates, shelf_pull_list
 from shelfwait.session import constant_rows
-from tests.support.compare import sql_table, stated_table, tuples
+from tests.support.compare import tuples
 from tests.support.library import LONG_AGO, Library
-
-
-def pull_one_at_a_time(source):
-    items = tuples(stated_table(source, "item_due_times"))
-    shelf = {item for item, status, loans, _ in items if status == "-" and not loans}
-    children = defaultdict(set)
-    for parent, child, link_type, _ in tuples(sql_table(source, "FROM record_link")):
-        if link_type in ("bib_item", "volume_item"):
-            children[parent].add(child)
-
-    holds = stated_table(source, "unflagged_holds")
-    holds = holds.sort_by([("placed_gmt", "ascending"), ("id", "ascending")])
-    pulled = []
-    for hold, record, pickup in tuples(holds.select(["id", "record_id", "pickup_location_code"])):
-        if fitting := shelf & (children[record] | {record}):
-            shelf.remove(min(fitting))
-            pulled.append((hold, record, pickup, min(fitting)))
-    return sorted(pulled)
+from tests.support.shelves import pull_one_at_a_time
 
 
 @pytest.mark.parametrize("data", ["sample", "messy"])
