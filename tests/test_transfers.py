@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import combinations, product
 from pathlib import Path
 from random import Random
 from unittest.mock import Mock
@@ -175,6 +175,29 @@ def test_flow_is_sent_back_where_that_is_cheaper(spark, monkeypatch, arcs_per_ta
     assert sorted(tuples(solved)) == sorted(expected)
 
 
+def test_joins_reach_the_same_costs_as_a_task(spark, monkeypatch):
+    random, arcs = Random(5), []
+    for network in range(40):
+        nodes = [f"{network}:{name}" for name in "abcd"]
+        arcs += [(network, SOURCE, node, random.randint(1, 4), 0) for node in nodes[:2]]
+        arcs += [(network, node, SINK, 4, 6) for node in nodes[:2]]
+        for tail, head in [*combinations(nodes, 2), *product(nodes[2:], [SINK])]:
+            arcs.append((network, tail, head, random.randint(1, 3), random.randint(0, 3)))
+
+    def costs():
+        spent, surplus = Counter(), Counter()
+        for arc in cheapest_flows(spark.createDataFrame(arcs, ARCS)).collect():
+            assert 0 <= arc.flow <= arc.capacity
+            spent[arc.network] += arc.cost * arc.flow
+            surplus.update({arc.head: arc.flow, arc.tail: -arc.flow})
+        assert +surplus == {SINK: sum(arc[3] for arc in arcs if arc[1] == SOURCE)}
+        return spent
+
+    in_tasks = costs()
+    monkeypatch.setattr(flows, "ARCS_PER_TASK", 1)
+    assert costs() == in_tasks
+
+
 @pytest.mark.parametrize("arcs_per_task", [100, 1])
 def test_supply_without_a_way_to_the_sink_is_an_error(spark, monkeypatch, arcs_per_task):
     monkeypatch.setattr(flows, "ARCS_PER_TASK", arcs_per_task)
