@@ -196,6 +196,7 @@ def test_a_missing_column_fails_every_publishing_job_and_leaves_the_old_stage(sp
         "report_stages_sql",
         "title_count_ledger",
         "duplicate_title_merge",
+        "copy_transfers",
         "approx_distinct_patrons",
         *(name for name in JOBS if name.startswith("stream_")),
     ):
