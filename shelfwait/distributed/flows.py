@@ -2,8 +2,8 @@
 
 Two steps alternate until everything has reached the sink. Every node learns its distance to the
 sink over the ways that have room, by cost and then by hops. Surpluses then move along shortest ways
-as far as they can. Each arc has a way back, which undoes its flow and refunds the cost. As flow only
-ever takes shortest ways, no cheaper rerouting is left at the end (Goldberg and Tarjan, "Finding
+as far as they can. Each arc has a way back, which undoes its flow and refunds the cost. As flow
+only takes shortest ways, no cheaper rerouting is left at the end (Goldberg and Tarjan, "Finding
 minimum-cost circulations by successive approximation", 1990, here with exact distances).
 
 Networks that fit a task take these steps on arrays, a whole batch of them together. Larger ones
