@@ -5,21 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwait.distributed.skew import attach_group_totals
 from shelfwait.llm.corpus import fold_of, read_table, tokenizer_path
 from shelfwait.llm.embedding_dedup import near_duplicate_vectors
 from shelfwait.llm.jaccard_join import jaccard_join
 from shelfwait.llm.language_id import LanguageModel, identify_languages, learn_languages
+from shelfwait.llm.license_scan import labels_of, scan_licenses
+from shelfwait.llm.license_templates import BASE_PHRASES
 from shelfwait.llm.packing import cut_pieces, pack_pieces
 from shelfwait.llm.quality_rules import fit_quality_rules, judge_quality
 from shelfwait.llm.quality_votes import choose_voters, score_quality
 from shelfwait.llm.sentence_pieces import encode_documents
 from shelfwait.llm.sharding import SHARD_COLUMNS, assign_shards, write_shards
-from shelfwait.storage.scratch import scratch_dir
+from shelfwait.llm.vector_codes import encode_vectors, fit_codebooks
+from shelfwait.llm.vectors import as_doubles, common_dimensions, is_finite
+from shelfwait.llm.whitening import Whitening, fit_whitening, identity_error, whiten
+from shelfwait.storage.scratch import materialize, scratch_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 SHARD_BYTES = 64 << 20
+WHITENED_COMPONENTS = 8
+# Embeddings are whitened in their fixed-point form: so many steps to 1, counted from an offset.
+FIXED_POINT_STEPS = 1024
+FIXED_POINT_OFFSET = 100_000
 
 
 def similar_documents(spark: SparkSession, source: str) -> DataFrame:
@@ -91,5 +101,95 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Each usable vector's leading whitened coordinates, a row per ``component`` from 1.
+
+    Entries count in their fixed-point form x. Over the ``n`` vectors, whose sum is S, ``deviation``
+    is the squared length of ``n * x - S``: exact, or null if it does not fit 64 bits. ``explained``
+    is the component's share of the variance, and ``identity_error`` checks the whole result. Odd
+    rows are treated as in :func:`fit_whitening`.
+    """
+    vectors = read_table(spark, source, "embeddings").select("vec_id", as_doubles("embedding"))
+    dimensions = common_dimensions(vectors, "embedding")
+    levels = F.transform(
+        "embedding", lambda entry: F.floor(entry * FIXED_POINT_STEPS) + float(FIXED_POINT_OFFSET)
+    )
+    usable = vectors.where((F.size("embedding") == dimensions) & is_finite("embedding"))
+    fixed = usable.withColumn("embedding", levels)
+    whitening = fit_whitening(fixed, components=WHITENED_COMPONENTS, dimensions=dimensions)
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return (
+        whiten(fixed, whitening)
+        .select("vec_id", _deviation(whitening).alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(whitening.count).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "place").alias("explained"),
+            F.lit(identity_error(fixed, whitening)).alias("identity_error"),
+        )
+    )
+
+
+def compressed_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Each usable vector's 16-byte ``code`` in hex and its ``error``, with the codebooks' digest.
+
+    ``label_error`` adds up the errors of the vector's ``label``, null being one, to show which
+    labels the codebooks serve badly; it is null if it does not fit 64 bits. Odd rows are treated as
+    in :func:`fit_codebooks`.
+    """
+    embeddings = read_table(spark, source, "embeddings")
+    codebooks = fit_codebooks(embeddings)
+    encoded = encode_vectors(embeddings, codebooks)
+    # Within a struct, a null label is a key like any other.
+    encoded = encoded.select("vec_id", "code", "error", F.struct("label").alias("group"))
+    codes = materialize(encoded, "codes").where(F.isnotnull("code"))
+    label_error = F.try_sum("error").alias("label_error")
+    return attach_group_totals(codes, "group", label_error, spread_by="vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's licences, and how often and where it has one of the base phrases.
+
+    ``base_labels`` come from those phrases alone, and ``labels`` adds those of all other templates.
+    Both are empty text if there are none. Odd rows are treated as in :func:`scan_licenses`.
+    """
+    scanned = scan_licenses(read_table(spark, source, "documents"))
+    is_base = F.filter("notices", lambda notice: notice["template"] < len(BASE_PHRASES))
+    base = F.col("base")
+    return scanned.withColumn("base", is_base).select(
+        "doc_id",
+        "n_words",
+        F.aggregate(base["places"], F.lit(0).cast("long"), lambda a, b: a + b).alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["last_word"]).alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union("labels", base["label"])), ",").alias("labels"),
+        "score",
+    )
+
+
+def _deviation(whitening: Whitening) -> Column:
+    # Sums of whole numbers are exact in doubles up to this size, and unknown beyond.
+    totals = [int(total) if abs(total) < 2**53 else None for total in whitening.totals]
+    offsets = F.zip_with(
+        F.col("embedding").try_cast("array<long>"),
+        F.array(*[F.lit(total).cast("long") for total in totals]).cast("array<long>"),
+        lambda level, total: F.try_subtract(F.try_multiply(level, F.lit(whitening.count)), total),
+    )
+    return F.aggregate(
+        offsets, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x))
+    )
+
+
 def _language_test_fold() -> Column:
     return fold_of("doc_id", 5) == 0

@@ -1,4 +1,4 @@
-"""The two similarity joins stated in plain DuckDB SQL, which ignores scale, as a check on them."""
+"""Operators stated a second time in plain DuckDB SQL, which ignores scale, as a check on them."""
 
 from __future__ import annotations
 
@@ -70,3 +70,56 @@ SELECT
 FROM reach
 GROUP BY vec_id
 """
+
+_NEAREST_ENTRIES = """(
+    SELECT vec_id, part, min((distance, entry))[2] AS entry, min(distance) AS error
+    FROM (
+        SELECT vec_id, part, entry, sum((level - value) * (level - value)) AS distance
+        FROM levels JOIN {codebooks} USING (part, place)
+        GROUP BY ALL
+    )
+    GROUP BY ALL
+)"""
+
+_MOVED_ENTRIES = f"""(
+    SELECT part, entry, place, coalesce(mean, value) AS value
+    FROM {{codebooks}}
+    LEFT JOIN (
+        SELECT part, entry, place, floor(sum(level) / count(*))::BIGINT AS mean
+        FROM levels JOIN {_NEAREST_ENTRIES} USING (vec_id, part)
+        GROUP BY ALL
+    ) USING (part, entry, place)
+)"""
+
+COMPRESSED_EMBEDDINGS_SQL = f"""
+WITH placed AS (
+    SELECT vec_id, len(embedding) // 16 AS width, unnest(range(len(embedding))) AS place,
+        unnest(embedding)::DOUBLE AS component
+    FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(part), false) FOR part IN embedding])
+),
+levels AS MATERIALIZED (
+    SELECT vec_id, place // width AS part, place, floor(256 * component)::BIGINT AS level
+    FROM placed
+),
+seeded AS (
+    SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, level AS value
+    FROM levels
+    QUALIFY entry < 64
+),
+moved_once AS {_MOVED_ENTRIES.format(codebooks="seeded")},
+moved_twice AS {_MOVED_ENTRIES.format(codebooks="moved_once")},
+coded AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(error) AS error
+    FROM {_NEAREST_ENTRIES.format(codebooks="moved_twice")}
+    GROUP BY ALL
+)
+SELECT
+    vec_id,
+    code,
+    error::BIGINT AS error,
+    (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(value, ',' ORDER BY part, entry, place)) FROM moved_twice)
+        AS codebooks_sha256
+FROM coded JOIN (SELECT vec_id, label FROM embeddings) USING (vec_id)
+"""

@@ -8,6 +8,7 @@ import string
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from itertools import combinations
+from pathlib import Path
 from typing import TypeVar
 
 import duckdb
@@ -47,6 +48,16 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
     return frame(spark, "doc_id long, text string", rows)
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return frame(spark, "vec_id long, embedding array<double>, label int", rows)
+
+
+def corpus_folder(folder: Path, **tables: DataFrame) -> str:
+    for name, rows in tables.items():
+        pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def column_by_id(source: str, table: str, column: str) -> dict[int, object]:
     rows = pq.read_table(f"{source}/{table}.parquet")
     return dict(zip(rows["doc_id"].to_pylist(), rows[column].to_pylist()))
