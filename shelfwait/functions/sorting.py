@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The order that readers expect: Unicode's root collation, blind to case and accents.
+# Spark also has those of single languages, such as "sv_CI_AI".
+READERS_ORDER = "UNICODE_CI_AI"
 
-def nulls_last(*names: str) -> list[Column]:
+
+def collated(name: str, collation: str | None) -> Column:
+    """The named column under a collation. Without one, texts are ordered by code point."""
+    return F.collate(name, collation) if collation else F.col(name)
+
+
+def nulls_last(*names: str, collation: str | None = None) -> list[Column]:
     """Keys that sort the named columns ascending, each with its nulls at the end."""
-    return [key for name in names for key in (F.isnull(name), F.col(name))]
+    return [key for name in names for key in (F.isnull(name), collated(name, collation))]
 
 
 def first_by(value: Column | str, *keys: Column | str, where: Column | None = None) -> Column:

@@ -1,13 +1,16 @@
-"""The rows of the three hold reports, from triaged targets, and the order they are listed in."""
+"""The rows of the three hold reports, from triaged targets, and the order they are listed in.
+
+A report's ``more`` are columns of the targets to keep, such as the date if they have several.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.skew import is_small
+from shelfwait.distributed.key_filter import KeyFilter
 from shelfwait.functions.numbers import display_ratio, holds_ratio
-from shelfwait.functions.sorting import nulls_last
+from shelfwait.functions.sorting import collated, nulls_last
 from shelfwait.operators import titles
 from shelfwait.operators.joins import join_bib, join_material
 from shelfwait.operators.triage import COUNTS, total_copies
@@ -27,21 +30,14 @@ DETAIL_TABLES = {
 def details_of(targets: DataFrame, catalog: Catalog) -> Catalog:
     """The catalog to describe the stored ``targets`` from.
 
-    If their table is small enough to broadcast, the details of all other records are dropped at the
-    scan. Otherwise the whole tables are reduced and joined, which gives the same rows.
+    The details of other records are dropped at the scan: by the targets' ids if these can be
+    broadcast, and else by a Bloom filter of them. The few strangers that pass join no target.
     """
-    if not is_small(targets):
-        return catalog
-    ids = targets.select("record_id").union(targets.select("bib_record_id"))
-
-    def keep(table: str, rows: DataFrame) -> DataFrame:
-        key = DETAIL_TABLES.get(table)
-        return rows.join(F.broadcast(ids.toDF(key)), key, "left_semi") if key else rows
-
-    return catalog.narrow(keep)
+    wanted = KeyFilter(targets.select("record_id").union(targets.select("bib_record_id")))
+    return catalog.sifted(wanted, DETAIL_TABLES)
 
 
-def system_wide_rows(targets: DataFrame, catalog: Catalog) -> DataFrame:
+def system_wide_rows(targets: DataFrame, catalog: Catalog, *more: str) -> DataFrame:
     """Targets with too many holds per copy, once per different volume statement.
 
     A material without a name is not listed, and rows that look alike merge even across targets.
@@ -61,6 +57,7 @@ def system_wide_rows(targets: DataFrame, catalog: Catalog) -> DataFrame:
             F.col("best_title_norm").alias("title_norm"),
             F.col("bib_call_number").alias("call_number"),
             *COUNTS,
+            *more,
         )
         .distinct()
         .withColumn("ratio_holds_to_copies", ratio)
@@ -68,12 +65,12 @@ def system_wide_rows(targets: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def system_wide_order() -> list[Column]:
+def system_wide_order(collation: str | None = None) -> list[Column]:
     """Shelf order within each material name."""
-    return nulls_last("media_type", "call_number", "title_norm", "vol")
+    return nulls_last("media_type", "call_number", "title_norm", "vol", collation=collation)
 
 
-def ninety_day_rows(targets: DataFrame, catalog: Catalog) -> DataFrame:
+def ninety_day_rows(targets: DataFrame, catalog: Catalog, *more: str) -> DataFrame:
     """Targets with copies and an aged hold, once per volume statement, repeats included."""
     return _with_title_and_volumes(targets, NINETY_DAY, catalog).select(
         "bib_num",
@@ -87,15 +84,16 @@ def ninety_day_rows(targets: DataFrame, catalog: Catalog) -> DataFrame:
         "over_90_not_os",
         "over_90_os",
         *COUNTS,
+        *more,
     )
 
 
-def ninety_day_order() -> list[Column]:
+def ninety_day_order(collation: str | None = None) -> list[Column]:
     """Title order within each material code."""
-    return nulls_last("media_type", "title_norm")
+    return nulls_last("media_type", "title_norm", collation=collation)
 
 
-def no_copies_rows(targets: DataFrame, catalog: Catalog, policy: Policy) -> DataFrame:
+def no_copies_rows(targets: DataFrame, catalog: Catalog, policy: Policy, *more: str) -> DataFrame:
     """Targets that nothing can fill, one row each, with what a buyer needs and the department."""
     return _with_buying_details(targets, catalog, policy).select(
         "record_id",
@@ -117,12 +115,13 @@ def no_copies_rows(targets: DataFrame, catalog: Catalog, policy: Policy) -> Data
         "bib_locations",
         "abbv_bib_locations",
         *COUNTS,
+        *more,
     )
 
 
-def no_copies_order() -> list[Column]:
+def no_copies_order(collation: str | None = None) -> list[Column]:
     """The longest queues first within each department."""
-    return [F.col("sort_to_sheet"), -F.col("count_active_holds")]
+    return [collated("sort_to_sheet", collation), -F.col("count_active_holds")]
 
 
 def report_stages(targets: DataFrame, catalog: Catalog, policy: Policy) -> dict[str, DataFrame]:

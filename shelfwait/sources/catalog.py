@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwait.distributed.key_filter import KeyFilter
 from shelfwait.distributed.skew import HotKeys, find_hot_keys_of
 from shelfwait.session import run_concurrently
 from shelfwait.sources.schemas import DECLARED, SchemaMismatch, conform
@@ -50,9 +51,13 @@ class Catalog:
         other._hot_keys = self._hot_keys | {name: {} for name in tables}
         return other
 
-    def narrow(self, keep: Callable[[str, DataFrame], DataFrame]) -> Catalog:
-        """The rows that ``keep`` leaves of each table. Hot keys stay those of the whole tables."""
-        other = Catalog(self.spark, lambda name: keep(name, self[name]))
+    def sifted(self, wanted: KeyFilter, keys: Mapping[str, str]) -> Catalog:
+        """This catalog with some tables sifted on a column. Hot keys stay those of the whole."""
+
+        def open_table(name: str) -> DataFrame:
+            return wanted.sift(self[name], keys[name]) if name in keys else self[name]
+
+        other = Catalog(self.spark, open_table)
         other._hot_keys, other._whole = self._hot_keys, self._whole
         return other
 
