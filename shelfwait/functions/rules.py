@@ -6,7 +6,7 @@ Hold, item and order predicates read the columns of their source table by name.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,25 +39,45 @@ def wanted_from() -> Column:
     return effective_time(F.col("placed_gmt"), F.col("delay_days"))
 
 
+def may_be_active(patron_type: Column, policy: Policy) -> Column:
+    """A local hold counts as demand once it is due."""
+    thawed = ~F.col("is_frozen") | patron_type.isin(*policy.frozen_exempt_patron_types)
+    return patron_type.isin(*policy.active_patron_types) & thawed
+
+
+def is_due_at_once(policy: Policy) -> Column:
+    """The hold has no delay that would keep it from counting."""
+    return F.lit(policy.count_delayed_holds) | (F.coalesce("delay_days", F.lit(0)) == 0)
+
+
+def is_due(report_date: date, policy: Policy) -> Column:
+    """The hold has no delay that matters, or that has run out."""
+    return is_due_at_once(policy) | (wanted_from() <= wall_clock(report_date))
+
+
 def is_active_hold(patron_type: Column, report_date: date, policy: Policy) -> Column:
     """A local hold counts as demand."""
-    thawed = ~F.col("is_frozen") | patron_type.isin(*policy.frozen_exempt_patron_types)
-    active = patron_type.isin(*policy.active_patron_types) & thawed
-    if policy.count_delayed_holds:
-        return active
-    undelayed = F.coalesce("delay_days", F.lit(0)) == 0
-    return active & (undelayed | (wanted_from() <= wall_clock(report_date)))
+    return may_be_active(patron_type, policy) & is_due(report_date, policy)
+
+
+def aged_cutoff(report_date: date, policy: Policy) -> datetime:
+    """The latest start of a wait that is too long. Ages are rounded, so half a day less does."""
+    return age_cutoff(report_date, policy.aged_after_days - 0.5)
+
+
+def stale_cutoff(report_date: date, policy: Policy) -> datetime:
+    """The latest due or dispatch time for which a copy is given up."""
+    return age_cutoff(report_date, policy.stale_after_days)
 
 
 def is_aged_hold(report_date: date, policy: Policy) -> Column:
-    """The hold has been wanted for too long. Ages are rounded, so half a day short is enough."""
-    return wanted_from() <= wall_clock(age_cutoff(report_date, policy.aged_after_days - 0.5))
+    """The hold has been wanted for too long."""
+    return wanted_from() <= wall_clock(aged_cutoff(report_date, policy))
 
 
 def is_stale(moment: Column, report_date: date, policy: Policy) -> Column:
     """A due or dispatch time lies so far back that the copy is given up; false for null."""
-    cutoff = age_cutoff(report_date, policy.stale_after_days)
-    return moment.isNotNull() & (moment <= wall_clock(cutoff))
+    return moment.isNotNull() & (moment <= wall_clock(stale_cutoff(report_date, policy)))
 
 
 def active_copy_count(

@@ -12,12 +12,21 @@ from shelfwait.operators.joins import join_bib, join_patron, join_record
 from shelfwait.policy import BIB, BIB_VOLUME, VOLUME, Policy
 from shelfwait.sources.catalog import Catalog
 
+# The counts of :func:`record_demand` that decide a record's report.
+DEMAND = ("waiting_holds", "count_active_holds", "aged_holds")
+
 
 def waiting_holds(holds: DataFrame) -> DataFrame:
     """The holds that stand in a queue: on a record, local and not frozen."""
     return holds.where(is_unflagged() & F.isnotnull("record_id"))
 
 
+def counted_holds(holds: DataFrame, policy: Policy) -> DataFrame:
+    """The waiting holds, and the frozen ones too if ``policy`` lets any of those count."""
+    wanted = is_local_request() if policy.frozen_exempt_patron_types else is_unflagged()
+    return holds.where(wanted & F.isnotnull("record_id"))
+
+
 def volume_parent(catalog: Catalog) -> DataFrame:
     """Each linked volume (``record_id``) with its ``parent_bib``: the smallest, of several."""
     volumes = catalog.links(BIB_VOLUME).groupBy(F.col("child_record_id").alias("record_id"))
@@ -79,18 +88,13 @@ def record_demand(catalog: Catalog, report_date: date, policy: Policy, *more: Co
     Only ``count_active_holds`` depends on the patron. ``waiting_holds``, the aged counts and the
     oldest and newest date cover every unfrozen local hold. ``more`` are further aggregates.
     """
-    wanted = is_local_request() if policy.frozen_exempt_patron_types else is_unflagged()
     waiting = ~F.col("is_frozen")
-    holds = (
-        catalog["holds"]
-        .where(wanted & F.isnotnull("record_id"))
-        .withColumns(
-            {
-                "aged": waiting & is_aged_hold(report_date, policy),
-                "outreach": F.col("pickup_location_code") == policy.outreach_pickup,
-                "hold_date": F.when(waiting, F.col("placed_gmt").cast("date")),
-            }
-        )
+    holds = counted_holds(catalog["holds"], policy).withColumns(
+        {
+            "aged": waiting & is_aged_hold(report_date, policy),
+            "outreach": F.col("pickup_location_code") == policy.outreach_pickup,
+            "hold_date": F.when(waiting, F.col("placed_gmt").cast("date")),
+        }
     )
     aged, outreach = F.col("aged"), F.col("outreach")
     return (
