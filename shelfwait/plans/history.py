@@ -1,23 +1,23 @@
-"""Jobs that keep stored tables over time: dated lists, spells on a report, and running demand."""
+"""The reports over time: dated lists, their turnover, spells on a report, and running demand."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwait.functions.times import wall_clock
 from shelfwait.operators.demand import waiting_holds
-from shelfwait.operators.triage import COUNTS, TRIAGE_TABLES, triage
-from shelfwait.policy import RUNNING_POLICY, Policy
+from shelfwait.operators.timeline import listed_by_date, triage_timeline
+from shelfwait.operators.triage import TRIAGE_TABLES
+from shelfwait.policy import DEFAULT_REPORT_DATE, REPORTS, RUNNING_POLICY, Policy
 from shelfwait.session import run_concurrently
-from shelfwait.sources.catalog import Source, open_checked_catalog
+from shelfwait.sources.catalog import Source, open_catalog, open_checked_catalog
 from shelfwait.storage.publication import Publication
 from shelfwait.storage.scratch import materialize, scratch_dir
-from shelfwait.storage.tables import KeyedTable
+from shelfwait.storage.tables import BatchedTable
 
 # The dates that are filled when none are given: three month starts, up to the default report date.
 DEFAULT_HISTORY_DATES = (date(2025, 1, 1), date(2025, 2, 1), date(2025, 3, 1))
@@ -50,13 +50,83 @@ def report_history_backfill(
     """Store which targets were on which report on past dates, from the holds placed before each.
 
     Every date has its own folder and commit. Dates that are already stored are skipped, so a
-    stopped backfill resumes where it was; ``redo`` recomputes them. Returns those dates' history.
+    stopped backfill resumes where it was; ``redo`` recomputes them. However many dates are
+    missing, the source is read once. Returns the history of all ``report_dates``.
     """
     output_dir = output_dir or scratch_dir(spark, "history")
     listed = _backfill(spark, source, report_dates, policy, output_dir, redo=redo)
     return reduce(DataFrame.union, listed.values())
 
 
+def daily_list_turnover(
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_date: date | None = None,
+    last_date: date = DEFAULT_REPORT_DATE,
+    policy: Policy = RUNNING_POLICY,
+) -> DataFrame:
+    """Show day by day how today's open holds built up the three reports, per material.
+
+    A day's reports come from the holds placed before it. Every day, report and material of any
+    target has a row, with the listed ``targets``, how many entered and left since the day before,
+    and their holds and copies. By default there are 365 days. The source is read once for all.
+    """
+    first_date = first_date or last_date - timedelta(days=364)
+    length = (last_date - first_date).days + 1
+    if length < 1:
+        raise ValueError(f"the first date, {first_date}, is after the last")
+    days = [first_date + timedelta(days=n) for n in range(-1, length)]
+    catalog = open_catalog(spark, source)
+
+    in_order, report = Window.partitionBy("record_id").orderBy("step"), F.col("report")
+    stock = {
+        "targets": F.lit(1),
+        "active_holds": F.col("count_active_holds"),
+        "active_copies": F.col("count_active_copies"),
+        "aged_holds": F.col("aged_holds"),
+    }
+    # A run of days adds its values on its first day and takes them back after its last.
+    ends = F.posexplode(F.array("step", "until")).alias("is_over", "day")
+    changes = (
+        triage_timeline(catalog, days, policy)
+        .withColumn("enters", ~report.eqNullSafe(F.lag(report).over(in_order)))
+        .withColumn("leaves", ~report.eqNullSafe(F.lead(report).over(in_order)))
+        .select("*", ends)
+        .groupBy("bcode2", "report", "day")
+        .agg(
+            F.count_if(F.expr("enters AND is_over = 0")).alias("targets_entered"),
+            F.count_if(F.expr("leaves AND is_over = 1")).alias("targets_left"),
+            *[F.sum((1 - 2 * F.col("is_over")) * value).alias(n) for n, value in stock.items()],
+        )
+    )
+    changes = materialize(changes, "turnover")
+    grid = (
+        changes.select("bcode2")
+        .distinct()
+        .withColumn("report", F.explode(F.lit(list(REPORTS))))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(length))))
+    )
+    so_far = Window.partitionBy("bcode2", "report").orderBy("day")
+    return (
+        grid.join(changes, grid.columns, "left")
+        .fillna(0)
+        .withColumns({name: F.sum(name).over(so_far) for name in stock})
+        .where("day > 0")
+        .select(
+            F.date_add(F.lit(days[0]), "day").alias("report_date"),
+            "bcode2",
+            "report",
+            "targets",
+            "targets_entered",
+            "targets_left",
+            "active_holds",
+            "active_copies",
+            "aged_holds",
+        )
+    )
+
+
 def report_spells_merge(
     spark: SparkSession,
     source: Source,
@@ -148,32 +218,31 @@ def merge_hold_batches(
 
     ``batches`` gives each batch's id and holds; a hold belongs to one batch. They may come in any
     order and any number of times: a batch appears whole or not at all, and one that is already in
-    is skipped, also after a restart. Returns the table.
+    is skipped, also after a restart. A batch stores only its own totals, which the table adds to
+    the others, so it costs the same however large the table is. Returns the table.
     """
     root = output_dir or scratch_dir(spark, "demand")
-    table = KeyedTable(spark, f"{root}/target_demand", DEMAND_SCHEMA, ["record_id"])
+    table = BatchedTable(spark, f"{root}/target_demand", DEMAND_SCHEMA, _add_up_demand)
     for batch_id, holds in batches:
-        waiting = waiting_holds(holds)
-        arrived = waiting.groupBy("record_id").agg(
+        arrived = waiting_holds(holds).groupBy("record_id").agg(
             F.count("*").alias("hold_count"),
             F.min("placed_gmt").alias("oldest_placed"),
             F.max("placed_gmt").alias("newest_placed"),
             F.lit(1).alias("batches"),
         )
-        merged = (
-            arrived.unionByName(table.read(keys=waiting))
-            .groupBy("record_id")
-            .agg(
-                F.sum("hold_count").alias("hold_count"),
-                F.min("oldest_placed").alias("oldest_placed"),
-                F.max("newest_placed").alias("newest_placed"),
-                F.sum("batches").alias("batches"),
-            )
-        )
-        table.upsert(merged, batch_id)
+        table.add(arrived, batch_id)
     return table.read()
 
 
+def _add_up_demand(batches: DataFrame) -> DataFrame:
+    return batches.groupBy("record_id").agg(
+        F.sum("hold_count").alias("hold_count"),
+        F.min("oldest_placed").alias("oldest_placed"),
+        F.max("newest_placed").alias("newest_placed"),
+        F.sum("batches").cast("int").alias("batches"),
+    )
+
+
 def _backfill(
     spark: SparkSession,
     source: Source,
@@ -186,15 +255,17 @@ def _backfill(
     if not report_dates:
         raise ValueError("give at least one report date")
     catalog = open_checked_catalog(spark, source, *TRIAGE_TABLES)
+    days = sorted(set(report_dates))
+    stores = {day: Publication(spark, f"{output_dir}/history/report_date={day}") for day in days}
+    reader = spark.read.schema(LISTED_SCHEMA)
+    if missing := [day for day in days if redo or LISTED_OUTPUT not in stores[day].current()]:
+        by_date = scratch_dir(spark, "lists")
+        lists = listed_by_date(catalog, missing, policy).select(*reader.parquet().columns)
+        lists.hint("rebalance", "report_date").write.parquet(by_date, "append", "report_date")
+        lists = reader.parquet(by_date)
 
-    def stored_list(day: date) -> DataFrame:
-        store = Publication(spark, f"{output_dir}/history/report_date={day}")
-        if redo or LISTED_OUTPUT not in store.current():
-            holds = catalog["holds"].where(F.col("placed_gmt") < wall_clock(day))
-            listed = triage(catalog.replace(holds=holds), day, policy).where(F.isnotnull("report"))
-            columns = F.lit(day).alias("report_date"), "record_id", "report", *COUNTS, "aged_holds"
-            store.replace_table(LISTED_OUTPUT, listed.select(*columns))
-        return spark.read.schema(LISTED_SCHEMA).parquet(store.path_of(LISTED_OUTPUT))
+        def publish(day: date) -> None:
+            stores[day].replace_table(LISTED_OUTPUT, lists.where(F.col("report_date") == day))
 
-    days = sorted(set(report_dates))
-    return dict(zip(days, run_concurrently(spark, stored_list, days), strict=True))
+        run_concurrently(spark, publish, missing)
+    return {day: reader.parquet(store.path_of(LISTED_OUTPUT)) for day, store in stores.items()}

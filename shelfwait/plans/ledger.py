@@ -29,7 +29,10 @@ from shelfwait.sources.catalog import Catalog, Source, open_checked_catalog
 from shelfwait.storage.folder import Folder
 from shelfwait.storage.publication import Publication
 from shelfwait.storage.scratch import materialize, scratch_dir
-from shelfwait.storage.tables import BUCKET, MIN_BUCKETS
+
+BUCKET = "key_bucket"
+# A ledger has as many buckets as the session has shuffle partitions, and at least this many.
+MIN_BUCKETS = 16
 
 LEDGER_OUTPUT = "ledger"
 LEDGER_SCHEMA = (

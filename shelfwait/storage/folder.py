@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+DRAFT_PREFIX = "_draft-"
+SETTINGS_FILE = "_settings.txt"
+
 
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
@@ -22,6 +25,10 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._file_system.exists(self._hadoop_path(self / name))
 
+    def uri(self) -> str:
+        """The path with its file system, which no working directory or warehouse changes."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """Sorted names of the entries; none if the folder does not exist."""
         if not self._file_system.exists(self._location):
@@ -29,6 +36,10 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._hadoop_path(self / name))
         try:
@@ -41,7 +52,7 @@ class Folder:
 
     def add_bytes(self, name: str, content: bytes) -> None:
         """Add a small file that readers see either complete or not at all."""
-        draft = self._hadoop_path(self / f"_draft-{uuid4().hex}")
+        draft = self._hadoop_path(self / f"{DRAFT_PREFIX}{uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
             stream.write(content)
@@ -50,6 +61,18 @@ class Folder:
         if not self._file_system.rename(draft, self._hadoop_path(self / name)):
             raise OSError(f"could not create {self / name}")
 
+    def pin_settings(self, **settings: object) -> None:
+        """Note what the results in this folder depend on, or check it against the earlier note.
+
+        Raises:
+            ValueError: if the folder has been begun with other settings, or with unknown ones.
+        """
+        wanted = "".join(f"{name} = {value!r}\n" for name, value in sorted(settings.items()))
+        if all(name.startswith(DRAFT_PREFIX) for name in self.names()):
+            self.add_text(SETTINGS_FILE, wanted)
+        elif SETTINGS_FILE not in self or self.read_text(SETTINGS_FILE) != wanted:
+            raise ValueError(f"{self.path} was begun with other settings; use a new folder")
+
 
 class NewFolder(Folder):
     """A uniquely named folder made by this run: the only kind that the library ever removes."""
@@ -59,6 +82,10 @@ class NewFolder(Folder):
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._file_system.mkdirs(self._location)
 
+    def rename(self, path: str) -> None:
+        if not self._file_system.rename(self._location, self._hadoop_path(path)):
+            raise OSError(f"could not create {path}")
+
     def discard(self) -> None:
         self._file_system.delete(self._location, True)
 

@@ -1,58 +1,70 @@
-"""Parquet tables that grow by batches, each of which goes in exactly once."""
+"""Parquet tables that grow by batches, each of which goes in exactly once and reads no other."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.skew import shuffle_partitions
+from shelfwait.distributed.key_filter import KeyFilter
 from shelfwait.storage.folder import Folder
 from shelfwait.storage.publication import Publication
 
 VERSION = "_version"
-BUCKET = "key_bucket"
 
-# A new table has as many buckets as the session has shuffle partitions, and at least this many.
-MIN_BUCKETS = 16
+# Turns the rows of several batches, or its own results for them, into the rows that they amount to.
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """Makes adding an append."""
+    return rows
+
+
+def newest_by(*key: str) -> Combine:
+    """Makes adding an upsert: a batch replaces all earlier rows of the keys that it contains."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        recency = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(VERSION)))
+        return rows.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+
+    return combine
 
 
 @dataclass
 class _Layout:
-    """What a commit says about a table. ``parts`` has the buckets that each part still serves."""
+    """What a commit says about a table. ``part_bytes`` lists the oldest part first."""
 
-    buckets: int
     version: int = 0
     batches: list[str] = field(default_factory=list)
-    parts: dict[str, list[int]] = field(default_factory=dict)
+    part_bytes: dict[str, int] = field(default_factory=dict)
 
 
 class BatchedTable:
     """A table to which each batch adds a part, published atomically under the batch's id.
 
-    Parts are laid out by a hash bucket of the key, and a batch reads and writes only the buckets
-    of its own keys. A bucket that has come to lie in more than ``max_parts`` is folded into one.
+    Readers ``combine`` the parts. To keep these few, the latest are folded into one once they make
+    up ``fold_ratio`` times the largest among them. So small batches never touch a large part.
 
     Args:
         numbered: batch ids are rising numbers, as in a stream, so only the latest is remembered.
     """
 
-    max_parts = 16
+    fold_ratio = 8
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
-        key: Sequence[str],
+        combine: Combine = unchanged,
         numbered: bool = False,
     ) -> None:
         self._spark = spark
         self._publication = Publication(spark, path)
-        self._key = list(key)
+        self._combine = combine
         self._numbered = numbered
         # An empty relation that the optimizer can see through, dropping every join with it.
         no_row = F.lit(None).cast(f"struct<{schema}, {VERSION} int>").alias("row")
@@ -68,97 +80,50 @@ class BatchedTable:
         return str(batch_id) in self.batches()
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of the keys that occur in ``keys``."""
-        layout = self._layout()
-        if keys is None or not layout.parts:
-            rows = self._scan(self._folders(layout, range(layout.buckets)))
-        else:
-            touched = {row[0] for row in keys.select(self._bucket(layout)).distinct().collect()}
-            rows = self._scan(self._folders(layout, touched))
-            rows = rows.join(keys.select(*self._key).distinct(), self._key, "left_semi")
-        return (self._combine(rows) if len(layout.parts) > 1 else rows).drop(VERSION)
-
-    def _add(self, rows: DataFrame, batch_id: object) -> None:
+        """The current rows, or only those with an id in ``keys``: a stored table of one column."""
+        parts = list(self._publication.current().values())
+        rows = self._scan(parts)
+        if keys is not None and parts:
+            rows = KeyFilter(keys).select(rows, *keys.columns)
+        return (self._combine(rows) if len(parts) > 1 else rows).drop(VERSION)
+
+    def add(self, rows: DataFrame, batch_id: object) -> None:
+        """Add the combined ``rows`` of one batch. A batch that is already in is ignored."""
         if batch_id in self:
             return
-        layout = self._layout()
-        added, folded = f"part-{layout.version}", f"fold-{layout.version}"
-        rows = rows.withColumn(VERSION, F.lit(layout.version)).to(self._empty.schema)
+        layout, paths = self._layout(), self._publication.current()
         with self._publication.publish() as draft:
-            touched = self._write(rows, layout, draft.path_for(added))
-            depths = Counter(bucket for buckets in layout.parts.values() for bucket in buckets)
-            crowded = {bucket for bucket in touched if depths[bucket] >= self.max_parts}
-            if crowded:
-                folders = self._folders(layout, crowded) + _within(draft.path_for(added), crowded)
-                self._write(self._combine(self._scan(folders)), layout, draft.path_for(folded))
-
-            served = layout.parts | {added: touched}
-            served = {part: set(buckets) - crowded for part, buckets in served.items()}
-            served[folded] = crowded
-            draft.withdrawn = {part for part, buckets in served.items() if not buckets}
-            layout.parts = {part: sorted(buckets) for part, buckets in served.items() if buckets}
+
+            def write(kind: str, part: DataFrame) -> None:
+                name = f"{kind}-{layout.version}"
+                paths[name] = draft.path_for(name)
+                stamped = part.withColumn(VERSION, F.lit(layout.version)).to(self._empty.schema)
+                stamped.write.parquet(paths[name])
+                layout.part_bytes[name] = Folder(self._spark, paths[name]).size()
+
+            write("part", rows)
+            if outgrown := self._outgrown(layout.part_bytes):
+                write("fold", self._combine(self._scan([paths[name] for name in outgrown])))
+            for name in outgrown:
+                draft.withdrawn.add(name)
+                del layout.part_bytes[name]
             layout.batches = [*([] if self._numbered else layout.batches), str(batch_id)]
             layout.version += 1
             draft.notes = asdict(layout)
 
-    def _write(self, rows: DataFrame, layout: _Layout, path: str) -> list[int]:
-        """Write a folder per bucket, a large bucket from several tasks, and return the buckets."""
-        bucketed = rows.withColumn(BUCKET, self._bucket(layout)).hint("rebalance", BUCKET)
-        bucketed.write.partitionBy(BUCKET).parquet(path)
-        names = (name.partition(f"{BUCKET}=") for name in Folder(self._spark, path).names())
-        return [int(bucket) for *_, bucket in names if bucket]
+    def _outgrown(self, part_bytes: dict[str, int]) -> list[str]:
+        names, sizes = zip(*part_bytes.items(), strict=True)
+        for first in range(len(sizes) - 1):
+            if sum(sizes[first:]) >= self.fold_ratio * max(sizes[first:]):
+                return list(names[first:])
+        return []
 
     def _layout(self) -> _Layout:
-        if notes := self._publication.notes():
-            return _Layout(**notes)
-        if outputs := self._publication.current():
-            raise ValueError(f"{min(outputs.values())} is not part of a bucketed table")
-        return _Layout(max(MIN_BUCKETS, shuffle_partitions(self._spark)))
-
-    def _bucket(self, layout: _Layout) -> Column:
-        key = [F.col(name).cast(self._empty.schema[name].dataType) for name in self._key]
-        return F.pmod(F.xxhash64(*key), F.lit(layout.buckets))
-
-    def _folders(self, layout: _Layout, wanted: Collection[int]) -> list[str]:
-        return [
-            folder
-            for part, path in self._publication.current().items()
-            for folder in _within(path, (each for each in layout.parts[part] if each in wanted))
-        ]
+        notes, outputs = self._publication.notes(), self._publication.current()
+        if outputs and "part_bytes" not in notes:
+            raise ValueError(f"{min(outputs.values())} has another layout; rebuild it elsewhere")
+        return _Layout(**notes)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(self._empty.schema)
         return reader.parquet(*folders) if folders else self._empty
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        """The rows of several parts that are still current."""
-        return rows
-
-
-class FirstSeenTable(BatchedTable):
-    """An append-only table in which a key is written once, by the first batch that has it."""
-
-    max_parts = 64
-
-    def append_new(self, rows: DataFrame, batch_id: object) -> None:
-        """Append the rows whose keys are not in yet. A batch that is already in is ignored."""
-        self._add(rows.join(self.read(keys=rows), self._key, "left_anti"), batch_id)
-
-
-class KeyedTable(BatchedTable):
-    """A table in which a batch replaces all earlier rows of the keys that it contains.
-
-    A batch writes only its own rows, and readers take each key's newest ones.
-    """
-
-    def upsert(self, rows: DataFrame, batch_id: object) -> None:
-        """Insert new keys and replace known ones. A batch that is already in is ignored."""
-        self._add(rows, batch_id)
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        recency = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc(VERSION)))
-        return rows.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
-
-
-def _within(part: str, buckets: Iterable[int]) -> list[str]:
-    return [f"{part}/{BUCKET}={bucket}" for bucket in buckets]

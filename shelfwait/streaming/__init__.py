@@ -2,6 +2,7 @@
 
 Each job keeps its checkpoint and its results under ``output_dir`` and returns the stored result.
 Run again with the same folder, it continues where it stopped, losing and repeating nothing. Holds
-can arrive weeks late and all of them count, so no job sets a watermark. What grows with the holds
-is therefore kept in stored tables rather than in the executors' state.
+can arrive weeks late and all of them count, so no job sets a watermark. What a job must remember
+therefore grows with the holds. It lies in Spark's RocksDB state store, where a batch looks up and
+logs only its own keys.
 """

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwait.functions.times import hour_start
+from shelfwait.functions.times import EPOCH, hour_start
 from shelfwait.operators.sessions import merge_visits, visit_pieces
 from shelfwait.sources.catalog import Source
-from shelfwait.storage.tables import FirstSeenTable, KeyedTable
+from shelfwait.storage.tables import newest_by
 from shelfwait.streaming.feed import DEFAULT_FEED, Feed, HoldStream
 
 HOURS_SCHEMA = (
@@ -23,6 +24,8 @@ SESSIONS_SCHEMA = (
 )
 DAYS_SCHEMA = "record_id bigint, surge_day date, day_holds bigint, prior_week_holds bigint"
 
+WEEK = 7
+
 
 def stream_pickup_hourly(
     spark: SparkSession, source: Source, *, feed: Feed = DEFAULT_FEED, output_dir: str | None = None
@@ -33,7 +36,7 @@ def stream_pickup_hourly(
     """
     slot = ["pickup_location_code", "hour_start"]
     stream = HoldStream(spark, source, feed, output_dir, "pickup_hourly")
-    hours = stream.table(KeyedTable, "hours", HOURS_SCHEMA, slot)
+    hours = stream.table("hours", HOURS_SCHEMA, newest_by(*slot))
     counts = (
         stream.holds.where(F.isnotnull("placed_gmt"))
         .withColumn("hour_start", hour_start(F.col("placed_gmt")))
@@ -43,7 +46,7 @@ def stream_pickup_hourly(
             F.count_if(F.col("is_ir") | F.col("is_ill")).alias("inter_library"),
         )
     )
-    stream.upsert(counts, hours)
+    stream.fill(hours, counts)
     return hours.read()
 
 
@@ -52,22 +55,25 @@ def stream_request_dedup(
 ) -> DataFrame:
     """Pass on each patron's request for a record once, dropping the repeats that inflate queues.
 
-    A repeat may come at any later time, so the requests passed on are themselves the memory. A
-    batch is reduced to one hold per request before it is shuffled, so a flood of repeats is cheap.
+    A repeat may come at any later time, so every request stays in the state. A batch is reduced to
+    one hold per request before it is shuffled, so a flood of repeats is cheap.
     """
     request = ["patron_record_id", "record_id"]
     stream = HoldStream(spark, source, feed, output_dir, "request_dedup")
-    passed_on = stream.table(FirstSeenTable, "requests", REQUESTS_SCHEMA, request)
-
-    def merge(holds: DataFrame, batch_id: int) -> None:
-        firsts = (
-            holds.dropna(subset=request)
-            .groupBy(*request)
-            .agg(F.min("id").alias("id"), F.min_by("placed_gmt", "id").alias("placed_gmt"))
+    passed_on = stream.table("requests", REQUESTS_SCHEMA)
+    # In a stream the current time is that of the batch, also when the batch is repeated.
+    firsts = (
+        stream.holds.dropna(subset=request)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*request)
+        .agg(
+            F.min("id").alias("id"),
+            F.min_by("placed_gmt", "id").alias("placed_gmt"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
-        passed_on.append_new(firsts, batch_id)
-
-    stream.for_each_batch(merge)
+        .where("is_new")
+    )
+    stream.fill(passed_on, firsts)
     return passed_on.read()
 
 
@@ -81,18 +87,14 @@ def stream_patron_sessions(
 ) -> DataFrame:
     """Group each patron's holds into visits, to spot bulk requesting and bundle pickups.
 
-    A pause of more than ``gap_minutes`` ends a visit. A late hold may join two visits into one, so
-    a batch rewrites the visits of the patrons that it touches.
+    A pause of more than ``gap_minutes`` ends a visit. A late hold may join two visits into one.
+    Visits can be joined in any order, so this job needs no state: a batch adds its own visits, and
+    the table joins those that touch.
     """
     gap = timedelta(minutes=gap_minutes)
-    stream = HoldStream(spark, source, feed, output_dir, "patron_sessions")
-    sessions = stream.table(KeyedTable, "sessions", SESSIONS_SCHEMA, ["patron_record_id"])
-
-    def merge(holds: DataFrame, batch_id: int) -> None:
-        pieces = sessions.read(keys=holds).unionByName(visit_pieces(holds, gap))
-        sessions.upsert(merge_visits(pieces, gap), batch_id)
-
-    stream.for_each_batch(merge)
+    stream = HoldStream(spark, source, feed, output_dir, "patron_sessions", gap=gap)
+    sessions = stream.table("sessions", SESSIONS_SCHEMA, partial(merge_visits, gap=gap))
+    stream.fill(sessions, stream.holds, lambda holds: merge_visits(visit_pieces(holds, gap), gap))
     return sessions.read()
 
 
@@ -106,24 +108,29 @@ def stream_demand_surges(
 ) -> DataFrame:
     """Flag the days on which a record got ``min_holds`` or more, and more than in the week before.
 
-    A late hold may create or cancel a surge, so a batch rewrites the daily counts of the records
-    that it touches.
+    A late hold may create or cancel a surge. The state has a record's daily counts by calendar
+    week, each with those of the week before it, so a hold changes two rows and these suffice to
+    judge every day that it bears on.
     """
-    stream = HoldStream(spark, source, feed, output_dir, "demand_surges")
-    days = stream.table(KeyedTable, "days", DAYS_SCHEMA, ["record_id"])
-    by_day = Window.partitionBy("record_id").orderBy(F.unix_date("surge_day"))
-    prior_week = F.coalesce(F.sum("day_holds").over(by_day.rangeBetween(-7, -1)), F.lit(0))
-
-    def merge(holds: DataFrame, batch_id: int) -> None:
-        arrived = holds.select("record_id", F.col("placed_gmt").cast("date"), F.lit(1)).dropna()
-        counted = (
-            days.read(keys=holds)
-            .select("record_id", "surge_day", "day_holds")
-            .union(arrived)
-            .groupBy("record_id", "surge_day")
-            .agg(F.sum("day_holds").alias("day_holds"))
-        )
-        days.upsert(counted.withColumn("prior_week_holds", prior_week), batch_id)
-
-    stream.for_each_batch(merge)
-    return days.read().where(F.col("day_holds") >= min_holds).where("day_holds > prior_week_holds")
+    stream = HoldStream(spark, source, feed, output_dir, "demand_surges", min_holds=min_holds)
+    busy_days = stream.table("days", DAYS_SCHEMA, newest_by("record_id", "surge_day"))
+    day, start = F.unix_date(F.col("placed_gmt").cast("date")), F.col("week_start")
+    own_week = day - F.pmod(day, F.lit(WEEK))
+    daily = F.array(*[F.count_if(F.col("offset") == n) for n in range(-WEEK, WEEK)])
+
+    def judged(weekday: int) -> Column:
+        *before, own = (F.col("daily")[weekday + n] for n in range(WEEK + 1))
+        surge_day = F.date_add(F.lit(EPOCH), start + weekday).alias("surge_day")
+        return F.struct(surge_day, own.alias("day_holds"), sum(before).alias("prior_week_holds"))
+
+    days = (
+        stream.holds.dropna(subset=["record_id", "placed_gmt"])
+        .withColumn("week_start", F.explode(F.array(own_week, own_week + WEEK)))
+        .withColumn("offset", day - start)
+        .groupBy("record_id", "week_start")
+        .agg(daily.alias("daily"))
+        .select("record_id", F.inline(F.array(*map(judged, range(WEEK)))))
+    )
+    # Counts only rise, so a day that has been stored is stored again whenever it changes.
+    stream.fill(busy_days, days.where(F.col("day_holds") >= max(min_holds, 1)))
+    return busy_days.read().where("day_holds > prior_week_holds")

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from shelfwait.sources.catalog import Catalog, Source, open_checked_catalog, table_file
 from shelfwait.sources.schemas import SCHEMAS
+from shelfwait.storage.folder import Folder, NewFolder
+from shelfwait.storage.publication import Publication
 from shelfwait.storage.scratch import scratch_dir
-from shelfwait.storage.tables import BatchedTable, KeyedTable
-
-Table = TypeVar("Table", bound=BatchedTable)
+from shelfwait.storage.tables import BatchedTable, Combine, unchanged
+from shelfwait.streaming.state import for_each_batch_of, start_query
 
 # By default Spark skips a file that is dated a week before the newest. A late file must count.
 MAX_FILE_AGE = "36500d"
@@ -40,10 +42,20 @@ DEFAULT_FEED = Feed()
 
 
 class HoldStream:
-    """The arriving ``holds`` of one job, with the folder for its checkpoint and results."""
+    """The arriving ``holds`` of one job, its queries, and the folder for checkpoints and results.
+
+    Args:
+        settings: what the job's results depend on. A restart with others is refused.
+    """
 
     def __init__(
-        self, spark: SparkSession, source: Source, feed: Feed, output_dir: str | None, job: str
+        self,
+        spark: SparkSession,
+        source: Source,
+        feed: Feed,
+        output_dir: str | None,
+        job: str,
+        **settings: object,
     ) -> None:
         if feed.folder is None and isinstance(source, Catalog):
             raise ValueError("a source given as a catalog needs a feed folder")
@@ -51,51 +63,81 @@ class HoldStream:
             open_checked_catalog(spark, source, "holds")
         self._spark = spark
         self._feed = feed
-        self._root = f"{output_dir or scratch_dir(spark, 'stream')}/{job}"
+        self._root = Folder(spark, f"{output_dir or scratch_dir(spark, 'stream')}/{job}")
+        self._root.pin_settings(job=job, **settings)
+        self._writers: dict[str, DataStreamWriter] = {}
         # Written as a pattern, the table may be a single file as well as a folder.
         location = feed.folder or f"{source}/{{{table_file('holds')}}}"
-        self.holds = (
-            spark.readStream.schema(SCHEMAS["holds"])
-            .options(maxBytesPerTrigger=feed.bytes_per_batch, maxFileAge=MAX_FILE_AGE)
-            .parquet(location)
-        )
-
-    def path(self, name: str) -> str:
-        """Where the job keeps ``name``."""
-        return f"{self._root}/{name}"
+        self.holds = self._arrivals(location, SCHEMAS["holds"])
 
-    def table(self, kind: type[Table], name: str, schema: str, key: Sequence[str]) -> Table:
+    def table(self, name: str, schema: str, combine: Combine = unchanged) -> BatchedTable:
         """A stored table of the job, to which the stream's numbered batches are added."""
-        return kind(self._spark, self.path(name), schema, key, numbered=True)
-
-    def for_each_batch(self, merge: Callable[[DataFrame, int], None]) -> None:
-        """Call ``merge`` with each batch of holds and its id, which a repeated batch keeps."""
-        self._run(self.holds.writeStream.foreachBatch(merge))
-
-    def upsert(self, aggregates: DataFrame, table: KeyedTable) -> None:
-        """Write the changed rows of a streaming aggregation to ``table``."""
-
-        def write(changed: DataFrame, batch_id: int) -> None:
+        return BatchedTable(self._spark, self._root / name, schema, combine, numbered=True)
+
+    def preloaded(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table as a stream that arrives whole in the first batch. No restart builds it again."""
+        stored = Publication(self._spark, self._root / name)
+        if not stored.current():
+            with stored.publish() as draft:
+                draft.notes = {"schema": draft.write_table(name, build()).schema.toDDL()}
+        return self._spark.readStream.schema(stored.notes()["schema"]).parquet(stored.path_of(name))
+
+    def relayed(
+        self, name: str, schema: str, step: Callable[..., DataFrame], **streams: DataFrame
+    ) -> DataFrame:
+        """A stream of what ``step`` makes of each batch of the ``streams``, which it gets by name.
+
+        Without a watermark a query can have one aggregation only, so the step is a query of its
+        own. It hands a batch on exactly once by renaming a folder, which must be atomic.
+        """
+        folder = Folder(self._spark, self._root / name)
+
+        def hand_on(batch_id: int, **rows: DataFrame) -> None:
+            if (batch := f"batch-{batch_id}") not in folder:
+                staged = NewFolder(self._spark, folder.path, "staged")
+                step(**rows).write.mode("append").parquet(staged.path)
+                staged.rename(folder / batch)
+
+        self._writers[f"{name}_checkpoint"] = for_each_batch_of(streams, hand_on)
+        return self._arrivals(folder / "batch-*/*.parquet", schema)
+
+    def fill(self, table: BatchedTable, rows: DataFrame, step: Combine = unchanged) -> None:
+        """Run the job, adding to ``table`` what ``step`` makes of each batch of ``rows``.
+
+        A batch of an aggregation has the rows that it touched. The step must read its input once.
+        """
+
+        def write(batch: DataFrame, batch_id: int) -> None:
             if batch_id in table:
                 # A repeated batch must still be computed, so that its state is committed.
-                changed.write.format("noop").mode("append").save()
-            table.upsert(changed, batch_id)
+                batch.write.format("noop").mode("append").save()
+            table.add(step(batch), batch_id)
 
-        self._run(aggregates.writeStream.outputMode("update").foreachBatch(write))
+        self.run(rows.writeStream.outputMode("update").foreachBatch(write))
 
     def append(self, rows: DataFrame, name: str, partition_by: str) -> DataFrame:
-        """Append streaming ``rows`` exactly once to a Parquet folder, and return all it holds."""
-        path = self.path(name)
-        self._run(rows.writeStream.format("parquet").partitionBy(partition_by).option("path", path))
+        """Run the job, appending ``rows`` exactly once to a Parquet folder, and read that."""
+        path = self._root / name
+        self.run(rows.writeStream.format("parquet").partitionBy(partition_by).option("path", path))
         return self._spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
-    def _run(self, writer: DataStreamWriter) -> None:
-        if self._feed.interval:
-            writer = writer.trigger(processingTime=self._feed.interval)
-        else:
-            writer = writer.trigger(availableNow=True)
-        query = writer.option("checkpointLocation", self.path("checkpoint")).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    def run(self, last: DataStreamWriter) -> None:
+        """Run the job's queries: in turn, or with an interval side by side until one ends."""
+        with ExitStack() as running:
+            queries = []
+            for checkpoint, writer in (self._writers | {"checkpoint": last}).items():
+                writer = writer.option("checkpointLocation", self._root / checkpoint)
+                if self._feed.interval:
+                    writer = writer.trigger(processingTime=self._feed.interval)
+                else:
+                    writer = writer.trigger(availableNow=True)
+                queries.append(start_query(self._spark, writer))
+                running.callback(queries[-1].stop)
+                if not self._feed.interval:
+                    queries[-1].awaitTermination()
+            while not any(query.awaitTermination(timeout=1) for query in queries):
+                pass
+
+    def _arrivals(self, location: str, schema: StructType | str) -> DataFrame:
+        limits = {"maxBytesPerTrigger": self._feed.bytes_per_batch, "maxFileAge": MAX_FILE_AGE}
+        return self._spark.readStream.schema(schema).options(**limits).parquet(location)

@@ -7,21 +7,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwait.functions.rules import has_no_supply, ratio_limit
-from shelfwait.operators.demand import record_demand, waiting_holds
+from shelfwait.functions.rules import exceeds_ratio, has_no_supply, ratio_limit, report_for
+from shelfwait.operators.demand import DEMAND, record_demand, waiting_holds
 from shelfwait.operators.joins import join_bib
 from shelfwait.operators.titles import routed_titles
-from shelfwait.operators.triage import TRIAGE_TABLES, assign_reports, target_supply, total_copies
+from shelfwait.operators.triage import COUNTS, TRIAGE_TABLES, target_supply, total_copies
 from shelfwait.policy import DEFAULT_REPORT_DATE, RUNNING_POLICY, Policy
 from shelfwait.sources.catalog import Catalog, Source, open_checked_catalog
 from shelfwait.storage.scratch import materialize
-from shelfwait.storage.tables import FirstSeenTable, KeyedTable
+from shelfwait.storage.tables import newest_by
 from shelfwait.streaming.feed import DEFAULT_FEED, Feed, HoldStream
+from shelfwait.streaming.state import for_each_batch_of, looked_up
+
+SUPPLY = ("bib_record_id", "ratio_limit", "count_active_copies", "count_copies_on_order")
 
 DEMAND_SCHEMA = (
     "record_id bigint, waiting_holds bigint, count_active_holds bigint, aged_holds bigint"
 )
-TARGETS_SCHEMA = f"{DEMAND_SCHEMA}, report string"
+TARGETS_SCHEMA = "record_id bigint, count_active_holds bigint, aged_holds bigint, report string"
 ALERTS_SCHEMA = (
     "record_id bigint, bib_record_id bigint, threshold_holds bigint, holds_at_alert bigint"
 )
@@ -38,20 +41,17 @@ def stream_hold_triage(
 ) -> DataFrame:
     """Keep every target's demand and report current, instead of rebuilding the lists each night.
 
-    Supply is measured once at the start. A batch rewrites only the targets that it touches.
+    The snapshot is read once, at the first start. From then on a batch reads no table: it finds
+    its own patrons and targets in the state, and upserts those targets.
     """
     catalog = open_checked_catalog(spark, source, *TRIAGE_TABLES)
-    stream = HoldStream(spark, source, feed, output_dir, "hold_triage")
-    targets = stream.table(KeyedTable, "targets", TARGETS_SCHEMA, ["record_id"])
-    supply = materialize(target_supply(catalog, report_date, policy), "supply")
-
-    def merge(holds: DataFrame, batch_id: int) -> None:
-        demand = _demand_so_far(targets, catalog.replace(holds=holds), report_date, policy)
-        targets.upsert(assign_reports(demand.join(supply, "record_id"), policy), batch_id)
-
-    stream.for_each_batch(merge)
-    # Frozen holds may count as demand, but make a target only once an unfrozen one joins them.
-    return targets.read().where("waiting_holds > 0").drop("waiting_holds")
+    rules = {"report_date": report_date, "policy": policy}
+    stream = HoldStream(spark, source, feed, output_dir, "hold_triage", **rules)
+    stored = stream.table("targets", TARGETS_SCHEMA, newest_by("record_id"))
+    _, targets = _running_targets(stream, catalog, **rules)
+    report = report_for(*map(F.col, (*COUNTS, "aged_holds", "ratio_limit")))
+    stream.fill(stored, targets.withColumn("report", report))
+    return stored.read()
 
 
 def stream_ratio_alerts(
@@ -65,30 +65,26 @@ def stream_ratio_alerts(
 ) -> DataFrame:
     """Alert buyers once per target, in the batch that takes it over its holds-per-copy limit."""
     catalog = open_checked_catalog(spark, source, *TRIAGE_TABLES)
-    stream = HoldStream(spark, source, feed, output_dir, "ratio_alerts")
-    demand = stream.table(KeyedTable, "demand", DEMAND_SCHEMA, ["record_id"])
-    alerts = stream.table(FirstSeenTable, "alerts", ALERTS_SCHEMA, ["record_id"])
-    threshold = ratio_limit(F.col("record_type_code"), F.col("bcode2"), policy) * total_copies() + 1
-    thresholds = materialize(
-        target_supply(catalog, report_date, policy)
-        .where((F.col("count_active_copies") > 0) & (total_copies() > 0))
-        .select("record_id", "bib_record_id", threshold.alias("threshold_holds")),
-        "thresholds",
+    rules = {"report_date": report_date, "policy": policy}
+    stream = HoldStream(spark, source, feed, output_dir, "ratio_alerts", **rules)
+    alerts = stream.table("alerts", ALERTS_SCHEMA)
+    demand, targets = _running_targets(stream, catalog, **rules)
+    over_limit = (
+        targets.where(exceeds_ratio(*map(F.col, (*COUNTS, "ratio_limit"))))
+        .withColumn("threshold_holds", F.col("ratio_limit") * total_copies() + 1)
+        .withColumnRenamed("count_active_holds", "holds_at_alert")
     )
 
-    def merge(holds: DataFrame, batch_id: int) -> None:
-        batch = catalog.replace(holds=holds)
-        demand.upsert(_demand_so_far(demand, batch, report_date, policy), batch_id)
-        # Alerts follow from the stored counts, so a stop between the two commits loses none.
-        over_limit = (
-            demand.read(keys=holds)
-            .withColumnRenamed("count_active_holds", "holds_at_alert")
-            .join(thresholds, "record_id")
-            .where("waiting_holds > 0 AND holds_at_alert >= threshold_holds")
+    def alert(batch_id: int, demand: DataFrame, over_limit: DataFrame) -> None:
+        arrived = demand.groupBy("record_id").agg(
+            F.sum("waiting_holds").alias("new_waiting"),
+            F.sum("count_active_holds").alias("new_active"),
         )
-        alerts.append_new(over_limit, batch_id)
+        # Without this batch, it would be no target or within its limit.
+        crossed = "waiting_holds = new_waiting OR holds_at_alert - new_active < threshold_holds"
+        alerts.add(over_limit.join(arrived, "record_id").where(crossed), batch_id)
 
-    stream.for_each_batch(merge)
+    stream.run(for_each_batch_of({"demand": demand, "over_limit": over_limit}, alert))
     return alerts.read()
 
 
@@ -121,11 +117,32 @@ def stream_no_copy_routing(
     return stream.append(routed, "routed_holds", partition_by="sort_to_sheet")
 
 
-def _demand_so_far(
-    table: KeyedTable, batch: Catalog, report_date: date, policy: Policy
-) -> DataFrame:
-    """The stored counts plus those of the batch, for the records that the batch has holds on."""
-    counts = ("waiting_holds", "count_active_holds", "aged_holds")
-    stored = table.read(keys=batch["holds"]).select("record_id", *counts)
-    arrived = record_demand(batch, report_date, policy).select("record_id", *counts)
-    return stored.union(arrived).groupBy("record_id").agg(*[F.sum(n).alias(n) for n in counts])
+def _running_targets(
+    stream: HoldStream, catalog: Catalog, report_date: date, policy: Policy
+) -> tuple[DataFrame, DataFrame]:
+    """Two streams: each batch's own demand, and the totals and supply of the targets it touches."""
+
+    def patron_types() -> DataFrame:
+        return catalog["patron_record"].select("record_id", "ptype_code")
+
+    def supply() -> DataFrame:
+        limit = ratio_limit(F.col("record_type_code"), F.col("bcode2"), policy)
+        stocked = target_supply(catalog, report_date, policy).withColumn("ratio_limit", limit)
+        return stocked.select("record_id", *SUPPLY)
+
+    def count(**batch: DataFrame) -> DataFrame:
+        counted = record_demand(catalog.replace(**batch), report_date, policy)
+        return counted.select("record_id", *DEMAND)
+
+    requesters = stream.holds.select(F.col("patron_record_id").alias("record_id"))
+    patrons = looked_up(stream.preloaded("patrons", patron_types), requesters)
+    demand = stream.relayed(
+        "demand", DEMAND_SCHEMA, count, holds=stream.holds, patron_record=patrons
+    )
+    records = (
+        demand.unionByName(stream.preloaded("supply", supply), allowMissingColumns=True)
+        .groupBy("record_id")
+        .agg(*[F.sum(n).alias(n) for n in DEMAND], *[F.max(n).alias(n) for n in SUPPLY])
+    )
+    # Frozen holds may count as demand, but make a target only once an unfrozen one joins them.
+    return demand, records.where("waiting_holds > 0 AND bib_record_id IS NOT NULL")

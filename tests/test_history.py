@@ -11,7 +11,9 @@ from shelfwait.plans import history
 from shelfwait.session import constant_rows
 from shelfwait.sources.catalog import open_catalog
 from shelfwait.storage.publication import Publication
+from tests.support.bulk import one_hold_each
 from tests.support.compare import assert_same_rows, stated_table, tuples
+from tests.support.files import unreadable
 from tests.support.library import Library
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2025, month, 1) for month in (1, 2, 3, 4))
@@ -25,15 +27,15 @@ def test_a_backfill_resumes_and_a_redo_touches_one_date(spark, messy, tmp_path,
         folders = (f"{tmp_path}/history/report_date={day}" for day in (JANUARY, FEBRUARY, MARCH))
         return [Publication(spark, folder).current() for folder in folders]
 
-    triage = history.triage
+    replace_table = Publication.replace_table
 
-    def fail_in_february(catalog, day, policy):
-        if day == FEBRUARY:
+    def fail_in_february(store, name, rows):
+        if rows.first().report_date == FEBRUARY:
             raise OSError("stopped")
-        return triage(catalog, day, policy)
+        return replace_table(store, name, rows)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(history, "triage", fail_in_february)
+        patch.setattr(Publication, "replace_table", fail_in_february)
         backfill()
     january, february, march = stored()
     assert january and march and not february
@@ -55,14 +57,8 @@ def test_spells_open_extend_change_close_and_reopen(spark, tmp_path):
     merge(JANUARY, (1, "ninety_day", 2), (2, "no_copies", 1))
     merge(FEBRUARY, (1, "ninety_day", 3))
     merge(MARCH, (1, "system_wide", 9), (2, "no_copies", 4))
-    # The closed spells are made unreadable for one merge, to show that it does not need them.
-    closed = {file: file.read_bytes() for file in tmp_path.glob("*/closed-*/*.parquet")}
-    assert closed
-    for file in closed:
-        file.write_bytes(b"damaged")
-    merge(APRIL, (1, "system_wide", 7), (2, "no_copies", 5))
-    for file, content in closed.items():
-        file.write_bytes(content)
+    with unreadable(tmp_path, "*/closed-*/*.parquet"):
+        merge(APRIL, (1, "system_wide", 7), (2, "no_copies", 5))
     merge(APRIL, (1, "no_copies", 0))
     with pytest.raises(ValueError, match="cannot merge 2025-02-15 after 2025-04-01"):
         merge(date(2025, 2, 15), (1, "no_copies", 0))
@@ -93,3 +89,15 @@ def test_demand_batches_count_once_whatever_the_order_of_delivery(spark, tmp_pat
         (2, 1, datetime(2025, 1, 4), datetime(2025, 1, 4), 1),
         (3, 1, None, None, 1),
     ]
+
+
+def test_a_thousand_holds_are_merged_without_reading_a_million_stored_records(spark, tmp_path):
+    def deliver(batch_id, count):
+        holds = one_hold_each(spark, count)
+        return history.merge_hold_batches(spark, [(batch_id, holds)], str(tmp_path))
+
+    deliver("backlog", 1_000_000)
+    with unreadable(tmp_path):
+        merged = deliver("today", 1_000)
+    totals = merged.groupBy("hold_count", "batches").count()
+    assert sorted(tuples(totals)) == [(1, 1, 999_000), (2, 2, 1_000)]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,10 +13,11 @@ from pyspark.sql import functions as F
 from shelfwait.session import constant_rows
 from shelfwait.storage.publication import Publication
 from shelfwait.storage.scratch import checkpoint_root, materialize, workspace
-from shelfwait.storage.tables import FirstSeenTable, KeyedTable
+from shelfwait.storage.tables import BatchedTable, newest_by
 from tests.support.compare import tuples
+from tests.support.files import unreadable
 
-SCHEMA = "key string, value bigint"
+SCHEMA = "key bigint, value bigint"
 
 
 def pairs(spark, *rows):
@@ -55,59 +55,55 @@ def test_an_output_that_was_never_published_is_an_error(spark, tmp_path):
         Publication(spark, str(tmp_path)).path_of("numbers")
 
 
-@pytest.mark.parametrize("max_parts", [1, 2, 16])
-def test_a_batch_replaces_all_rows_of_its_keys_once(spark, tmp_path, max_parts):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.max_parts = max_parts
+@pytest.mark.parametrize(("fold_ratio", "parts"), [(1, 1), (8, 3)])
+def test_a_batch_replaces_all_rows_of_its_keys_once(spark, tmp_path, fold_ratio, parts):
+    table = BatchedTable(spark, str(tmp_path), SCHEMA, newest_by("key"))
+    table.fold_ratio = fold_ratio
     assert tuples(table.read()) == []
 
-    table.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 3), (None, 4)), "first/one_")
-    table.upsert(pairs(spark, ("a", 5), ("c", 6), ("c", 7)), 2)
-    table.upsert(pairs(spark, ("a", 0)), "first/one_")
-    table.upsert(pairs(spark, (None, 8), ("d", 9)), 3)
+    table.add(pairs(spark, (10, 1), (10, 2), (20, 3), (None, 4)), "first/one_")
+    table.add(pairs(spark, (10, 5), (30, 6), (30, 7)), 2)
+    table.add(pairs(spark, (10, 0)), "first/one_")
+    table.add(pairs(spark, (None, 8), (40, 9)), 3)
 
     rows = tuples(table.read().orderBy("value"))
-    assert rows == [("b", 3), ("a", 5), ("c", 6), ("c", 7), (None, 8), ("d", 9)]
-    assert tuples(table.read(keys=pairs(spark, ("a", 0), ("a", 0), ("z", 0)))) == [("a", 5)]
+    assert rows == [(20, 3), (10, 5), (30, 6), (30, 7), (None, 8), (40, 9)]
+    assert tuples(table.read(keys=constant_rows(spark, key=[10, 10, 99]))) == [(10, 5)]
     assert table.batches() == ["first/one_", "2", "3"]
-    folders = {Path(file).parent for file in table.read().inputFiles()}
-    assert max(Counter(folder.name for folder in folders).values()) <= max_parts
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == parts
 
 
-def test_a_batch_of_one_key_reads_and_folds_only_that_keys_bucket(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], numbered=True)
-    table.max_parts = 1
-    table.upsert(spark.range(1_000).selectExpr("string(id) AS key", "id AS value"), 0)
-    stored = set(table.read().inputFiles())
-    assert len(table.read(keys=pairs(spark, ("7", 0))).inputFiles()) <= len(stored) / 16
+def test_small_batches_are_folded_together_and_leave_a_large_part_alone(spark, tmp_path):
+    table = BatchedTable(spark, str(tmp_path), SCHEMA, newest_by("key"), numbered=True)
+    table.fold_ratio = 3
+    table.add(spark.range(10_000).selectExpr("id AS key", "id AS value"), 0)
+    with unreadable(tmp_path):
+        for batch in (*range(1, 13), 2):
+            table.add(pairs(spark, (7, -batch)), batch)
 
-    for batch in (1, 2, 3, 4, 2):
-        table.upsert(pairs(spark, ("7", -batch)), batch)
-    assert len(stored.difference(table.read().inputFiles())) <= len(stored) / 16
-    assert dict(tuples(table.read())) == {str(n): n for n in range(1_000)} | {"7": -4}
-    commits = sorted(tmp_path.glob("_commits/*.json"))
-    assert len(commits) == 5
-    assert len({file.stat().st_size for file in commits[1:]}) == 1
+    assert dict(tuples(table.read())) == {n: n for n in range(10_000)} | {7: -12}
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+    assert table.batches() == ["12"]
 
 
 def test_a_batch_that_fails_part_way_leaves_the_table_as_it_was(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.upsert(pairs(spark, ("0", 1)), 1)
+    table = BatchedTable(spark, str(tmp_path), SCHEMA, newest_by("key"))
+    table.add(pairs(spark, (0, 1)), 1)
     value = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost executor"))
-    failing = spark.range(100).select(F.col("id").cast("string").alias("key"), value.alias("value"))
+    failing = spark.range(100).select(F.col("id").alias("key"), value.alias("value"))
 
     with pytest.raises((Py4JJavaError, PySparkException), match="lost executor"):
-        table.upsert(failing, 2)
-    assert tuples(table.read()) == [("0", 1)]
+        table.add(failing, 2)
+    assert tuples(table.read()) == [(0, 1)]
     assert 2 not in table
 
 
-def test_a_key_is_appended_only_by_the_first_batch_that_has_it(spark, tmp_path):
-    table = FirstSeenTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.append_new(pairs(spark, ("a", 1)), 0)
-    table.append_new(pairs(spark, ("a", 2), ("b", 3)), 1)
-    table.append_new(pairs(spark, ("c", 4)), 1)
-    assert sorted(tuples(table.read())) == [("a", 1), ("b", 3)]
+def test_by_default_each_batch_is_appended_once(spark, tmp_path):
+    table = BatchedTable(spark, str(tmp_path), SCHEMA)
+    table.add(pairs(spark, (10, 1)), 0)
+    table.add(pairs(spark, (10, 2), (20, 3)), 1)
+    table.add(pairs(spark, (30, 4)), 1)
+    assert sorted(tuples(table.read())) == [(10, 1), (10, 2), (20, 3)]
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):

@@ -15,7 +15,10 @@ from shelfwait import DOCUMENTED_POLICY
 from shelfwait.jobs import JOBS
 from shelfwait.streaming import activity, triage
 from shelfwait.streaming.feed import Feed
+from shelfwait.streaming.state import STATE_SETTINGS
+from tests.support.bulk import one_copy_each, one_hold_each
 from tests.support.compare import assert_same_rows, by_key, sql_table, stated_table, tuples
+from tests.support.files import unreadable
 from tests.support.library import Library, write_rows
 
 
@@ -38,9 +41,11 @@ class Arrivals:
         return job(spark, source, feed=feed, output_dir=str(self.folder / "out"))
 
     def lose_last_commit(self):
-        """Leave the checkpoint as a crash would, just after the last batch's output was written."""
-        for file in self.folder.glob(f"out/*/checkpoint/commits/*{self.delivered - 1}*"):
-            file.unlink()
+        """Leave each checkpoint as a crash would, just after its last batch's output."""
+        for commits in self.folder.glob("out/*/*checkpoint/commits"):
+            last = max(int(file.name) for file in commits.glob("[0-9]*"))
+            for name in (f"{last}", f".{last}.crc"):
+                (commits / name).unlink()
 
 
 @pytest.fixture
@@ -96,6 +101,66 @@ def test_each_system_wide_target_raises_one_alert(messy, after_a_rough_day):
         assert alert["threshold_holds"] <= alert["holds_at_alert"] <= target["count_active_holds"]
 
 
+@pytest.mark.parametrize(
+    ("name", "stored", "touched"),
+    [
+        ("stream_hold_triage", 1_000_000, "report = 'system_wide' AND count_active_holds = 4"),
+        ("stream_ratio_alerts", 100_000, "holds_at_alert = 4"),
+        ("stream_request_dedup", 100_000, "id < 1000"),
+        ("stream_patron_sessions", 100_000, "hold_count = 4"),
+        ("stream_demand_surges", 100_000, "day_holds = 4"),
+    ],
+)
+def test_a_batch_of_a_thousand_keys_reads_no_table_and_writes_only_its_own(
+    spark, tmp_path, name, stored, touched
+):
+    def run(catalog):
+        feed = Feed(str(tmp_path / "feed"))
+        return JOBS[name](spark, catalog, feed=feed, output_dir=str(tmp_path / "out"))
+
+    def written():
+        files = [*tmp_path.glob("out/**/*.parquet"), *tmp_path.glob("out/**/*.changelog")]
+        return sum(file.stat().st_size for file in files)
+
+    one_hold_each(spark, stored).write.parquet(str(tmp_path / "feed"))
+    run(one_copy_each(spark, stored))
+    backlog = written()
+    with unreadable(tmp_path):
+        for _ in range(3):
+            one_hold_each(spark, 1_000).write.mode("append").parquet(str(tmp_path / "feed"))
+        result = run(one_copy_each(spark, 0))
+
+    assert result.where(touched).count() == 1_000
+    assert written() - backlog < 5 * 1_000 * backlog / stored
+    assert any(tmp_path.glob("out/**/2.changelog")) != (name == "stream_patron_sessions")
+    assert not any(spark.conf.get(setting, None) for setting in STATE_SETTINGS)
+
+
+def test_a_restart_under_other_rules_is_refused(spark, empty, arrivals):
+    arrivals.deliver([{"id": 1}])
+    arrivals.run(activity.stream_demand_surges, spark, empty)
+    with pytest.raises(ValueError, match="begun with other settings"):
+        arrivals.run(partial(activity.stream_demand_surges, min_holds=2), spark, empty)
+
+
+def test_with_an_interval_both_triage_queries_run_until_one_is_stopped(spark, arrivals, tmp_path):
+    library = Library()
+    bib = library.title(4, 1)
+    source, holds = library.write(tmp_path / "in"), library.tables["holds"]
+    arrivals.deliver(holds[:2])
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(arrivals.run, triage.stream_hold_triage, spark, source, "0 seconds")
+        while len(spark.streams.active) < 2 and not job.done():
+            time.sleep(0.1)
+        arrivals.deliver(holds[2:])
+        for query in 3 * spark.streams.active:
+            query.processAllAvailable()
+        spark.streams.active[0].stop()
+    assert tuples(job.result()) == [(bib, 4, 0, "system_wide")]
+    assert not spark.streams.active
+
+
 def test_an_alert_comes_in_the_batch_that_crosses_the_limit(spark, arrivals, tmp_path):
     library = Library()
     bib = library.title(9, 1)
