@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
-from functools import reduce
-from itertools import chain
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwait.operators import report_rows
 from shelfwait.operators.triage import triage
 from shelfwait.plans import workbooks
-from shelfwait.plans.reports import REPORT_TABLES
+from shelfwait.plans.reports import ALL_REPORT_TABLES
 from shelfwait.policy import DEFAULT_REPORT_DATE, RUNNING_POLICY, Policy
 from shelfwait.session import constant_rows, run_concurrently
 from shelfwait.sources.catalog import Source, open_checked_catalog
@@ -40,6 +39,8 @@ def nightly_holds_run(
     deliver: str | None = "holds-no-copies",
     report_date: date = DEFAULT_REPORT_DATE,
     policy: Policy = RUNNING_POLICY,
+    collation: str | None = None,
+    file_format: str = "csv",
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build and publish all three hold reports for a date, and mark the one to deliver.
@@ -47,12 +48,13 @@ def nightly_holds_run(
     The counts, the reports and their manifest appear in a single commit: a run that fails or is
     stopped publishes nothing, and running again replaces that date and no other. An unknown or
     missing ``deliver`` is logged and marks nothing. Sending the marked files is left to the caller.
+    ``collation`` and ``file_format`` are those of the single reports.
 
     Returns the manifest: each sheet's rows and active holds, counted from the written files.
     """
     if deliver not in DELIVERIES:
         log.error("nothing to deliver: %r is not one of %s", deliver, ", ".join(DELIVERIES))
-    catalog = open_checked_catalog(spark, source, *dict.fromkeys(chain(*REPORT_TABLES.values())))
+    catalog = open_checked_catalog(spark, source, *ALL_REPORT_TABLES)
     listed = triage(catalog, report_date, policy).where(F.isnotnull("report"))
     with workbooks.dated_reports(spark, output_dir, report_date).publish() as draft:
         targets = draft.write_table(TARGETS_OUTPUT, listed)
@@ -61,11 +63,11 @@ def nightly_holds_run(
         ninety_day = report_rows.ninety_day_rows(targets, details)
         no_copies = report_rows.no_copies_rows(targets, details, policy)
         books = [
-            workbooks.system_wide_workbook(system_wide, report_date),
-            workbooks.ninety_day_workbook(ninety_day),
-            workbooks.no_copies_workbook(no_copies, policy),
+            workbooks.system_wide_workbook(system_wide, report_date, collation),
+            workbooks.ninety_day_workbook(ninety_day, collation),
+            workbooks.no_copies_workbook(no_copies, policy, collation),
         ]
-        totals = run_concurrently(spark, lambda book: _write_and_total(book, draft), books)
+        totals = run_concurrently(spark, partial(_write_and_total, draft, file_format), books)
         manifest = reduce(DataFrame.unionByName, totals).select(
             "output_name",
             SHEET,
@@ -77,12 +79,12 @@ def nightly_holds_run(
         return draft.write_table(MANIFEST_OUTPUT, manifest)
 
 
-def _write_and_total(book: Workbook, draft: Draft) -> DataFrame:
+def _write_and_total(draft: Draft, file_format: str, book: Workbook) -> DataFrame:
     path = draft.path_for(book.name)
-    book.write(path)
+    book.write(path, file_format)
     every_sheet = constant_rows(book.rows.sparkSession, sheet=book.sheets)
     return (
-        book.read(path)
+        book.read(path, file_format)
         .unionByName(every_sheet, allowMissingColumns=True)
         .groupBy(SHEET)
         .agg(

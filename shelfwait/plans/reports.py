@@ -1,8 +1,13 @@
-"""The three hold reports, each as a job of its own, and the list of branch locations."""
+"""The three hold reports, each as a job of its own, and the list of branch locations.
+
+A report sorts texts by code point, or else by the ``collation`` that it is given, such as
+``READERS_ORDER``. Its sheets have the ``file_format`` ``csv`` or ``parquet``.
+"""
 
 from __future__ import annotations
 
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +34,7 @@ REPORT_TABLES = {
     NINETY_DAY: (*TRIAGE_TABLES, "varfield"),
     NO_COPIES: (*TRIAGE_TABLES, "varfield", "phrase_entry", "material_property"),
 }
+ALL_REPORT_TABLES = tuple(dict.fromkeys(chain(*REPORT_TABLES.values())))
 
 
 def system_wide_report(
@@ -37,6 +43,8 @@ def system_wide_report(
     *,
     report_date: date = DEFAULT_REPORT_DATE,
     policy: Policy = RUNNING_POLICY,
+    collation: str | None = None,
+    file_format: str = "csv",
     output_dir: str | None = None,
 ) -> DataFrame:
     """List and publish the titles and volumes with too many active holds per copy.
@@ -44,9 +52,10 @@ def system_wide_report(
     Returns the report with ``sort_rank``, its place in the published order; ties share a rank.
     """
     rows = report_rows.system_wide_rows(*_listed(spark, source, SYSTEM_WIDE, report_date, policy))
-    order = report_rows.system_wide_order()
+    order = report_rows.system_wide_order(collation)
     sliced = slice_in_order(rows, *order, *workbooks.SYSTEM_WIDE_LABELS)
-    _publish(workbooks.system_wide_workbook(sliced, report_date), output_dir, report_date)
+    workbook = workbooks.system_wide_workbook(sliced, report_date, collation)
+    _publish(workbook, file_format, output_dir, report_date)
     return rank_slices(sliced, order, "sort_rank")
 
 
@@ -56,6 +65,8 @@ def ninety_day_report(
     *,
     report_date: date = DEFAULT_REPORT_DATE,
     policy: Policy = RUNNING_POLICY,
+    collation: str | None = None,
+    file_format: str = "csv",
     output_dir: str | None = None,
 ) -> DataFrame:
     """List and publish the titles and volumes that have copies, yet a hold waiting 90 days.
@@ -64,9 +75,9 @@ def ninety_day_report(
     ``sort_rank``, its place in the published order.
     """
     rows = report_rows.ninety_day_rows(*_listed(spark, source, NINETY_DAY, report_date, policy))
-    order = report_rows.ninety_day_order()
+    order = report_rows.ninety_day_order(collation)
     sliced = slice_in_order(rows, *order, *workbooks.NINETY_DAY_LABELS)
-    _publish(workbooks.ninety_day_workbook(sliced), output_dir, report_date)
+    _publish(workbooks.ninety_day_workbook(sliced, collation), file_format, output_dir, report_date)
     return rank_slices(sliced, order, "sort_rank").drop("title_norm")
 
 
@@ -76,6 +87,8 @@ def no_copies_report(
     *,
     report_date: date = DEFAULT_REPORT_DATE,
     policy: Policy = RUNNING_POLICY,
+    collation: str | None = None,
+    file_format: str = "csv",
     output_dir: str | None = None,
 ) -> DataFrame:
     """List and publish the held titles and volumes with no usable copy and none on order.
@@ -85,9 +98,10 @@ def no_copies_report(
     """
     targets, details = _listed(spark, source, NO_COPIES, report_date, policy)
     rows = report_rows.no_copies_rows(targets, details, policy)
-    order = report_rows.no_copies_order()
+    order = report_rows.no_copies_order(collation)
     sliced = slice_in_order(rows, *order, *workbooks.NO_COPIES_LABELS)
-    _publish(workbooks.no_copies_workbook(sliced, policy), output_dir, report_date)
+    workbook = workbooks.no_copies_workbook(sliced, policy, collation)
+    _publish(workbook, file_format, output_dir, report_date)
     return rank_slices(sliced, order, "sort_rank")
 
 
@@ -97,6 +111,8 @@ def no_copies_department_sheets(
     *,
     report_date: date = DEFAULT_REPORT_DATE,
     policy: Policy = RUNNING_POLICY,
+    collation: str | None = None,
+    file_format: str = "csv",
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish the no-copies report as one sheet of all rows and one per department.
@@ -105,8 +121,8 @@ def no_copies_department_sheets(
     """
     targets, details = _listed(spark, source, NO_COPIES, report_date, policy)
     rows = report_rows.no_copies_rows(targets, details, policy)
-    workbook = workbooks.no_copies_workbook(rows, policy)
-    return workbook.read(_publish(workbook, output_dir, report_date))
+    workbook = workbooks.no_copies_workbook(rows, policy, collation)
+    return workbook.read(_publish(workbook, file_format, output_dir, report_date), file_format)
 
 
 def locations_by_branch(spark: SparkSession, source: Source) -> DataFrame:
@@ -131,9 +147,11 @@ def _listed(
     return targets, report_rows.details_of(targets, catalog)
 
 
-def _publish(workbook: Workbook, output_dir: str | None, report_date: date) -> str:
+def _publish(
+    workbook: Workbook, file_format: str, output_dir: str | None, report_date: date
+) -> str:
     reports = workbooks.dated_reports(workbook.rows.sparkSession, output_dir, report_date)
     with reports.publish() as draft:
         path = draft.path_for(workbook.name)
-        workbook.write(path)
+        workbook.write(path, file_format)
     return path

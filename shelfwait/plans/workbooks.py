@@ -69,21 +69,25 @@ def dated_reports(spark: SparkSession, output_dir: str | None, report_date: date
     return Publication(spark, f"{root}/report_date={report_date}")
 
 
-def system_wide_workbook(rows: DataFrame, report_date: date) -> Workbook:
+def system_wide_workbook(
+    rows: DataFrame, report_date: date, collation: str | None = None
+) -> Workbook:
     """A single sheet, named after the report date."""
     sheet = report_date.isoformat()
     placed = rows.withColumn(SHEET, F.lit(sheet))
-    return Workbook(SYSTEM_WIDE_OUTPUT, [sheet], placed, system_wide_order(), SYSTEM_WIDE_LABELS)
+    order = system_wide_order(collation)
+    return Workbook(SYSTEM_WIDE_OUTPUT, [sheet], placed, order, SYSTEM_WIDE_LABELS)
 
 
-def ninety_day_workbook(rows: DataFrame) -> Workbook:
+def ninety_day_workbook(rows: DataFrame, collation: str | None = None) -> Workbook:
     """A single sheet, named like the output."""
     sheet = NINETY_DAY_OUTPUT
     placed = rows.withColumn(SHEET, F.lit(sheet))
-    return Workbook(NINETY_DAY_OUTPUT, [sheet], placed, ninety_day_order(), NINETY_DAY_LABELS)
+    order = ninety_day_order(collation)
+    return Workbook(NINETY_DAY_OUTPUT, [sheet], placed, order, NINETY_DAY_LABELS)
 
 
-def no_copies_workbook(rows: DataFrame, policy: Policy) -> Workbook:
+def no_copies_workbook(rows: DataFrame, policy: Policy, collation: str | None = None) -> Workbook:
     """One sheet with every row, and one per department with that department's rows."""
     sheet_of = {
         department: department if department == OTHER_DEPARTMENT else department.upper()
@@ -93,4 +97,4 @@ def no_copies_workbook(rows: DataFrame, policy: Policy) -> Workbook:
     both = F.array(F.lit(ALL_ROWS_SHEET), own_sheet[F.col("sort_to_sheet")])
     placed = rows.withColumn(SHEET, F.explode(both))
     sheets = [ALL_ROWS_SHEET, *sheet_of.values()]
-    return Workbook(NO_COPIES_OUTPUT, sheets, placed, no_copies_order(), NO_COPIES_LABELS)
+    return Workbook(NO_COPIES_OUTPUT, sheets, placed, no_copies_order(collation), NO_COPIES_LABELS)

@@ -1,4 +1,4 @@
-"""Reports as staff receive them: sheets of sorted, labelled, comma-separated text."""
+"""Reports as staff receive them: sheets of sorted, labelled rows, as text or with their types."""
 
 from __future__ import annotations
 
@@ -26,6 +26,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The formats of a sheet's files, with their options. Parquet keeps types and empty texts.
+FILE_FORMATS = {"csv": CSV_OPTIONS, "parquet": {}}
+
 # Text with quoted line breaks cannot be split, and a spreadsheet opens little more than this.
 MAX_ROWS_PER_FILE = 1_000_000
 
@@ -49,29 +52,29 @@ class Workbook:
     order: Sequence[Column]
     labels: Mapping[str, str]
 
-    def write(self, path: str) -> None:
+    def write(self, path: str, file_format: str = "csv") -> None:
         """Write all sheets in one sorted pass. Files in name order give a sheet in report order."""
-        spark = self.rows.sparkSession
+        spark, options = self.rows.sparkSession, _options(file_format)
         columns = [F.col(name).alias(label) for name, label in self.labels.items()]
         (
             self._in_order()
             .select(SHEET, *columns)
             .write.partitionBy(SHEET)
-            .options(**CSV_OPTIONS, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-            .csv(path)
+            .save(path, file_format, **options, maxRecordsPerFile=MAX_ROWS_PER_FILE)
         )
         folder = Folder(spark, path)
         unwritten = {f"{SHEET}={sheet}" for sheet in self.sheets}.difference(folder.names())
         header = self.rows.select(*columns).where(F.lit(False))
         run_concurrently(
-            spark, lambda name: header.write.options(**CSV_OPTIONS).csv(folder / name), unwritten
+            spark, lambda name: header.write.save(folder / name, file_format, **options), unwritten
         )
 
-    def read(self, path: str) -> DataFrame:
+    def read(self, path: str, file_format: str = "csv") -> DataFrame:
         """Read written sheets back under the report's own column names and types."""
-        schema = self.rows.select(*self.labels, SHEET).schema
-        reader = self.rows.sparkSession.read.schema(schema).options(**CSV_OPTIONS, multiLine=True)
-        return reader.csv(path).select(SHEET, *self.labels)
+        schema = self.rows.select(*self.labels, SHEET).toDF(*self.labels.values(), SHEET).schema
+        reader = self.rows.sparkSession.read.options(**_options(file_format), multiLine=True)
+        written = reader.load(path, file_format, schema).toDF(*self.labels, SHEET)
+        return written.select(SHEET, *self.labels)
 
     def _in_order(self) -> DataFrame:
         # Breaking ties by the printed values makes reruns equal and lets a large tie be split.
@@ -86,3 +89,9 @@ class Workbook:
         # A constant sheet would be folded out of the order. The writer would then sort by sheet
         # itself, and that sort would replace this one.
         return dealt.withColumn(SHEET, evaluated_once(F.col(SHEET))).sortWithinPartitions(*order)
+
+
+def _options(file_format: str) -> Mapping[str, object]:
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"sheets are written as {' or '.join(FILE_FORMATS)}, not {file_format!r}")
+    return FILE_FORMATS[file_format]
