@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 from importlib.resources import files
-from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +15,13 @@ from pyspark.sql import functions as F
 from shelfwait.operators.demand import attach_patron, select_eligible_holds
 from shelfwait.operators.report_rows import details_of, report_stages
 from shelfwait.operators.triage import COUNTS, TRIAGE_TABLES, measure_targets, triage
-from shelfwait.plans.reports import REPORT_TABLES
+from shelfwait.plans.reports import ALL_REPORT_TABLES
 from shelfwait.policy import DEFAULT_REPORT_DATE, RUNNING_POLICY, Policy
+from shelfwait.scripts.runner import define_functions, run_script
+from shelfwait.scripts.splitting import split_statements
 from shelfwait.session import run_concurrently
 from shelfwait.sources.catalog import Catalog, Source, open_catalog, open_checked_catalog
+from shelfwait.sources.schemas import DECLARED
 from shelfwait.storage.publication import Publication
 from shelfwait.storage.scratch import materialize, scratch_dir
 
@@ -86,7 +91,8 @@ def staged_sql_report(
     """Rebuild the views ``eligible_holds`` and ``target_counts`` and run a SQL file over them.
 
     The file holds one Spark SQL query in UTF-8, with or without a byte order mark; faulty SQL
-    raises. The default report sums demand and supply per material and level.
+    raises. It has the parameter and the functions of :func:`staff_sql_script`. The default report
+    sums demand and supply per material and level.
     """
     sql_text = _staff_sql(sql_path, "demand_by_material.sql")
     catalog = open_checked_catalog(spark, source, *TRIAGE_TABLES)
@@ -96,7 +102,7 @@ def staged_sql_report(
         eligible_holds=_eligible_stage(catalog),
         target_counts=target_counts(spark, catalog, report_date=report_date, policy=policy),
     )
-    return spark.sql(sql_text)
+    return _run_query(spark, sql_text, report_date)
 
 
 def report_stages_sql(
@@ -116,12 +122,56 @@ def report_stages_sql(
     The file is read as for :func:`staged_sql_report`; the default lists all rows of all three.
     """
     sql_text = _staff_sql(sql_path, "listed_targets.sql")
-    catalog = open_checked_catalog(spark, source, *dict.fromkeys(chain(*REPORT_TABLES.values())))
+    catalog = open_checked_catalog(spark, source, *ALL_REPORT_TABLES)
     listed = triage(catalog, report_date, policy).where(F.isnotnull("report"))
     targets = materialize(listed, "targets")
     stages = report_stages(targets, details_of(targets, catalog), policy)
     replace_stages(spark, output_dir, **stages)
-    return spark.sql(sql_text)
+    return _run_query(spark, sql_text, report_date)
+
+
+def staff_sql_script(
+    spark: SparkSession,
+    source: Source,
+    *,
+    sql_path: str | None = None,
+    parameters: Mapping[str, object] | None = None,
+    report_date: date = DEFAULT_REPORT_DATE,
+    policy: Policy = RUNNING_POLICY,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run a SQL file that builds its own stages, and return the rows of its last statement.
+
+    The script reads the source tables, ``eligible_holds``, ``target_counts`` and ``hold_triage`` by
+    name, and gets ``:report_date`` and any further ``parameters``. It can call ``record_key``,
+    ``record_number``, ``strip_subfields``, ``calendar_age``, ``age_months`` and ``age_days``. See
+    :func:`run_script` for how it makes stages. Those left at the end replace the ones of the last
+    run in ``output_dir`` and become views of this session; if a statement fails, nothing changes.
+
+    The file is read as for :func:`staged_sql_report`. The default finds the longest wait on every
+    record that is on none of the three reports.
+    """
+    statements = split_statements(_staff_sql(sql_path, "longest_unlisted_waits.sql"))
+    rules = {"report_date": report_date, "policy": policy}
+    derived = {
+        "eligible_holds": (ELIGIBLE_TABLES, _eligible_stage),
+        "target_counts": (TRIAGE_TABLES, partial(target_counts, spark, **rules)),
+        "hold_triage": (TRIAGE_TABLES, partial(hold_triage, spark, **rules)),
+    }
+    offered = {table: ((table,), itemgetter(table)) for table in DECLARED} | derived
+    named = offered.keys() & {word for statement in statements for word in statement.words}
+    needed = sorted({table for name in named for table in offered[name][0]})
+    catalog = open_checked_catalog(spark, source, *needed)
+    inputs = {name: offered[name][1](catalog) for name in named}
+    stages = Publication(spark, f"{output_dir or scratch_dir(spark, 'stages')}/script")
+    return run_script(
+        spark, statements, inputs, {**(parameters or {}), "report_date": report_date}, stages
+    )
+
+
+def _run_query(spark: SparkSession, sql_text: str, report_date: date) -> DataFrame:
+    define_functions(spark)
+    return spark.sql(sql_text, {"report_date": report_date})
 
 
 def _staff_sql(path: str | None, default: str) -> str:

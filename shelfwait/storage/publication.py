@@ -45,10 +45,10 @@ class Draft:
         self.withdrawn: set[str] = set()
         self.notes: dict = {}
 
-    def path_for(self, name: str) -> str:
-        """Declare the output ``name`` and return the folder to write it to."""
-        self.outputs[name] = f"{self.folder.name}/{name}"
-        return self.folder / name
+    def path_for(self, name: str, subfolder: str | None = None) -> str:
+        """Declare the output ``name`` and return its folder, which by default is named alike."""
+        self.outputs[name] = f"{self.folder.name}/{subfolder or name}"
+        return self.folder / (subfolder or name)
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the Parquet output ``name`` and return a scan of what was written."""
