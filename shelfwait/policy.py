@@ -14,6 +14,7 @@ DEFAULT_REPORT_DATE = date(2025, 3, 1)
 BIB = "b"
 VOLUME = "j"
 ITEM = "i"
+PATRON = "p"
 
 # Link types, parent named first.
 BIB_ITEM = "bib_item"
