@@ -1,25 +1,28 @@
-"""The command line: load a snapshot, do the nightly run, or run any one job."""
+"""The command line: load a snapshot, do the nightly run, refresh the targets, or run any job."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from fractions import Fraction
 from typing import get_args, get_type_hints
 
 from pyspark.sql import SparkSession
 
+from shelfwait.functions.sorting import READERS_ORDER
 from shelfwait.jobs import JOBS
 from shelfwait.plans.ingest import snapshot_load, stored_snapshot
 from shelfwait.plans.nightly import DELIVERIES, nightly_holds_run
+from shelfwait.plans.refresh import Snapshot, refresh_targets
 from shelfwait.plans.workbooks import dated_reports
 from shelfwait.policy import Policy, load_policy
 from shelfwait.session import build_session
 from shelfwait.sources.jdbc import SETTINGS_PREFIX, Database
 from shelfwait.sources.relations import database_catalog
+from shelfwait.storage.sheets import FILE_FORMATS
 from shelfwait.streaming.feed import Feed
 
 USAGE_ERROR = 2
@@ -33,6 +36,7 @@ OPTION_READERS: dict[object, Callable[[str], object]] = {
     bool: {"true": True, "false": False}.__getitem__,
     date: date.fromisoformat,
     Sequence[date]: lambda text: [date.fromisoformat(day) for day in text.split(",")],
+    Mapping[str, object]: json.loads,
     Policy: load_policy,
     Feed: lambda text: Feed(**json.loads(text)),
 }
@@ -60,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     dated = argparse.ArgumentParser(add_help=False)
-    dated.add_argument("--output", required=True, help="folder with one subfolder per date")
+    dated.add_argument("--output", required=True, help="folder that keeps the results")
     dated.add_argument("--date", type=date.fromisoformat, default=date.today(), help="or today")
 
     snapshot = commands.add_parser("snapshot", parents=[dated], help="check and store the tables")
@@ -69,14 +73,23 @@ def _parser() -> argparse.ArgumentParser:
     snapshot.add_argument("--time-zone", default="UTC", help="the library's time zone")
     snapshot.set_defaults(action=_snapshot)
 
-    nightly = commands.add_parser("nightly", parents=[dated], help="publish the three reports")
-    nightly.add_argument("deliver", nargs="?", help=" | ".join(DELIVERIES))
-    nightly.add_argument("--source", required=True, help="folder of source tables")
-    nightly.add_argument(
+    triaged = argparse.ArgumentParser(add_help=False, parents=[dated])
+    triaged.add_argument("--source", required=True, help="folder of source tables")
+    triaged.add_argument(
         "--policy", type=load_policy, default="running", help="running, documented or a TOML file"
     )
+
+    nightly = commands.add_parser("nightly", parents=[triaged], help="publish the three reports")
+    nightly.add_argument("deliver", nargs="?", help=" | ".join(DELIVERIES))
+    nightly.add_argument("--format", choices=FILE_FORMATS, default="csv", help="of the sheets")
+    nightly.add_argument("--collation", help=f"such as {READERS_ORDER}; or else by code point")
     nightly.set_defaults(action=_nightly)
 
+    refresh = commands.add_parser("refresh", parents=[triaged], help="update the stored targets")
+    refresh.add_argument("--previous", required=True, help="the snapshot that they stand at")
+    refresh.add_argument("--previous-date", required=True, type=date.fromisoformat)
+    refresh.set_defaults(action=_refresh)
+
     run = commands.add_parser("run", help="run one job and show or save its result")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("settings", nargs="*", metavar="option=value", help="the job's own options")
@@ -112,6 +125,8 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> int:
         deliver=options.deliver,
         report_date=options.date,
         policy=options.policy,
+        collation=options.collation,
+        file_format=options.format,
         output_dir=options.output,
     )
     manifest.orderBy("output_name", "sheet").show(100, truncate=False)
@@ -121,6 +136,16 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Print how many targets moved between the reports."""
+    old = Snapshot(options.previous, options.previous_date)
+    new = Snapshot(options.source, options.date)
+    changes = refresh_targets(spark, old, new, policy=options.policy, output_dir=options.output)
+    move = ["change", "old_report", "report"]
+    changes.groupBy(*move).count().orderBy(*move).show(100)
+    return 0
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     result = JOBS[options.job](spark, options.source, **options.settings)
     if options.save:

@@ -16,10 +16,13 @@ from shelfwait.models import (
     works,
 )
 from shelfwait.plans import (
+    archive,
     branches,
     demand,
     diagnostics,
+    erasure,
     estimates,
+    extracts,
     follow_up,
     history,
     ingest,
@@ -51,6 +54,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         stages.hold_triage,
         stages.staged_sql_report,
         stages.report_stages_sql,
+        stages.staff_sql_script,
+        archive.archive_reports,
         ledger.title_count_ledger,
         titles.bib_shelf_details,
         titles.department_routing,
@@ -59,10 +64,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         titles.isbn_validation,
         ingest.snapshot_load,
         ingest.normalised_source_load,
+        extracts.listed_title_extract,
+        erasure.patron_data_erasure,
         quality.orphan_references,
         quality.hold_quarantine,
         history.report_history_backfill,
         history.report_spells_merge,
+        history.daily_list_turnover,
         diagnostics.missed_report_reasons,
         diagnostics.holds_by_level,
         diagnostics.item_level_hold_titles,
