@@ -7,7 +7,8 @@ only takes shortest ways, no cheaper rerouting is left at the end (Goldberg and
 minimum-cost circulations by successive approximation", 1990, here with exact distances).
 
 Networks that fit a task take these steps on arrays, a whole batch of them together. Larger ones
-take the same steps as joins, with a few Spark jobs per hop. Both give the least cost.
+take the same steps as joins, with a few Spark jobs per hop. In both, a surplus fills its ways in
+the order of the hashes of their heads, so of several cheapest flows both arrive at the same one.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,14 +51,16 @@ def cheapest_flows(arcs: DataFrame) -> DataFrame:
     fits = (F.count("*") <= ARCS_PER_TASK).alias("_fits")
     sized = attach_group_totals(arcs, "network", fits, spread_by=["tail", "head"])
     small, large = (sized.where(which).select(*arcs.columns) for which in ("_fits", "not _fits"))
-    dealt = small.repartition("network").sortWithinPartitions("network", "tail", "head")
-    solved = map_batches(dealt, _solve_batches, arcs.schema)
+    dealt = small.repartition("network").sortWithinPartitions("network")
+    hashes = {"_head_hash": F.xxhash64("head"), "_tail_hash": F.xxhash64("tail")}
+    solved = map_batches(dealt.withColumns(hashes), _solve_batches, arcs.schema)
     return solved if large.isEmpty() else solved.unionByName(_solve_by_joins(large))
 
 
 def _solve_batches(batches: Batches) -> Batches:
     for arcs in whole_groups(batches, ["network"]):
         flows = pa.array(_Ways(arcs).drain())
+        arcs = arcs.drop_columns(["_head_hash", "_tail_hash"])
         yield from arcs.set_column(arcs.column_names.index("flow"), "flow", flows).to_batches()
 
 
@@ -76,7 +80,9 @@ class _Ways:
         self.room = np.r_[capacity - flow, flow]
         self.surplus = np.zeros(len(nodes.dictionary), np.int64)
         np.add.at(self.surplus, self.head[: self.arc_count], flow)
-        self.leaving = _index_by(self.tail, len(self.surplus))
+        head_hash = np.r_[arcs["_head_hash"].to_numpy(), arcs["_tail_hash"].to_numpy()]
+        head_name = pc.rank(nodes.dictionary).to_numpy()[self.head]
+        self.leaving = _index_by(self.tail, len(self.surplus), head_hash, head_name)
         self.entering = _index_by(self.head, len(self.surplus))
 
     def drain(self) -> np.ndarray:
@@ -114,9 +120,11 @@ class _Ways:
         return np.unique(heads[(sent > 0) & (heads > 0)])
 
 
-def _index_by(ends: np.ndarray, node_count: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A function that lists, node by node, the ways whose end is among the given nodes."""
-    order, counts = np.argsort(ends, kind="stable"), np.bincount(ends, minlength=node_count)
+def _index_by(
+    ends: np.ndarray, node_count: int, *turn: np.ndarray
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that lists, by node and ``turn``, the ways whose end is among the given nodes."""
+    order, counts = np.lexsort([*turn[::-1], ends]), np.bincount(ends, minlength=node_count)
     stops = counts.cumsum()
 
     def ways_of(nodes: np.ndarray) -> np.ndarray:

@@ -74,13 +74,15 @@ def number_rows(
 def stack_amounts(rows: DataFrame, group: str, member: str, amount: str) -> DataFrame:
     """Lay each group's amounts end to end from 0, and add the ``start`` of every row's.
 
-    The order is arbitrary, but the same for a task that is run again. ``member`` tells the rows of
-    a group apart, and rows without a group are dropped.
+    ``member`` tells the rows of a group apart, and they are laid in the order of its ``xxhash64``.
+    Slices are ranges of that hash, so their number has no effect. Rows without a group are dropped.
     """
-    sliced = rows.withColumn(SLICE, F.pmod(F.xxhash64(member), max_pieces(rows.sparkSession)))
+    turn, slice_bits = F.xxhash64(member), max_pieces(rows.sparkSession).bit_length()
+    sliced = rows.withColumn(SLICE, F.shiftright(turn, 64 - slice_bits))
+    in_turn = Window.partitionBy(group, SLICE).orderBy(turn, member)
     pieces = sliced.groupBy(group, SLICE).agg(F.sum(amount).alias(amount))
     across = F.sum(amount).over(Window.partitionBy(group).orderBy(SLICE)) - F.col(amount)
-    within = F.sum(amount).over(Window.partitionBy(group, SLICE).orderBy(member)) - F.col(amount)
+    within = F.sum(amount).over(in_turn) - F.col(amount)
     carried = sliced.join(pieces.select(group, SLICE, across.alias("start")), [group, SLICE])
     return carried.withColumn("start", F.col("start") + within).drop(SLICE)
 

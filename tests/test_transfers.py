@@ -106,7 +106,9 @@ def test_small_tangled_contests_need_no_more_trips_than_their_best_choice(spark,
         assert found[contest] == min(sum(map(dict.get, holds, plan)) for plan in plans)
 
 
-def test_a_bestseller_is_shared_out_on_counts(cluster, tmp_path, monkeypatch):
+def test_a_bestseller_is_shared_out_on_counts_and_alike_in_any_session(
+    spark, cluster, tmp_path, monkeypatch
+):
     solve = Mock(wraps=cheapest_flows)
     monkeypatch.setattr(transfers, "cheapest_flows", solve)
     monkeypatch.setattr(transfers, "COPIES_PER_STRETCH", 7)
@@ -120,7 +122,9 @@ def test_a_bestseller_is_shared_out_on_counts(cluster, tmp_path, monkeypatch):
             library.holds(record, pickup_location_code=random.choice(CODES))
     source = library.write(tmp_path)
 
-    assert_no_exchange_saves_a_trip(source, tuples(copy_transfers(cluster, source)))
+    rows = tuples(copy_transfers(cluster, source))
+    assert_no_exchange_saves_a_trip(source, rows)
+    assert set(tuples(copy_transfers(spark, source))) == set(rows)
     assert 0 < solve.call_args.args[0].count() < 100
 
 
@@ -175,27 +179,27 @@ def test_flow_is_sent_back_where_that_is_cheaper(spark, monkeypatch, arcs_per_ta
     assert sorted(tuples(solved)) == sorted(expected)
 
 
-def test_joins_reach_the_same_costs_as_a_task(spark, monkeypatch):
+def test_joins_and_a_task_choose_the_same_of_equally_cheap_flows(spark, monkeypatch):
     random, arcs = Random(5), []
     for network in range(40):
         nodes = [f"{network}:{name}" for name in "abcd"]
         arcs += [(network, SOURCE, node, random.randint(1, 4), 0) for node in nodes[:2]]
         arcs += [(network, node, SINK, 4, 6) for node in nodes[:2]]
         for tail, head in [*combinations(nodes, 2), *product(nodes[2:], [SINK])]:
-            arcs.append((network, tail, head, random.randint(1, 3), random.randint(0, 3)))
+            cost = random.choice([0, 0, 0, 0, 1, 2, 3])
+            arcs.append((network, tail, head, random.randint(1, 3), cost))
 
-    def costs():
-        spent, surplus = Counter(), Counter()
-        for arc in cheapest_flows(spark.createDataFrame(arcs, ARCS)).collect():
+    def solved():
+        surplus, rows = Counter(), cheapest_flows(spark.createDataFrame(arcs, ARCS)).collect()
+        for arc in rows:
             assert 0 <= arc.flow <= arc.capacity
-            spent[arc.network] += arc.cost * arc.flow
             surplus.update({arc.head: arc.flow, arc.tail: -arc.flow})
         assert +surplus == {SINK: sum(arc[3] for arc in arcs if arc[1] == SOURCE)}
-        return spent
+        return sorted(rows)
 
-    in_tasks = costs()
+    in_tasks = solved()
     monkeypatch.setattr(flows, "ARCS_PER_TASK", 1)
-    assert costs() == in_tasks
+    assert solved() == in_tasks
 
 
 @pytest.mark.parametrize("arcs_per_task", [100, 1])
@@ -206,11 +210,15 @@ def test_supply_without_a_way_to_the_sink_is_an_error(spark, monkeypatch, arcs_p
         cheapest_flows(arcs).collect()
 
 
-def test_stacked_amounts_leave_no_gap_and_no_overlap(cluster):
-    rows = cluster.range(500).selectExpr("id % 2 as pile", "id", "1 + id % 7 as amount")
-    stacked = stack_amounts(rows, "pile", "id", "amount").select("pile", "start", "amount")
+def test_stacked_amounts_leave_no_gap_and_no_overlap_whatever_the_partitions(spark, cluster):
+    def stacked(session):
+        rows = session.range(500).selectExpr("id % 2 as pile", "id", "1 + id % 7 as amount")
+        piles = stack_amounts(rows, "pile", "id", "amount")
+        return sorted(tuples(piles.select("pile", "start", "amount", "id")))
+
+    assert stacked(spark) == stacked(cluster)
     tops = Counter()
-    for pile, start, amount in sorted(tuples(stacked)):
+    for pile, start, amount, _ in stacked(cluster):
         assert start == tops[pile]
         tops[pile] += amount
     assert tops.total() == sum(1 + each % 7 for each in range(500))
