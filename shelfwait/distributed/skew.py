@@ -56,7 +56,9 @@ def broadcast_if_few(keys: DataFrame, most: int = MAX_BROADCAST_KEYS) -> DataFra
     return F.broadcast(keys) if keys.count() <= most else keys
 
 
-def find_hot_keys(rows: DataFrame, *key: str, many_to_many: bool = False) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame, *key: str, many_to_many: bool = False, fraction: float = PROBE_FRACTION
+) -> HotKeys:
     """The keys, null included, that would unbalance a shuffle of ``rows``.
 
     At most :func:`max_pieces` keys come back, however large ``rows`` is. In a plain lookup, data
@@ -65,10 +67,11 @@ def find_hot_keys(rows: DataFrame, *key: str, many_to_many: bool = False) -> Hot
     Args:
         many_to_many: the work on a key grows with the square of its rows, so split it even if the
             data is small or the key only a tiny share of it.
+        fraction: the share of the rows to look at. A larger one allows for smaller pieces.
     """
     if not many_to_many and is_small(rows):
         return {}
-    return _probe(rows, [key], many_to_many)[0]
+    return _probe(rows, [key], many_to_many, fraction)[0]
 
 
 def find_hot_keys_of(rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
@@ -159,12 +162,17 @@ def join_children(parents: DataFrame, children: DataFrame, on: str | Sequence[st
     return joined.where(F.col("_matched") | (pieces == 1)).drop(SALT, "_matched")
 
 
-def _probe(rows: DataFrame, keys: Sequence[Sequence[str]], many_to_many: bool) -> list[HotKeys]:
+def _probe(
+    rows: DataFrame,
+    keys: Sequence[Sequence[str]],
+    many_to_many: bool,
+    fraction: float = PROBE_FRACTION,
+) -> list[HotKeys]:
     most = max_pieces(rows.sparkSession)
     hashes = F.posexplode(F.array(*[F.xxhash64(*key) for key in keys])).alias("which", "key")
     commonest_first = Window.partitionBy("which").orderBy(F.desc("hits"), "key")
     counts = (
-        rows.sample(PROBE_FRACTION, seed=0)
+        rows.sample(fraction, seed=0)
         .select(hashes)
         .groupingSets([["which", "key"], ["which"]], "which", "key")
         .agg(F.count("*").alias("hits"))
