@@ -9,9 +9,9 @@ with applications to lattice sieving", 2016).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
-from math import ceil, log, sqrt
+from math import acos, ceil, log, pi, sqrt
 
 import numpy as np
 
@@ -24,40 +24,76 @@ DIRECTIONS_PER_VECTOR = 1024
 # The share of vectors that some filter of one code passes, which sets the height of the caps.
 # A smaller share needs more codes, but fewer filters in all.
 COVERED_SHARE = 0.08
-# Random pairs at the threshold, on which height and number of codes are set.
-TRIAL_PAIRS = 4096
+# Random vectors on which the height and the numbers of codes are set.
+TRIAL_VECTORS = 16_384
+# Codes are provided for pairs up to this angle apart, in so many steps from that of the threshold.
+WIDEST_ANGLE = pi / 4
+ANGLE_STEPS = 14
+# The first step lies this far above the threshold, so that it serves a little distortion too.
+FIRST_STEP = 1.03
 
 
 @dataclass(frozen=True)
 class CapFilters:
-    """``subcodes[code, block]`` holds short vectors as columns, rotated into the data's space."""
+    """Many codes of the same ``subcodes``, each of which cuts the space into blocks differently.
 
+    Attributes:
+        rotation: takes a vector, as a column, into a space of ``BLOCKS`` equal blocks.
+        subcodes: by block, the short vectors as rows.
+        shuffles: by code, a permutation of that space's axes. The upper numbers reverse an axis.
+        codes: how many of the codes find a pair that is the matching one of ``angles`` apart.
+    """
+
+    rotation: np.ndarray
     subcodes: np.ndarray
+    shuffles: np.ndarray
     height: float
-
-    def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every row of ``units`` and filter that passes it, as row numbers and filter numbers."""
-        found = [self._decode(units, code) for code in range(len(self.subcodes))]
-        rows, filters = map(np.concatenate, zip(*found))
-        return rows, filters
+    angles: np.ndarray
+    codes: np.ndarray
+
+    def decode(
+        self, units: np.ndarray, angles: np.ndarray | float = 0.0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Every row of ``units`` and filter that passes it, as row numbers and filter numbers.
+
+        A row whose partners may be ``angles`` away, more than at the threshold, takes more codes.
+        """
+        steps = self.angles.searchsorted(np.broadcast_to(angles, len(units)))
+        needed = self.codes.take(steps, mode="clip")
+        found, done = [np.zeros((2, 0), np.int64)], 0
+        for count in np.unique(needed):
+            rows = np.flatnonzero(needed >= count)
+            axes = self._axes(units[rows])
+            for code in range(done, count):
+                passing, filters = self._decode(self._scores(axes, code), code)
+                found.append(np.array([rows[passing], filters]))
+            done = count
+        return tuple(np.hstack(found))
 
     def nearest_direction(self, units: np.ndarray) -> np.ndarray:
         """The number of each vector's closest direction in the first code."""
-        choices = (units @ self.subcodes[0]).argmax(axis=2)
-        return self.subcodes.shape[-1] ** np.arange(BLOCKS)[::-1] @ choices
+        choices = self._scores(self._axes(units), 0).argmax(axis=1)
+        return self.subcodes.shape[1] ** np.arange(BLOCKS)[::-1] @ choices
+
+    def _axes(self, units: np.ndarray) -> np.ndarray:
+        rotated = self.rotation @ units.T.astype(np.float32)
+        return np.r_[rotated, -rotated]
 
-    def _decode(self, units: np.ndarray, code: int) -> tuple[np.ndarray, np.ndarray]:
+    def _scores(self, axes: np.ndarray, code: int) -> np.ndarray:
+        """The products by block, short vector and row."""
+        return self.subcodes @ axes[self.shuffles[code]].reshape(BLOCKS, -1, axes.shape[1])
+
+    def _decode(self, scores: np.ndarray, code: int) -> tuple[np.ndarray, np.ndarray]:
         """Extend directions block by block, while their best completion reaches the height."""
-        scores = units @ self.subcodes[code]
-        best = scores.max(axis=2)
+        best = scores.max(axis=1)
         slack = best.sum(axis=0) - self.height
         rows = np.flatnonzero(slack >= 0)
         filters, slack = np.full(len(rows), code), slack[rows]
         for block_scores, block_best in zip(scores, best):
-            left = (slack - block_best[rows])[:, None] + block_scores[rows]
+            left = (slack - block_best[rows])[:, None] + block_scores.T[rows]
             kept, choice = np.nonzero(left >= 0)
             rows, slack = rows[kept], left[kept, choice]
-            filters = filters[kept] * self.subcodes.shape[-1] + choice
+            filters = filters[kept] * self.subcodes.shape[1] + choice
         return rows, filters
 
 
@@ -70,36 +106,39 @@ def subcode_size(vector_count: int) -> int:
 def design_filters(dimensions: int, size: int, cosine: float, miss_rate: float) -> CapFilters:
     """Filters of which two vectors at exactly ``cosine`` share none with chance ``miss_rate``.
 
-    Each code is rotated at random, so the chance does not depend on where the vectors lie. The
-    design follows from its arguments alone, and every task makes the same one.
+    The space is rotated and shuffled at random, so the chance does not depend on where the vectors
+    lie. The design follows from its arguments alone, and every task makes the same one.
     """
     random = np.random.default_rng([dimensions, size])
     width = max(MIN_BLOCK_DIMENSIONS, ceil(dimensions / BLOCKS))
     space = BLOCKS * width
-    trial_code = _random_code(random, space, size, width)
-    first, second = _pairs_at(random, space, cosine)
-    best = (first @ trial_code).max(axis=2).sum(axis=0)
-    trial = CapFilters(trial_code[None], float(np.quantile(best, 1 - COVERED_SHARE)))
+    subcodes = unit_rows(random.standard_normal((BLOCKS, size, width), np.float32)) / sqrt(BLOCKS)
+    trials = unit_rows(random.standard_normal((TRIAL_VECTORS, space), np.float32))
+    best = (subcodes @ trials.T.reshape(BLOCKS, width, -1)).max(axis=1).sum(axis=0)
+    height = float(np.quantile(best, 1 - COVERED_SHARE))
+
+    least = FIRST_STEP * acos(cosine)
+    angles = np.linspace(least, max(least, WIDEST_ANGLE), ANGLE_STEPS)
+    unturned, unshuffled = np.eye(space, dtype=np.float32), np.arange(space)[None]
+    one_code = CapFilters(unturned, subcodes, unshuffled, height, angles, np.ones(1, int))
+    hit_rates = COVERED_SHARE * _shared_rates(one_code, trials[best >= height], random)
+    codes = np.maximum.accumulate(np.ceil(log(miss_rate) / np.log1p(-hit_rates))).astype(int)
 
-    passed = [set(zip(*trial.decode(units))) for units in (first, second)]
-    hit_rate = max(len({row for row, _ in passed[0] & passed[1]}), 1) / TRIAL_PAIRS
-    codes = ceil(log(miss_rate) / log(1 - hit_rate))
-    subcodes = [_random_code(random, dimensions, size, width) for _ in range(codes)]
-    return CapFilters(np.array(subcodes), trial.height)
+    rotation = np.linalg.qr(random.standard_normal((space, dimensions), np.float32)).Q
+    shuffles = random.permuted(np.tile(np.arange(space, dtype=np.int32), (codes[-1], 1)), axis=1)
+    shuffles += space * random.integers(2, size=shuffles.shape, dtype=np.int32)
+    return replace(one_code, rotation=rotation, shuffles=shuffles, codes=codes)
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
-def _random_code(random: np.random.Generator, dimensions: int, size: int, width: int) -> np.ndarray:
-    rotation, _ = np.linalg.qr(random.standard_normal((BLOCKS * width, dimensions)))
-    short = unit_rows(random.standard_normal((BLOCKS, size, width))) / sqrt(BLOCKS)
-    rotated = short @ rotation.reshape(BLOCKS, width, dimensions)
-    return np.ascontiguousarray(rotated.transpose(0, 2, 1), np.float32)
-
-
-def _pairs_at(random: np.random.Generator, space: int, cosine: float) -> np.ndarray:
-    first, across = unit_rows(random.standard_normal((2, TRIAL_PAIRS, space)))
-    across = unit_rows(across - first * (first * across).sum(axis=1, keepdims=True))
-    return np.array([first, cosine * first + sqrt(1 - cosine**2) * across], np.float32)
+def _shared_rates(code: CapFilters, covered: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """By angle, how often a ``covered`` vector shares a filter with a partner that far away."""
+    across = random.standard_normal(covered.shape, np.float32)
+    across = unit_rows(across - covered * (covered * across).sum(axis=1, keepdims=True))
+    passed = set(zip(*code.decode(covered)))
+    partners = (np.cos(angle) * covered + np.sin(angle) * across for angle in code.angles)
+    shared = ({row for row, _ in passed.intersection(zip(*code.decode(each)))} for each in partners)
+    return np.maximum([*map(len, shared)], 1) / len(covered)

@@ -1,27 +1,54 @@
-"""Near-duplicate vectors: list-decode to spherical-cap filters, join on filters, verify exactly."""
+"""Near-duplicate vectors: list-decode to spherical-cap filters, join on filters, verify exactly.
+
+Learned embeddings often share a direction, and would then all pass the same filters. So vectors are
+decoded as seen from the centre of their label. That keeps their distances and spreads them over all
+directions. It also widens the angle of a close pair, which more codes make up for.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
+from math import acos, sin, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.skew import expanding_join
+from shelfwait.distributed.skew import expanding_join, salted_join, shuffle_partitions
 from shelfwait.distributed.tasks import Batches, map_batches
 from shelfwait.llm.batches import as_lists, list_values, offsets_of, owners_of
-from shelfwait.llm.cap_filters import CapFilters, design_filters, subcode_size, unit_rows
+from shelfwait.llm.cap_filters import (
+    WIDEST_ANGLE,
+    CapFilters,
+    design_filters,
+    subcode_size,
+    unit_rows,
+)
 from shelfwait.llm.corpus import one_row_per_id
-from shelfwait.llm.links import TILE_SIZE, Tile, copy_classes, label_rows, link_tiles, tile_key
+from shelfwait.llm.links import (
+    TILE_SIZE,
+    Tile,
+    copy_classes,
+    label_rows,
+    link_tiles,
+    screen_pairs,
+    tile_key,
+)
 from shelfwait.storage.scratch import materialize, workspace
 
 # The filters for vectors of a given length.
 Design = Callable[[int], CapFilters]
 
+# Only vectors that are equal in these can link.
+GROUP = ["label", "length"]
+# A centre is drawn to the origin as by so many more vectors, lest a few sit right on their own.
+CENTRE_DAMPING = 32
+# Angles that are computed in single precision are off by less than this.
+ANGLE_MARGIN = 0.01
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, cosine: float = 0.98, miss_rate: float = 1e-4
@@ -48,9 +75,11 @@ def near_duplicate_vectors(
         size = subcode_size(classes.count())
         design = partial(design_filters, size=size, cosine=cosine, miss_rate=miss_rate)
         tiles = store(gather_tiles(classes, design, cosine))
+        candidates = candidate_tiles(store(tile_filters(tiles, design, cosine)))
+        sketches = tiles.select("tile", "leader", "spread")
         linked = link_tiles(
             tiles.select("tile", "ids", "copies", "vectors"),
-            candidate_tiles(tiles),
+            screen_pairs(candidates, sketches, partial(_may_be_close, cosine=cosine), store),
             partial(close_members, cosine=cosine),
             store,
         )
@@ -66,8 +95,8 @@ def near_duplicate_vectors(
 def gather_tiles(classes: DataFrame, design: Design, cosine: float) -> DataFrame:
     """Sort the vectors by their nearest direction, and gather close neighbours into tiles.
 
-    A tile carries the ``filters`` of all its vectors, so a large group of near copies is joined as
-    a few tiles and not as all its pairs.
+    A large group of near copies is then joined as a few tiles, and not as all its pairs. A tile's
+    vectors lie within the angle ``spread`` of the unit vector ``leader``.
     """
     rows = classes.select("id", "copies", "label", "embedding", F.size("embedding").alias("length"))
     located = map_batches(
@@ -80,17 +109,41 @@ def gather_tiles(classes: DataFrame, design: Design, cosine: float) -> DataFrame
     tiles = map_batches(
         located.repartitionByRange(*order).sortWithinPartitions(*order),
         # Two neighbours of one vector are at most twice the threshold's angle apart.
-        partial(_cut_tiles, design=design, tile_cosine=2 * cosine**2 - 1),
+        partial(_cut_tiles, tile_cosine=2 * cosine**2 - 1),
         f"label {types['label']}, length int, ids array<long>, copies array<long>, "
-        f"vectors {types['embedding']}, filters array<long>",
+        f"vectors {types['embedding']}, leader array<float>, spread float",
     )
     return tiles.withColumn("tile", tile_key())
 
 
+def tile_filters(tiles: DataFrame, design: Design, cosine: float) -> DataFrame:
+    """The ``filters`` that pass any vector of each stored tile.
+
+    A centre is the mean of the tiles' leaders, so a crowd of near copies hardly pulls it. Where it
+    lies changes the number of candidates, but not the chance of missing a link.
+    """
+    centres = (
+        tiles.select(*GROUP, F.posexplode("leader"))
+        .groupBy(*GROUP, "pos")
+        .agg((F.sum("col") / (F.count("*") + CENTRE_DAMPING)).cast("float").alias("mean"))
+        .groupBy(*GROUP)
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
+    )
+    members = tiles.select(*GROUP, "tile", "vectors")
+    centred = salted_join(members, centres, GROUP, spread_by="tile")
+    # Decoding is far more work than its input suggests, so it is dealt over all tasks.
+    dealt = centred.repartition(shuffle_partitions(tiles.sparkSession), "tile")
+    return map_batches(
+        dealt.sortWithinPartitions("length"),
+        partial(_decode_tiles, design=design, distance=sqrt(2 - 2 * cosine)),
+        tiles.select(*GROUP, "tile", F.lit(None).cast("array<long>").alias("filters")).schema,
+    )
+
+
 def candidate_tiles(tiles: DataFrame) -> DataFrame:
     """Each ``tile`` and ``other`` of one label and vector length that have a filter in common."""
-    key = ["label", "length", "filter"]
-    passed = tiles.select("label", "length", F.explode("filters").alias("filter"), "tile")
+    key = [*GROUP, "filter"]
+    passed = tiles.select(*GROUP, F.explode("filters").alias("filter"), "tile")
     others = passed.withColumnRenamed("tile", "other")
     return expanding_join(passed, others, key, spread_by="tile").where("tile < other")
 
@@ -100,6 +153,12 @@ def close_members(left: Tile, right: Tile, cosine: float) -> np.ndarray:
     return a @ b.T / np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1)) >= cosine
 
 
+def _may_be_close(left: Column, right: Column, cosine: float) -> Column:
+    products = F.zip_with(left["leader"], right["leader"], lambda a, b: a.cast("double") * b)
+    between = F.acos(F.least(F.aggregate(products, F.lit(0.0), lambda a, b: a + b), F.lit(1.0)))
+    return between - left["spread"] - right["spread"] <= acos(cosine) + ANGLE_MARGIN
+
+
 def _with_digest(vectors: DataFrame) -> DataFrame:
     """Add 128 bits that equal vectors of one label share, and null for those that cannot link."""
     finite = F.forall("embedding", lambda part: F.abs(part) < float("inf"))
@@ -132,7 +191,7 @@ def _locate(batches: Batches, design: Design) -> Batches:
         yield rows.append_column("direction", pa.array(directions))
 
 
-def _cut_tiles(batches: Batches, design: Design, tile_cosine: float) -> Batches:
+def _cut_tiles(batches: Batches, tile_cosine: float) -> Batches:
     for rows, units in _unit_slices(batches):
         # A vector joins the first one of its slice that is close to it, which may be itself.
         labels = rows["label"].dictionary_encode().indices.to_numpy()
@@ -142,9 +201,8 @@ def _cut_tiles(batches: Batches, design: Design, tile_cosine: float) -> Batches:
         rows, units = rows.take(order), units[order]
         offsets = offsets_of(np.unique(leaders, return_counts=True)[1])
 
-        members, filters = design(units.shape[1]).decode(units)
-        tiles, filters = _distinct_pairs(owners_of(offsets)[members], filters)
-        filter_offsets = offsets_of(np.bincount(tiles, minlength=len(offsets) - 1))
+        firsts = units[offsets[:-1]]
+        nearness = np.minimum.reduceat(np.vecdot(units, firsts[owners_of(offsets)]), offsets[:-1])
         yield pa.record_batch(
             {
                 "label": rows["label"].take(offsets[:-1]),
@@ -152,11 +210,50 @@ def _cut_tiles(batches: Batches, design: Design, tile_cosine: float) -> Batches:
                 "ids": as_lists(rows["id"], offsets),
                 "copies": as_lists(rows["copies"], offsets),
                 "vectors": as_lists(rows["embedding"].flatten(), offsets * units.shape[1]),
-                "filters": as_lists(filters, filter_offsets),
+                "leader": as_lists(firsts.ravel(), np.arange(len(offsets)) * units.shape[1]),
+                "spread": np.arccos(nearness.clip(-1, 1)),
             }
         )
 
 
+def _decode_tiles(batches: Batches, design: Design, distance: float) -> Batches:
+    for batch in filter(len, batches):
+        lengths, sizes = batch["length"].to_numpy(), batch["tile"].field("members").to_numpy()
+        changes = np.diff(lengths) | np.diff(offsets_of(sizes)[:-1] // TILE_SIZE)
+        for start, end in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
+            tiles, owners = batch[start:end], owners_of(offsets_of(sizes[start:end]))
+            vectors, centres = (
+                list_values(tiles[name])[0].reshape(-1, lengths[start])
+                for name in ("vectors", "centre")
+            )
+            units, filters = unit_rows(_scaled(vectors)), design(int(lengths[start]))
+            members, passed = _decode_centred(units, centres[owners], filters, distance)
+            rows, passed = _distinct_pairs(owners[members], passed)
+            lists = as_lists(passed, offsets_of(np.bincount(rows, minlength=len(tiles))))
+            yield tiles.select([*GROUP, "tile"]).append_column("filters", lists)
+
+
+def _decode_centred(
+    units: np.ndarray, centres: np.ndarray, filters: CapFilters, distance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and their filters, such that two rows at most ``distance`` apart share one.
+
+    From the centre, such a pair is at most ``arcsin(distance / r)`` apart, for the radius r of
+    either. If both are too near the centre for that to be of use, they meet in plain filters, which
+    are numbered below zero. A threshold so low that this is the usual case gets only those.
+    """
+    least_radius = distance / sin(WIDEST_ANGLE)
+    if least_radius > 0.5:
+        return filters.decode(units)
+    offsets = units - centres
+    radii = np.linalg.norm(offsets, axis=1).clip(np.finfo(float).tiny)
+    angles = np.arcsin(distance / radii.clip(least_radius))
+    rows, passed = filters.decode(offsets / radii[:, None], angles)
+    inner = np.flatnonzero(radii < least_radius)
+    inner_rows, plain = filters.decode(units[inner])
+    return np.r_[rows, inner[inner_rows]], np.r_[passed, ~plain]
+
+
 def _distinct_pairs(tiles: np.ndarray, filters: np.ndarray) -> np.ndarray:
     pairs = np.array([tiles, filters])[:, np.lexsort([filters, tiles])]
     return pairs[:, np.diff(pairs, prepend=-1).any(axis=0)]

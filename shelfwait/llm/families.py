@@ -22,7 +22,14 @@ from shelfwait.llm.links import TILE_SIZE, Tile
 
 TILE_FIELDS = ("ids", "copies", "sizes", "leader", "changes", "change_counts")
 INDEX_FIELDS = ("shingle", "size", "position")
-FAMILY_SCHEMA = ", ".join(f"{name} array<long>" for name in TILE_FIELDS + INDEX_FIELDS)
+SKETCH_FIELDS = ("bitmaps", "sketch_size", "sketch_error")
+FIELDS = TILE_FIELDS + INDEX_FIELDS + SKETCH_FIELDS
+FAMILY_SCHEMA = ", ".join(f"{name} array<long>" for name in FIELDS)
+
+# A bitmap has a word of 64 bits for at most so many shingles.
+SHINGLES_PER_WORD = 64
+# In a larger family, the leader's bitmap stands for all members.
+MAX_SKETCHED_MEMBERS = 8
 
 # Families only steer the work: a set that joins none leads its own, and no link is lost.
 OPEN_FAMILIES = 4
@@ -86,11 +93,29 @@ class Family:
         self.entries = np.array([shingles[starts], sizes, remaining])
 
     def row(self) -> tuple[np.ndarray, ...]:
-        """The arrays of ``TILE_FIELDS`` and ``INDEX_FIELDS``."""
+        """The arrays of ``FIELDS``."""
         counts = np.array([len(each) for each in self.changes])
         shingles, sizes, remaining = self.entries
         tile = (*np.array(self.members).T, self.leader, np.concatenate(self.changes), counts)
-        return (*tile, shingles, sizes, sizes - remaining)
+        return (*tile, shingles, sizes, sizes - remaining, *self._sketches())
+
+    def _sketches(self) -> tuple[np.ndarray, ...]:
+        """The bitmaps end to end, each with its set's size and by how much it may overstate.
+
+        A shingle flips one bit, so two sets differ in at least as many shingles as their bitmaps do
+        in bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020). A set's own shingles are not in
+        its bitmap and differ for sure, which makes for a negative error.
+        """
+        sizes = np.array([size for *_, size in self.members])
+        if len(sizes) > MAX_SKETCHED_MEMBERS:
+            sets, sizes = [self.leader], sizes.max(keepdims=True)
+            errors = np.array([max(map(len, self.changes))])
+        else:
+            sets = [np.setxor1d(self.leader, each, assume_unique=True) for each in self.changes]
+            errors = np.array([len(each) for each in sets]) - sizes
+        bits = 64 << (len(self.leader) // SHINGLES_PER_WORD).bit_length()
+        flips = np.concatenate([np.bincount(each % bits, minlength=bits) for each in sets])
+        return np.packbits(flips % 2).view(np.int64), sizes, errors
 
 
 def form_families(batches: Batches) -> Batches:
@@ -176,4 +201,4 @@ def _family_batch(rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         as_lists(np.concatenate(arrays), offsets_of([len(each) for each in arrays]))
         for arrays in zip(*rows)
     ]
-    return pa.record_batch(columns, names=TILE_FIELDS + INDEX_FIELDS)
+    return pa.record_batch(columns, names=FIELDS)

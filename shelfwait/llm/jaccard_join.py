@@ -3,12 +3,13 @@
 It is a prefix-filter join that skips work by the relations between sets (Wang, Qin, Lin, Zhang and
 Chang, "Leveraging set relations in exact set similarity join", 2017):
 
-- Index lists are cut into blocks of one set size, ordered by position. A probe skips a whole block
-  when the block's first entry stands too late in its set.
+- Index lists are ordered by how early each entry stands in its set, and cut into blocks. A probe
+  skips a whole block when even the block's first entry stands too late.
 - Highly similar sets form a family. Only leaders are intersected, and the answers of the other
   members are derived from the leaders' answers (:mod:`shelfwait.llm.families`).
 
-Every filter only removes what provably cannot link, so no link is lost.
+Pairs that the index offers are then compared by bitmaps. Every filter only removes what
+provably cannot link, so no link is lost.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from shelfwait.functions.numbers import quotient_rounded_up, whole_quotient
 from shelfwait.llm import families, shingles
 from shelfwait.llm.batches import map_texts, text_function
 from shelfwait.llm.corpus import one_row_per_id
-from shelfwait.llm.links import copy_classes, label_rows, link_tiles, tile_key
+from shelfwait.llm.links import copy_classes, label_rows, link_tiles, screen_pairs, tile_key
 from shelfwait.storage.scratch import Store, materialize, workspace
 
 # Entries in a block of an index list.
@@ -59,9 +60,10 @@ def jaccard_join(documents: DataFrame, width: int = 5, percent: int = 80) -> Dat
         contenders = store(screen_sets(texts, classes, width, percent))
         ranked = store(rank_shingles(texts, contenders, width, percent, store))
         tiles = store(gather_families(ranked))
+        may_link = partial(_may_be_similar, percent=percent)
         linked = link_tiles(
-            tiles.drop(*families.INDEX_FIELDS),
-            candidate_families(tiles, percent),
+            tiles.select("tile", *families.TILE_FIELDS),
+            screen_pairs(candidate_families(tiles, percent), _sketches(tiles), may_link, store),
             partial(families.similar_members, percent=percent),
             store,
         )
@@ -153,45 +155,82 @@ def gather_families(ranked: DataFrame) -> DataFrame:
 
 def candidate_families(tiles: DataFrame, percent: int) -> DataFrame:
     """Probe the index: each ``tile`` and ``other`` with a common shingle early enough."""
-    entries = tiles.select("tile", F.inline(F.arrays_zip(*families.INDEX_FIELDS)))
-    met = expanding_join(entries, index_blocks(entries, percent), "shingle", spread_by="tile")
+    in_reach = F.filter("block", lambda entry: _can_meet(entry["size"], entry["reach"]))
+    opened = probe_blocks(tiles, percent).where("NOT skipped")
+    return opened.select("tile", F.explode(in_reach["tile"]).alias("other"))
 
-    needed = _overlap_between(F.col("size"), F.col("block_size"), percent)
-    last_position = F.col("block_size") - needed
-    in_reach = F.filter("block", lambda entry: entry["position"] <= last_position)
-    return (
-        met.where(F.col("block_size") <= F.col("size"))
-        .where(F.col("position") <= F.col("size") - needed)
-        .where(F.col("first_position") <= last_position)
-        .select("tile", F.explode(in_reach["tile"]).alias("other"))
-    )
 
+def probe_blocks(tiles: DataFrame, percent: int) -> DataFrame:
+    """Each prefix entry with each ``block`` of its shingle's list, and whether that is ``skipped``.
+
+    An entry's position is expressed as its ``reach``: the size of the largest set that its own can
+    still link with, if they have no earlier shingle in common. So sets of all sizes share a list.
+    """
+    size, remaining = F.col("size"), F.col("size") - F.col("position")
+    reach = whole_quotient(remaining * (100 + percent), F.lit(percent)) - size
+    entries = tiles.select("tile", F.inline(F.arrays_zip(*families.INDEX_FIELDS)))
+    entries = entries.select("shingle", reach.alias("reach"), "size", "tile")
+    met = expanding_join(entries, index_blocks(entries), "shingle", spread_by="tile")
+    return met.withColumn("skipped", ~_can_meet(F.col("least_size"), F.col("first_reach")))
 
-def index_blocks(entries: DataFrame, percent: int) -> DataFrame:
-    """Each shingle's list, cut into blocks of one set size and a stretch of positions.
+
+def index_blocks(entries: DataFrame) -> DataFrame:
+    """Each shingle's whole list, sorted in ranges so that it may be of any length, in blocks.
 
     Only sets at least as large probe an entry, so entries too late even for an equal set stay out.
     """
-    size = F.col("size")
+    order = ("shingle", F.desc("reach"), "size", "tile")
     stretch = whole_quotient(F.monotonically_increasing_id(), F.lit(BLOCK_ENTRIES))
     return (
-        entries.where(F.col("position") <= size - _overlap_between(size, size, percent))
-        .sortWithinPartitions("shingle", "size", "position", "tile")
+        entries.where("reach >= size")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .withColumn("stretch", stretch)
-        .groupBy("shingle", size.alias("block_size"), "stretch")
+        .groupBy("shingle", "stretch")
         .agg(
-            F.min("position").alias("first_position"),
-            F.collect_list(F.struct("position", "tile")).alias("block"),
+            F.max("reach").alias("first_reach"),
+            F.min("size").alias("least_size"),
+            F.collect_list(F.struct("reach", "size", "tile")).alias("block"),
         )
         .drop("stretch")
     )
 
 
+def _can_meet(size: Column, reach: Column) -> Column:
+    """An indexed set is no larger than the probing one, and each is within the other's reach."""
+    return (size <= F.least("size", "reach")) & (F.col("size") <= reach)
+
+
+def _sketches(tiles: DataFrame) -> DataFrame:
+    words = (F.size("bitmaps") / F.size("sketch_size")).cast("int")
+    bitmaps = F.transform("sketch_size", lambda _, n: F.slice("bitmaps", n * words + 1, words))
+    sketches = F.arrays_zip(*families.SKETCH_FIELDS).alias("sketches")
+    return tiles.withColumn("bitmaps", bitmaps).select("tile", sketches)
+
+
+def _may_be_similar(left: Column, right: Column, percent: int) -> Column:
+    def fits(a: Column, b: Column) -> Column:
+        least = _differing_bits(a["bitmaps"], b["bitmaps"]) - a["sketch_error"] - b["sketch_error"]
+        return least * (100 + percent) <= (a["sketch_size"] + b["sketch_size"]) * (100 - percent)
+
+    return F.exists(left["sketches"], lambda a: F.exists(right["sketches"], lambda b: fits(a, b)))
+
+
+def _differing_bits(a: Column, b: Column) -> Column:
+    """Lengths are powers of two, so the longer bitmap can be folded onto the shorter."""
+    words, none = F.least(F.size(a), F.size(b)), F.lit(0).cast("long")
+
+    def folded(bitmap: Column, word: Column) -> Column:
+        layers = F.sequence(word, F.size(bitmap) - 1, words)
+        return F.aggregate(layers, none, lambda bits, layer: bits.bitwiseXOR(bitmap[layer]))
+
+    return F.aggregate(
+        F.sequence(F.lit(0), words - 1),
+        F.lit(0),
+        lambda total, word: total + F.bit_count(folded(a, word).bitwiseXOR(folded(b, word))),
+    )
+
+
 def _least_overlap(percent: int) -> Column:
     """How many shingles a set of ``size`` has in common with any set that it links with."""
     return quotient_rounded_up(percent * F.col("size"), F.lit(100))
-
-
-def _overlap_between(size: Column, other_size: Column, percent: int) -> Column:
-    """How many common shingles link two sets of these sizes."""
-    return quotient_rounded_up(percent * (size + other_size), F.lit(100 + percent))

@@ -33,6 +33,11 @@ TILE_SIZE = 512
 Tile = Mapping[str, np.ndarray]
 # Which classes of one tile (rows) link with which of another (columns).
 LinkTest = Callable[[Tile, Tile], np.ndarray]
+# False only if no class of the one tile can link with one of the other.
+Screen = Callable[[Column, Column], Column]
+
+# A pair stands for much work, so tiles with many are looked for in this large a share of the pairs.
+PAIR_PROBE_FRACTION = 0.1
 
 
 def copy_classes(rows: DataFrame, *shared: str) -> DataFrame:
@@ -49,26 +54,36 @@ def tile_key() -> Column:
     return F.struct(F.size("ids").alias("members"), F.col("ids")[0].alias("first"))
 
 
-def link_tiles(tiles: DataFrame, candidates: DataFrame, test: LinkTest, store: Store) -> DataFrame:
-    """``id``, ``component_id`` and ``links`` (linked rows of other classes) of each linked class.
+def screen_pairs(
+    candidates: DataFrame, sketches: DataFrame, may_link: Screen, store: Store
+) -> DataFrame:
+    """The different pairs of a ``small`` and a ``large`` tile that their sketches do not rule out.
+
+    Most candidates are strangers. They end here, in the JVM and before a whole tile is sent.
 
     Args:
-        tiles: a stored table, without the columns that only served to find candidates.
         candidates: ``tile`` and ``other``, in any order and with any repeats.
+        sketches: each ``tile`` with the few columns that ``may_link`` is given as a struct.
     """
     pairs = store(
         candidates.where("tile != other")
         .select(F.least("tile", "other").alias("small"), F.greatest("tile", "other").alias("large"))
         .distinct()
     )
-    content = F.struct(*[name for name in tiles.columns if name != "tile"])
-    across = pairs
-    for end, spread_by, side in (("small", "large", "left"), ("large", "small", "right")):
-        lookup = tiles.select(F.col("tile").alias(end), content.alias(side))
-        hot = find_hot_keys(pairs, end, many_to_many=True)
-        across = expanding_join(across, lookup, end, spread_by=spread_by, hot=hot)
-    within = tiles.where("tile.members > 1").select(content.alias("left"))
-    compared = within.unionByName(across.select("left", "right"), allowMissingColumns=True)
+    possible = _with_both_ends(pairs, sketches).where(may_link(F.col("left"), F.col("right")))
+    return store(possible.select("small", "large"))
+
+
+def link_tiles(tiles: DataFrame, pairs: DataFrame, test: LinkTest, store: Store) -> DataFrame:
+    """``id``, ``component_id`` and ``links`` (linked rows of other classes) of each linked class.
+
+    Args:
+        tiles: a stored table, without the columns that only served to find the pairs.
+        pairs: from :func:`screen_pairs`.
+    """
+    across = _with_both_ends(pairs, tiles).select("left", "right")
+    within = tiles.where("tile.members > 1").select(_content(tiles).alias("left"))
+    compared = within.unionByName(across, allowMissingColumns=True)
     compare = partial(_compare_tiles, test=test)
     found = store(map_batches(compared, compare, "id long, root long, links long"))
 
@@ -94,6 +109,20 @@ def label_rows(rows: DataFrame, classes: DataFrame, linked: DataFrame) -> DataFr
     )
 
 
+def _content(tiles: DataFrame) -> Column:
+    return F.struct(*[name for name in tiles.columns if name != "tile"])
+
+
+def _with_both_ends(pairs: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Add the ``left`` and ``right`` tile to the stored ``pairs``."""
+    joined = pairs
+    for end, spread_by, side in (("small", "large", "left"), ("large", "small", "right")):
+        lookup = tiles.select(F.col("tile").alias(end), _content(tiles).alias(side))
+        hot = find_hot_keys(pairs, end, many_to_many=True, fraction=PAIR_PROBE_FRACTION)
+        joined = expanding_join(joined, lookup, end, spread_by=spread_by, hot=hot)
+    return joined
+
+
 def _compare_tiles(batches: Batches, test: LinkTest) -> Batches:
     """Per batch and linked class: a ``root`` that it is connected to, and the links found."""
     for batch in batches:

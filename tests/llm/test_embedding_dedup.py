@@ -8,12 +8,12 @@ from itertools import product
 import numpy as np
 import pytest
 
-from shelfwait.llm.cap_filters import design_filters, subcode_size, unit_rows
+from shelfwait.llm.cap_filters import BLOCKS, design_filters, subcode_size, unit_rows
 from shelfwait.llm.embedding_dedup import near_duplicate_vectors
-from shelfwait.llm.links import TILE_SIZE
+from shelfwait.llm.links import TILE_SIZE, screen_pairs
 from shelfwait.llm.queries import similar_embeddings
 from shelfwait.llm.statements import SIMILAR_EMBEDDINGS_SQL
-from tests.llm.brute_force import frame, linked_groups, stated
+from tests.llm.brute_force import embeddings, frame, linked_groups, stated
 from tests.support.compare import assert_same_rows, tuples
 
 
@@ -45,6 +45,40 @@ def test_links_and_components_are_those_of_all_pairs(cluster):
     ]
 
 
+def test_vectors_that_share_a_direction_are_hardly_ever_candidates(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    direction = unit_rows(random.standard_normal((1, 64)))
+    strangers = turned(random, direction.repeat(19_000, axis=0), 0.75**0.5)
+    vectors = np.r_[strangers, turned(random, strangers[:1_000], 0.980001)]
+    offered = []
+
+    def counting(candidates, *rest):
+        offered.append(candidates.select("tile", "other").distinct().count())
+        return screen_pairs(candidates, *rest)
+
+    monkeypatch.setattr("shelfwait.llm.embedding_dedup.screen_pairs", counting)
+    table = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    component = dict(tuples(near_duplicate_vectors(table).select("vec_id", "component_id")))
+    assert sum(component[n] == component[19_000 + n] for n in range(1_000)) >= 995
+    assert offered[0] < 0.01 * 20_000**2 / 2
+
+
+def test_a_label_that_is_one_dense_cloud_loses_no_link(spark):
+    random = np.random.default_rng(5)
+    cloud = turned(random, unit_rows(np.ones((1_500, 8))), random.uniform(0.9, 1, (1_500, 1)))
+    table = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(cloud.tolist())])
+    found = near_duplicate_vectors(table).orderBy("vec_id").toArrow()["n_links"]
+    assert found.to_pylist() == ((cloud @ cloud.T >= 0.98).sum(axis=1) - 1).tolist()
+
+
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    rows = [(1, [1.0, 0.0, 0.0, 0.0], 0), (2, [49.0, 9.0, 3.0, 3.0], 0)]
+    assert sorted(tuples(near_duplicate_vectors(embeddings(spark, rows)))) == [
+        (1, 1, 1, True),
+        (2, 1, 1, False),
+    ]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(n, vector, "a", 0) for n, vector in enumerate(unusable * 2, start=10)]
@@ -67,8 +101,10 @@ def test_decoding_lists_exactly_the_directions_that_a_vector_exceeds():
     filters = design_filters(20, 9, 0.98, 0.5)
     units = unit_rows(np.random.default_rng(2).standard_normal((60, 20)))
     expected = set()
-    for (code, blocks), row in product(enumerate(filters.subcodes), range(len(units))):
-        heights = reduce(np.add.outer, units[row] @ blocks).ravel()
+    axes = np.r_[filters.rotation, -filters.rotation]
+    for (code, shuffle), row in product(enumerate(filters.shuffles[: filters.codes[0]]), range(60)):
+        short_vectors = filters.subcodes @ axes[shuffle].reshape(BLOCKS, -1, 20)
+        heights = reduce(np.add.outer, short_vectors @ units[row]).ravel()
         passing = code * len(heights) + np.flatnonzero(heights >= filters.height)
         expected.update((row, each) for each in passing)
     assert expected

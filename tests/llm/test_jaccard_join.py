@@ -4,25 +4,36 @@ from __future__ import annotations
 
 from functools import partial
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfwait.distributed.skew import broadcast_if_few
-from shelfwait.llm import families
+from shelfwait.llm import families, links
 from shelfwait.llm.families import TILE_FIELDS, Family, RankedSet, member_overlaps
-from shelfwait.llm.jaccard_join import candidate_families, drop_near_duplicates, jaccard_join
+from shelfwait.llm.jaccard_join import (
+    BLOCK_ENTRIES,
+    candidate_families,
+    drop_near_duplicates,
+    jaccard_join,
+    probe_blocks,
+)
 from shelfwait.llm.links import TILE_SIZE
 from shelfwait.llm.queries import similar_documents
 from shelfwait.llm.shingles import shingle_sets
 from shelfwait.llm.statements import SIMILAR_DOCUMENTS_SQL
+from shelfwait.storage.folder import NewFolder
 from tests.llm import brute_force
 from tests.llm.brute_force import ODD_TEXTS, documents, frame, jaccard_groups, prose
 from tests.support.compare import assert_same_rows, tuples
 
+INDEX_SCHEMA = "tile long, shingle array<long>, size array<long>, position array<long>"
+
 
 def joined(spark, rows, **options):
     return {row[0]: row[1:] for row in tuples(jaccard_join(documents(spark, rows), **options))}
@@ -99,13 +110,39 @@ def test_entries_that_stand_too_late_in_their_sets_bring_no_candidates(spark):
     entries = {1: (100, 11), 2: (100, 3), 3: (100, 12), 4: (95, 8), 5: (95, 9), 6: (70, 0)}
     tiles = frame(
         spark,
-        "tile long, shingle array<long>, size array<long>, position array<long>",
+        INDEX_SCHEMA,
         [(tile, [42], [size], [position]) for tile, (size, position) in entries.items()],
     )
     pairs = {tuple(sorted(pair)) for pair in tuples(candidate_families(tiles, 80))}
     assert {(a, b) for a, b in pairs if a != b} == {(1, 2), (1, 4), (2, 4), (3, 4), (4, 5)}
 
 
+def test_a_long_list_is_cut_into_full_blocks_most_of_which_are_skipped(spark):
+    sizes = Random(4).choices(range(100, 1_000), k=10 * BLOCK_ENTRIES)
+    rows = [(tile, [42], [size], [tile % 10]) for tile, size in enumerate(sizes)]
+    tiles = frame(spark, INDEX_SCHEMA, rows).repartition(8)
+    visits = probe_blocks(tiles, 80).groupBy(F.size("block"), "skipped").count()
+    (*_, opened), (*_, skipped) = counted = sorted(tuples(visits))
+    assert [row[:2] for row in counted] == [(BLOCK_ENTRIES, False), (BLOCK_ENTRIES, True)]
+    assert opened + skipped == 10 * len(rows)
+    assert skipped > 3 * opened
+
+
+def test_form_letters_share_rare_shingles_but_are_hardly_ever_compared(spark, monkeypatch):
+    random = Random(5)
+    slots = [[" ".join(prose(random, 30)) for _ in range(6)] for _ in range(10)]
+    texts = {n: " ".join(map(random.choice, slots)) for n in range(1_000)}
+    texts |= {-n: texts[n] + " sincerely" * (n % 7) for n in range(1, 30)}
+    spies = {name: Mock(wraps=getattr(links, name)) for name in ("screen_pairs", "link_tiles")}
+    for name, spy in spies.items():
+        monkeypatch.setattr(f"shelfwait.llm.jaccard_join.{name}", spy)
+    monkeypatch.setattr(NewFolder, "discard", NewFolder.discard_on_exit)
+
+    assert joined(spark, texts.items()) == jaccard_groups(texts)
+    offered = spies["screen_pairs"].call_args.args[0].where("tile < other").distinct().count()
+    assert spies["link_tiles"].call_args.args[1].count() < offered / 100
+
+
 @given(st.lists(st.text("aAbé \n\t ", max_size=30), max_size=8), st.integers(1, 5))
 @settings(deadline=None, database=None, derandomize=True)
 def test_hashed_sets_overlap_like_the_shingles_themselves(texts, width):
