@@ -1,20 +1,54 @@
-"""Files that tasks open themselves, because Spark has no reader that streams or splits them."""
+"""Streaming the bytes of files through Spark's own reader, so that any path it opens will do.
+
+Spark's binary reader puts a whole file in one row. Its text reader splits large files, decompresses
+as it goes and leaves bytes as they are, so a file is its "lines" with the separator put back
+between them. A task holds one Arrow batch of these, or the longest stretch without a separator.
+"""
 
 from __future__ import annotations
 
-from urllib.parse import quote
+from collections.abc import Iterator, Mapping
+from itertools import groupby, pairwise
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwait.distributed.tasks import Batches, run_starts
+
+# What the reader drops, unasked, from the start of a file.
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
+
+def read_fragments(
+    spark: SparkSession, path: str, separator: bytes, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Each ``fragment`` between one ASCII ``separator`` and the next, in a folder or pattern.
+
+    Also gives the ``file`` as a URI, its ``n_bytes`` as stored, and the ``split`` of it that a task
+    reads, by which splits sort in the file's order. ``split_id`` stands for both together.
+    """
+    lines = spark.read.options(**options or {}).text(path, lineSep=separator.decode("ascii"))
+    file, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return lines.select(
+        F.xxhash64(file, split).alias("split_id"),
+        file.alias("file"),
+        F.col("_metadata.file_size").alias("n_bytes"),
+        split.alias("split"),
+        F.col("value").cast("binary").alias("fragment"),
+    )
+
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file`` and ``n_bytes`` of the non-empty files in a folder or pattern. None is opened."""
-    listing = spark.read.format("binaryFile").load(path)
-    return listing.select(F.col("path").alias("file"), F.col("length").alias("n_bytes"))
+def splits_of(batches: Batches, separator: bytes) -> Iterator[tuple[dict, Iterator[bytes]]]:
+    """A task's splits, each as its other columns and its blocks, which a separator parts."""
 
+    def blocks() -> Iterator[tuple[dict, bytes]]:
+        for batch in batches:
+            for start, stop in pairwise([*run_starts(batch, ["split_id"]).tolist(), len(batch)]):
+                (facts,) = batch.drop_columns("fragment")[start : start + 1].to_pylist()
+                fragments = pa.ListArray.from_arrays([start, stop], batch["fragment"])
+                yield facts, pc.binary_join(fragments, separator)[0].as_py()
 
-def locate(file: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a path in Spark's spelling, which escapes nothing."""
-    return FileSystem.from_uri(file if file.startswith("/") else quote(file, safe="/:@"))
+    for facts, run in groupby(blocks(), key=lambda block: block[0]):
+        yield facts, (content for _, content in run)

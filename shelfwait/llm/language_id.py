@@ -8,6 +8,7 @@ adding their vectors, and a language's prototype bundles its texts (Joshi, Halse
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -31,6 +32,8 @@ from shelfwait.llm.batches import (
 )
 
 UNDETERMINED = "und"
+# The cut without examples to set it by. Unrelated profiles score about ``dimensions ** -0.5``.
+MIN_SCORE = 0.15
 
 # Trigram vectors that are spelled out at a time.
 TRIGRAMS_PER_BLOCK = 1024
@@ -147,17 +150,32 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.15
+    documents: DataFrame,
+    model: LanguageModel,
+    min_score: float = MIN_SCORE,
+    wanted: Collection[str] | None = None,
 ) -> DataFrame:
     """The rows, with all their columns, that resemble a learned language by ``min_score`` or more.
 
-    Unrelated profiles score about ``dimensions ** -0.5``. A model that knows no language has no
-    grounds to reject a text, and keeps all.
+    If only some are ``wanted``, the closest language must be among them. A model that knows no
+    language has no grounds to reject a text, and keeps all.
     """
     if not model.languages:
         return documents
     guess = _guess(documents, model)
-    return documents.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score))
+    accepted = set(model.languages if wanted is None else wanted) - {UNDETERMINED}
+    return documents.where(guess["lang_pred"].isin(*accepted) & (guess["score"] >= min_score))
+
+
+def least_usual_score(examples: DataFrame, model: LanguageModel, loss: float = 0.005) -> float:
+    """A cut for scores that costs at most the share ``loss`` of held-out texts in wanted languages.
+
+    It catches languages that the model has not learned but that share an alphabet with one. Few
+    examples say little about the lowest scores, so the cut stays below half of their median.
+    """
+    scores = identify_languages(examples, model).where(F.col("lang_pred") != UNDETERMINED)
+    (quantiles,) = scores.select(F.percentile_approx("score", [loss, 0.5])).first()
+    return min(quantiles[0], quantiles[1] / 2) if quantiles else MIN_SCORE
 
 
 @cache

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,20 +11,31 @@ from shelfwait.distributed.skew import attach_group_totals
 from shelfwait.llm.corpus import fold_of, read_table, tokenizer_path
 from shelfwait.llm.embedding_dedup import near_duplicate_vectors
 from shelfwait.llm.jaccard_join import jaccard_join
-from shelfwait.llm.language_id import LanguageModel, identify_languages, learn_languages
+from shelfwait.llm.language_id import (
+    LanguageModel,
+    identify_languages,
+    keep_known_languages,
+    learn_languages,
+    least_usual_score,
+)
 from shelfwait.llm.license_scan import labels_of, scan_licenses
 from shelfwait.llm.license_templates import BASE_PHRASES
 from shelfwait.llm.packing import cut_pieces, pack_pieces
 from shelfwait.llm.quality_rules import fit_quality_rules, judge_quality
 from shelfwait.llm.quality_votes import choose_voters, score_quality
+from shelfwait.llm.revisits import resolve_revisits
 from shelfwait.llm.sentence_pieces import encode_documents
 from shelfwait.llm.sharding import SHARD_COLUMNS, assign_shards, write_shards
+from shelfwait.llm.token_counts import count_tokens
 from shelfwait.llm.vector_codes import encode_vectors, fit_codebooks
 from shelfwait.llm.vectors import as_doubles, common_dimensions, is_finite
+from shelfwait.llm.warc import parse_records, read_warc
 from shelfwait.llm.whitening import Whitening, fit_whitening, identity_error, whiten
 from shelfwait.storage.scratch import materialize, scratch_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+# The id of <|endoftext|> in the word tokenizer.
+END_OF_TEXT = 49407
 PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 SHARD_BYTES = 64 << 20
@@ -53,6 +66,27 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return judge_quality(documents, rules)
 
 
+def token_file_counts(spark: SparkSession, folder: str, end_id: int = END_OF_TEXT) -> DataFrame:
+    """The documents in a folder of flat files of 16-bit ids, as by :func:`count_tokens`."""
+    return count_tokens(spark, folder, end_id)
+
+
+def archived_revisits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every not-modified revisit in a folder of WARC files, with its outcome and merged headers.
+
+    The payload is given by its length and digest. Unreadable records are no revisits, an empty
+    folder has none, and ties and repeats are treated as in :func:`resolve_revisits`.
+    """
+    revisits = resolve_revisits(parse_records(read_warc(spark, folder)))
+    lines = F.transform("headers", lambda field: F.concat_ws(": ", field["name"], field["value"]))
+    digests = {
+        "headers": F.array_join(lines, "\n"),
+        "payload_bytes": F.octet_length("payload").cast("long"),
+        "payload_md5": F.md5("payload"),
+    }
+    return revisits.withColumns(digests).drop("payload")
+
+
 def document_pieces(
     spark: SparkSession, source: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -79,6 +113,13 @@ def language_model(documents: DataFrame) -> LanguageModel:
     return learn_languages(documents.where(~_language_test_fold()))
 
 
+def documents_in(documents: DataFrame, languages: Collection[str]) -> DataFrame:
+    """The documents in one of the ``languages``, with the cut set on the held-out fifth."""
+    model = language_model(documents)
+    examples = documents.where(_language_test_fold() & F.col("lang").isin(*languages))
+    return keep_known_languages(documents, model, least_usual_score(examples, model), languages)
+
+
 def packed_documents(
     spark: SparkSession, source: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

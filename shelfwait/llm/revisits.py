@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwait.distributed.ordering import SLICE, slice_in_order
 from shelfwait.distributed.skew import salted_join
-from shelfwait.llm.warc import canonical_url, header, header_fields
+from shelfwait.llm.warc import canonical_url, header, header_fields, http_date
 from shelfwait.storage.scratch import materialize, workspace
 
 # Fields that describe one connection, and are never stored.
@@ -93,7 +93,8 @@ def validators_agree(revisit: Column, original: Column) -> Column:
     tag, old_tag = (header(each["http_head"], "ETag") for each in (revisit, original))
     date, old_date = (header(each["http_head"], "Last-Modified") for each in (revisit, original))
     same_tag = (tag == old_tag) | (tag == F.concat(F.lit("W/"), old_tag))
-    agree = F.coalesce(same_tag, date == old_date, tag.isNull() & date.isNull())
+    same_date = (date == old_date) | (http_date(date) == http_date(old_date))
+    agree = F.coalesce(same_tag, same_date, tag.isNull() & date.isNull())
 
     digest, old_digest = (F.lower(each["payload_digest"]) for each in (revisit, original))
     comparable = F.substring_index(digest, ":", 1) == F.substring_index(old_digest, ":", 1)

@@ -1,99 +1,116 @@
 """Token counts per document from flat token files that have no index.
 
 Such a file is nothing but little-endian ids, with an end-of-document id after every document. The
-files are cut into blocks, and each block is searched for that id by itself. A document that starts
-in an earlier block is then stitched together by a prefix scan over one summary row per block.
+files are read in blocks, and each block is searched for that id by itself, at every byte. Prefix
+scans over one summary row per block then tell where each block lies, and so which of its matches
+are whole tokens, and stitch together the documents that start in an earlier block. A scan runs
+within each split of a file, and then over the splits.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from urllib.parse import unquote
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.skew import shuffle_partitions
-from shelfwait.distributed.tasks import Batches, map_batches
-from shelfwait.llm.batches import as_lists
-from shelfwait.llm.files import locate
+from shelfwait.distributed.tasks import Batches
+from shelfwait.functions.numbers import whole_quotient
+from shelfwait.llm.batches import as_lists, map_texts
+from shelfwait.llm.files import BYTE_ORDER_MARK, read_fragments, splits_of
 from shelfwait.storage.scratch import materialize
 
-# The prefix scan runs within stretches of so many blocks, and then over the stretches.
-BLOCKS_PER_STRETCH = 4096
+MATCHES_SCHEMA = "file string, n_bytes long, split long, block long, next long, matches array<long>"
 
 
-def count_tokens(
-    files: DataFrame, end_id: int, token_bytes: int = 2, block_tokens: int = 1 << 22
-) -> DataFrame:
+def count_tokens(spark: SparkSession, path: str, end_id: int, token_bytes: int = 2) -> DataFrame:
     """One row per document: ``file``, ``doc_index``, ``start``, ``n_tokens`` and ``terminated``.
 
     ``doc_index`` counts from 0 in its file, ``start`` is in tokens, and ``n_tokens`` leaves out the
     ``end_id``. Two end ids in a row enclose a document of 0 tokens, and a document may span any
     number of blocks. Whatever follows a file's last end id is a document that is not
-    ``terminated``; a token that the end of the file cuts short is not counted in it.
+    ``terminated``; a token that the end of the file cuts short is not counted in it. Equal files
+    each have their documents, and empty files or an empty folder have none.
 
     Args:
-        files: ``file`` and ``n_bytes``, as from :func:`shelfwait.llm.files.list_files`. A file that
-            is listed twice is read once. Rows with a null and empty files give no documents, and
-            other columns are ignored.
+        path: a folder or pattern of uncompressed files. Spark splits them as it does any input.
         token_bytes: 1, 2, 4 or 8.
     """
-    if token_bytes not in (1, 2, 4, 8) or not 0 <= end_id < 256**token_bytes or block_tokens < 1:
-        raise ValueError(f"cannot search blocks of {token_bytes}-byte tokens for id {end_id}")
-    search = partial(_find_ends, end_id=end_id, token_type=np.dtype(f"<u{token_bytes}"))
-    blocks = _plan_blocks(files, token_bytes, block_tokens)
-    schema = blocks.withColumn("ends", F.lit(None).cast("array<long>")).schema
-    found = materialize(map_batches(blocks, search, schema), "separators")
-    return _documents(found.join(_carries(found), ["file", "block"]), token_bytes)
-
-
-def _plan_blocks(files: DataFrame, token_bytes: int, block_tokens: int) -> DataFrame:
-    """The blocks, dealt evenly over tasks whatever the sizes of the files."""
-    last_block = F.expr(f"(n_bytes - 1) div {token_bytes * block_tokens}")
-    first = F.col("block") * block_tokens
-    return (
-        files.select("file", F.col("n_bytes").cast("long"))
-        .where("file IS NOT NULL AND n_bytes > 0")
-        .groupBy("file")
-        .agg(F.max("n_bytes").alias("n_bytes"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
-        .withColumn("first", first)
-        .withColumn("stop", F.least(first + block_tokens, F.expr(f"n_bytes div {token_bytes}")))
-        .withColumn("is_last", F.col("block") == last_block)
-        .repartition(shuffle_partitions(files.sparkSession), "file", "block")
+    if token_bytes not in (1, 2, 4, 8) or not 0 <= end_id < 256**token_bytes:
+        raise ValueError(f"cannot search {token_bytes}-byte tokens for id {end_id}")
+    # Blocks are cut at a byte that the end id lacks, so that no cut passes through one.
+    separator = bytes([min(set(range(10, 128)) - set(end_id.to_bytes(token_bytes)))])
+    token_type = np.dtype(f"<u{token_bytes}")
+    search = partial(_find_ends, separator=separator, end_id=end_id, token_type=token_type)
+    found = map_texts(read_fragments(spark, path, separator), search, MATCHES_SCHEMA)
+    blocks = materialize(_placed(materialize(found, "matches"), token_bytes), "separators")
+    return _documents(blocks.join(_carries(blocks), ["file", "block"]), token_bytes)
+
+
+def _find_ends(batches: Batches, separator: bytes, end_id: int, token_type: np.dtype) -> Batches:
+    """Where in its split each ``block`` and the ``next`` start, and the end id's bytes match."""
+    for facts, blocks in splits_of(batches, separator):
+        start, named = 0, facts | {"file": unquote(facts["file"])}
+        for block in blocks:
+            # Should the file not start with such a mark, matches in it fall before the first byte.
+            dropped = b"" if start or facts["split"] else BYTE_ORDER_MARK
+            places = max(len(dropped) + len(block) - token_type.itemsize + 1, 0)
+            at_every_byte = np.ndarray(places, token_type, dropped + block, strides=1)
+            matches = np.flatnonzero(at_every_byte == end_id) + start - len(dropped)
+            row = {name: [named[name]] for name in ("file", "n_bytes", "split")}
+            row |= {"block": [start], "next": [start := start + len(block) + len(separator)]}
+            yield pa.record_batch(row | {"matches": as_lists(matches, [0, len(matches)])})
+
+
+def _placed(found: DataFrame, token_bytes: int) -> DataFrame:
+    """The blocks by their place in the file, with the numbers of the tokens that are ``ends``."""
+    in_order = Window.partitionBy("file").orderBy("split")
+    total = F.sum("length").over(Window.partitionBy("file"))
+    # A file that does not end in a separator is one byte shorter than its blocks make it.
+    unread = F.col("n_bytes") - total
+    dropped = (
+        F.when(unread.between(-1, 0), 0)
+        .when((unread - len(BYTE_ORDER_MARK)).between(-1, 0), len(BYTE_ORDER_MARK))
+        .otherwise(F.raise_error(F.concat("file", F.lit(" is compressed or has changed"))))
+    )
+    offset = dropped + F.sum("length").over(in_order) - F.col("length")
+    splits = (
+        found.groupBy("file", "n_bytes", "split")
+        .agg(F.max("next").alias("length"))
+        .select("file", "split", offset.alias("offset"), (dropped + total).alias("last_next"))
     )
 
-
-def _find_ends(batches: Batches, end_id: int, token_type: np.dtype) -> Batches:
-    """Add ``ends``: the places in the file of the block's end ids."""
-    for batch in batches:
-        for row, block in enumerate(batch.to_pylist()):
-            wanted = (block["stop"] - block["first"]) * token_type.itemsize
-            system, path = locate(block["file"])
-            with system.open_input_file(path) as file:
-                content = file.read_at(wanted, block["first"] * token_type.itemsize)
-            if len(content) < wanted:
-                raise OSError(f"{block['file']} is shorter than when it was listed")
-            ends = block["first"] + np.flatnonzero(np.frombuffer(content, token_type) == end_id)
-            yield batch[row : row + 1].append_column("ends", as_lists(ends, [0, len(ends)]))
+    places = F.transform("matches", lambda match: match + F.col("offset"))
+    whole = F.filter(places, lambda place: (place >= 0) & (place % token_bytes == 0))
+    return found.join(splits, ["file", "split"]).select(
+        "file",
+        "n_bytes",
+        "split",
+        (F.col("offset") + F.col("block")).alias("block"),
+        whole_quotient(F.col("n_bytes"), F.lit(token_bytes)).alias("stop"),
+        F.expr("offset + next = last_next").alias("is_last"),
+        F.transform(whole, lambda place: whole_quotient(place, F.lit(token_bytes))).alias("ends"),
+    )
 
 
-def _carries(found: DataFrame) -> DataFrame:
+def _carries(blocks: DataFrame) -> DataFrame:
     """Per block: how many documents of its file end before it, and where the open one starts."""
-    summaries = found.select(
+    summaries = blocks.select(
         "file",
         "block",
-        F.expr(f"block div {BLOCKS_PER_STRETCH}").alias("stretch"),
+        "split",
         F.size("ends").alias("documents"),
         (F.array_max("ends") + 1).alias("next_start"),
     )
-    stretches = summaries.groupBy("file", "stretch").agg(
+    splits = summaries.groupBy("file", "split").agg(
         F.sum("documents").alias("documents"), F.max("next_start").alias("next_start")
     )
-    near = _scan(summaries, ["file", "stretch"], "block", "near")
-    far = _scan(stretches, ["file"], "stretch", "far")
-    return near.join(far, ["file", "stretch"]).select(
+    near = _scan(summaries, ["file", "split"], "block", "near")
+    far = _scan(splits, ["file"], "split", "far")
+    return near.join(far, ["file", "split"]).select(
         "file",
         "block",
         (F.col("near.documents") + F.col("far.documents")).alias("earlier"),

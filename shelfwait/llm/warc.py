@@ -7,17 +7,33 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.skew import shuffle_partitions
-from shelfwait.distributed.tasks import Batches, map_batches
-from shelfwait.llm.files import locate
+from shelfwait.distributed.tasks import Batches
+from shelfwait.llm.batches import map_texts
+from shelfwait.llm.files import read_fragments, splits_of
 
-BLANK_LINE = "\r\n\r\n"
+LINE_FEED = b"\n"
 CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)")
 BATCH_BYTES = 8 << 20
 
+# Records can be told apart only from the start of a file. Spark splits no file that has a codec, so
+# plain ones are given the codec that does nothing. Hadoop's shaded client renames its setting.
+UNSPLIT = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".warc",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".warc",
+}
+
+# The three forms of an HTTP date (RFC 9110, section 5.6.7), and how each is rewritten.
+HTTP_DATE_FORMS = (
+    (r"^\w+, 0?(\d+) (\w{3}) (\d{4}) ([\d:]{8}) GMT$", "$1 $2 $3 $4"),
+    (r"^\w+, 0?(\d+)-(\w{3})-([7-9]\d) ([\d:]{8}) GMT$", "$1 $2 19$3 $4"),
+    (r"^\w+, 0?(\d+)-(\w{3})-([0-6]\d) ([\d:]{8}) GMT$", "$1 $2 20$3 $4"),
+    (r"^\w+ (\w{3}) +0?(\d+) ([\d:]{8}) (\d{4})$", "$2 $1 $4 $3"),
+)
+
 # Query parameters that only track a visit, and the ports that go without saying.
 TRACKING_PARAMETER = r"(?i)^(utm_[^=]*|gclid|fbclid|msclkid)(=|$)"
 DEFAULT_PORT = r"^(http://.*):80$|^(https://.*):443$"
@@ -26,14 +42,14 @@ URL_PARTS = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)\??([^#]*)"
 NEEDLESS_ESCAPE = r"(?i)^(3[0-9]|[46][1-9A-F]|[57][0-9A]|2D|2E|5F|7E)"
 
 
-def read_warc(files: DataFrame) -> DataFrame:
-    """Stream every ``file``, plain or ``.gz``, into one row of bytes per ``record``.
+def read_warc(spark: SparkSession, path: str) -> DataFrame:
+    """Stream every file in a folder or pattern into one row of bytes per ``record``.
 
-    A file that breaks off in a record gives what there is of it.
+    Files end in ``.warc`` or ``.gz``. One that breaks off in a record gives what there is of it,
+    and empty files or an empty folder give nothing.
     """
-    names = files.select("file").dropna().distinct()
-    dealt = names.repartition(shuffle_partitions(files.sparkSession), "file")
-    return map_batches(dealt, _read_files, "record binary")
+    lines = read_fragments(spark, path, LINE_FEED, UNSPLIT).select("split_id", "split", "fragment")
+    return map_texts(lines, _read_files, "record binary")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -41,9 +57,12 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     Returns ``record_id``, ``warc_type``, ``url``, ``date``, ``profile``, ``payload_digest`` and
     ``truncated``, and of the HTTP message its ``status``, ``http_head`` and ``payload`` as stored.
+    Lines may end in a bare line feed. An HTTP message whose head never ends is truncated.
     """
     block = F.col("block")
     declared = F.col("declared")
+    endless = F.col("status").isNotNull() & (_after("raw_http_head") > F.octet_length(block) + 1)
+    status = F.regexp_extract("http_head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int")
     return (
         records.select("record", _head_of("record").alias("raw_head"))
         .withColumn("head", _unfolded("raw_head"))
@@ -51,6 +70,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         .withColumn("block", F.substr("record", _after("raw_head"), declared))
         .withColumn("raw_http_head", _head_of("block"))
         .withColumn("http_head", _unfolded("raw_http_head"))
+        .withColumn("status", status)
         .select(
             header("head", "WARC-Record-ID").alias("record_id"),
             F.lower(header("head", "WARC-Type")).alias("warc_type"),
@@ -61,8 +81,9 @@ def parse_records(records: DataFrame) -> DataFrame:
             (
                 header("head", "WARC-Truncated").isNotNull()
                 | F.coalesce(F.octet_length(block) < declared, F.lit(True))
+                | endless
             ).alias("truncated"),
-            F.regexp_extract("http_head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
+            "status",
             "http_head",
             F.substr(block, _after("raw_http_head")).alias("payload"),
         )
@@ -75,6 +96,13 @@ def header(head: Column | str, name: str) -> Column:
     return F.get(values, 0)
 
 
+def http_date(value: Column) -> Column:
+    """One spelling for the legal spellings of a time. Any other text stays as it is."""
+    for form, spelling in HTTP_DATE_FORMS:
+        value = F.regexp_replace(value, form, spelling)
+    return value
+
+
 def header_fields(head: Column | str) -> Column:
     """All fields after the first line, in order and with repeats, as ``name`` and ``value``."""
     lines = F.regexp_extract_all(head, F.lit(r"\n([^\s:]+:[^\r\n]*)"), 1)
@@ -91,8 +119,9 @@ def canonical_url(url: Column | str) -> Column:
     """One spelling for the addresses of one resource; null for a null or blank address.
 
     Scheme and host are lowered. Default ports, fragments, dot segments, needless escapes and
-    tracking parameters go, and the other parameters are sorted. Nothing that may name another
-    resource is touched: not the scheme, ``www.``, a final slash or the case of the path.
+    tracking parameters go, and the other parameters are sorted by name. Nothing that may name
+    another resource is touched: not the scheme, ``www.``, a final slash, the case of the path or
+    the order of a repeated parameter's values.
     """
     origin, path, query = (F.regexp_extract(F.trim(url), URL_PARTS, part) for part in (1, 2, 3))
     origin = F.regexp_replace(F.lower(origin), DEFAULT_PORT, "$1$2")
@@ -100,7 +129,11 @@ def canonical_url(url: Column | str) -> Column:
         F.split(_plain_escapes(query), "&"),
         lambda each: (each != "") & ~each.rlike(TRACKING_PARAMETER),
     )
-    query = F.array_join(F.sort_array(parameters), "&")
+    keyed = F.transform(
+        parameters,
+        lambda each, place: F.struct(F.substring_index(each, "=", 1), place, each.alias("whole")),
+    )
+    query = F.array_join(F.sort_array(keyed)["whole"], "&")
     address = F.concat(origin, _without_dot_segments(_plain_escapes(path)), F.lit("?"), query)
     return F.when(F.trim(url) != "", F.regexp_replace(address, r"\?$", ""))
 
@@ -133,30 +166,51 @@ def _without_dot_segments(path: Column) -> Column:
 
 
 def _head_of(message: str) -> Column:
-    """The bytes before the first blank line. The search is by byte, so any payload is safe."""
-    return F.substring_index(F.col(message).cast("string"), BLANK_LINE, 1)
+    """All but the last two bytes up to the end of the first blank line, with or without a return.
+
+    The search is by byte, so any payload is safe.
+    """
+    before_return = F.substring_index(F.col(message).cast("string"), "\n\r\n", 1)
+    return F.substring_index(F.concat(before_return, F.lit("\n")), "\n\n", 1)
 
 
 def _after(head: str) -> Column:
-    return F.octet_length(head) + len(BLANK_LINE) + 1
+    return F.octet_length(head) + 3
 
 
 def _unfolded(head: str) -> Column:
-    return F.regexp_replace(F.make_valid_utf8(head), r"\r\n[ \t]+", " ")
+    return F.regexp_replace(F.rtrim(F.make_valid_utf8(head), F.lit("\r\n")), r"\r?\n[ \t]+", " ")
+
+
+class _Blocks(io.RawIOBase):
+    """The blocks of a file as one stream, with the line feeds between them put back."""
+
+    def __init__(self, blocks: Iterator[bytes]) -> None:
+        self._current = io.BytesIO(next(blocks))
+        self._blocks = blocks
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if size := self._current.readinto(buffer):
+            return size
+        block = next(self._blocks, None)
+        self._current = io.BytesIO(b"" if block is None else LINE_FEED + block)
+        return self._current.readinto(buffer)
 
 
 def _read_files(batches: Batches) -> Batches:
     records, held = [], 0
-    for batch in batches:
-        for file in batch["file"].to_pylist():
-            system, path = locate(file)
-            with io.BufferedReader(system.open_input_stream(path)) as stream:
-                for record in _split_records(stream):
-                    records.append(record)
-                    held += len(record)
-                    if held >= BATCH_BYTES:
-                        yield pa.record_batch({"record": records})
-                        records, held = [], 0
+    for facts, blocks in splits_of(batches, LINE_FEED):
+        if facts["split"]:
+            raise ValueError("a WARC file has been split; its name must end in .warc or .gz")
+        for record in _split_records(io.BufferedReader(_Blocks(blocks))):
+            records.append(record)
+            held += len(record)
+            if held >= BATCH_BYTES:
+                yield pa.record_batch({"record": records})
+                records, held = [], 0
     if records:
         yield pa.record_batch({"record": records})
 

@@ -6,9 +6,9 @@ import gzip
 from datetime import datetime, timedelta
 from random import Random
 
-from shelfwait.llm.files import list_files
+from shelfwait.llm.queries import archived_revisits
 from shelfwait.llm.revisits import resolve_revisits
-from shelfwait.llm.warc import canonical_url, parse_records, read_warc
+from shelfwait.llm.warc import canonical_url, header, parse_records, read_warc
 from tests.llm.brute_force import frame
 from tests.support.compare import by_key, tuples
 
@@ -72,6 +72,9 @@ def test_validators_decide_whether_the_original_is_the_same_version(spark):
         ([monday], [friday], False),
         ([], ['ETag: "a"'], False),
         (['ETag: "a"'], [], True),
+        ([f"{monday} 08:49:37 GMT"], ["Last-Modified: Monday, 04-Mar-24 08:49:37 GMT"], True),
+        ([f"{monday} 08:49:37 GMT"], ["Last-Modified: Mon Mar  4 08:49:37 2024"], True),
+        ([f"{monday} 08:49:37 GMT"], ["Last-Modified: Mon Mar  4 08:49:38 2024"], False),
     ]
     records = [
         response("<old>", "http://example.org/d", 1, extra=["WARC-Payload-Digest: sha1:AA"]),
@@ -107,6 +110,20 @@ def test_only_permitted_headers_are_merged_and_any_payload_survives(spark):
     ]
 
 
+def test_a_head_ends_at_its_first_blank_line_whatever_the_line_ends(spark):
+    body = b"first: line\n\nsecond\r\n\r\nthird"
+    heads = [b"\nA: 1\n 2\n\n", b"\r\nA: 1 2\n\r\n", b"\nA: 1 2\r\n\n", b"\r\nA: 1 2\r\n\r\n"]
+    payloads = [body, b"\r\n" + body, b"\n", b""]
+    whole = [(head + payload, payload, False) for head in heads for payload in payloads]
+    endless = [(b"\nA: 1 2" + end, b"", True) for end in (b"", b"\n", b"\r\n", b"\r\n\r")]
+    blocks = [b"HTTP/1.0 200 OK" + rest for rest, *_ in whole + endless]
+    records = [b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b" % (len(each), each) for each in blocks]
+
+    parsed = parse_records(frame(spark, "record binary", zip(records)))
+    found = parsed.select("status", header("http_head", "a"), "payload", "truncated")
+    assert tuples(found) == [(200, "1 2", *expected) for _, *expected in whole + endless]
+
+
 def test_odd_records(spark):
     url = "http://example.org/"
     records = [None, b"", b"\xff\xfe not a record", *[response("full", url, 1, payload=b"")] * 2]
@@ -133,6 +150,7 @@ def test_spellings_of_one_address_agree_and_others_stay_apart(spark):
         ("https://example.org:80/../a/b/..", "https://example.org:80/a/"),
         ("http://www.example.org/%7e%41%2f%?utm_x=1&gclid=2", "http://www.example.org/~A%2F%"),
         ("http://example.org//a?autumn=1&", "http://example.org//a?autumn=1"),
+        ("http://example.org/?x=2&b&x=1&a=", "http://example.org/?a=&b&x=2&x=1"),
         ("", None),
         (None, None),
     ]
@@ -140,11 +158,24 @@ def test_spellings_of_one_address_agree_and_others_stay_apart(spark):
     assert tuples(table.select("url", canonical_url("url"))) == cases
 
 
-def test_plain_and_compressed_files_give_back_their_records(spark, tmp_path):
+def test_plain_and_compressed_files_give_back_their_records(mounted, tmp_path):
+    session, folder = mounted
+    session.conf.set("spark.sql.files.maxPartitionBytes", 100)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     quoted = b"\r\nWARC/1.1\r\n"
     records = [response(n, "http://example.org", n, payload=quoted * n) for n in range(6)]
     separated = [each + b"\r\n\r\n" for each in records]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, separated[:3])))
     (tmp_path / "b.warc").write_bytes(b"".join(separated[3:])[:-9])
-    found = [row[0] for row in tuples(read_warc(list_files(spark, str(tmp_path))))]
+    found = [row[0] for row in tuples(read_warc(session, folder))]
     assert sorted(found) == [*records[:5], records[5][:-5]]
+
+
+def test_a_revisit_finds_its_response_in_another_file(mounted, tmp_path):
+    assert tuples(archived_revisits(*mounted)) == []
+    ours, other = "http://example.org/?x=1&x=2", "http://example.org/?x=2&x=1"
+    responses = [response("a", ours, 1, payload=b"\xff\r\n"), response("b", other, 2), b""]
+    (tmp_path / "first.warc").write_bytes(b"\r\n\r\n".join(responses))
+    (tmp_path / "second.warc.gz").write_bytes(gzip.compress(revisit("c", ours, 3, "Age: 1")))
+    found = archived_revisits(*mounted).select("original_id", "headers", "payload_bytes")
+    assert tuples(found) == [("a", "age: 1", 3)]

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
+
 import numpy as np
 import pytest
 
-from shelfwait.llm import token_counts
-from shelfwait.llm.files import list_files
+from shelfwait.llm.queries import token_file_counts
 from shelfwait.llm.token_counts import count_tokens
-from tests.llm.brute_force import frame
 from tests.support.compare import tuples
 
 END = 0x0102
@@ -23,43 +23,52 @@ def read_through(ids):
     return found + [(len(found), start, len(ids) - start, False)] * (start < len(ids))
 
 
-def counted(files, **options):
-    rows = tuples(count_tokens(files, END, **options))
-    return sorted((file.rpartition("/")[2], *rest) for file, *rest in rows)
+def by_name(counts):
+    return sorted((file.rpartition("/")[2], *rest) for file, *rest in tuples(counts))
 
 
-@pytest.mark.parametrize(("token_bytes", "block_tokens"), [(2, 1), (4, 7), (2, 10_000)])
+@pytest.mark.parametrize(
+    ("token_bytes", "split_bytes", "block_fragments"), [(2, 151, 1), (4, 701, 7), (2, 10**6, 10**4)]
+)
 def test_documents_are_stitched_across_any_blocks(
-    cluster, tmp_path, monkeypatch, token_bytes, block_tokens
+    mounted, tmp_path, token_bytes, split_bytes, block_fragments
 ):
-    # Side by side, the two other ids contain the bytes of the end id.
-    ordinary = np.random.default_rng(1).choice([0x0200, 0x0001, END], 500, p=[0.45, 0.45, 0.1])
+    # Side by side, the first two ids contain the bytes of the end id. The next two have the byte at
+    # which blocks are cut.
+    choices, chances = [0x0200, 0x0001, 0x000A, 0x0A0D, END], [0.35, 0.35, 0.1, 0.1, 0.1]
     files = {
-        "ordinary": [*ordinary.tolist(), END],
-        "one long 100%": [5] * 300 + [END],
+        "ordinary": [*np.random.default_rng(1).choice(choices, 500, p=chances).tolist(), END],
+        "one long 100%": [5, 10] * 150 + [END],
         "only ends": [END] * 20,
+        "only cuts": [0x0A0A] * 40,
         "no end": [5] * 21,
         "tail": [5] * 6 + [END, 5, 5],
+        "like a byte order mark": [0xBBEF, 0x02BF, 0x0001, END, 0x0A0A],
         "empty": [],
     }
     for name, ids in files.items():
         np.array(ids, f"<u{token_bytes}").tofile(tmp_path / name)
-    monkeypatch.setattr(token_counts, "BLOCKS_PER_STRETCH", 4)
+    session, folder = mounted
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", block_fragments)
 
-    listed = list_files(cluster, str(tmp_path))
-    assert counted(listed, token_bytes=token_bytes, block_tokens=block_tokens) == sorted(
+    assert by_name(count_tokens(session, folder, END, token_bytes)) == sorted(
         (name, *document) for name, ids in files.items() for document in read_through(ids)
     )
 
 
-def test_odd_listings_and_a_file_that_ends_within_a_token(spark, tmp_path):
+def test_an_empty_folder_a_file_that_ends_within_a_token_and_a_compressed_one(spark, tmp_path):
+    def counted():
+        return by_name(token_file_counts(spark, str(tmp_path), END))
+
+    assert counted() == []
     (tmp_path / "cut").write_bytes(np.array([5, END], "<u2").tobytes() + b"\x02")
-    rows = [(str(tmp_path / "cut"), 5, 9)] * 2 + [(None, 4, 9), ("unknown size", None, 9)]
-    listed = frame(spark, "file string, n_bytes long, block int", rows)
-    assert counted(listed, block_tokens=2) == [("cut", 0, 0, 1, True), ("cut", 1, 2, 0, False)]
-    assert counted(listed.limit(0)) == []
+    assert counted() == [("cut", 0, 0, 1, True), ("cut", 1, 2, 0, False)]
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(bytes(1_000)))
+    with pytest.raises(Exception, match="packed.gz is compressed"):
+        counted()
 
 
-def test_an_end_id_that_no_token_can_hold_is_refused(spark):
+def test_an_end_id_that_no_token_can_hold_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="70000"):
-        count_tokens(frame(spark, "file string, n_bytes long", []), 70_000)
+        count_tokens(spark, str(tmp_path), 70_000)
