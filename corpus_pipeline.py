@@ -1,47 +1,63 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All stages but the last return the columns that they were given. An empty table stays empty.
+All stages but the last return the columns that they were given, whatever their names; the last
+ignores all but ``doc_id`` and ``text``. Every stage uses texts of any length whole, and an empty
+table stays empty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwait.llm.corpus import read_table
 from shelfwait.llm.jaccard_join import drop_near_duplicates
-from shelfwait.llm.language_id import keep_known_languages
 from shelfwait.llm.quality_rules import fit_quality_rules, keep_good_documents
-from shelfwait.llm.queries import language_model, packing_plan
+from shelfwait.llm.queries import documents_in, packing_plan
 from shelfwait.storage.scratch import materialize
 
+# The languages to train on. The vocabulary that packs the texts is an English one.
+WANTED_LANGUAGES = ("en",)
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and those that trees fitted to ``labels`` reject.
 
-    Every row is judged by its whole text alone, so repeated rows stay or go together.
+    Every row is judged by its whole text alone, so repeated rows stay or go together. A text on
+    which the trees are exactly undecided stays.
     """
     return keep_good_documents(docs, fit_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
-def apply_language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the corpus's languages.
+def apply_language_id(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collection[str] = WANTED_LANGUAGES
+) -> DataFrame:
+    """Drop texts that are null, have no letter, or are not in one of the ``wanted`` languages.
 
-    A row's own ``lang`` may be null, and does not decide its fate. If no row has one, all stay.
+    The languages are learned from the rows' ``lang``, but a row's own may be wrong or null and does
+    not decide its fate. If no row has one, all stay. Of languages that tie, the first by name
+    counts, and repeated rows stay or go together.
     """
-    return keep_known_languages(docs, language_model(docs))
+    return documents_in(docs, wanted)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of each group of exact and near copies.
 
-    Texts without words are nobody's copy. Rows without an id go, and a repeated id stays once.
+    Texts that are exactly 80% alike are copies, and those without words are nobody's. Rows without
+    an id go, and a repeated id stays once, with its greatest text.
     """
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence. A null text counts as an empty one."""
+    """Place every piece of every document in a sequence. A null text counts as an empty one.
+
+    A long text is cut into several pieces. Pieces of equal length, and those of repeated rows, each
+    get a place of their own.
+    """
     return packing_plan(docs)
 
 
