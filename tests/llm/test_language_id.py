@@ -8,6 +8,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pytest import approx
 
 from shelfwait.llm.language_id import (
     Trigrams,
@@ -17,7 +18,7 @@ from shelfwait.llm.language_id import (
     letter_vectors,
 )
 from shelfwait.llm.queries import document_languages, language_model
-from tests.llm.brute_force import ODD_TEXTS, column_by_id, frame, prose
+from tests.llm.brute_force import ODD_TEXTS, column_by_id, corpus_folder, frame, prose
 from tests.support.compare import tuples
 
 SCHEMA = "doc_id long, text string, lang string, guess int, score int"
@@ -41,6 +42,21 @@ def test_profiles_are_sums_of_bound_letter_vectors():
     assert profiles.tolist() == [profile(text, 256).tolist() for text in texts]
 
 
+def test_prototypes_cosines_and_choices_are_those_of_plain_loops(spark, tmp_path):
+    random, alphabets = Random(2), {"aa": "abcde", "bb": "cdefg", "cc": "aegh"}
+    languages = enumerate(random.choices(list(alphabets), k=40))
+    rows = [(n, " ".join(prose(random, 6, alphabets[each])), each) for n, each in languages]
+    profiles, prototypes = [profile(text, 2048) for _, text, _ in rows], Counter()
+    for n, _, language in rows:
+        prototypes[language] += profiles[n] * bool(crc32(b"%d" % n) % 5)
+
+    source = corpus_folder(tmp_path, documents=frame(spark, SCHEMA, rows))
+    for n, _, guess, score in tuples(document_languages(spark, source)):
+        unit = profiles[n] / np.linalg.norm(profiles[n])
+        cosines = {name: unit @ each / np.linalg.norm(each) for name, each in prototypes.items()}
+        assert (guess, score) == (max(cosines, key=cosines.get), approx(max(cosines.values())))
+
+
 def test_held_out_documents_get_their_language(spark, sample):
     languages = column_by_id(sample, "documents", "lang")
     rows = tuples(document_languages(spark, sample))

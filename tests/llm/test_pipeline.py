@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from shelfwait.llm.corpus import read_table
+from shelfwait.storage.scratch import materialize
 from tests.llm.brute_force import ODD_TEXTS, frame, prose
 from tests.support.compare import tuples
 
@@ -20,6 +26,7 @@ def write_corpus(spark, folder, rows, labels):
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path, monkeypatch):
     random = Random(1)
     clean = {n: " ".join(prose(random, 150, "aeinrst")) for n in range(30)}
+    clean[29] = " ".join(prose(random, 30_000, "aeinrst"))
     junk = {100 + n: "$$$ ".join(prose(random, 150, "aeinrst")) for n in range(20)}
     foreign = {200: " ".join(prose(random, 150, "абвгдеж"))}
     copies = {300: clean[0], 301: clean[1] + " one more"}
@@ -42,7 +49,20 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path, mon
     assert {row[0] for row in good} == {*clean, *foreign, *copies, None}
     assert {row[0] for row in known} == {*clean, *copies, None}
     assert sorted(unique) == rows[:30]
-    assert sorted(row[0] for row in tuples(packed)) == list(clean)
+    pieces = Counter(row[0] for row in tuples(packed))
+    assert pieces.pop(29) > 30_000 / 2_048
+    assert pieces == dict.fromkeys(range(29), 1)
+
+
+@pytest.mark.parametrize("labelled", ["lang", "if(lang = 'en', lang, NULL)"])
+def test_the_language_stage_keeps_english_even_if_it_knows_no_other(spark, sample, labelled):
+    documents = read_table(spark, sample, "documents")
+    good = corpus_pipeline.apply_quality_rules(spark, documents, sample)
+    good = materialize(good.withColumns({"truth": F.col("lang"), "lang": F.expr(labelled)}), "good")
+    kept = corpus_pipeline.apply_language_id(spark, good, sample)
+    before, after = (Counter(row.truth for row in docs.collect()) for docs in (good, kept))
+    assert after["en"] >= 0.98 * before["en"]
+    assert all(after[language] < 0.05 * before[language] for language in ("de", "es", "fr"))
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):

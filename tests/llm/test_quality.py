@@ -16,6 +16,7 @@ from shelfwait.llm.corpus import labelled_sample, read_table
 from shelfwait.llm.latent_space import TERMS, LatentSpace, term_counts
 from shelfwait.llm.quality_rules import (
     REPORTED_COUNTS,
+    feature_matrix,
     fit_quality_rules,
     judge_quality,
     keep_good_documents,
@@ -139,3 +140,31 @@ def test_every_odd_row_gets_a_score(spark):
     nobody = choose_voters(documents(spark, []), labels)
     assert {row[1:] for row in tuples(score_quality(table, nobody))} == {(0.5, 1)}
     assert tuples(score_quality(documents(spark, []), nobody)) == []
+
+
+def test_verdicts_are_those_of_walking_each_tree_for_each_text(spark, small_sample):
+    tables = (read_table(spark, small_sample, name) for name in ("documents", "labels"))
+    forest, texts = fit_quality_rules(*tables), column_by_id(small_sample, "documents", "text")
+    for doc_id, row in by_key(quality_verdicts(spark, small_sample), "doc_id").items():
+        (features,) = feature_matrix(count_statistics(pa.array([texts[doc_id]])))
+        margin = forest.bias
+        for node in forest.roots:
+            while forest.left[node] != node:
+                goes_left = features[forest.feature[node]] <= forest.threshold[node]
+                node = forest.left[node] if goes_left else forest.right[node]
+            margin += forest.value[node]
+        n_words, *_, n_repeat_words = base_counts(texts[doc_id])
+        assert row["score"] == pytest.approx(1 / (1 + np.exp(-margin)))
+        assert row["kept"] == (n_words >= 20 and n_repeat_words <= 0.3 * n_words and margin >= 0)
+
+
+def test_scores_are_those_of_sorting_all_voters_for_each_text(spark, small_sample):
+    corpus, labels = (read_table(spark, small_sample, name) for name in ("documents", "labels"))
+    voters = choose_voters(corpus, labels.where("crc32(string(doc_id)) % 3 != 1"))
+    texts = column_by_id(small_sample, "documents", "text")
+    for doc_id, _, score, predicted in tuples(quality_scores(spark, small_sample)):
+        (vector,) = voters.space.embed(term_counts(pa.array([texts[doc_id]])))
+        ballots = sorted(zip((float(vector @ each) for each in voters.vectors), voters.labels))
+        heard = [ballot for ballot in ballots if ballot[0] >= max(ballots[-7][0] - 1e-6, 1e-6)]
+        expected = sum(cosine * label for cosine, label in heard) / sum(each for each, _ in heard)
+        assert (score, predicted) == (pytest.approx(expected, abs=1e-5), expected >= 0.5)
