@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwait.distributed.tasks import Batches
+from shelfwait.functions.evaluation import evaluated_once
 from shelfwait.llm.batches import map_texts
 from shelfwait.llm.files import read_fragments, splits_of
 
@@ -62,15 +63,16 @@ def parse_records(records: DataFrame) -> DataFrame:
     block = F.col("block")
     declared = F.col("declared")
     endless = F.col("status").isNotNull() & (_after("raw_http_head") > F.octet_length(block) + 1)
-    status = F.regexp_extract("http_head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int")
+    status = F.regexp_extract("raw_http_head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int")
+    # Filters on the result would otherwise take a record apart again for every field they mention.
     return (
-        records.select("record", _head_of("record").alias("raw_head"))
-        .withColumn("head", _unfolded("raw_head"))
-        .withColumn("declared", header("head", "Content-Length").try_cast("int"))
-        .withColumn("block", F.substr("record", _after("raw_head"), declared))
-        .withColumn("raw_http_head", _head_of("block"))
+        records.select("record", evaluated_once(_head_of("record")).alias("raw_head"))
+        .withColumn("head", evaluated_once(_unfolded("raw_head")))
+        .withColumn("declared", evaluated_once(header("head", "Content-Length").try_cast("int")))
+        .withColumn("block", evaluated_once(F.substr("record", _after("raw_head"), declared)))
+        .withColumn("raw_http_head", evaluated_once(_head_of("block")))
         .withColumn("http_head", _unfolded("raw_http_head"))
-        .withColumn("status", status)
+        .withColumn("status", evaluated_once(status))
         .select(
             header("head", "WARC-Record-ID").alias("record_id"),
             F.lower(header("head", "WARC-Type")).alias("warc_type"),
