@@ -123,8 +123,8 @@ def test_a_failed_run_publishes_nothing_and_a_restart_completes_it(spark, tmp_pa
     source, output = small_library().write(tmp_path / "in"), str(tmp_path / "out")
     write = Workbook.write
 
-    def fail_on_one(book, path):
-        write(book, path)
+    def fail_on_one(book, path, file_format):
+        write(book, path, file_format)
         if book.name == "90_day_holds":
             raise OSError("disk full")
 
