@@ -173,8 +173,10 @@ def least_usual_score(examples: DataFrame, model: LanguageModel, loss: float = 0
     It catches languages that the model has not learned but that share an alphabet with one. Few
     examples say little about the lowest scores, so the cut stays below half of their median.
     """
-    scores = identify_languages(examples, model).where(F.col("lang_pred") != UNDETERMINED)
-    (quantiles,) = scores.select(F.percentile_approx("score", [loss, 0.5])).first()
+    # A filter here would have every text scored twice, by two workers per task.
+    score = F.when(F.col("lang_pred") != UNDETERMINED, F.col("score"))
+    guesses = identify_languages(examples, model)
+    (quantiles,) = guesses.select(F.percentile_approx(score, [loss, 0.5])).first()
     return min(quantiles[0], quantiles[1] / 2) if quantiles else MIN_SCORE
 
 
