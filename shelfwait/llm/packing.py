@@ -30,6 +30,8 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 # The gaps or the pieces of one size in one sorted range.
 RUN = ("size", "is_piece", "range")
+# Pieces of which a sequence holds at most this many leave gaps that are worth a step of their own.
+FEW_PER_SEQUENCE = 4
 
 
 def cut_pieces(
@@ -109,20 +111,33 @@ class Sweep:
         return cls(*(column.to_numpy() for column in runs.sort_by(order).columns))
 
     def sequences_wanted(self, capacity: int) -> int:
-        """How many more sequences any packing of the waiting pieces needs at least.
+        """How many sequences to open now, which is never more than any packing still needs.
 
-        Pieces of some length or more fit only gaps of that length or more, by volume and by number.
+        While long pieces lack room, only those of which equally many fit a sequence are provided
+        for. Opening more would spread them thinly and leave gaps that nothing fills tightly.
+        """
+        needed = self._sequences_needed(capacity)
+        if not len(lacking := np.flatnonzero(needed[1:] > 0) + 1):
+            return 0
+        per_sequence = capacity // lacking[-1]
+        too_short = capacity // (per_sequence + 1) if per_sequence <= FEW_PER_SEQUENCE else 0
+        return int(needed[too_short + 1 :].max())
+
+    def _sequences_needed(self, capacity: int) -> np.ndarray:
+        """Per length, the fewest new sequences that the waiting pieces of that length or more need.
+
+        They fit only gaps of that length or more, by volume and by number.
         """
         pieces, gaps = (
             np.bincount(self.size[kind], self.count[kind], self.size.max() + 1).astype(np.int64)
             for kind in (self.is_piece, ~self.is_piece)
         )
-        wanted = -(-_at_least((pieces - gaps) * np.arange(len(gaps))).max(initial=0) // capacity)
+        needed = -(-_at_least((pieces - gaps) * np.arange(len(gaps))) // capacity)
         waiting, roomy = _at_least(pieces), _at_least(gaps)
         for length in np.flatnonzero(pieces):
             homeless = waiting[length] - roomy[length::length].sum()
-            wanted = max(wanted, -(-homeless // (capacity // length)))
-        return int(wanted)
+            needed[length] = max(needed[length], -(-homeless // (capacity // length)))
+        return needed
 
     def opening(self, sequences: int, capacity: int) -> Sweep:
         """This sweep after a run of empty sequences, which stand in a range of their own, -1."""

@@ -99,6 +99,15 @@ def test_the_sweeps_pack_about_as_well_as_one_piece_at_a_time(cluster, lengths):
     assert count_sequences(places, 100) <= 1.02 * best_fit_decreasing(lengths, 100)
 
 
+@pytest.mark.parametrize(("shortest", "longest"), [(400, 800), (350, 550), (200, 600)])
+def test_lengths_that_go_few_to_a_sequence_pack_within_one_percent(spark, shortest, longest):
+    lengths = Random(1).choices(range(shortest, longest + 1), k=3_000)
+    packed = pack_pieces(frame(spark, "length int", zip(lengths)), 2048)
+    places = tuples(packed.select("sequence_id", "offset", "length"))
+    assert sorted(length for *_, length in places) == sorted(lengths)
+    assert count_sequences(places, 2048) <= 1.01 * best_fit_decreasing(lengths, 2048)
+
+
 def test_a_piece_takes_the_tightest_gap_and_impossible_ones_are_marked(spark):
     lengths = [60, 70, 80, 30, 19, None, 0, 101]
     table = frame(spark, "length int, id string, offset string", [(n, "a", "b") for n in lengths])
