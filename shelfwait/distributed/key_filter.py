@@ -65,6 +65,15 @@ class KeyFilter:
         found = salted_join(passed, ids, key, "left_semi", spread_by=spread_by, hot=hot)
         return found.select(*rows.columns)
 
+    def without(self, rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+        """Exactly the rows whose ``key`` is not in ``unwanted``, whose keys are all in the set.
+
+        Rows that :meth:`sift` drops cannot be unwanted, so only the others are shuffled.
+        """
+        suspects = rows if self._is_exact else self.sift(rows, key)
+        kept = suspects.join(unwanted, key, "left_anti").select(*rows.columns)
+        return kept if self._is_exact else kept.union(self.remainder(rows, key))
+
     def _probe(self, rows: DataFrame, key: Column | str, how: str) -> DataFrame:
         key = (F.col(key) if isinstance(key, str) else key).cast("long")
         if self._is_exact:

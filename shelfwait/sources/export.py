@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwait.distributed.key_filter import KeyFilter
 from shelfwait.distributed.skew import salted_join
 from shelfwait.sources.schemas import FLAG, ID, INT, SCHEMAS, TEXT, TIME, struct_of
 from shelfwait.storage.scratch import materialize
@@ -110,37 +111,60 @@ def relation_rows(export: DataFrame, name: str) -> DataFrame:
     return export.where(F.isnotnull(name)).select("row_id", f"{name}.*")
 
 
-def set_aside(export: DataFrame) -> DataFrame:
-    """``row_id``, ``relation``, ``reason`` and JSON ``content`` of the rows not to be stored.
+class ScreenedExport:
+    """An export, parted into the rows to be stored and those to be set aside.
 
-    The reason is ``merged`` for a repeat in a single-row relation, or why the row is rejected:
-    ``null_key``, ``null_child``, ``conflicting_rows`` or ``no_owner``. Only keys and digests are
-    shuffled to decide this.
+    Only keys and digests are shuffled to decide this. Whole rows are shuffled only if they pass a
+    filter of the ids set aside.
+
+    Attributes:
+        set_aside: ``row_id``, ``relation`` and ``reason``, which is ``merged`` for a repeat in a
+            single-row relation, or why the row is rejected: ``null_key``, ``null_child``,
+            ``conflicting_rows`` or ``no_owner``.
+        rejected: those of them that are not merged, with their ``content`` as JSON.
     """
+
+    def __init__(self, export: DataFrame) -> None:
+        self._export = export
+        self.set_aside = materialize(_set_aside(export), "set-aside")
+        self._suspects = KeyFilter(self.set_aside.select("row_id"))
+        contents = self._suspects.sift(export, "row_id")
+        as_json = [
+            F.when(F.col("relation") == name, F.to_json(name, EXACT_JSON)) for name in RELATIONS
+        ]
+        self.rejected = (
+            self.set_aside.where(F.col("reason") != MERGED)
+            .join(contents, "row_id")
+            .select(*self.set_aside.columns, F.coalesce(*as_json).alias("content"))
+        )
+
+    def accepted(self, name: str, _split_by: str | None = None) -> DataFrame:
+        """The fields of one relation's rows that are to be stored."""
+        unwanted = self.set_aside.where(F.col("relation") == name)
+        rows = relation_rows(self._export, name)
+        return self._suspects.without(rows, unwanted, "row_id").drop("row_id")
+
+
+def _set_aside(export: DataFrame) -> DataFrame:
     rows = export.select("row_id", F.inline(F.array(*map(_summary, RELATIONS))))
     rows = rows.where(F.isnotnull("relation"))
     checked = [name for name, relation in RELATIONS.items() if relation.single or relation.owner]
-    keyed = materialize(
-        rows.where(F.col("relation").isin(checked) | F.isnotnull("flaw")).select(
-            "row_id", "relation", "key", "flaw", "offers", F.md5("content").alias("digest")
-        ),
-        "export-keys",
-    )
+    needs_judging = F.col("relation").isin(checked) | F.isnotnull("flaw")
+    keyed = materialize(rows.where(needs_judging), "export-keys")
     sound = keyed.where(F.isnull("flaw"))
     judged = salted_join(sound, _faulty_keys(sound), ["relation", "key"], spread_by="row_id")
-    reasons = (
+    return (
         judged.where(F.isnotnull("fault") | (F.col("row_id") != F.col("first_row")))
         .select("row_id", "relation", F.coalesce("fault", F.lit(MERGED)).alias("reason"))
         .union(keyed.dropna(subset="flaw").select("row_id", "relation", "flaw"))
     )
-    contents = rows.select("row_id", "relation", "content")
-    return materialize(reasons, "reasons").join(contents, ["row_id", "relation"])
 
 
 def _summary(name: str) -> Column:
     """What the checks need to know of a row, in the same shape for every relation."""
     relation = RELATIONS[name]
-    key, second = (F.col(name)[field] for field in relation.schema.names[:2])
+    fields = [F.col(name)[field] for field in relation.schema.names]
+    key, second = fields[:2]
     is_link = relation.table == "record_link"
     flaw = F.when(key.isNull(), "null_key").when(second.isNull() & is_link, "null_child")
     # The values by which side rows may claim this row as their owner.
@@ -155,7 +179,8 @@ def _summary(name: str) -> Column:
         key.cast("string").alias("key"),
         flaw.alias("flaw"),
         F.array(*offers).cast("array<struct<owner: string, key: string>>").alias("offers"),
-        F.to_json(name, EXACT_JSON).alias("content"),
+        # The hash skips nulls, so it is also told where they stand.
+        F.xxhash64(*map(F.isnull, fields), *fields).alias("digest"),
     )
     return F.when(F.isnotnull(name), summary)
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from shelfwait.plans import ingest
 from shelfwait.plans.ingest import normalised_source_load, stored_snapshot
 from shelfwait.plans.stages import hold_triage
 from shelfwait.sources.catalog import open_checked_catalog
-from shelfwait.sources.export import RELATIONS
+from shelfwait.sources.export import RELATIONS, ScreenedExport
+from shelfwait.sources.relations import assemble_catalog
 from shelfwait.sources.schemas import SCHEMAS, SchemaMismatch
 from tests.support.compare import tuples
 from tests.support.library import Library
@@ -95,3 +99,55 @@ def test_a_second_material_name_or_a_missing_relation_publishes_nothing(spark, t
     with pytest.raises(SchemaMismatch, match="source_export.branch is missing"):
         normalised_source_load(spark, source, output_dir=str(output))
     assert not output.exists()
+
+
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_rows_that_differ_only_in_the_place_of_a_null_conflict(request, session, tmp_path):
+    library = Library()
+    for row in (
+        ("bib_record", 1),
+        ("bib_record", 2),
+        ("bib_record_property", 1, 1999, "Emma", None),
+        ("bib_record_property", 1, 1999, None, "Emma"),
+        *[("bib_record_property", 2, 1999, None, "Emma")] * 2,
+    ):
+        library.export(*row)
+    file = f"{library.write(tmp_path)}/source_export.parquet"
+    screened = ScreenedExport(request.getfixturevalue(session).read.parquet(file))
+    assert tuples(screened.accepted("bib_record_property")) == [(2, 1999, None, "Emma", None, None)]
+    rejected = sorted(tuples(screened.rejected))
+    assert [(row[2], json.loads(row[3])["best_title"]) for row in rejected] == [
+        ("conflicting_rows", "Emma"),
+        ("conflicting_rows", None),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [
+        ("material_property", "material_name"),
+        ("material_property", "user_label"),
+        ("branch_location", "branch_name"),
+    ],
+)
+def test_a_name_lost_on_the_way_publishes_nothing(spark, tmp_path, monkeypatch, table, column):
+    library = Library()
+    for row in (
+        ("material_property", "a", 1),
+        ("material_property_name", 1, "Book"),
+        ("user_defined_bcode2_myuser", "a", "Print"),
+        ("location", "an", 7),
+        ("branch", 7, "North"),
+    ):
+        library.export(*row)
+
+    def forgetful(*arguments):
+        catalog = assemble_catalog(*arguments)
+        blanked = catalog[table].withColumn(column, F.lit(None).cast("string"))
+        return catalog.replace(**{table: blanked})
+
+    monkeypatch.setattr(ingest, "assemble_catalog", forgetful)
+    output = str(tmp_path / "out")
+    with pytest.raises(ValueError, match=f"{table}.{column} lacks the accepted name"):
+        normalised_source_load(spark, library.write(tmp_path / "in"), output_dir=output)
+    assert not ingest.dated_snapshots(spark, output, date(2025, 3, 1)).current()
