@@ -171,8 +171,9 @@ def _probe(
     most = max_pieces(rows.sparkSession)
     hashes = F.posexplode(F.array(*[F.xxhash64(*key) for key in keys])).alias("which", "key")
     commonest_first = Window.partitionBy("which").orderBy(F.desc("hits"), "key")
+    # PySpark ignores a named seed unless the fraction is named too.
     counts = (
-        rows.sample(fraction, seed=0)
+        rows.sample(fraction=fraction, seed=0)
         .select(hashes)
         .groupingSets([["which", "key"], ["which"]], "which", "key")
         .agg(F.count("*").alias("hits"))
