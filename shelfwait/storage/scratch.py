@@ -52,11 +52,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
-    """Give a function like :func:`materialize` whose tables are removed when the block ends."""
+    """Give a function like :func:`materialize` whose tables are removed when the block ends.
+
+    The tables are read by ``spark``, whichever session their rows came from.
+    """
     folder = NewFolder(spark, checkpoint_root(spark), f"shelfwait-{label}")
     numbers = count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = folder / f"table-{next(numbers)}"
+        stored = _store(rows, path)
+        if rows.sparkSession is spark:
+            return stored
+        return spark.read.schema(rows.schema).parquet(path)
+
     try:
-        yield lambda rows: _store(rows, folder / f"table-{next(numbers)}")
+        yield store
     finally:
         folder.discard()
 

@@ -67,12 +67,13 @@ def for_each_batch_of(
 
     Of an aggregation, those are the rows that the batch touched. They are stored for the time of
     the call, so that ``handle`` may read them any number of times while the state changes once.
+    It reads them in the caller's session, as that of a query with state cannot split skewed joins.
     """
     wrapped = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        with workspace(batch.sparkSession, "batch") as store:
+        with workspace(together.sparkSession, "batch") as store:
             rows = store(batch)
             parts = {name: rows.where(F.isnotnull(name)).select(f"{name}.*") for name in streams}
             handle(batch_id, **parts)

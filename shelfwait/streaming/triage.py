@@ -14,7 +14,6 @@ from shelfwait.operators.titles import routed_titles
 from shelfwait.operators.triage import COUNTS, TRIAGE_TABLES, target_supply, total_copies
 from shelfwait.policy import DEFAULT_REPORT_DATE, RUNNING_POLICY, Policy
 from shelfwait.sources.catalog import Catalog, Source, open_checked_catalog
-from shelfwait.storage.scratch import materialize
 from shelfwait.storage.tables import newest_by
 from shelfwait.streaming.feed import DEFAULT_FEED, Feed, HoldStream
 from shelfwait.streaming.state import for_each_batch_of, looked_up
@@ -28,6 +27,10 @@ TARGETS_SCHEMA = "record_id bigint, count_active_holds bigint, aged_holds bigint
 ALERTS_SCHEMA = (
     "record_id bigint, bib_record_id bigint, threshold_holds bigint, holds_at_alert bigint"
 )
+ROUTED_SCHEMA = (
+    "id bigint, record_id bigint, bib_record_id bigint, sort_to_sheet string,"
+    " placed_gmt timestamp_ntz"
+)
 
 
 def stream_hold_triage(
@@ -97,23 +100,32 @@ def stream_no_copy_routing(
     policy: Policy = RUNNING_POLICY,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Append each arriving hold that no copy or order can fill to its department's folder."""
+    """Append each arriving hold that no copy or order can fill to its department's folder.
+
+    The routes are worked out once, at the first start. A batch finds its own in the state.
+    """
     catalog = open_checked_catalog(spark, source, *TRIAGE_TABLES, "varfield")
-    stream = HoldStream(spark, source, feed, output_dir, "no_copy_routing")
-    unfillable = (
-        target_supply(catalog, report_date, policy)
-        .where(has_no_supply(F.col("count_active_copies"), F.col("count_copies_on_order")))
-        .select("record_id", "bib_record_id")
-    )
-    departments = routed_titles(catalog, policy).select("bib_record_id", "sort_to_sheet")
-    routes = materialize(join_bib(unfillable, departments, catalog), "routes")
-    # Any title may become hot in the feed. This query has no state and joins two plain scans, so
-    # adaptive execution splits whichever keys are hot in each batch.
-    routed = (
-        waiting_holds(stream.holds)
-        .join(routes, "record_id")
-        .select("id", "record_id", "bib_record_id", "sort_to_sheet", "placed_gmt")
-    )
+    rules = {"report_date": report_date, "policy": policy}
+    stream = HoldStream(spark, source, feed, output_dir, "no_copy_routing", **rules)
+
+    def all_routes() -> DataFrame:
+        unfillable = (
+            target_supply(catalog, report_date, policy)
+            .where(has_no_supply(F.col("count_active_copies"), F.col("count_copies_on_order")))
+            .select("record_id", "bib_record_id")
+        )
+        departments = routed_titles(catalog, policy).select("bib_record_id", "sort_to_sheet")
+        return join_bib(unfillable, departments, catalog)
+
+    def route(holds: DataFrame, routes: DataFrame) -> DataFrame:
+        # Any title may become hot in the feed. This joins two plain scans, so adaptive execution
+        # splits whichever keys are hot in each batch.
+        routed = holds.join(routes.where("bib_record_id IS NOT NULL"), "record_id")
+        return routed.select("id", "record_id", "bib_record_id", "sort_to_sheet", "placed_gmt")
+
+    holds = waiting_holds(stream.holds).select("id", "record_id", "placed_gmt")
+    routes = looked_up(stream.preloaded("routes", all_routes), holds.select("record_id"))
+    routed = stream.relayed("routed", ROUTED_SCHEMA, route, holds=holds, routes=routes)
     return stream.append(routed, "routed_holds", partition_by="sort_to_sheet")
 
 

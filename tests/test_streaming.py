@@ -136,6 +136,21 @@ def test_a_batch_of_a_thousand_keys_reads_no_table_and_writes_only_its_own(
     assert not any(spark.conf.get(setting, None) for setting in STATE_SETTINGS)
 
 
+def test_a_batch_of_a_thousand_holds_is_routed_without_reading_the_routes(spark, tmp_path):
+    def run(titles):
+        catalog = one_copy_each(spark, titles)
+        no_copies = catalog.replace(item_record=catalog["item_record"].limit(0))
+        feed, output = Feed(str(tmp_path / "feed")), str(tmp_path / "out")
+        return triage.stream_no_copy_routing(spark, no_copies, feed=feed, output_dir=output)
+
+    one_hold_each(spark, 10).write.parquet(str(tmp_path / "feed"))
+    assert run(100_000).count() == 10
+    with unreadable(tmp_path):
+        one_hold_each(spark, 1_000).write.mode("append").parquet(str(tmp_path / "feed"))
+        routed = run(0)
+    assert routed.count() == 1_010
+
+
 def test_a_restart_under_other_rules_is_refused(spark, empty, arrivals):
     arrivals.deliver([{"id": 1}])
     arrivals.run(activity.stream_demand_surges, spark, empty)
@@ -238,13 +253,14 @@ def test_with_an_interval_a_job_keeps_routing_until_it_is_stopped(spark, arrival
 
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(arrivals.run, triage.stream_no_copy_routing, spark, source, "1 second")
-        while not spark.streams.active and not job.done():
+        while len(spark.streams.active) < 2 and not job.done():
             time.sleep(0.1)
-        for query in spark.streams.active:
+        for query in 2 * spark.streams.active:
             query.processAllAvailable()
-            arrivals.deliver([second])
+        arrivals.deliver([second])
+        for query in 3 * spark.streams.active:
             query.processAllAvailable()
-            query.stop()
+        spark.streams.active[0].stop()
     assert job.result().count() == 2
     folders = (tmp_path / "out" / "no_copy_routing" / "routed_holds").glob("sort_to_sheet=*")
     assert {folder.name for folder in folders} == {"sort_to_sheet=pop", "sort_to_sheet=mag"}
