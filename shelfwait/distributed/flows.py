@@ -140,56 +140,65 @@ def _solve_by_joins(arcs: DataFrame) -> DataFrame:
     back = arcs.select("head", "tail", 1 - length, F.lit(0), "flow")
     ways = materialize(forth.union(back).toDF("tail", "head", "length", "capacity", "room"), "ways")
     hot = find_hot_keys(ways, "tail")
-    while not _surpluses(ways).isEmpty():
+    surpluses = materialize(_surpluses(arcs.select("head", "flow")), "surpluses")
+    while not surpluses.isEmpty():
         with workspace(arcs.sparkSession, "flows") as store:
-            marked = moved = store(_mark_shortest(ways, hot, store))
-            while not (moves := store(_moves(moved, hot))).isEmpty():
-                moved = store(_apply(moves, moved))
-            if moved is marked:
+            shortest = store(_shortest_ways(ways.where("room > 0"), hot, store))
+            stacked = store(stack_amounts(shortest, "tail", "head", "room"))
+            moves = _moves(stacked, surpluses, hot, store)
+            if moves.isEmpty():
                 raise ValueError(STRANDED)
-            ways = materialize(moved.drop("shortest"), "ways")
+            changes = moves.union(moves.select("head", "tail", -F.col("sent")))
+            ways = materialize(_apply(changes, ways), "ways")
+            left = _surpluses(surpluses.union(changes.select("head", "sent")))
+            surpluses = materialize(left, "surpluses")
     flows = ways.select("head", "tail", "room").toDF("tail", "head", "flow")
     return arcs.drop("flow").join(flows, ["tail", "head"])
 
 
-def _surpluses(ways: DataFrame) -> DataFrame:
-    """What has entered each node (``tail``) and not left it."""
-    surplus = F.sum(F.col("room") - F.col("capacity")).alias("surplus")
-    return ways.where(F.col("tail") != SINK).groupBy("tail").agg(surplus).where("surplus > 0")
+def _surpluses(amounts: DataFrame) -> DataFrame:
+    """Add up rows of a node and an amount into the ``surplus`` that has to leave each ``tail``."""
+    amounts = amounts.toDF("tail", "amount").where(F.col("tail") != SINK)
+    return amounts.groupBy("tail").agg(F.sum("amount").alias("surplus")).where("surplus > 0")
 
 
-def _mark_shortest(ways: DataFrame, hot: HotKeys, store: Store) -> DataFrame:
-    """Add ``shortest``: whether a way begins a shortest path to the sink."""
-    open_ways = ways.where("room > 0")
+def _shortest_ways(open_ways: DataFrame, hot: HotKeys, store: Store) -> DataFrame:
+    """The ``tail``, ``head`` and ``room`` of the ways that begin a shortest path to the sink."""
     sink = F.lit(SINK).alias("head"), F.lit(0).cast("long").alias("distance")
-    distances = changed = ways.sparkSession.range(1, numPartitions=1).select(*sink)
+    distances = changed = open_ways.sparkSession.range(1, numPartitions=1).select(*sink)
     while not changed.isEmpty():
         reached = salted_join(open_ways, changed, "head", spread_by="tail", hot=hot)
-        offered = reached.select("tail", F.col("distance") + F.col("length"), F.lit(True))
+        offered = reached.select("tail", F.col("distance") + F.col("length"), F.lit(UNREACHED))
         best = store(
-            distances.withColumn("is_new", F.lit(False))
+            distances.withColumn("before", F.col("distance"))
             .union(offered)
             .groupBy("head")
-            .agg(F.min(F.struct("distance", "is_new")).alias("best"))
-            .select("head", "best.*")
+            .agg(F.min("distance").alias("distance"), F.min("before").alias("before"))
         )
-        distances, changed = best.drop("is_new"), best.where("is_new").drop("is_new")
-    measured = salted_join(ways, distances, "head", "left", spread_by="tail", hot=hot)
+        distances, changed = best.drop("before"), best.where("distance < before").drop("before")
+    measured = salted_join(open_ways, distances, "head", spread_by="tail", hot=hot)
     from_tail = distances.toDF("tail", "from_tail")
-    measured = salted_join(measured, from_tail, "tail", "left", spread_by="head", hot=hot)
-    return measured.select(*ways.columns, F.expr("from_tail = distance + length").alias("shortest"))
+    measured = salted_join(measured, from_tail, "tail", spread_by="head", hot=hot)
+    return measured.where("from_tail = distance + length").select("tail", "head", "room")
 
 
-def _moves(ways: DataFrame, hot: HotKeys) -> DataFrame:
-    """How much each way is ``sent`` when every surplus fills its node's shortest ways in turn."""
-    usable = ways.where("shortest and room > 0")
-    usable = salted_join(usable, _surpluses(ways), "tail", spread_by="head", hot=hot)
+def _moves(stacked: DataFrame, surpluses: DataFrame, hot: HotKeys, store: Store) -> DataFrame:
+    """How much each of the ``stacked`` shortest ways is ``sent`` once no surplus can move on.
+
+    A node fills its ways in turn, so what each gets follows from all that has reached the node.
+    Only that total changes from hop to hop, and it only grows; the ways are not written again.
+    """
     sent = F.least("room", F.col("surplus") - F.col("start")).alias("sent")
-    stacked = stack_amounts(usable, "tail", "head", "room")
-    return stacked.select("tail", "head", sent).where("sent > 0")
+    reached, moved = surpluses, None
+    while True:
+        filled = salted_join(stacked, reached, "tail", spread_by="head", hot=hot)
+        moves = store(filled.select("tail", "head", sent).where("sent > 0"))
+        moved_before, (moved,) = moved, moves.agg(F.sum("sent")).first()
+        if moved == moved_before:
+            return moves
+        reached = _surpluses(surpluses.union(moves.select("head", "sent")))
 
 
-def _apply(moves: DataFrame, ways: DataFrame) -> DataFrame:
-    changes = moves.union(moves.select("head", "tail", -F.col("sent")))
+def _apply(changes: DataFrame, ways: DataFrame) -> DataFrame:
     changed = ways.join(changes, ["tail", "head"], "left")
     return changed.withColumn("room", F.col("room") - F.zeroifnull("sent")).drop("sent")
