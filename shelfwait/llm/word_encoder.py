@@ -124,6 +124,12 @@ def worker_encoder(definition: str, specials_as_text: bool = False) -> TextEncod
 
 
 def use_threads(threads: int | None = None) -> None:
-    """Size a worker's tokenizer threads, by default to the task's cores, before their first use."""
+    """Have a worker's tokenizers use so many threads from now on, by default the task's cores.
+
+    A process sizes its pool only once, for the first task that asks for several threads. A task
+    with one thread therefore works without the pool, and leaves that choice open.
+    """
     if task := TaskContext.get():
-        os.environ.setdefault("RAYON_NUM_THREADS", str(threads or task.cpus()))
+        threads = threads or task.cpus()
+        os.environ["TOKENIZERS_PARALLELISM"] = str(threads > 1).lower()
+        os.environ["RAYON_NUM_THREADS"] = str(threads)
