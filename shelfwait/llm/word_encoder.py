@@ -5,16 +5,17 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfwait.llm.batches import Words, byte_values, offsets_of, python_bytes
+from shelfwait.llm.batches import Words, as_binaries, byte_values, offsets_of, python_bytes
 
 # What a worker spends on remembering words, and what Python needs for an entry besides its content.
 CACHE_BYTES = 48 << 20
@@ -23,7 +24,11 @@ ENTRY_BYTES = 130
 WORDS_PER_CALL = 2048
 
 # Latin-1 letters, then perhaps punctuation: the form of most words.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]*)")
+LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
+MARKS = "!#$%&*,.:;?"
+PLAIN_WORD = f"^[{LETTERS}]+[{MARKS}]*$"
+# What is left of a plain word without its capitals and punctuation.
+STEM = re.compile(f"[{LETTERS.lower()}]+")
 PLAIN_SAMPLES = ("Reading", "SHELVES,", "naïveté?!", "Größe.", "ÑANDÚ;", "overdue***", "x:")
 SPACED_SAMPLE = " One  two,\tthree\n4 5\r\n\x0bit's\x0ć ."
 
@@ -52,8 +57,7 @@ class WordCache:
                 word = vocabulary[place]
                 packed[place] = self._packed[word] = array("i", ids).tobytes()
                 self._bytes += ENTRY_BYTES + len(word) + len(packed[place])
-        content, offsets = byte_values(pa.array(packed, pa.binary()).take(words.codes))
-        return content.view(np.int32), offsets[words.offsets] // 4
+        return _in_text_order(pa.array(packed, pa.binary()), words)
 
     def _forget_latest(self) -> None:
         """Make room. Common words are met early, so the newest entries are worth least."""
@@ -66,7 +70,7 @@ class TextEncoder:
     """Gives the ids that a ``tokenizers`` definition gives, without adding special tokens.
 
     Two short cuts are taken if the tokenizer agrees with them on trial texts: encoding each
-    distinct word once, and handing plain words straight to the tokenizer's model.
+    distinct word once, and handing the stems of plain words straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str, specials_as_text: bool = False) -> None:
@@ -78,17 +82,21 @@ class TextEncoder:
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._spelling = {point: spell(chr(point))[0][0] for point in range(0xC0, 0x100)}
 
-        plain = [self._plain_ids(PLAIN_WORD.fullmatch(word)) for word in PLAIN_SAMPLES]
+        ids, offsets = WordCache(self._word_ids).encode(_stems_and_marks(pa.array(PLAIN_SAMPLES)))
+        plain = [each.tolist() for each in np.split(ids, offsets[1:-1])]
         by_word = [each for ids in self._library_ids(SPACED_SAMPLE.split()) for each in ids]
-        self._cache = None
-        if [by_word] == self._library_ids([SPACED_SAMPLE]):
-            takes_plain = plain == self._library_ids(list(PLAIN_SAMPLES))
-            self._cache = WordCache(self._word_ids if takes_plain else self._library_ids)
+        self._by_words = [by_word] == self._library_ids([SPACED_SAMPLE])
+        self._by_stems = self._by_words and plain == self._library_ids(list(PLAIN_SAMPLES))
+        self._cache = WordCache(self._word_ids if self._by_stems else self._library_ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as one array, with the offsets of the texts. Null is empty."""
         texts = texts.fill_null("")
-        if self._cache:
+        if self._by_stems:
+            words = Words.of(texts)
+            ids, offsets = self._cache.encode(_stems_and_marks(words.vocabulary))
+            return _in_text_order(as_binaries(ids, offsets), words)
+        if self._by_words:
             return self._cache.encode(Words.of(texts))
         lists = self._library_ids([text.decode(errors="replace") for text in python_bytes(texts)])
         ids = np.array([each for ids in lists for each in ids], np.int32)
@@ -103,17 +111,34 @@ class TextEncoder:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
-    def _word_ids(self, words: list[str]) -> list[list[int]]:
-        matches = list(map(PLAIN_WORD.fullmatch, words))
-        others = iter(self._library_ids([word for word, plain in zip(words, matches) if not plain]))
-        return [self._plain_ids(plain) if plain else next(others) for plain in matches]
-
-    def _plain_ids(self, word: re.Match[str]) -> list[int]:
-        letters, marks = word[1].lower(), word[2]
-        tokens = self._merge(letters if letters.isascii() else letters.translate(self._spelling))
-        if marks:
-            tokens += self._merge(marks)
-        return [token.id for token in tokens]
+    def _word_ids(self, words: list[str]) -> Iterator[list[int]]:
+        is_stem = list(map(bool, map(STEM.fullmatch, words)))
+        others = iter(self._library_ids([word for word, stem in zip(words, is_stem) if not stem]))
+        for word, stem in zip(words, is_stem):
+            if stem:
+                spelled = word if word.isascii() else word.translate(self._spelling)
+                yield [token.id for token in self._merge(spelled)]
+            else:
+                yield next(others)
+
+
+def _stems_and_marks(words: pa.Array) -> Words:
+    """Each word as a text of two: its stem and its punctuation, or itself and nothing.
+
+    All forms of a plain word then share one entry of the cache.
+    """
+    is_plain = pc.match_substring_regex(words, PLAIN_WORD)
+    plain = pc.if_else(is_plain, words, "")
+    stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(plain, MARKS)), words)
+    parts = pa.concat_arrays([stems, pc.utf8_ltrim(plain, LETTERS)]).dictionary_encode()
+    codes = parts.indices.to_numpy().reshape(2, len(words)).T.ravel()
+    return Words(parts.dictionary, codes, 2 * np.arange(len(words) + 1))
+
+
+def _in_text_order(packed: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and offsets of whole texts, from the ``packed`` ids of their vocabulary."""
+    content, offsets = byte_values(packed.take(words.codes))
+    return content.view(np.int32), offsets[words.offsets] // 4
 
 
 @lru_cache(maxsize=1)

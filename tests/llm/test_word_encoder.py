@@ -1,22 +1,41 @@
-"""The threads with which a worker tokenizes."""
+"""Tokenizing by words against tokenizing whole texts, and the threads of a worker."""
 
 from __future__ import annotations
 
 import os
 from concurrent.futures import ProcessPoolExecutor
 from multiprocessing import get_context
+from random import Random
 from unittest.mock import Mock, patch
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 from tokenizers.models import WordLevel
 
-from shelfwait.llm.word_encoder import use_threads
+from shelfwait.llm.batches import as_lists
+from shelfwait.llm.corpus import tokenizer_path
+from shelfwait.llm.queries import WORD_TOKENIZER
+from shelfwait.llm.word_encoder import LETTERS, MARKS, TextEncoder, use_threads
 
 OWN_THREADS = "/proc/self/task"
 
 
+def test_every_form_of_a_word_gets_the_ids_of_the_whole_text():
+    tokenizer, random = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER, None)), Random(1)
+    # Made up for the test: scraps of words, with combining accents and bytes that are not UTF-8.
+    odd = ["'s", "'S", "<|endoftext|>", "J\u030c", "İ", "Σ", "×", "\xa0", "7", "-", "\n"]
+    scraps = [each.encode() for each in [*LETTERS, *MARKS * 3, *" " * 40, *odd]] + [b"\xff"]
+    jumbled = [b"".join(random.choices(scraps, k=60)) for _ in range(2_000)]
+    encoder = TextEncoder(tokenizer.to_str())
+    for texts in (jumbled, [b"Word word, WORD?! word"], [b"", b" "], []):
+        ids, offsets = encoder.encode(pa.array(texts, pa.binary()).view(pa.string()))
+        whole = [text.decode(errors="replace") for text in texts]
+        expected = tokenizer.encode_batch(whole, add_special_tokens=False)
+        assert as_lists(ids, offsets).to_pylist() == [each.ids for each in expected]
+
+
 def threads_started(requests):
     """How many threads this process has gained after each of some tasks with one core."""
     tokenizer, gained = Tokenizer(WordLevel({"word": 0}, unk_token="word")), []
