@@ -34,12 +34,21 @@ NULL_KEY = 42
 # So many rows of a few numbers make a hash table of about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# A task can group or sort so many narrow rows in a few hundred MB, without spilling.
+ROWS_PER_TASK = 1_000_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle of this session feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, rows: float) -> int:
+    """Enough tasks for so many narrow ``rows``: more data makes more tasks, not larger ones."""
+    least = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(least, ceil(rows / ROWS_PER_TASK))
+
+
 def max_pieces(spark: SparkSession) -> int:
     """Enough pieces to spread one key over all tasks of a shuffle."""
     return PIECES_PER_TASK * shuffle_partitions(spark)

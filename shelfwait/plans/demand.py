@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwait.distributed.skew import task_count
 from shelfwait.functions.rules import is_unflagged
 from shelfwait.functions.times import wall_clock
 from shelfwait.operators import titles
@@ -23,33 +24,46 @@ def branch_demand_cube(spark: SparkSession, source: Source) -> DataFrame:
     ``grain`` tells a subtotal from the group of an unknown branch or type.
     """
     catalog = open_catalog(spark, source)
-    holds = join_pickup(attach_patron(catalog["holds"].where(is_unflagged()), catalog), catalog)
+    stacked_rows = 2 * catalog["holds"].count()
+    # Holds are first reduced in even lots, so that those of a bestseller never meet in one task.
+    lots = task_count(spark, stacked_rows)
+    holds = catalog["holds"].where(is_unflagged()).withColumn("lot", F.pmod(F.hash("id"), lots))
+    holds = join_pickup(attach_patron(holds, catalog), catalog)
     branch, ptype = "branch_code_num", "ptype_code"
-    grains = F.lit(["branch_ptype", "branch", "ptype", "total"])
+    grains = {"branch_ptype": [branch, ptype], "branch": [branch], "ptype": [ptype], "total": []}
+    cells = [
+        F.struct(
+            F.lit(grain).alias("grain"),
+            *[F.when(F.lit(name in kept), F.col(name)).alias(name) for name in (branch, ptype)],
+        )
+        for grain, kept in grains.items()
+    ]
     # Patrons and records are stacked in one column and reduced before the cube multiplies the rows.
     member = F.posexplode(F.array("patron_record_id", "record_id")).alias("kind", "member")
-    cube = [[branch, ptype, "kind"], [branch, "kind"], [ptype, "kind"], ["kind"]]
-    per_kind = (
-        holds.select(branch, F.col("patron_ptype_code").alias(ptype), member)
-        .groupBy(branch, ptype, "kind", "member")
+    is_patron, is_known = F.col("kind") == 0, F.isnotnull("member")
+    members = (
+        holds.withColumnRenamed("patron_ptype_code", ptype)
+        .repartitionById(lots, "lot")
+        .select("lot", branch, ptype, member)
+        .groupBy("lot", branch, ptype, "kind", "member")
         .count()
-        .groupingSets(cube, branch, ptype, "kind")
-        .agg(
-            grains[2 * F.grouping(branch) + F.grouping(ptype)].alias("grain"),
-            F.sum("count").alias("holds"),
-            F.count_distinct("member").alias("members"),
-        )
+    )
+    # A member's rows share a task, which counts it once in each cell without shuffling the cube.
+    per_cell = (
+        members.repartition(task_count(spark, len(grains) * stacked_rows), "kind", "member")
+        .select("kind", "member", "count", F.inline(F.array(*cells)))
+        .groupBy("kind", "member", "grain", branch, ptype)
+        .agg(F.sum("count").alias("holds"))
     )
     total_even_if_empty = constant_rows(spark, grain=["total"])
     return (
-        per_kind.unionByName(total_even_if_empty, allowMissingColumns=True)
+        per_cell.unionByName(total_even_if_empty, allowMissingColumns=True)
         .groupBy("grain", branch, ptype)
         .agg(
-            F.max("holds").alias("hold_count"),
-            F.max(F.when(F.col("kind") == 0, F.col("members"))).alias("patrons"),
-            F.max(F.when(F.col("kind") == 1, F.col("members"))).alias("held_records"),
+            F.zeroifnull(F.sum(F.when(is_patron, F.col("holds")))).alias("hold_count"),
+            F.count_if(is_known & is_patron).alias("patrons"),
+            F.count_if(is_known & ~is_patron).alias("held_records"),
         )
-        .fillna(0, ["hold_count", "patrons", "held_records"])
     )
 
 

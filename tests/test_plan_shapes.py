@@ -10,8 +10,10 @@ import pytest
 
 from shelfwait.jobs import JOBS
 from shelfwait.plans import demand, diagnostics, ingest, networks, queues, stages
+from tests.support.bulk import one_copy_each, one_hold_each
 from tests.support.compare import assert_same_rows, stated_table
 from tests.support.library import Library
+from tests.support.plans import shuffles
 
 # Jobs that are a single query, so that their whole plan can be inspected without running it.
 SINGLE_QUERY_JOBS = [
@@ -100,6 +102,15 @@ def test_a_title_lookup_gives_that_titles_rows_of_the_whole_list(spark, messy):
         assert_same_rows(found, everything.filter(pc.field("bib_num") == bib_num))
 
 
+def test_more_holds_give_the_cube_more_tasks_and_no_larger_ones(cluster):
+    def counting_tasks(holds):
+        catalog = one_copy_each(cluster, 10).replace(holds=one_hold_each(cluster, holds))
+        cube = demand.branch_demand_cube(cluster, catalog)
+        return min(tasks for key, tasks in shuffles(cube) if "member" in key)
+
+    assert counting_tasks(4_000_000) == 4 * counting_tasks(1_000_000)
+
+
 def test_top_titles_are_cut_down_before_a_branch_is_brought_together(cluster, messy, plan_of):
     assert "row_number(), 20, Partial" in plan_of(demand.top_titles_per_branch(cluster, messy))
 
