@@ -6,6 +6,9 @@ Each item therefore stays out of the pairing in its ``k - 1`` largest oversized
 are only looked up afterwards, for the pairs that the other baskets have proposed. An oversized
 basket is thus paired only on items that are in ``k - 1`` still larger ones, and then in tiles that
 are spread over the cluster.
+
+The pairs far outnumber the rows they are made from, so their own number decides how many tasks make
+and count them.
 """
 
 from __future__ import annotations
@@ -13,12 +16,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwait.distributed.skew import attach_group_totals, find_hot_keys, salted_join
+from shelfwait.distributed.skew import (
+    attach_group_totals,
+    expanding_join,
+    find_hot_keys,
+    salted_join,
+    task_count,
+)
 from shelfwait.storage.scratch import materialize
 
 # A basket with more items than this is oversized; it is also the side of a tile.
 TILE_SIZE = 256
 
+# Two items that are each in more baskets than this are counted in pieces, by several tasks.
+BASKETS_PER_PIECE = 100_000
+
 
 def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Items ``a`` < ``b`` with ``baskets_both`` >= ``min_baskets``, ``baskets_a``, ``baskets_b``.
@@ -30,8 +42,8 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TILE_
     items = materialize(_frequent_items(contents, sized, min_baskets, tile_size), "items")
 
     pairing = salted_join(sized.where("size > 1"), items, "item", spread_by="basket", hot=hot_items)
-    proposed = _count_pairs(pairing.where(~F.array_contains("skipped", F.col("basket"))), tile_size)
-    pairs = proposed.where(F.col("seen") + F.col("unseen_at_most") >= min_baskets)
+    pairing = pairing.where(~F.array_contains("skipped", F.col("basket")))
+    pairs = _count_pairs(pairing, min_baskets, tile_size)
     for end, other in (("a", "b"), ("b", "a")):
         facts = items.toDF(end, f"baskets_{end}", f"skipped_{end}")
         pairs = salted_join(pairs, facts, end, spread_by=other, hot=hot_items)
@@ -66,26 +78,51 @@ def _frequent_items(
     )
 
 
-def _count_pairs(pairing: DataFrame, tile_size: int) -> DataFrame:
-    """In how many baskets each pair is ``seen``, and in how many more it may be."""
-    entry = F.struct("item", F.size("skipped").alias("skips"))
-    strips = (
+def _count_pairs(pairing: DataFrame, min_baskets: int, tile_size: int) -> DataFrame:
+    """The pairs that may share ``min_baskets``, and in how many baskets each is ``seen``."""
+    pieces = F.ceil(F.col("baskets") / BASKETS_PER_PIECE).alias("pieces")
+    entry = F.struct("item", F.size("skipped").alias("skips"), pieces)
+    strips = materialize(
         pairing.withColumn("strips", F.ceil(F.col("size") / tile_size))
         .groupBy("basket", "strips", F.pmod(F.xxhash64("item"), "strips").alias("own"))
-        .agg(F.collect_list(entry).alias("entries"))
-        .select("basket", "own", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)), "entries")
+        .agg(F.collect_list(entry).alias("entries")),
+        "strips",
     )
-    across = strips.toDF("basket", "row", "column", "firsts")
-    down = strips.toDF("basket", "column", "row", "seconds")
+    # A strip meets every strip of its basket, and those are about equally long.
+    (pairs,) = strips.agg(F.zeroifnull(F.sum(F.size("entries") ** 2 * F.col("strips") / 2))).first()
+    tasks = task_count(pairing.sparkSession, pairs)
+    may_be_frequent = F.col("seen") + F.col("unseen_at_most") >= min_baskets
+    return (
+        _pair_strips(strips, tasks)
+        .withColumn("piece", F.when(F.col("pieces") > 1, F.pmod(F.xxhash64("basket"), "pieces")))
+        .repartition(tasks, "a", "b", "piece")
+        .groupBy("a", "b", "piece")
+        .agg(F.count("*").alias("seen"), F.max("skips").alias("unseen_at_most"))
+        .where(may_be_frequent | F.isnotnull("piece"))
+        .groupBy("a", "b")
+        .agg(F.sum("seen").alias("seen"), F.max("unseen_at_most").alias("unseen_at_most"))
+        .where(may_be_frequent)
+    )
+
+
+def _pair_strips(strips: DataFrame, tasks: int) -> DataFrame:
+    """Each ``basket``'s items ``a`` < ``b``, with their most ``skips`` and fewest ``pieces``."""
+    others = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
+    sides = strips.select("basket", "own", others, "entries")
+    across = sides.toDF("basket", "row", "column", "firsts")
+    down = sides.toDF("basket", "column", "row", "seconds")
+    tile = ["basket", "row", "column"]
     return (
-        across.join(down, ["basket", "row", "column"])
-        .select(F.explode("firsts").alias("first"), "seconds")
-        .select("first", F.explode("seconds").alias("second"))
+        expanding_join(across, down, tile, spread_by=tile, hot={}, tasks=tasks)
+        .select("basket", F.explode("firsts").alias("first"), "seconds")
+        .select("basket", "first", F.explode("seconds").alias("second"))
         .where("first.item < second.item")
-        .groupBy(F.col("first.item").alias("a"), F.col("second.item").alias("b"))
-        .agg(
-            F.count("*").alias("seen"),
-            F.max(F.greatest("first.skips", "second.skips")).alias("unseen_at_most"),
+        .select(
+            "basket",
+            F.col("first.item").alias("a"),
+            F.col("second.item").alias("b"),
+            F.greatest("first.skips", "second.skips").alias("skips"),
+            F.least("first.pieces", "second.pieces").alias("pieces"),
         )
     )
 

@@ -131,17 +131,18 @@ def expanding_join(
     *,
     spread_by: str | Sequence[str],
     hot: HotKeys | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Like an inner :func:`salted_join`, where the result can be far larger than both inputs.
 
     Spark sizes tasks by their input, and would broadcast or merge small inputs into one task. Here
-    both sides are dealt over all tasks whatever their size.
+    both sides are dealt over all tasks of a shuffle, or over ``tasks``, whatever their size.
     """
     key = _names(on)
     _check_key_types(rows, others, key)
     pieces = _pieces(key, find_hot_keys(rows, *key, many_to_many=True) if hot is None else hot)
     left, right = (
-        side.repartition(shuffle_partitions(rows.sparkSession), *key, SALT)
+        side.repartition(tasks or shuffle_partitions(rows.sparkSession), *key, SALT)
         for side in (_spread(rows, pieces, _names(spread_by)), _repeat(others, pieces))
     )
     return left.join(right.hint("merge"), [*key, SALT]).drop(SALT)

@@ -20,6 +20,7 @@ from shelfwait.functions.sorting import nulls_last
 from shelfwait.distributed.tasks import whole_groups
 from shelfwait.session import constant_rows
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.plans import shuffles
 
 ROWS = 30_000
 
@@ -201,6 +202,33 @@ def test_pair_counts_are_exact_whichever_baskets_are_oversized(cluster, min_bask
     assert sorted(tuples(pairs)) == sorted(expected)
 
 
+def test_pairs_of_popular_items_are_exact_when_counted_in_pieces(cluster, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "BASKETS_PER_PIECE", 4)
+    random = Random(8)
+    baskets = [sorted(random.sample(range(40), random.randint(2, 12))) for _ in range(40)]
+    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+
+    pairs = cooccurrence.frequent_pairs(table(cluster, "basket item", contents), 3, tile_size=10)
+    found = sorted(tuples(pairs.select("a", "b", "baskets_both")))
+    assert found == sorted((a, b, n) for (a, b), n in together.items() if n >= 3)
+
+
+def test_the_number_of_pairs_decides_how_many_tasks_count_them(cluster, monkeypatch):
+    dealt, store = [], cooccurrence.materialize
+
+    def watching(rows, label):
+        dealt.extend(shuffles(rows))
+        return store(rows, label)
+
+    monkeypatch.setattr(cooccurrence, "materialize", watching)
+    # These 80,000 rows make nearly eight million pairs.
+    contents = cluster.range(80_000).selectExpr("id div 200 AS basket", "id % 200 AS item")
+    pairs = cooccurrence.frequent_pairs(contents, 3)
+    assert sorted(tuples(pairs)) == [(a, b, 400, 400, 400) for a, b in combinations(range(200), 2)]
+    assert max(tasks for key, tasks in dealt if {"a", "b"} <= key) == 8
+
+
 def test_an_enormous_basket_is_never_paired_with_itself(cluster):
     # Pairing the first basket would make five billion rows.
     contents = cluster.range(100_000).selectExpr(
