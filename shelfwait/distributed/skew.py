@@ -90,6 +90,11 @@ def find_hot_keys_of(rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
     return dict(zip(columns, _probe(rows, [[each] for each in columns], False), strict=True))
 
 
+def is_hot(key: str | Sequence[str], hot: HotKeys) -> Column:
+    """Whether a row's ``key`` is one of the ``hot`` ones."""
+    return F.xxhash64(*_names(key)).isin(list(hot))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwait.distributed.ordering import number_rows
-from shelfwait.distributed.skew import attach_group_totals, find_hot_keys_of, salted_join
+from shelfwait.distributed.skew import (
+    attach_group_totals,
+    expanding_join,
+    find_hot_keys,
+    find_hot_keys_of,
+    is_hot,
+    salted_join,
+    task_count,
+)
 from shelfwait.functions.numbers import whole_quotient
 from shelfwait.operators.demand import title_requests
 from shelfwait.session import in_parallel
@@ -58,23 +66,18 @@ def title_recommendations(
     pages, readers = in_parallel(
         spark, lambda: _pages(listed), lambda: _readers(network.join(listed, TITLE), places)
     )
-    wanted = F.least(F.col("depth") - F.col("page") * PAGE_SIZE, F.lit(PAGE_SIZE)).cast("int")
-    weight = F.when(F.isnull("list.circle"), POPULARITY_WEIGHT).otherwise(1.0)
-    candidates = (
-        salted_join(readers, pages, ["list", "page"], spread_by=PATRON)
-        .select(PATRON, "list", "own_titles", F.inline(F.slice("entries", 1, wanted)))
-        .select(PATRON, TITLE, (weight * F.col("own_titles") * F.col("share")).alias("score"))
-        .unionByName(network.requests.withColumn("own", F.lit(True)), allowMissingColumns=True)
-    )
-    best_first = Window.partitionBy(PATRON).orderBy(F.desc("score"), TITLE)
-    return (
-        candidates.groupBy(PATRON, TITLE)
-        .agg(F.max("score").alias("score"), F.count("own").alias("own"))
-        .where("own = 0")
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= places)
-        .select(PATRON, "place", TITLE)
+    (entries,) = readers.agg(F.zeroifnull(F.sum("wanted"))).first()
+    tasks = task_count(spark, entries)
+    own = network.requests.select(PATRON, F.array(TITLE).alias("titles")).withColumns(
+        {"patrons": F.array().cast("array<bigint>"), "own": F.lit(True)}
     )
+    offers = _offers(readers, pages, tasks).unionByName(own, allowMissingColumns=True)
+
+    # A patron's offers meet in one task while they are still packed, so that single candidates are
+    # never shuffled. Only those of bulk requesters are, as one task would have too many of them.
+    in_bulk = is_hot(PATRON, network.hot[PATRON])
+    best = _best_offers(offers.where(~in_bulk).repartition(tasks, PATRON), places)
+    return best.union(_best_offers(offers.where(in_bulk), places)) if network.hot[PATRON] else best
 
 
 class RequestNetwork:
@@ -82,12 +85,18 @@ class RequestNetwork:
 
     def __init__(self, requests: DataFrame) -> None:
         self.requests = requests
-        self._hot = find_hot_keys_of(requests, PATRON, TITLE)
+        self.hot = find_hot_keys_of(requests, PATRON, TITLE)
+        self._tasks = task_count(requests.sparkSession, requests.count())
 
     def join(self, facts: DataFrame, side: str) -> DataFrame:
         """Give every request the ``facts`` of its patron or of its title."""
         other = TITLE if side == PATRON else PATRON
-        return salted_join(self.requests, facts, side, spread_by=other, hot=self._hot[side])
+        return salted_join(self.requests, facts, side, spread_by=other, hot=self.hot[side])
+
+    def ballots(self, voters: DataFrame, side: str) -> DataFrame:
+        """The votes of ``voters`` for ``side``, which one shuffle counts unless a key is hot."""
+        ballots = self.join(voters, TITLE if side == PATRON else PATRON)
+        return ballots if self.hot[side] else ballots.repartition(self._tasks, side)
 
     def circles(self) -> DataFrame:
         """Each title's ``circle`` and number of ``patrons``."""
@@ -100,8 +109,8 @@ class RequestNetwork:
             .withColumn("say", patrons / (patrons + TITLE_SHRINKAGE) ** 1.5)
         )
         for _ in range(PROPAGATION_STEPS):
-            members = _elect(self.join(titles, TITLE), PATRON).withColumn("say", F.lit(1))
-            titles = _elect(self.join(members, PATRON), TITLE)
+            members = _elect(self.ballots(titles, PATRON), PATRON).withColumn("say", F.lit(1))
+            titles = _elect(self.ballots(members, TITLE), TITLE)
         return materialize(titles.withColumnRenamed("voters", "patrons"), "circles")
 
 
@@ -133,13 +142,15 @@ def _without_latest(requests: DataFrame) -> DataFrame:
 
 
 def _pages(listed: DataFrame) -> DataFrame:
-    """Every list, most requested title first, as ``entries`` of a title and its ``share``."""
+    """Every list's ``titles``, most requested first, with their ``patrons`` and its ``total``."""
     totalled = attach_group_totals(listed, "list", F.sum("patrons").alias("total"), spread_by=TITLE)
-    share = (F.col("patrons") / (F.col("total") + CIRCLE_SHRINKAGE)).alias("share")
+    page = whole_quotient(F.col("position") - 1, F.lit(PAGE_SIZE)).alias("page")
     return (
         number_rows(totalled, ["list"], [-F.col("patrons"), TITLE])
-        .groupBy("list", whole_quotient(F.col("position") - 1, F.lit(PAGE_SIZE)).alias("page"))
-        .agg(F.sort_array(F.collect_list(F.struct("position", TITLE, share))).alias("entries"))
+        .groupBy("list", page, "total")
+        .agg(F.sort_array(F.collect_list(F.struct("position", TITLE, "patrons"))).alias("entries"))
+        .withColumn("titles", F.col("entries")[TITLE])
+        .select("list", "page", "total", "titles", "entries.patrons")
     )
 
 
@@ -147,13 +158,45 @@ def _readers(requests: DataFrame, places: int) -> DataFrame:
     """The pages that each patron needs of each list that they have a title on.
 
     ``places`` more titles than the patron's own always include the list's best ``places`` others,
-    so reading no further loses nothing, and the rows grow only as the requests do.
+    so reading no further loses nothing, and the rows grow only as the requests do. ``wanted`` is
+    the number of titles to read from the page.
     """
     last_page = whole_quotient(F.col("depth") - 1, F.lit(PAGE_SIZE))
+    wanted = F.least(F.col("depth") - F.col("page") * PAGE_SIZE, F.lit(PAGE_SIZE)).cast("int")
     return materialize(
         requests.groupBy(PATRON, "list")
         .agg(F.count("*").alias("own_titles"))
         .withColumn("depth", F.col("own_titles") + places)
-        .withColumn("page", F.explode(F.sequence(F.lit(0), last_page))),
+        .withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
+        .select(PATRON, "list", "own_titles", "page", wanted.alias("wanted")),
         "readers",
     )
+
+
+def _offers(readers: DataFrame, pages: DataFrame, tasks: int) -> DataFrame:
+    """The part of each page that a patron reads, and the ``weight`` that its list has for them."""
+    key = ["list", "page"]
+    hot = find_hot_keys(readers, *key)
+    weight = F.when(F.isnull("list.circle"), POPULARITY_WEIGHT).otherwise(1.0)
+    return expanding_join(readers, pages, key, spread_by=PATRON, hot=hot, tasks=tasks).select(
+        PATRON,
+        (weight * F.col("own_titles")).alias("weight"),
+        "total",
+        *[F.slice(column, 1, F.col("wanted")).alias(column) for column in ("titles", "patrons")],
+    )
+
+
+def _best_offers(offers: DataFrame, places: int) -> DataFrame:
+    """Each patron's best ``places`` titles, of those on offer that are not their ``own``."""
+    entries = F.inline(F.arrays_zip("titles", "patrons")).alias(TITLE, "patrons")
+    share = F.col("patrons") / (F.col("total") + CIRCLE_SHRINKAGE)
+    best_first = Window.partitionBy(PATRON).orderBy(F.desc("score"), TITLE)
+    return (
+        offers.select(PATRON, "weight", "total", "own", entries)
+        .groupBy(PATRON, TITLE)
+        .agg(F.max(F.col("weight") * share).alias("score"), F.count("own").alias("own"))
+        .where("own = 0")
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= places)
+        .select(PATRON, "place", TITLE)
+    )

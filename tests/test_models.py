@@ -22,6 +22,7 @@ from shelfwait.sources.catalog import open_catalog
 from shelfwait.storage import scratch
 from tests.support.compare import assert_same_rows, by_key, sql_table, stated_table, tuples
 from tests.support.library import LONG_AGO, Library
+from tests.support.plans import shuffles
 
 
 def frame(rows):
@@ -201,6 +202,36 @@ def test_lists_are_full_even_for_a_patron_who_holds_nearly_everything(cluster, m
         assert len(lists[patron]) == len(others.intersection(lists[patron])) == min(10, len(others))
 
 
+def test_the_candidates_of_ordinary_patrons_are_not_shuffled_one_by_one(spark, empty):
+    holds = spark.range(90).selectExpr("id", "id % 20 AS record_id", "id div 3 AS patron_record_id")
+    catalog = open_catalog(spark, empty).replace(
+        holds=holds, bib_record=spark.range(20).toDF("record_id")
+    )
+    lists = title_recommendations(spark, catalog, hold_out_latest=False)
+    by_patron = [key for key, _ in shuffles(lists) if "patron_record_id" in key]
+    assert by_patron == [{"patron_record_id"}]
+    offered = {(bib, patron) for patron, _, bib in tuples(lists)}
+    assert len(offered) == 30 * 10
+    assert offered.isdisjoint(tuples(holds.drop("id")))
+
+
+def test_spreading_bulk_requesters_changes_no_list(spark, cluster, empty):
+    def lists(session):
+        holds = session.range(8_000).selectExpr(
+            "id",
+            "pmod(xxhash64(id), 3000) AS record_id",
+            "if(id % 2 = 0, -1, id div 10) AS patron_record_id",
+        )
+        catalog = open_catalog(session, empty).replace(
+            holds=holds, bib_record=session.range(3_000).toDF("record_id")
+        )
+        return title_recommendations(session, catalog)
+
+    spread = lists(cluster)
+    assert {"patron_record_id", "bib_record_id"} in [key for key, _ in shuffles(spread)]
+    assert_same_rows(spread, lists(spark))
+
+
 def test_three_patrons_who_share_very_many_titles_store_rows_in_proportion(
     spark, empty, monkeypatch
 ):
