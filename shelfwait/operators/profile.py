normalised_source_load: split the export by relation once

Symptom: Every relation, name lookup and row count scanned the whole export again, and the balance check grouped all stored tables by key only to add them up.
Evidence: On a 2.2 million row export the load read 69,402,701 rows, with 34 scans of the export, 124 stages and 101 MB of shuffle, and a later run in that session was stopped at 1500 MB of driver memory.
Fix: One pass counts the export and stores it by relation, without a sort, so each later step reads only its relation; only the keys that matter are kept, and the balance is a plain sum.
Effect: at 1 GB of input CPU 1162 -> 825 s, shuffle 1.18 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.88 GB, longest task 43 -> 26 s, peak JVM execution memory of a task 235 -> 302 MB; at 6 GB of input CPU 5138 -> 2454 s, shuffle 7.05 -> 5.00 GB, spill 1.54 -> 0.00 GB, read 19.44 -> 11.02 GB, longest task 114 -> 49 s, peak JVM execution memory of a task 940 -> 839 MB; with hot keys, at 1 GB of input CPU 1191 -> 878 s, shuffle 1.18 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.88 GB, longest task 42 -> 31 s, peak JVM execution memory of a task 235 -> 302 MB.

@@ -31,21 +31,23 @@ LABELS = {
 
 def profile_keys(table: str, rows: DataFrame) -> DataFrame:
     """Per value of a table's first column: its rows, the side rows inside them, and its label."""
-    side_rows = (
-        F.zeroifnull(F.array_size(field.name))
-        if isinstance(field.dataType, ArrayType)
-        else F.isnotnull(field.name).cast("int")
-        for field in rows.schema
-        if not isinstance(field.dataType, AtomicType)
-    )
     key = F.col(rows.columns[0]).cast("string").alias("row_key")
     return rows.groupBy(F.lit(table).alias("table_name"), key).agg(
         F.count("*").alias("row_count"),
-        F.sum(sum(side_rows, F.lit(0))).alias("side_rows"),
+        F.sum(_side_rows(rows)).alias("side_rows"),
         (F.max(LABELS[table]) if table in LABELS else F.lit(None).cast("string")).alias("label"),
     )
 
 
+def count_with_side_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The rows of each table that has any, plus the side rows inside them. No key is shuffled."""
+    weights = (
+        rows.select(F.lit(table).alias("table_name"), (1 + _side_rows(rows)).alias("rows"))
+        for table, rows in tables.items()
+    )
+    return dict(reduce(DataFrame.union, weights).groupBy("table_name").sum("rows").collect())
+
+
 def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and exact different values per column; lists and structs get no distinct count.
 
@@ -84,6 +86,18 @@ def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     )
 
 
+def _side_rows(rows: DataFrame) -> Column:
+    """A row's non-null structs plus its list entries."""
+    counts = (
+        F.zeroifnull(F.array_size(field.name))
+        if isinstance(field.dataType, ArrayType)
+        else F.isnotnull(field.name).cast("int")
+        for field in rows.schema
+        if not _is_plain(field)
+    )
+    return sum(counts, F.lit(0))
+
+
 def _is_plain(field: StructField) -> bool:
     return isinstance(field.dataType, AtomicType)
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwait.distributed.key_filter import KeyFilter
-from shelfwait.distributed.skew import salted_join
+from shelfwait.distributed.skew import is_small, salted_join
 from shelfwait.sources.schemas import FLAG, ID, INT, SCHEMAS, TEXT, TIME, struct_of
-from shelfwait.storage.scratch import materialize
+from shelfwait.storage.scratch import materialize, materialize_parts
 
 EXPORT_TABLE = "source_export"
 
@@ -35,6 +35,11 @@ class Relation:
     single: bool = False
     owner: str | None = None
 
+    @property
+    def is_checked(self) -> bool:
+        """Whether a row's fate depends on other rows with its key."""
+        return self.single or self.owner is not None
+
 
 def _whole(table: str, single: bool = False) -> Relation:
     return Relation(table, SCHEMAS[table], single)
@@ -114,10 +119,12 @@ def relation_rows(export: DataFrame, name: str) -> DataFrame:
 class ScreenedExport:
     """An export, parted into the rows to be stored and those to be set aside.
 
-    Only keys and digests are shuffled to decide this. Whole rows are shuffled only if they pass a
-    filter of the ids set aside.
+    One pass counts the export and stores it by relation, so that the reader of a relation does not
+    scan the other 22. Only keys and digests are shuffled to decide what to set aside. Whole rows
+    are shuffled only if they pass a filter of the ids set aside.
 
     Attributes:
+        row_counts: how many rows of each relation were exported.
         set_aside: ``row_id``, ``relation`` and ``reason``, which is ``merged`` for a repeat in a
             single-row relation, or why the row is rejected: ``null_key``, ``null_child``,
             ``conflicting_rows`` or ``no_owner``.
@@ -125,8 +132,8 @@ class ScreenedExport:
     """
 
     def __init__(self, export: DataFrame) -> None:
-        self._export = export
-        self.set_aside = materialize(_set_aside(export), "set-aside")
+        self._by_relation, self.row_counts = _split(export)
+        self.set_aside = materialize(_set_aside(self._by_relation), "set-aside")
         self._suspects = KeyFilter(self.set_aside.select("row_id"))
         contents = self._suspects.sift(export, "row_id")
         as_json = [
@@ -138,25 +145,34 @@ class ScreenedExport:
             .select(*self.set_aside.columns, F.coalesce(*as_json).alias("content"))
         )
 
+    def exported(self, name: str, _split_by: str | None = None) -> DataFrame:
+        """``row_id`` and the fields of one relation's rows, accepted or not."""
+        return relation_rows(self._by_relation.where(F.col("relation") == name), name)
+
     def accepted(self, name: str, _split_by: str | None = None) -> DataFrame:
         """The fields of one relation's rows that are to be stored."""
         unwanted = self.set_aside.where(F.col("relation") == name)
-        rows = relation_rows(self._export, name)
-        return self._suspects.without(rows, unwanted, "row_id").drop("row_id")
-
-
-def _set_aside(export: DataFrame) -> DataFrame:
-    rows = export.select("row_id", F.inline(F.array(*map(_summary, RELATIONS))))
-    rows = rows.where(F.isnotnull("relation"))
-    checked = [name for name, relation in RELATIONS.items() if relation.single or relation.owner]
-    needs_judging = F.col("relation").isin(checked) | F.isnotnull("flaw")
-    keyed = materialize(rows.where(needs_judging), "export-keys")
-    sound = keyed.where(F.isnull("flaw"))
-    judged = salted_join(sound, _faulty_keys(sound), ["relation", "key"], spread_by="row_id")
+        return self._suspects.without(self.exported(name), unwanted, "row_id").drop("row_id")
+
+
+def _split(export: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Each row, with its summary, stored under every relation that it fills; and their numbers."""
+    counts = Observation()
+    counted = export.observe(counts, *[F.count(name).alias(name) for name in RELATIONS])
+    rows = counted.select("*", F.inline(F.array_compact(F.array(*map(_summary, RELATIONS)))))
+    return materialize_parts(rows, "relations", "relation", len(RELATIONS)), counts.get
+
+
+def _set_aside(rows: DataFrame) -> DataFrame:
+    checked = [name for name, relation in RELATIONS.items() if relation.is_checked]
+    sound = rows.where(F.col("relation").isin(checked) & F.isnull("flaw"))
+    faulty = materialize(_faulty_keys(sound), "faulty-keys")
+    hot = {} if is_small(faulty) else None
+    judged = salted_join(sound, faulty, ["relation", "key"], spread_by="row_id", hot=hot)
     return (
         judged.where(F.isnotnull("fault") | (F.col("row_id") != F.col("first_row")))
         .select("row_id", "relation", F.coalesce("fault", F.lit(MERGED)).alias("reason"))
-        .union(keyed.dropna(subset="flaw").select("row_id", "relation", "flaw"))
+        .union(rows.dropna(subset="flaw").select("row_id", "relation", "flaw"))
     )
 
 
@@ -174,13 +190,14 @@ def _summary(name: str) -> Column:
         for field in owned
         if field.startswith(f"{name}.")
     ]
+    # The hash skips nulls, so it is also told where they stand.
+    digest = F.xxhash64(*map(F.isnull, fields), *fields)
     summary = F.struct(
         F.lit(name).alias("relation"),
-        key.cast("string").alias("key"),
+        (key if relation.is_checked else F.lit(None)).cast("string").alias("key"),
         flaw.alias("flaw"),
         F.array(*offers).cast("array<struct<owner: string, key: string>>").alias("offers"),
-        # The hash skips nulls, so it is also told where they stand.
-        F.xxhash64(*map(F.isnull, fields), *fields).alias("digest"),
+        (digest if relation.single else F.lit(None).cast("long")).alias("digest"),
     )
     return F.when(F.isnotnull(name), summary)
 
@@ -190,15 +207,14 @@ def _faulty_keys(rows: DataFrame) -> DataFrame:
     is_single = F.col("relation").isin([name for name, each in RELATIONS.items() if each.single])
     owned = {name: relation.owner for name, relation in RELATIONS.items() if relation.owner}
     owner = F.map_from_arrays(F.lit([*owned]), F.lit([*owned.values()]))[F.col("relation")]
-    keys = materialize(
-        rows.groupBy("relation", "key").agg(
-            F.min("row_id").alias("first_row"),
-            (is_single & (F.count("*") > 1)).alias("is_repeated"),
-            (is_single & (F.min("digest") != F.max("digest"))).alias("conflicts"),
-            F.first("offers").alias("offers"),
-        ),
-        "keys",
+    every_key = rows.groupBy("relation", "key").agg(
+        F.min("row_id").alias("first_row"),
+        (is_single & (F.count("*") > 1)).alias("is_repeated"),
+        (is_single & (F.min("digest") != F.max("digest"))).alias("conflicts"),
+        F.first("offers").alias("offers"),
     )
+    matters = F.col("is_repeated") | owner.isNotNull() | (F.size("offers") > 0)
+    keys = materialize(every_key.where(matters), "keys")
     owners = keys.where("NOT conflicts").select(F.inline("offers"), F.lit(True).alias("is_owned"))
     is_orphan = F.isnotnull("owner") & F.isnull("is_owned")
     fault = F.when(F.col("conflicts"), "conflicting_rows").when(is_orphan, "no_owner")

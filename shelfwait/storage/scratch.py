@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwait.storage.folder import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -50,6 +51,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _store(rows, scratch_dir(rows.sparkSession, label))
 
 
+def materialize_parts(rows: DataFrame, label: str, column: str, parts: int) -> DataFrame:
+    """Like :func:`materialize`, where a reader of one value of ``column`` reads no other's files.
+
+    The column has at most ``parts`` values. A task keeps a file open for each, which saves it from
+    holding and sorting all its rows first.
+    """
+    spark = rows.sparkSession
+    path, usual = scratch_dir(spark, label), spark.conf.get(OPEN_FILES_SETTING)
+    # Spark falls back to sorting as soon as the limit is reached.
+    spark.conf.set(OPEN_FILES_SETTING, parts + 1)
+    try:
+        rows.write.parquet(path, "append", column)
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, usual)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
     """Give a function like :func:`materialize` whose tables are removed when the block ends.

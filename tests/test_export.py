@@ -17,7 +17,9 @@ from shelfwait.sources.catalog import open_checked_catalog
 from shelfwait.sources.export import RELATIONS, ScreenedExport
 from shelfwait.sources.relations import assemble_catalog
 from shelfwait.sources.schemas import SCHEMAS, SchemaMismatch
+from shelfwait.storage.scratch import OPEN_FILES_SETTING
 from tests.support.compare import tuples
+from tests.support.files import unreadable
 from tests.support.library import Library
 
 
@@ -151,3 +153,54 @@ def test_a_name_lost_on_the_way_publishes_nothing(spark, tmp_path, monkeypatch,
     with pytest.raises(ValueError, match=f"{table}.{column} lacks the accepted name"):
         normalised_source_load(spark, library.write(tmp_path / "in"), output_dir=output)
     assert not ingest.dated_snapshots(spark, output, date(2025, 3, 1)).current()
+
+
+def test_relations_are_read_without_scanning_the_export_again(spark, tmp_path):
+    library = Library()
+    for row in (("checkout", 1), ("checkout", None), ("order_record", 5, "o")):
+        library.export(*row)
+    usual = spark.conf.get(OPEN_FILES_SETTING)
+    file = f"{library.write(tmp_path)}/source_export.parquet"
+    screened = ScreenedExport(spark.read.parquet(file))
+    with unreadable(tmp_path):
+        assert tuples(screened.accepted("checkout")) == [(1, None)]
+        assert tuples(screened.accepted("order_record")) == [(5, "o")]
+        assert tuples(screened.accepted("hold")) == []
+    assert +Counter(screened.row_counts) == {"checkout": 2, "order_record": 1}
+    assert spark.conf.get(OPEN_FILES_SETTING) == usual
+
+
+def test_a_row_that_fills_two_relations_or_none_is_judged_per_relation(cluster, tmp_path):
+    loan, order = {"item_record_id": None}, {"record_id": 5, "order_status_code": "o"}
+    library = Library()
+    library.tables["source_export"] += [
+        {"row_id": 1, "checkout": loan, "order_record": order},
+        {"row_id": 2, "checkout": {"item_record_id": 9}, "order_record": order},
+        {"row_id": 3},
+    ]
+    assert sorted(tuples(normalised_source_load(cluster, library.write(tmp_path)))) == [
+        ("checkout", "9", 1, 0, None),
+        ("order_record", "5", 1, 0, None),
+        ("rejected", "checkout", 1, 0, None),
+    ]
+
+
+def test_an_empty_export_loads_as_empty_tables(spark, empty):
+    assert tuples(normalised_source_load(spark, empty)) == []
+
+
+def test_a_side_row_lost_on_the_way_publishes_nothing(spark, tmp_path, monkeypatch):
+    library = Library()
+    library.export("order_record", 5)
+    library.export("order_record_received", 5, None)
+
+    def forgetful(*arguments):
+        catalog = assemble_catalog(*arguments)
+        emptied = catalog["order_record"].withColumn("received_ids", F.slice("received_ids", 1, 0))
+        return catalog.replace(order_record=emptied)
+
+    monkeypatch.setattr(ingest, "assemble_catalog", forgetful)
+    output = str(tmp_path / "out")
+    with pytest.raises(ValueError, match="order_record holds 1 of 2 accepted rows"):
+        normalised_source_load(spark, library.write(tmp_path / "in"), output_dir=output)
+    assert not ingest.dated_snapshots(spark, output, date(2025, 3, 1)).current()
