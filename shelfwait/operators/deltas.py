@@ -74,7 +74,8 @@ def snapshot_differences(
     """The signed difference of each table that triage reads, in what triage reads of it.
 
     A time is compared by what it means on its snapshot's date. So a hold that has aged overnight
-    differs, and a loan that was renewed in time does not.
+    differs, and a loan that was renewed in time does not. Holds keep their times as well, so that
+    they can be counted straight from their difference.
     """
     before, after = _facts(*old, policy), _facts(*new, policy)
 
@@ -90,25 +91,37 @@ def changed_sums(
     """By how much ``SUMS`` have changed, for the records where they have.
 
     The filters may let unaffected holds, copies and orders pass. Those count in both snapshots
-    alike, and cancel out.
+    alike, and cancel out. Each table of a snapshot is scanned once.
     """
     stock = KeyFilter(_ids(*[differences[table] for table in STOCK_KEYS]))
-    holds, patrons = (KeyFilter(_ids(differences[table])) for table in ("holds", "patron_record"))
+    patrons = KeyFilter(_ids(differences["patron_record"]))
 
-    def affected(snapshot: DatedCatalog, sign: int) -> DataFrame:
+    def sifted(snapshot: DatedCatalog, sign: int) -> DatedCatalog:
         whole = snapshot.catalog
         by_patron = patrons.sift(whole["holds"], "patron_record_id")
-        by_id = patrons.remainder(holds.sift(whole["holds"], "id"), "patron_record_id")
-        requests = store(by_patron.union(by_id))
-        requesters = KeyFilter(requests.select("patron_record_id"))
+        differing = patrons.remainder(_surplus(differences["holds"], sign), "patron_record_id")
+        requests = by_patron.unionByName(differing, allowMissingColumns=True)
         part = whole.replace(
-            holds=requests,
-            patron_record=requesters.sift(whole["patron_record"], "record_id"),
+            holds=requests.select(*by_patron.columns),
             **{table: stock.sift(whole[table], key) for table, key in STOCK_KEYS.items()},
         )
+        return snapshot._replace(catalog=part)
+
+    def affected(snapshot: DatedCatalog, sign: int) -> DataFrame:
+        part = snapshot.catalog
+        # These two are probed for hot keys before they are joined.
+        requests, links = store(part["holds"]), store(part["record_link"])
+        requesters = KeyFilter(requests.select("patron_record_id"))
+        part = part.replace(
+            holds=requests,
+            record_link=links,
+            patron_record=requesters.sift(part["patron_record"], "record_id"),
+        )
         return record_sums(snapshot._replace(catalog=part), policy, sign)
 
-    terms = in_parallel(new.catalog.spark, partial(affected, old, -1), partial(affected, new, 1))
+    # A filter is built when it is first used, so both are used before the threads start.
+    steps = [partial(affected, sifted(each, sign), sign) for each, sign in ((old, -1), (new, 1))]
+    terms = in_parallel(new.catalog.spark, *steps)
     return store(add_up(*terms).where(" OR ".join(f"{name} != 0" for name in SUMS)))
 
 
@@ -133,8 +146,9 @@ def _facts(catalog: Catalog, report_date: date, policy: Policy) -> dict[str, Dat
         for time in ("record_last_updated_gmt", "due_gmt")
     )
     is_open, copies = is_open_order().alias("is_open"), ordered_copies().alias("copies")
+    flags, times = ("is_ir", "is_ill", "is_frozen"), ("placed_gmt", "delay_days")
     columns = {
-        "holds": ["id", "record_id", "patron_record_id", "is_ir", "is_ill", "is_frozen", aged, due],
+        "holds": ["id", "record_id", "patron_record_id", *flags, *times, aged, due],
         "record_metadata": ["id", "record_type_code", lost],
         "patron_record": ["record_id", "ptype_code"],
         "bib_record": ["record_id", "bcode2", F.isnull("cataloging_date_gmt").alias("pending")],
@@ -146,6 +160,13 @@ def _facts(catalog: Catalog, report_date: date, policy: Policy) -> dict[str, Dat
     return {table: catalog[table].select(*read) for table, read in columns.items()}
 
 
+def _surplus(difference: DataFrame, sign: int) -> DataFrame:
+    """The rows that the new snapshot has more of (``sign`` 1) or the old one (-1), with repeats."""
+    repeats = (sign * F.col(TIMES)).cast("int")
+    rows = difference.where(repeats > 0)
+    return rows.withColumn(TIMES, F.explode(F.array_repeat(TIMES, repeats))).drop(TIMES)
+
+
 def _ids(*tables: DataFrame) -> DataFrame:
     firsts = (rows.select(rows.columns[0]) for rows in tables)
     return reduce(DataFrame.union, firsts).toDF("record_id")

@@ -14,7 +14,7 @@ from shelfwait.operators.deltas import SUMS, DatedCatalog
 from shelfwait.operators.demand import resolve_title
 from shelfwait.operators.joins import join_bib
 from shelfwait.operators.triage import COUNTS, TRIAGE_TABLES, assign_reports, reportable_bibs
-from shelfwait.policy import BIB, RUNNING_POLICY, Policy
+from shelfwait.policy import BIB, BIB_VOLUME, RUNNING_POLICY, Policy
 from shelfwait.sources.catalog import Catalog, Source, open_checked_catalog
 from shelfwait.storage.folder import Folder
 from shelfwait.storage.scratch import scratch_dir, workspace
@@ -126,15 +126,17 @@ class TargetTable:
         with workspace(self._spark, "refresh") as store:
             differences = deltas.snapshot_differences(before, after, self._policy, store)
             changes = deltas.changed_sums(before, after, differences, self._policy, store)
-            touched = deltas.touched_records(after.catalog, differences, changes, store)
+            # From here on, links only lead between titles and their volumes.
+            catalog = after.catalog.replace(record_link=store(after.catalog.links(BIB_VOLUME)))
+            touched = deltas.touched_records(catalog, differences, changes, store)
 
             own = {"record_metadata": "id", "record_link": "child_record_id"}
-            records = store(_with_title(touched, after.catalog.sifted(KeyFilter(touched), own)))
+            records = store(_with_title(touched, catalog.sifted(KeyFilter(touched), own)))
             # A volume is credited with the orders of its title, which may itself be untouched.
-            needed = records.select("record_id").union(records.select("bib_record_id"))
-            earlier = store(self._records.read(keys=needed))
+            bibs = records.select("bib_record_id")
+            earlier = store(self._records.read(keys=records.select("record_id").union(bibs)))
             sums = deltas.add_up(earlier, changes)
-            titles = after.catalog.sifted(KeyFilter(needed), {"bib_record": "record_id"})
+            titles = catalog.sifted(KeyFilter(bibs), {"bib_record": "record_id"})
             self._add(records.join(sums, "record_id"), sums, earlier, titles, new)
 
     def _add(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from random import Random
 
 import pytest
@@ -12,7 +13,9 @@ import pytest
 from shelfwait import DOCUMENTED_POLICY, RUNNING_POLICY
 from shelfwait.cli import main
 from shelfwait.distributed.differences import signed_difference
+from shelfwait.distributed.skew import find_hot_keys_of
 from shelfwait.operators import deltas
+from shelfwait.operators.demand import DEMAND
 from shelfwait.operators.triage import TRIAGE_TABLES, triage
 from shelfwait.plans.refresh import Snapshot, TargetTable, refresh_targets
 from shelfwait.session import constant_rows
@@ -20,6 +23,7 @@ from shelfwait.sources.catalog import open_catalog
 from shelfwait.storage.folder import Folder
 from shelfwait.storage.scratch import materialize
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.files import unreadable
 from tests.support.library import LONG_AGO, Library
 from tests.support.messy import messy_library
 
@@ -101,6 +105,55 @@ def test_a_night_touches_only_its_own_holds_and_targets(spark, tmp_path, monkeyp
     assert sorted(tmp_path.glob("targets/**/*")) == files
 
 
+def test_differing_holds_are_counted_from_their_difference_with_repeats_and_nulls(spark, tmp_path):
+    library = Library()
+    grown, shrunk, moved = (library.title(1, 1) for _ in range(3))
+    added, removed, changed = library.tables["holds"]
+    library.tables["holds"] += [removed] * 2
+    old = deltas.DatedCatalog(open_catalog(spark, library.write(tmp_path / "old")), FRIDAY)
+    library.tables["holds"] = [
+        *[added] * 3,
+        added | {"id": -1, "patron_record_id": None, "placed_gmt": None, "delay_days": None},
+        added | {"id": -2, "record_id": None},
+        removed,
+        changed | {"placed_gmt": LONG_AGO},
+    ]
+    new = deltas.DatedCatalog(open_catalog(spark, library.write(tmp_path / "new")), SATURDAY)
+
+    store = partial(materialize, label="refresh")
+    differences = deltas.snapshot_differences(old, new, RUNNING_POLICY, store)
+    # No patron differs, so nothing more is needed of either snapshot's holds.
+    with unreadable(tmp_path, "*/holds.parquet"):
+        changes = deltas.changed_sums(old, new, differences, RUNNING_POLICY, store)
+    assert set(tuples(changes.select("record_id", *DEMAND))) == {
+        (grown, 3, 2, 0),
+        (shrunk, -2, -2, 0),
+        (moved, 0, 0, 1),
+    }
+
+
+def test_a_refresh_probes_no_snapshots_links_for_hot_keys(spark, tmp_path, monkeypatch):
+    library = Library()
+    bib = library.title(1, 0)
+    library.holds(library.volume(bib))
+    old = Snapshot(library.write(tmp_path / "source" / "old"), FRIDAY)
+    library.copy(bib)
+    new = Snapshot(library.write(tmp_path / "source" / "new"), SATURDAY)
+    table = TargetTable(spark, str(tmp_path / "targets"))
+    table.build(old)
+    probed = []
+
+    def probing(rows, *columns):
+        probed.extend(rows.inputFiles())
+        return find_hot_keys_of(rows, *columns)
+
+    monkeypatch.setattr("shelfwait.sources.catalog.find_hot_keys_of", probing)
+    table.refresh(old, new)
+    assert probed
+    assert not [file for file in probed if "/source/" in file]
+    assert tuples(table.changes().where("change = 'changed'").select("record_id")) == [(bib,)]
+
+
 def test_a_stop_keeps_the_previous_table_and_a_wrong_start_is_refused(
     spark, empty, tmp_path, monkeypatch, capsys
 ):
