@@ -1,6 +1,8 @@
 """The rows of the three hold reports, from triaged targets, and the order they are listed in.
 
 A report's ``more`` are columns of the targets to keep, such as the date if they have several.
+Reports that are made together can share their titles as ``described``: a stored result of
+:func:`described_titles`. Without it, each looks up the details that it prints.
 """
 
 from __future__ import annotations
@@ -37,12 +39,20 @@ def details_of(targets: DataFrame, catalog: Catalog) -> Catalog:
     return catalog.sifted(wanted, DETAIL_TABLES)
 
 
-def system_wide_rows(targets: DataFrame, catalog: Catalog, *more: str) -> DataFrame:
+def described_titles(catalog: Catalog) -> DataFrame:
+    """The printable titles with their call number, first copy and ISBN: all that reports print."""
+    details = titles.attach_first_rows(titles.printable_titles(catalog), catalog)
+    return titles.attach_isbn(details, catalog)
+
+
+def system_wide_rows(
+    targets: DataFrame, catalog: Catalog, *more: str, described: DataFrame | None = None
+) -> DataFrame:
     """Targets with too many holds per copy, once per different volume statement.
 
     A material without a name is not listed, and rows that look alike merge even across targets.
     """
-    listed = _with_title_and_volumes(targets, SYSTEM_WIDE, catalog)
+    listed = _with_title_and_volumes(targets, SYSTEM_WIDE, catalog, described)
     ratio = holds_ratio(F.col("count_active_holds"), total_copies())
     return (
         join_material(listed, catalog)
@@ -70,9 +80,11 @@ def system_wide_order(collation: str | None = None) -> list[Column]:
     return nulls_last("media_type", "call_number", "title_norm", "vol", collation=collation)
 
 
-def ninety_day_rows(targets: DataFrame, catalog: Catalog, *more: str) -> DataFrame:
+def ninety_day_rows(
+    targets: DataFrame, catalog: Catalog, *more: str, described: DataFrame | None = None
+) -> DataFrame:
     """Targets with copies and an aged hold, once per volume statement, repeats included."""
-    return _with_title_and_volumes(targets, NINETY_DAY, catalog).select(
+    return _with_title_and_volumes(targets, NINETY_DAY, catalog, described).select(
         "bib_num",
         "vol",
         F.col("publish_year").alias("pub_year"),
@@ -93,9 +105,15 @@ def ninety_day_order(collation: str | None = None) -> list[Column]:
     return nulls_last("media_type", "title_norm", collation=collation)
 
 
-def no_copies_rows(targets: DataFrame, catalog: Catalog, policy: Policy, *more: str) -> DataFrame:
+def no_copies_rows(
+    targets: DataFrame,
+    catalog: Catalog,
+    policy: Policy,
+    *more: str,
+    described: DataFrame | None = None,
+) -> DataFrame:
     """Targets that nothing can fill, one row each, with what a buyer needs and the department."""
-    return _with_buying_details(targets, catalog, policy).select(
+    return _with_buying_details(targets, catalog, policy, described).select(
         "record_id",
         "sort_to_sheet",
         F.col("bcode2").alias("mat_type_code"),
@@ -162,22 +180,27 @@ def report_stages(targets: DataFrame, catalog: Catalog, policy: Policy) -> dict[
     }
 
 
-def _with_buying_details(targets: DataFrame, catalog: Catalog, policy: Policy) -> DataFrame:
+def _with_buying_details(
+    targets: DataFrame, catalog: Catalog, policy: Policy, described: DataFrame | None = None
+) -> DataFrame:
     """The printable no-copies targets with their shelving, ISBN, department and material name."""
-    details = titles.attach_first_rows(titles.printable_titles(catalog), catalog)
-    details = titles.attach_isbn(details, catalog)
+    if described is None:
+        described = described_titles(catalog)
     unfillable = targets.where(F.col("report") == NO_COPIES).join(
         titles.first_volume_statement(catalog), ["record_id", "record_type_code"], "left"
     )
-    listed = join_bib(unfillable, details.drop("bcode2"), catalog)
+    listed = join_bib(unfillable, described.drop("bcode2"), catalog)
     routed = titles.attach_department(titles.describe_shelving(listed), policy)
     return join_material(routed, catalog)
 
 
-def _with_title_and_volumes(targets: DataFrame, report: str, catalog: Catalog) -> DataFrame:
+def _with_title_and_volumes(
+    targets: DataFrame, report: str, catalog: Catalog, described: DataFrame | None = None
+) -> DataFrame:
     """The printable targets on ``report`` with their title's details, once per volume statement."""
-    details = titles.printable_titles(catalog).join(
-        titles.bib_call_number(catalog), "bib_record_id", "left"
-    )
-    listed = join_bib(targets.where(F.col("report") == report), details.drop("bcode2"), catalog)
+    if described is None:
+        described = titles.printable_titles(catalog).join(
+            titles.bib_call_number(catalog), "bib_record_id", "left"
+        )
+    listed = join_bib(targets.where(F.col("report") == report), described.drop("bcode2"), catalog)
     return titles.attach_volume_statements(listed, catalog)

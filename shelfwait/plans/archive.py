@@ -14,11 +14,12 @@ from shelfwait.distributed.ordering import rank_slices, slice_in_order
 from shelfwait.functions.sorting import READERS_ORDER
 from shelfwait.operators import report_rows
 from shelfwait.operators.timeline import listed_by_date
+from shelfwait.operators.titles import VOLUME_FIELD
 from shelfwait.plans.history import DEFAULT_HISTORY_DATES
 from shelfwait.plans.reports import ALL_REPORT_TABLES
 from shelfwait.policy import NINETY_DAY, NO_COPIES, RUNNING_POLICY, SYSTEM_WIDE, Policy
 from shelfwait.session import run_concurrently
-from shelfwait.sources.catalog import Source, open_checked_catalog
+from shelfwait.sources.catalog import Catalog, Source, open_checked_catalog
 from shelfwait.storage.archive import DatedArchive
 from shelfwait.storage.scratch import materialize, scratch_dir
 
@@ -42,6 +43,15 @@ SHARED_NAMES = {
     "best_title": "title",
 }
 
+# The columns of a described title that no archived report is made from.
+UNARCHIVED_DETAILS = (
+    "bcode2",
+    "cataloging_date_gmt",
+    "bib_property",
+    "best_author",
+    "best_author_norm",
+)
+
 
 def open_archive(spark: SparkSession, output_dir: str, table: str = ARCHIVE_TABLE) -> DatedArchive:
     """Make the archive under ``output_dir`` known to the session's catalog as ``table``."""
@@ -76,11 +86,12 @@ def archive_reports(
 
     days = sorted(set(report_dates))
     targets = materialize(listed_by_date(catalog, days, policy), "targets")
-    details = report_rows.details_of(targets, catalog)
+    described, statements = _store_details(report_rows.details_of(targets, catalog))
+    details = catalog.replace(varfield=statements)
     reports = {
-        SYSTEM_WIDE: report_rows.system_wide_rows(targets, details, DAY),
-        NINETY_DAY: report_rows.ninety_day_rows(targets, details, DAY),
-        NO_COPIES: report_rows.no_copies_rows(targets, details, policy, DAY),
+        SYSTEM_WIDE: report_rows.system_wide_rows(targets, details, DAY, described=described),
+        NINETY_DAY: report_rows.ninety_day_rows(targets, details, DAY, described=described),
+        NO_COPIES: report_rows.no_copies_rows(targets, details, policy, DAY, described=described),
     }
     orders = {
         SYSTEM_WIDE: report_rows.system_wide_order(collation),
@@ -97,6 +108,14 @@ def archive_reports(
     return spark.sql(f"SELECT * FROM {archive.name}")
 
 
+def _store_details(details: Catalog) -> list[DataFrame]:
+    """The described titles and the volume statements, looked up once for all three reports."""
+    described = report_rows.described_titles(details).drop(*UNARCHIVED_DETAILS)
+    statements = details["varfield"].where(F.col("varfield_type_code") == VOLUME_FIELD)
+    store = partial(materialize, label="details")
+    return run_concurrently(details.spark, store, [described, statements])
+
+
 def _rank_by_date(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Rank all dates in one sort, and take off the rows of the earlier ones: a count per date."""
     order = [DAY, *order]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 from uuid import uuid4
@@ -81,6 +82,37 @@ def test_each_date_is_ranked_for_readers_and_equal_texts_are_not_merged(spark, t
     assert set(tuples(per_rank)) == {(*row, 3) for row in expected}
 
 
+def test_the_three_reports_share_one_lookup_of_their_details(spark, tmp_path, monkeypatch):
+    library = Library()
+    library.add("material_property", "a", "Book")
+    bib = library.title(4, 1, placed=LONG_AGO)
+    library.add("varfield", bib, "c", 0, "007")
+    waiting, unfillable = library.volume(bib), library.volume(bib)
+    library.add("record_link", waiting, library.copy(library.title(0, 0)), "volume_item")
+    for volume in (waiting, unfillable):
+        library.holds(volume, placed=LONG_AGO)
+        for statement in ("v.1", "v.1", "", None):
+            library.add("varfield", volume, "v", 0, statement)
+    library.title(1, 0, placed=LONG_AGO)
+    library.tables["bib_record"][-1]["bib_property"] = None
+    source, read = library.write(tmp_path), set()
+
+    def slicing(rows, *order):
+        read.update(Path(file).stem for file in rows.inputFiles() if source in file)
+        return slice_in_order(rows, *order)
+
+    monkeypatch.setattr("shelfwait.plans.archive.slice_in_order", slicing)
+    archived = archive_reports(spark, source, report_dates=[FEBRUARY])
+    assert Counter(tuples(archived.select("report", "vol", "call_number"))) == {
+        ("system_wide", None, "007"): 1,
+        ("ninety_day", "v.1", "007"): 2,
+        ("ninety_day", "", "007"): 1,
+        ("ninety_day", None, "007"): 1,
+        ("no_copies", "", "007"): 1,
+    }
+    assert read == {"material_property"}
+
+
 def test_ties_for_readers_keep_one_rank_across_slices(cluster):
     texts = [text for group in SHELF for text in group * (200 if len(group) > 1 else 2)]
     rows = constant_rows(cluster, id=range(len(texts)), title=texts)
